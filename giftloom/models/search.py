@@ -51,28 +51,25 @@ class ExactSearch:
 class ClusteredSearch(ExactSearch):
     """Groups the items by k-means and skips the clusters that are unlikely to improve an account's list.
 
-    No item can beat its cluster's centre by more than the account's length times the cluster's radius, plus
-    its lead in bias. A cluster is searched if ``effort`` times that margin would reach the list so far: 1
-    misses nothing, and 0 trusts the centres alone.
+    The best of a cluster's m items is expected to beat its centre by sqrt(2 ln m) standard deviations of their
+    scores. A cluster is searched if ``effort`` times that lead would reach the list so far: 0 trusts the centres
+    alone, and from about 2 on hardly anything is missed.
     """
 
     pairs_per_block = 2**23
 
     def __init__(self, items: pa.Table, depth: int, effort: float):
         super().__init__(items, depth)
-        self.effort = effort
         self.clusters = _k_means(self.vectors, round(2 * np.sqrt(len(self.vectors))))
         self.centres = np.stack([self.vectors[members].mean(axis=0) for members in self.clusters])
-        offsets = [self.vectors[members] - centre for members, centre in zip(self.clusters, self.centres)]
-        self.radii = np.array([np.linalg.norm(offset[:, :-2], axis=1).max() for offset in offsets])
-        self.bias_leads = np.array([offset[:, ITEM_BIAS].max() for offset in offsets])
+        self.variances = np.stack([self.vectors[members].var(axis=0) for members in self.clusters])
+        self.leads = effort * np.sqrt(2 * np.log([len(members) for members in self.clusters]))
         self.scored_pairs = 0
 
     def search(self, accounts: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_seen = np.zeros((len(accounts), len(self.vectors)), bool)
         is_seen.put(seen, True)
-        margins = np.outer(np.linalg.norm(accounts[:, :-2], axis=1), self.radii) + self.bias_leads
-        hopes = accounts @ self.centres.T + self.effort * margins
+        hopes = accounts @ self.centres.T + self.leads * np.sqrt(accounts**2 @ self.variances.T)
         # Each account visits its most promising clusters first, in waves that double in size.
         waves = np.log2(1 + np.argsort(np.argsort(-hopes, axis=1), axis=1)).astype(int)
 

@@ -17,7 +17,7 @@ from giftloom.models.search import ClusteredSearch, ExactSearch
 from giftloom.operators.matrix import histories
 from giftloom.operators.sheets import with_class
 
-DEFAULT_EFFORT = 0.35
+DEFAULT_EFFORT = 1.0
 
 
 def shortlists(model: FactorModel, matrix: DataFrame, depth: int = rules.SHORTLIST_SIZE) -> DataFrame:
@@ -31,7 +31,7 @@ def shortlists(model: FactorModel, matrix: DataFrame, depth: int = rules.SHORTLI
 def approximate_shortlists(
     model: FactorModel, matrix: DataFrame, depth: int = rules.SHORTLIST_SIZE, effort: float = DEFAULT_EFFORT
 ) -> DataFrame:
-    """Like ``shortlists``, scoring only promising clusters of items. ``effort`` runs from 0 to 1 (exact)."""
+    """Like ``shortlists``, scoring only promising clusters of items. More ``effort`` misses fewer."""
     return _search(_profiles(model, matrix), model, partial(ClusteredSearch, depth=depth, effort=effort), depth)
 
 

@@ -27,10 +27,12 @@ SELECT label, arg_min(gifts_id, line_no) AS gifts_id, min(line_no) AS line_no,
 FROM gift_map WHERE label <> '' AND gifts_id <> '' GROUP BY label
 """
 
-IMPORTED_LEDGER = """
+# DuckDB accepts a trailing comma, which JSON does not.
+IMPORTED_LEDGER = r"""
 WITH objects AS (
     SELECT file_id, saved_time,
-           CASE WHEN NOT json_valid(body) THEN NULL WHEN json_type(body) = 'OBJECT' THEN body END AS body
+           CASE WHEN NOT json_valid(body) OR regexp_matches(body, ',\s*}\s*$') THEN NULL
+                WHEN json_type(body) = 'OBJECT' THEN body END AS body
     FROM ledger_files),
 entries AS (
     SELECT file_id, saved_time, e.key, e.type, e.value ->> '$' AS text
