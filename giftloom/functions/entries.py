@@ -19,5 +19,5 @@ def entry_count(entry: Column) -> Column:
 
 def entry_item(route: Column, entry: Column) -> Column:
     """The catalogue key: ``route_name``, or the bare route if the entry has no name."""
-    name = F.substring_index(entry, "*", 1)
-    return F.when(name == "", route).otherwise(F.concat(route, F.lit("_"), name))
+    has_name = (entry != "") & ~entry.startswith("*")
+    return F.concat_ws("_", route, F.when(has_name, F.substring_index(entry, "*", 1)))

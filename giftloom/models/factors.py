@@ -43,17 +43,16 @@ class FactorTables:
         accounts, items = (side.where(chosen).drop("model_version") for side in (self.accounts, self.items))
         return FactorModel(accounts, items, rank, version)
 
-    def newest(self, skip: int = 0) -> FactorModel:
-        """The highest version after ``skip`` higher ones; a model without rows or version if there is none."""
-        found = self._versions().orderBy(F.desc("model_version")).take(skip + 1)[skip:]
-        return self.version(*found[0]) if found else self.version(None, 0)
+    def newest(self, below: int | None = None) -> FactorModel:
+        """The highest version, optionally ``below`` another; a model without rows or version if there is none."""
+        items = self.items if below is None else self.items.where(F.col("model_version") < below)
+        found = items.select("model_version", F.size("features")).orderBy(F.desc("model_version")).first()
+        return self.version(*found) if found else self.version(None, 0)
 
     def all(self) -> list[FactorModel]:
         """Every version that has item factors."""
-        versions = collect_if_small(self._versions(), MAX_VERSIONS)
+        ranks = self.items.groupBy("model_version").agg(F.max(F.size("features")).alias("rank"))
+        versions = collect_if_small(ranks, MAX_VERSIONS)
         if versions is None:
             raise BadInput(f"the factor tables hold over {MAX_VERSIONS} versions; select some of them first")
         return [self.version(row["model_version"], row["rank"]) for row in versions.to_pylist()]
-
-    def _versions(self) -> DataFrame:
-        return self.items.groupBy("model_version").agg(F.max(F.size("features")).alias("rank"))

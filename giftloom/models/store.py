@@ -12,7 +12,7 @@ from giftloom import rules
 from giftloom.errors import MissingModel
 from giftloom.models.factors import FactorModel, FactorTables
 from giftloom.operators.registry import PRODUCTION, version_no
-from giftloom.runtime import local_frame
+from giftloom.runtime import local_frame, side_by_side
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
 from giftloom.sources.inputs import Inputs
@@ -63,10 +63,13 @@ class ModelStore:
         version = max(self.next_version(), (after or 0) + 1)
         columns = F.lit(version).cast("bigint").alias("model_version"), "features", "bias"
         with self._folder(version).creating() as draft:
-            tables = Inputs(draft.spark, draft.path)
-            model.accounts.select("account_id", *columns).write.parquet(tables.path("player_factors"))
-            model.items.select("item", *columns).write.parquet(tables.path("item_factors"))
-            matrix.select("account_id", "item", "cnt").write.parquet((draft / "matrix").path)
+            inputs = Inputs(draft.spark, draft.path)
+            side_by_side(
+                draft.spark,
+                lambda: model.accounts.select("account_id", *columns).write.parquet(inputs.path("player_factors")),
+                lambda: model.items.select("item", *columns).write.parquet(inputs.path("item_factors")),
+                lambda: matrix.select("account_id", "item", "cnt").write.parquet((draft / "matrix").path),
+            )
             draft.write_text("model.json", json.dumps({**notes, "rank": model.rank}))
         return self.load(version).model
 

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from giftloom.functions.draws import chance
 from giftloom.operators.ordering import number_as_stored, number_rows, number_values
 from giftloom.operators.purchases import parse_purchases
+from giftloom.runtime import broadcast_if_small, materialize
 
 CELL = ["account_id", "item"]
+MAX_BROADCAST_ACCOUNTS = 2_000_000
 
 
 def listed_purchases(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The purchase entries of catalogue items, with outfits renamed to their class."""
     return (
         parse_purchases(events)
-        .join(catalogue.select("item", "matrix_item").where(F.col("matrix_item").isNotNull()), "item")
+        .join(catalogue.select("item", "matrix_item"), "item")
         .select("account_id", F.col("matrix_item").alias("item"), "cnt", "part_date")
     )
 
@@ -41,6 +43,18 @@ def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
 
 
+def matrix_of_accounts(events: DataFrame, catalogue: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The part of ``interaction_matrix`` that belongs to ``accounts``.
+
+    A list short enough to broadcast weeds out other events before they are parsed. A longer one is joined to
+    the totals instead, since shuffling raw events by account would pile up a very active one.
+    """
+    if accounts.count() > MAX_BROADCAST_ACCOUNTS:
+        return of_accounts(interaction_matrix(events, catalogue), accounts)
+    wanted = F.broadcast(accounts.select("account_id"))
+    return interaction_matrix(events.join(wanted, "account_id", "left_semi"), catalogue)
+
+
 def buyers_per_item(matrix: DataFrame) -> DataFrame:
     """The number of accounts with a cell for each item."""
     return matrix.groupBy("item").agg(F.count("*").alias("buyers"))
@@ -49,8 +63,10 @@ def buyers_per_item(matrix: DataFrame) -> DataFrame:
 def with_ratings(matrix: DataFrame) -> DataFrame:
     """Add each cell's ``rating``: its count scaled to 0..1 between the item's least and greatest.
 
-    Accounts without a cell for the item count as zeros. An item without any spread rates 0 throughout.
+    Accounts without a cell for the item count as zeros. An item without any spread rates 0 throughout. The
+    matrix is checkpointed on the way, so the result is cheap to read again and again.
     """
+    matrix = materialize(matrix)
     accounts = matrix.select(F.count_distinct("account_id")).scalar()
     implied_zero = F.when(F.col("buyers") < accounts, 0)
     ranges = (
@@ -59,7 +75,7 @@ def with_ratings(matrix: DataFrame) -> DataFrame:
         .select("item", F.least("lo", implied_zero).alias("lo"), F.greatest("hi", implied_zero).alias("hi"))
     )
     rating = F.coalesce(F.try_divide(F.col("cnt") - F.col("lo"), F.col("hi") - F.col("lo")), F.lit(0.0))
-    return matrix.join(ranges, "item").select(*CELL, "cnt", rating.alias("rating"))
+    return matrix.join(broadcast_if_small(ranges), "item").select(*CELL, "cnt", rating.alias("rating"))
 
 
 def rated(cells: DataFrame) -> DataFrame:

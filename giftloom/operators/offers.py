@@ -10,7 +10,7 @@ from giftloom.errors import BadInput
 from giftloom.functions.draws import draw_below
 from giftloom.functions.gifts import not_negative, numbered_labels
 from giftloom.models.factors import FactorModel
-from giftloom.operators.matrix import buyers_per_item, histories, of_accounts
+from giftloom.operators.matrix import buyers_per_item, histories, matrix_of_accounts, of_accounts
 from giftloom.operators.ordering import number_values
 from giftloom.operators.scoring import allowed_picks, popular_shortlists, unnest
 from giftloom.operators.sheets import allowed_classes, with_class
@@ -113,12 +113,10 @@ def popular_fallback(
     return unnest(lists, "shortlist", "slot", "item", "fine_class", "buyers")
 
 
-def explain_outcomes(
-    logged_in: DataFrame, model: FactorModel, matrix: DataFrame, catalogue: DataFrame
-) -> DataFrame:
+def explain_outcomes(logged_in: DataFrame, model: FactorModel, events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each account's ``outcome``: its ``obstacle``, else why the model cannot serve it, else 'offered'."""
     logged_in = materialize(logged_in)
-    cells = materialize(of_accounts(matrix, logged_in.where(F.col("obstacle").isNull())))
+    cells = materialize(matrix_of_accounts(events, catalogue, logged_in.where(F.col("obstacle").isNull())))
     needs = {
         "no_history": cells.select("account_id").distinct(),
         "no_factors": model.accounts,

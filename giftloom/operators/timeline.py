@@ -1,13 +1,11 @@
 """As-of lookups: the nearest event of the same account before or after a moment.
 
-One account may hold a third of the log, so no step sorts or joins on the account alone with raw rows. Each
-hour of an account is searched by itself. The hours are then linked through one summary row each, of which
-an account cannot have more than the calendar has hours.
+One account may hold a third of the log, so its raw rows are never sorted or joined by account alone. Only the
+marks in a moment's own hour are looked at one by one. Every other hour is first reduced to a single mark, and an
+account cannot have more of those than the calendar has hours.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftloom.functions.times import epoch_hours
@@ -18,40 +16,35 @@ def next_time(moments: DataFrame, marks: DataFrame, name: str) -> DataFrame:
 
     Both inputs have two columns: ``account_id`` and a time.
     """
-    return _nearest(moments, marks, name, F.min, F.desc)
+    return _nearest(moments, marks, name, forward=True)
 
 
 def previous_time(moments: DataFrame, marks: DataFrame, name: str) -> DataFrame:
     """Like ``next_time``, for the latest mark strictly before each moment."""
-    return _nearest(moments, marks, name, F.max, F.asc)
-
-
-def _nearest(
-    moments: DataFrame,
-    marks: DataFrame,
-    name: str,
-    closest: Callable[[str], Column],
-    farthest_first: Callable[[str], Column],
-) -> DataFrame:
-    def closest_beyond(order: str, *within: str) -> Column:
-        rows = Window.partitionBy(*within).orderBy(farthest_first(order))
-        return closest("mark").over(rows.rowsBetween(Window.unboundedPreceding, -1))
-
-    asked = moments.toDF("account_id", "time").withColumn("asked", F.lit(True))
-    marked = marks.toDF("account_id", "time").withColumn("mark", F.col("time"))
-    timeline = (
-        asked.unionByName(marked, allowMissingColumns=True)
-        .groupBy("account_id", "time")
+    return _nearest(moments, marks, name, forward=False)
+
+
+def _nearest(moments: DataFrame, marks: DataFrame, name: str, forward: bool) -> DataFrame:
+    closest, closest_of, farthest_first = (F.min, F.array_min, F.desc) if forward else (F.max, F.array_max, F.asc)
+    time, hour = F.col("time"), ["account_id", "hour"]
+    asked, marks = (rows.toDF("account_id", "time").withColumn("hour", epoch_hours(time)) for rows in (moments, marks))
+
+    beyond = Window.partitionBy(hour).orderBy(farthest_first(time)).rowsBetween(Window.unboundedPreceding, -1)
+    own_hour = (
+        marks.join(asked.select(hour).distinct(), hour, "left_semi")
+        .withColumn("mark", time)
+        .unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*hour, time)
         .agg(F.max("asked").alias("asked"), F.max("mark").alias("mark"))
-        .withColumn("hour", epoch_hours("time"))
-    )
-    same_hour = timeline.withColumn("in_hour", closest_beyond("time", "account_id", "hour")).where("asked")
-    other_hours = (
-        timeline.groupBy("account_id", "hour")
-        .agg(F.max("asked").alias("asked"), closest("mark").alias("mark"))
-        .withColumn("beyond_hour", closest_beyond("hour", "account_id"))
+        .withColumn("in_own_hour", closest("mark").over(beyond))
         .where("asked")
-        .select("account_id", "hour", "beyond_hour")
     )
-    found = same_hour.join(other_hours, ["account_id", "hour"])
-    return found.select("account_id", "time", F.coalesce("in_hour", "beyond_hour")).toDF(*moments.columns, name)
+    all_hours = (
+        marks.groupBy(hour)
+        .agg(closest(time).alias("mark"))
+        .groupBy("account_id")
+        .agg(F.collect_list("mark").alias("marks"))
+    )
+    elsewhere = closest_of(F.filter("marks", lambda mark: mark > time if forward else mark < time))
+    found = own_hour.join(all_hours, "account_id", "left")
+    return found.select("account_id", time, F.coalesce("in_own_hour", elsewhere)).toDF(*moments.columns, name)

@@ -83,7 +83,7 @@ def replay_days(
     if last_day < first_day:
         raise ValueError(f"the last day, {last_day}, is before the first, {first_day}")
     first_run, last_run = (datetime.combine(day, run_time) for day in (first_day, last_day))
-    servable = allowed_picks(*model(inputs, workspace), catalogue_of(inputs))
+    servable = allowed_picks(*model(inputs, workspace, None), catalogue_of(inputs))
     offers = offers_of_daily_runs(inputs["game_events"], inputs["players"], servable, first_run, last_run).select(
         "account_id",
         F.to_date("offer_time").alias("run_date"),

@@ -28,21 +28,23 @@ OFFERS = (
     "avg_scores double, pred_proba string, ab_group string"
 )
 
-ModelSource = Callable[[Inputs, Workspace], Recommender]
+# Finds a model, with the purchase matrix of the given accounts or else of all.
+ModelSource = Callable[[Inputs, Workspace, DataFrame | None], Recommender]
 Delivery = Callable[[DataFrame], None]
 
 
-def supplied_model(inputs: Inputs, workspace: Workspace) -> Recommender:
+def supplied_model(inputs: Inputs, workspace: Workspace, accounts: DataFrame | None = None) -> Recommender:
     """The newest version in the input factor tables, with the matrix of today's log."""
     model = FactorTables(inputs.or_empty("player_factors"), inputs.or_empty("item_factors")).newest()
     if model.version is None:
         raise MissingModel(f"there are no item factors at {inputs.path('item_factors')}")
-    return Recommender(model, matrix_of(inputs))
+    return Recommender(model, matrix_of(inputs, accounts))
 
 
-def promoted_model(inputs: Inputs, workspace: Workspace) -> Recommender:
+def promoted_model(inputs: Inputs, workspace: Workspace, accounts: DataFrame | None = None) -> Recommender:
     """The workspace's Production version, with the matrix that it was trained on."""
-    return workspace.models().production()
+    model, matrix = workspace.models().production()
+    return Recommender(model, matrix if accounts is None else of_accounts(matrix, accounts))
 
 
 def predict(
@@ -50,7 +52,8 @@ def predict(
     workspace: Workspace,
     accounts: DataFrame,
     report_time: datetime,
-    model: ModelSource = supplied_model,
+    model: # Finds a model, with the purchase matrix of the given accounts or else of all.
+ModelSource = supplied_model,
     options: OfferOptions = DEFAULT_OPTIONS,
     deliver: Delivery | None = None,
 ) -> JobStatus:
@@ -63,10 +66,10 @@ def predict(
     with workspace.recording_failure(JOB):
         if not workspace.reports.has(report_time):
             try:
-                recommender = model(inputs, workspace)
+                recommender = model(inputs, workspace, accounts)
             except MissingModel as error:
                 return workspace.record(JobStatus(JOB, succeeded=False, detail=str(error)))
-            offers = offer_table(workspace, report_time).replace(_offers(inputs, recommender, accounts, options))
+            offers = offer_table(workspace, report_time).replace(_offers(inputs, recommender, options))
             workspace.reports.publish(offers.withColumn("report_time", local_time(report_time)))
         if not workspace.reports.has(report_time):
             return workspace.record(JobStatus(JOB, succeeded=False, detail="the report is empty"))
@@ -85,7 +88,6 @@ def offer_table(workspace: Workspace, report_time: datetime) -> SnapshotTable:
     return SnapshotTable(workspace.folder / "offers" / time_label(report_time), OFFERS)
 
 
-def _offers(inputs: Inputs, recommender: Recommender, accounts: DataFrame, options: OfferOptions) -> DataFrame:
+def _offers(inputs: Inputs, recommender: Recommender, options: OfferOptions) -> DataFrame:
     catalogue = catalogue_of(inputs)
-    picks = allowed_picks(recommender.model, of_accounts(recommender.matrix, accounts), catalogue)
-    return build_offers(picks, catalogue, clean_gift_map(inputs["gift_map"]), options)
+    return build_offers(allowed_picks(*recommender, catalogue), catalogue, clean_gift_map(inputs["gift_map"]), options)

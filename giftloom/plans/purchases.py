@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from giftloom.errors import BadInput
 from giftloom.functions.entries import entry_count
-from giftloom.operators.matrix import CELL, bought, interaction_matrix, listed_purchases, to_sparse
+from giftloom.operators.matrix import (
+    CELL,
+    bought,
+    interaction_matrix,
+    listed_purchases,
+    matrix_of_accounts,
+    to_sparse,
+    with_ratings,
+)
 from giftloom.operators.purchases import rejected_purchases
 from giftloom.operators.sheets import clean_catalogue
 from giftloom.plans.workspace import Workspace
-from giftloom.runtime import cached
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
 from giftloom.sources.inputs import Inputs
@@ -22,9 +29,16 @@ def catalogue_of(inputs: Inputs) -> DataFrame:
     return clean_catalogue(inputs["item_catalogue"])
 
 
-def matrix_of(inputs: Inputs) -> DataFrame:
-    """The purchase matrix of the whole log."""
-    return interaction_matrix(inputs["game_events"], catalogue_of(inputs))
+def matrix_of(inputs: Inputs, accounts: DataFrame | None = None) -> DataFrame:
+    """The purchase matrix of the whole log, or the part of it that belongs to ``accounts``."""
+    if accounts is None:
+        return interaction_matrix(inputs["game_events"], catalogue_of(inputs))
+    return matrix_of_accounts(inputs["game_events"], catalogue_of(inputs), accounts)
+
+
+def rated_matrix(inputs: Inputs) -> DataFrame:
+    """The purchase matrix of the whole log, with each cell's rating."""
+    return with_ratings(matrix_of(inputs))
 
 
 def quarantine_purchases(inputs: Inputs, workspace: Workspace, strict: bool = False) -> DataFrame:
@@ -60,18 +74,16 @@ class IncrementalMatrix:
 
     def __init__(self, folder: Folder, catalogue: DataFrame):
         self.catalogue = catalogue
-        self.table = UpsertTable(folder, f"{schemas.MATRIX}, last_part_date date", CELL)
+        schema, merge = f"{schemas.MATRIX}, last_part_date date", {"cnt": F.sum, "last_part_date": F.max}
+        self.table = UpsertTable(folder, schema, CELL, merge)
 
     def merge(self, name: str, events: DataFrame) -> bool:
-        """Add the purchases in ``events``, rewriting only the cells they touch.
+        """Add the purchases in ``events``, writing only the cells they touch.
 
         Returns False, having done nothing, if an increment of this name is already applied.
         """
-        if self.table.has(name):
-            return False
-        purchases = listed_purchases(events, self.catalogue).withColumnRenamed("part_date", "last_part_date")
-        with cached(_summed(purchases)) as added:
-            return self.table.upsert(_summed(added.unionByName(self.table.read(keys=added))), name)
+        cells = listed_purchases(events, self.catalogue).groupBy(CELL)
+        return self.table.upsert(cells.agg(F.sum("cnt").alias("cnt"), F.max("part_date").alias("last_part_date")), name)
 
     def applied(self) -> list[str]:
         """The names of the increments merged so far, in order."""
@@ -80,7 +92,3 @@ class IncrementalMatrix:
     def read(self) -> DataFrame:
         """The cells, each with the last day on which a purchase of it was filed."""
         return bought(self.table.read())
-
-
-def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(CELL).agg(F.sum("cnt").alias("cnt"), F.max("last_part_date").alias("last_part_date"))

@@ -13,8 +13,7 @@ from giftloom.models.store import factor_tables
 from giftloom.operators import evaluation, registry
 from giftloom.operators.scoring import allowed_picks
 from giftloom.plans.comparison import backtest_of
-from giftloom.plans.purchases import catalogue_of, matrix_of
-from giftloom.plans.training import rated_matrix
+from giftloom.plans.purchases import catalogue_of, matrix_of, rated_matrix
 from giftloom.queries.dates import BACKTEST_CUTOFF
 from giftloom.runtime import materialize
 from giftloom.sources.inputs import Inputs
@@ -65,7 +64,8 @@ def version_pick_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's picks under the previous and the newest version."""
     inputs = Inputs(spark, data_dir)
     tables, matrix, catalogue = factor_tables(inputs), matrix_of(inputs), catalogue_of(inputs)
-    old, new = (allowed_picks(model, matrix, catalogue) for model in (tables.newest(skip=1), tables.newest()))
+    newest = tables.newest()
+    old, new = (allowed_picks(model, matrix, catalogue) for model in (tables.newest(below=newest.version), newest))
     return evaluation.pick_changes(old, new)
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from giftloom.operators import event_log
 from giftloom.operators.matrix import with_ratings
 from giftloom.plans import upkeep
-from giftloom.plans.purchases import export_sparse, export_wide, matrix_of
+from giftloom.plans.purchases import export_sparse, export_wide, matrix_of, rated_matrix
 from giftloom.plans.workspace import Workspace
-from giftloom.runtime import materialize
 from giftloom.sources.event_exports import stream_exports, write_exports
 from giftloom.sources.inputs import Inputs
 from giftloom.sources.wide_matrix import read_wide_cells, read_wide_matrix
@@ -51,12 +50,12 @@ def export_wide_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_wide_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide CSV table, and rebuild the cells and their ratings from its files alone."""
     path = export_wide(matrix_of(Inputs(spark, data_dir)), Workspace.scratch(spark))
-    return with_ratings(materialize(read_wide_cells(spark, path)))
+    return with_ratings(read_wide_cells(spark, path))
 
 
 def export_indexed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings as a sparse matrix with gap-free row, column and entry numbers."""
-    return export_sparse(with_ratings(matrix_of(Inputs(spark, data_dir))), Workspace.scratch(spark))
+    return export_sparse(rated_matrix(Inputs(spark, data_dir)), Workspace.scratch(spark))
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:

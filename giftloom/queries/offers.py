@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 
 from giftloom.models.store import factor_tables
 from giftloom.operators import audience, ledger, offers, scoring, tiers
-from giftloom.operators.matrix import of_accounts
 from giftloom.operators.sheets import clean_gift_map
 from giftloom.plans import daily, prediction
 from giftloom.plans.purchases import catalogue_of, matrix_of
 from giftloom.plans.workspace import Workspace
 from giftloom.queries.dates import AS_OF, LAST_DAY, REPLAY_START
-from giftloom.runtime import materialize
+from giftloom.runtime import broadcast_if_small, materialize
 from giftloom.sources.inputs import Inputs
 
 
 def _picks(inputs: Inputs, requested_only: bool = False) -> DataFrame:
-    matrix = of_accounts(matrix_of(inputs), inputs["score_requests"]) if requested_only else matrix_of(inputs)
+    matrix = matrix_of(inputs, inputs["score_requests"] if requested_only else None)
     return scoring.allowed_picks(factor_tables(inputs).newest(), matrix, catalogue_of(inputs))
 
 
@@ -55,7 +54,7 @@ def score_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_groups(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The requested players split evenly into groups A and B within each tier."""
     grouped = tiers.with_groups(score_tiers(spark, data_dir), seed)
-    sizes = grouped.groupBy("pred_proba").agg(F.count("*").alias("tier_size"))
+    sizes = broadcast_if_small(grouped.groupBy("pred_proba").agg(F.count("*").alias("tier_size")))
     return grouped.join(sizes, "pred_proba").select("account_id", "pred_proba", "tier_size", "ab_group")
 
 
@@ -82,9 +81,9 @@ def popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligibility_reasons(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Why each player who logged in does or does not get an offer."""
     inputs = Inputs(spark, data_dir)
-    cooling = ledger.unexpired(inputs.or_empty("cooldown_ledger"), as_of)
-    logged_in = audience.with_obstacle(audience.activity(inputs["game_events"], as_of), inputs["players"], cooling)
-    return offers.explain_outcomes(logged_in, factor_tables(inputs).newest(), matrix_of(inputs), catalogue_of(inputs))
+    events, cooling = inputs["game_events"], ledger.unexpired(inputs.or_empty("cooldown_ledger"), as_of)
+    logged_in = audience.with_obstacle(audience.activity(events, as_of), inputs["players"], cooling)
+    return offers.explain_outcomes(logged_in, factor_tables(inputs).newest(), events, catalogue_of(inputs))
 
 
 def predict_gifts(spark: SparkSession, data_dir: str, report_time: datetime = AS_OF) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftloom.operators import matrix, purchases
 from giftloom.operators.affinity import similar_items
 from giftloom.operators.sheets import with_class
-from giftloom.plans.purchases import IncrementalMatrix, catalogue_of, matrix_of, quarantine_purchases
+from giftloom.plans.purchases import IncrementalMatrix, catalogue_of, matrix_of, quarantine_purchases, rated_matrix
 from giftloom.plans.workspace import Workspace
 from giftloom.queries.dates import FIRST_INCREMENT, LAST_DAY
 from giftloom.sources.inputs import Inputs
@@ -31,13 +31,13 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells whose count, scaled per item to 0..1, is above 0."""
-    return matrix.rated(matrix.with_ratings(matrix_of(Inputs(spark, data_dir)))).drop("cnt")
+    return matrix.rated(rated_matrix(Inputs(spark, data_dir))).drop("cnt")
 
 
 def requested_players_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the accounts handed in for prediction, with their classes."""
     inputs = Inputs(spark, data_dir)
-    cells = matrix.of_accounts(matrix_of(inputs), inputs["score_requests"])
+    cells = matrix_of(inputs, inputs["score_requests"])
     return with_class(cells, catalogue_of(inputs)).select("account_id", "item", "fine_class", "cnt")
 
 

@@ -17,8 +17,9 @@ from giftloom.streaming.purchases import LiveMatrix
 
 
 def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, the distinct events landed for players and set aside for guests."""
-    return replay(EventLanding(Workspace.scratch(spark).folder), Inputs(spark, data_dir)["game_events"])
+    """Per partition, the distinct events landed for players and set aside for guests, replayed by whole days."""
+    events = Inputs(spark, data_dir)["game_events"]
+    return replay(EventLanding(Workspace.scratch(spark).folder), events, together=events.part_date)
 
 
 def stream_interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

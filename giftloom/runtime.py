@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.nonEmptyPartitionRatioForBroadcastJoin": "0",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -73,6 +77,22 @@ def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     return rows if rows.num_rows <= max_rows else None
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``frame``, of a few short columns, as the broadcast side of a join; unchanged if it has too many rows.
+
+    Spark sizes an aggregate by its input, and would shuffle the large side before it noticed how small this is.
+    """
+    rows = collect_if_small(frame, max_rows)
+    return frame if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that each fills the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few records, such as a run summary, held in the plan itself."""
     fields = StructType.fromDDL(schema)

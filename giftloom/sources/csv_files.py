@@ -28,7 +28,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     if first is None:
         raise BadInput(f"{path} has no header")
     names = [name or "" for name in first]
-    return [names[0].removeprefix("﻿"), *names[1:]]
+    return [names[0].removeprefix("\N{BYTE ORDER MARK}"), *names[1:]]
 
 
 def text_columns(count: int) -> str:

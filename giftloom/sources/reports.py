@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.functions.times import epoch_seconds
-from giftloom.runtime import local_frame
+from giftloom.runtime import broadcast_if_small, local_frame
 from giftloom.sources.folders import Folder
 from giftloom.sources.stored import Commits
 
@@ -66,7 +66,7 @@ class ReportStore:
             F.col("ab_group").alias("group"),
         )
         return (
-            offers.join(sizes, "report_time")
+            offers.join(broadcast_if_small(sizes), "report_time")
             .groupBy("report_time", F.pmod(F.xxhash64("account_id"), "documents"))
             .agg(F.sort_array(F.collect_list(element)).alias("result"))
             .select(

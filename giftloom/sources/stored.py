@@ -6,11 +6,12 @@ which of its steps are done. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from giftloom.runtime import local_frame
 from giftloom.sources.folders import Folder
@@ -43,7 +44,7 @@ class Commits:
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"a tag holds only letters, digits, dots and dashes: {tag!r}")
         latest = self.latest()
-        number = int(re.search(r"\d+", latest.name).group()) + 1 if latest else 1
+        number = _number(latest) + 1 if latest else 1
         draft.create()
         draft.publish_as(self.folder / f"commit={number:09d}-{tag}")
 
@@ -60,8 +61,11 @@ class _ParquetTable(Commits):
         super().__init__(folder)
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.empty = local_frame(self.spark, [], schema)
-        self.columns = self.empty.columns
+        self.columns = StructType.fromDDL(schema).names
+
+    @property
+    def empty(self) -> DataFrame:
+        return local_frame(self.spark, [], self.schema)
 
     def _write(self, rows: DataFrame, draft: Folder) -> None:
         if self.partition_by:
@@ -109,51 +113,68 @@ class AppendTable(_ParquetTable):
 
 
 class UpsertTable(_ParquetTable):
-    """A keyed table whose commits hold only the rows that changed.
+    """A keyed table whose commits hold only the changes, so that an upsert costs no more than its own rows.
 
-    Reading keeps each key's newest row. Once ``compact_after`` commits have piled up, the next one holds the
-    whole table again, which bounds the work of a read.
+    A key's changes are merged when it is read: by the aggregate that ``merge`` names for a column, or else by
+    taking the newest value. Once ``compact_after`` commits have piled up, the next one holds the whole merged
+    table again, which bounds the work of a read.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: Sequence[str],
+        merge: Mapping[str, Callable[[str], Column]] | None = None,
+        compact_after: int = 16,
+    ):
         super().__init__(folder, schema)
         self.key = list(key)
+        self.merge = merge or {}
         self.compact_after = compact_after
 
-    def _live_commits(self) -> list[Folder]:
-        complete = self.folder.find("commit=*/_complete")
-        first = complete[-1].parent.name if complete else ""
-        return [commit for commit in self.commits() if commit.name >= first]
-
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key is in ``keys``."""
         commits = self._live_commits()
         if not commits:
             return self.empty
-        rows = self._read(commits, f"{self.schema}, deleted boolean, commit string")
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        if len(commits) > 1:
-            values = F.struct(*[name for name in self.columns if name not in self.key], "deleted")
-            newest = rows.groupBy(self.key).agg(F.max_by(values, "commit").alias("newest"))
-            rows = newest.select(*self.key, "newest.*")
-        return rows.where(~F.col("deleted")).select(self.columns)
+        changes = self._changes(commits)
+        return self._merged(changes if keys is None else changes.join(keys, self.key, "left_semi"))
 
     def upsert(self, changes: DataFrame, tag: str) -> bool:
-        """Apply one row per changed key; a true ``deleted`` column withdraws the key.
+        """Apply one row per changed key; a true ``deleted`` column hides the key until its next change.
 
         Returns False, having done nothing, if ``tag`` is committed already.
         """
         if self.has(tag):
             return False
         deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        rows = changes.select(*self.columns, deleted.alias("deleted"))
-        compact = len(self._live_commits()) >= self.compact_after
-        if compact:
-            unchanged = self.read().join(rows, self.key, "left_anti").withColumn("deleted", F.lit(False))
-            rows = rows.where(~F.col("deleted")).unionByName(unchanged)
+        rows, commits = changes.select(*self.columns, deleted.alias("deleted")), self._live_commits()
         with self.committing(tag) as draft:
-            self._write(rows, draft)
-            if compact:
+            if len(commits) < self.compact_after:
+                self._write(rows, draft)
+            else:
+                newest = rows.withColumn("commit", F.lit(_number(commits[-1]) + 1))
+                self._write(self._merged(self._changes(commits).unionByName(newest)), draft)
                 (draft / "_complete").create()
         return True
+
+    def _live_commits(self) -> list[Folder]:
+        complete = self.folder.find("commit=*/_complete")
+        first = _number(complete[-1].parent) if complete else 0
+        return [commit for commit in self.commits() if _number(commit) >= first]
+
+    def _changes(self, commits: Sequence[Folder]) -> DataFrame:
+        rows = self._read(commits, f"{self.schema}, deleted boolean, commit string")
+        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("int"))
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        def value(name: str) -> Column:
+            return (self.merge[name](name) if name in self.merge else F.max_by(name, "commit")).alias(name)
+
+        values = [value(name) for name in [*self.columns, "deleted"] if name not in self.key]
+        return changes.groupBy(self.key).agg(*values).where("deleted IS NOT TRUE").select(self.columns)
+
+
+def _number(commit: Folder) -> int:
+    return int(commit.name.removeprefix("commit=").partition("-")[0])

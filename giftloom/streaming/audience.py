@@ -16,7 +16,7 @@ from giftloom.runtime import local_frame
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
 from giftloom.sources.stored import UpsertTable
-from giftloom.streaming.job import StreamJob, each_batch
+from giftloom.streaming.job import StreamJob, each_update
 
 
 class LivePayers(StreamJob):
@@ -28,7 +28,7 @@ class LivePayers(StreamJob):
         self.table = UpsertTable(folder / "payers", schema, ["account_id"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(audience.payers(events), self.table.upsert)
+        return each_update(audience.payers(events), self.table.upsert)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -43,7 +43,7 @@ class LiveCandidates(StreamJob):
         self.table = UpsertTable(folder / "candidates", CANDIDATES, ["account_id"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(audience.activity(events, self.as_of), self._commit)
+        return each_update(audience.activity(events, self.as_of), self._commit)
 
     def _commit(self, changed: DataFrame, tag: str) -> None:
         judged = audience.with_obstacle(changed, self.players, self.cooling)
@@ -67,7 +67,7 @@ class LiveLedger(StreamJob):
     def writer(self, events: DataFrame) -> DataStreamWriter:
         nobody = local_frame(self.folder.spark, [], CANDIDATES)
         self.table.upsert(ledger.refresh(self.entries, nobody, self.as_of), "start")
-        return each_batch(audience.recent_logins(events, self.as_of), self._commit)
+        return each_update(audience.recent_logins(events, self.as_of), self._commit)
 
     def _commit(self, logins: DataFrame, tag: str) -> None:
         touched = ledger.blank(self.entries).join(logins, "account_id", "left_semi")

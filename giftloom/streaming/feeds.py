@@ -1,7 +1,6 @@
 """Feeds: folders into which Parquet files keep arriving."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from giftloom.functions.draws import draw_below
@@ -17,16 +16,16 @@ def read_feed(folder: Folder, schema: str | StructType) -> DataFrame:
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).parquet(folder.path)
 
 
-def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
+def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3, together: Column | None = None) -> DataFrame:
     """Bring a new job up to date from stored tables, one per feed that it reads, and return its result.
 
-    The rows reach the job unchanged, in several deliveries that follow no order of time. The job stops after
-    each delivery and resumes from its checkpoint for the next.
+    The rows reach the job unchanged, in several deliveries that follow no order of time. They are dealt out one by
+    one, or in groups that agree in ``together``. The job stops after each delivery and resumes from its checkpoint.
     """
     feeds = [job.folder / f"replay-{number}" for number in range(len(tables))]
     drafts = [feed.draft() for feed in feeds]
     for table, draft in zip(tables, drafts):
-        delivery = draw_below(deliveries, "delivery", 0, *table.columns)
+        delivery = draw_below(deliveries, "delivery", 0, *(table.columns if together is None else [together]))
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path)
     for number in range(deliveries):
         for feed, draft in zip(feeds, drafts):

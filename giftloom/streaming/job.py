@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from giftloom.runtime import cached
 from giftloom.sources.folders import Folder
 
+Commit = Callable[[DataFrame, str], object]
+
 
 class StreamJob(ABC):
     """Keeps a table in ``folder`` current, and resumes from the checkpoint that it keeps there too.
@@ -39,19 +41,28 @@ class StreamJob(ABC):
         return self.read()
 
 
-def each_batch(changes: DataFrame, commit: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """Hand the rows that each batch changed to ``commit``, with a tag that names the batch.
+def each_batch(rows: DataFrame, commit: Commit) -> DataStreamWriter:
+    """Hand the rows that each batch brings or changes to ``commit``, with a tag that names the batch.
 
     A batch that is replayed after a restart has the same tag, by which the stored tables recognise it.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # Spark saves its state only for the partitions that were read, so even a skipped batch reads all.
-            batch.count()
             commit(batch, f"batch-{batch_id}")
 
-    return changes.writeStream.outputMode("update").foreachBatch(apply)
+    return rows.writeStream.outputMode("update").foreachBatch(apply)
+
+
+def each_update(aggregate: DataFrame, commit: Commit) -> DataStreamWriter:
+    """Like ``each_batch``, for a streaming aggregation."""
+
+    def read_all_and_commit(changes: DataFrame, tag: str) -> None:
+        # Spark saves its state only for the partitions that are read, and a commit may skip some or all.
+        changes.write.format("noop").mode("append").save()
+        commit(changes, tag)
+
+    return each_batch(aggregate, read_all_and_commit)
 
 
 def days_in(batch: DataFrame, column: str) -> list[date]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from giftloom.runtime import side_by_side
 from giftloom.sources.folders import Folder
 from giftloom.sources.schemas import EVENT_PARTITIONS, GAME_EVENTS
 from giftloom.sources.stored import AppendTable
@@ -45,10 +46,15 @@ class EventLanding(StreamJob):
         return each_batch(events, self._commit)
 
     def _commit(self, events: DataFrame, tag: str) -> None:
+        def land(table: AppendTable, arrived: DataFrame) -> None:
+            table.append(arrived.select(table.columns).distinct().subtract(table.read(days)), tag)
+
         days, is_guest = days_in(events, "part_date"), F.col("account_id").isNull()
-        for table, belongs in ((self.landed, ~is_guest), (self.guests, is_guest)):
-            arrived = events.where(belongs).select(table.columns).distinct()
-            table.append(arrived.subtract(table.read(days)), tag)
+        side_by_side(
+            self.folder.spark,
+            lambda: land(self.landed, events.where(~is_guest)),
+            lambda: land(self.guests, events.where(is_guest)),
+        )
 
     def read(self) -> DataFrame:
         """Per partition, the events in both tables and the time of the last."""

@@ -58,7 +58,7 @@ def _events(rng: random.Random) -> list[tuple]:
         login(1, "03-08 02:30"),
         login(1, "11-01 01:30"),
         (2, datetime(1969, 12, 31, 23, 59, 59, 500_000), day("10-10"), "login", "", "", None),
-        (3, at("10-10"), day("10-10"), "a/b=c %20:*", "#route", "﻿", -5),
+        (3, at("10-10"), day("10-10"), "a/b=c %20:*", "#route", "\N{BYTE ORDER MARK}", -5),
         (3, at("10-10"), day("10-10"), "007", None, None, None),
     ]
 
@@ -81,7 +81,8 @@ def _offers(rng: random.Random) -> list[tuple]:
 
 
 def _factors(rng: random.Random, keys: list, version: int, rank: int) -> list[tuple]:
-    return [(key, version, [rng.randint(-2, 2) / 4 for _ in range(rank)], rng.choice([0.0, 2.0, 800.0])) for key in keys]
+    biases = [0.0, 2.0, 800.0]
+    return [(key, version, [rng.randint(-2, 2) / 4 for _ in range(rank)], rng.choice(biases)) for key in keys]
 
 
 def write_awkward_tables(spark: SparkSession, source: Path, folder: Path) -> Inputs:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftloom.models.als import fit_als
 from giftloom.models.search import ClusteredSearch, ExactSearch
 from giftloom.operators import scoring, sketches
-from giftloom.plans.training import rated_matrix
+from giftloom.plans.purchases import rated_matrix
 from giftloom.queries import approximate
 from giftloom.queries.audience_sql import LOGINS, PAYERS
 from giftloom.queries.offers_sql import MEAN_SCORES, PAIR_SCORES, SHORTLISTS
@@ -45,7 +45,8 @@ def test_approximate_search_of_an_als_model(medium):
 def test_effort_trades_scored_pairs_for_recall():
     random = np.random.default_rng(0)
     features = random.normal(size=(40, 10))[random.integers(40, size=5000)] + random.normal(0, 0.5, (5000, 10))
-    items = pa.table({"item": [f"{n:04}" for n in range(5000)], "features": list(features), "bias": random.random(5000)})
+    names = [f"{number:04}" for number in range(5000)]
+    items = pa.table({"item": names, "features": list(features), "bias": random.random(5000)})
     accounts, seen = np.c_[random.normal(size=(200, 11)), np.ones(200)], random.integers(200 * 5000, size=100_000)
     exact, _ = ExactSearch(items, 10).search(accounts, seen)
     quick, thorough = ClusteredSearch(items, 10, scoring.DEFAULT_EFFORT), ClusteredSearch(items, 10, 3.0)

@@ -52,7 +52,8 @@ def test_payments_bar_by_the_day_they_were_filed(spark):
 
 def test_refresh_expires_before_it_stamps(spark):
     entries = local_frame(spark, [(1, None), (2, None), (3, day("10-25")), (4, day("10-24"))], schemas.LEDGER)
-    active = local_frame(spark, [(account, day("11-01")) for account in (1, 3, 4, 5)], "account_id long, login_date date")
+    logins = [(account, day("11-01")) for account in (1, 3, 4, 5)]
+    active = local_frame(spark, logins, "account_id bigint, login_date date")
     refreshed = ledger.refresh(entries, active, AS_OF)
     assert rows_of(refreshed) == [(1, day("11-01"), "stamped"), (2, None, "waiting"), (3, day("10-25"), "cooling")]
     assert rows_of(ledger.refresh(refreshed, active, AS_OF).drop("status")) == rows_of(refreshed.drop("status"))

@@ -43,7 +43,7 @@ def test_lines_that_do_not_fit_are_set_aside(spark, folder, tmp_path):
     good = "1,2020-09-01 10:00:00.5,2020-09-01,login,,,"
     bad = ["x" + good, "1,noon,2020-09-01,login,,,", "1,2020-09-01", good + ",extra", good.replace("login", "")]
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox/export.csv").write_text("\r\n".join(["﻿" + ",".join(EXPORT_HEADER), *bad, good]))
+    (tmp_path / "inbox/export.csv").write_text("\r\n".join([",".join(EXPORT_HEADER), *bad, good]), "utf-8-sig")
     loader = ExportLoader(folder)
     loaded = loader.catch_up(stream_exports(spark, str(tmp_path / "inbox")))
     assert rows_of(loaded.select("event_time")) == [(at("09-01 10:00:00.5"),)]
@@ -63,7 +63,7 @@ def test_an_export_with_another_header_is_refused(spark, folder, tmp_path):
 
 def test_sheets_and_account_lists_are_read_from_csv(spark, tmp_path):
     files = {
-        "item_catalogue": '﻿品項,次數,分類-細分\n"a, b",9,x\n c ,8,\n',
+        "item_catalogue": '\N{BYTE ORDER MARK}品項,次數,分類-細分\n"a, b",9,x\n c ,8,\n',
         "gift_map": "gifts_id,line_no,label\n007,5,x1\n",
         "score_requests": "#account_id\n5000000001\n",
     }
@@ -85,7 +85,8 @@ def test_every_wide_file_starts_with_the_header(spark, tmp_path):
         with file.open(newline="") as text:
             header, *lines = csv.reader(text)
         assert header == ["#account_id", *sorted(NAMES)]
-        found += [(int(line[0]), item, int(cnt)) for line in lines for item, cnt in zip(header[1:], line[1:], strict=True)]
+        for account, *counts in lines:
+            found += [(int(account), item, int(cnt)) for item, cnt in zip(header[1:], counts, strict=True)]
     assert sorted(cell for cell in found if cell[2]) == cells
 
 
@@ -102,7 +103,7 @@ def test_a_matrix_with_too_many_items_is_not_written_wide(spark, tmp_path, monke
 
 
 def test_wide_files_from_spreadsheets_are_read(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text("﻿#account_id,a,A\r\n1,2.0,0.0\r\n2,0,5\r\n")
+    (tmp_path / "wide.csv").write_text("\N{BYTE ORDER MARK}#account_id,a,A\r\n1,2.0,0.0\r\n2,0,5\r\n")
     assert rows_of(wide_matrix.read_wide_cells(spark, str(tmp_path))) == [(1, "a", 2), (2, "A", 5)]
 
 

@@ -11,7 +11,8 @@ from giftloom.models.store import factor_tables
 from giftloom.models.training import Settings
 from giftloom.models.tuning import Grid
 from giftloom.operators.matrix import with_holdout
-from giftloom.plans.training import add_newcomers, rated_matrix
+from giftloom.plans.purchases import rated_matrix
+from giftloom.plans.training import add_newcomers
 from giftloom.plans.warm_start import WarmStart
 from giftloom.queries import evaluation_sql
 from giftloom.queries import training as queries
@@ -122,7 +123,8 @@ def test_folded_in_accounts_sit_at_their_maximum(request, tables):
     accounts, counts, objectives = zip(*rows_of(folded.select("account_id", "rated_items", "objective")))
     assert list(counts) == list((dense.ratings > 0).sum(axis=1))
     assert list(objectives) == pytest.approx(dense.account_objectives())
-    missing = cells.where("rating > 0").join(model.items, "item").select("account_id").subtract(model.accounts.select("account_id"))
+    raters = cells.where("rating > 0").join(model.items, "item").select("account_id")
+    missing = raters.subtract(model.accounts.select("account_id"))
     assert [(account,) for account in accounts] == rows_of(missing)
 
 
@@ -166,7 +168,8 @@ def test_a_restarted_search_keeps_its_split_and_its_finished_trials(cells, folde
 
 def test_the_default_grid_and_its_winner():
     assert math.prod(map(len, tuning.FULL_GRID)) == 432
-    trials = [tuning.Trial(number, 10, 0.1, 1, 30, precision_at_3=value) for number, value in [(3, 0.2), (1, 0.1), (2, 0.2)]]
+    precisions = {3: 0.2, 1: 0.1, 2: 0.2}
+    trials = [tuning.Trial(number, 10, 0.1, 1, 30, precision_at_3=value) for number, value in precisions.items()]
     assert tuning.best_trial(trials).trial_no == 2
 
 

@@ -35,15 +35,19 @@ def catalogue_of_classes(spark, *classes):
 
 
 @settings(deadline=None, database=None)
-@given(arrays(float, array_shapes(min_dims=2, max_dims=2), elements=st.sampled_from([-np.inf, 0, 1, 2])), st.integers(1, 9))
+@given(
+    arrays(float, array_shapes(min_dims=2, max_dims=2), elements=st.sampled_from([-np.inf, 0, 1, 2])),
+    st.integers(1, 9),
+)
 def test_best_columns_equal_a_stable_sort(scores, count):
     assert np.array_equal(best_columns(scores, count), np.argsort(-scores, axis=1, kind="stable")[:, :count])
 
 
 def test_classes_are_excluded_after_the_cut_to_fifty(spark):
     items = [(f"培養{number}", [], 9.0) for number in range(50)] + [(name, [], 1.0) for name in "dcba"]
+    accounts = [(account, [], 0.0) for account in range(4)]
     model = FactorModel(
-        local_frame(spark, [(account, [], 0.0) for account in range(4)], "account_id long, features array<double>, bias double"),
+        local_frame(spark, accounts, "account_id bigint, features array<double>, bias double"),
         local_frame(spark, items, "item string, features array<double>, bias double"),
         rank=0,
     )
@@ -80,7 +84,8 @@ def test_labels_of_every_combination_of_classes(spark):
     assert labels["AAA"] == ["A1", "A2", "A3"]
     assert labels["CAB"] == ["C1", "A1", "B1"]
     for classes, found in labels.items():
-        assert sorted(found) == sorted(name + str(classes[: place + 1].count(name)) for place, name in enumerate(classes))
+        in_pick_order = [name + str(classes[: place + 1].count(name)) for place, name in enumerate(classes)]
+        assert sorted(found) == sorted(in_pick_order)
 
 
 def test_scores_round_half_to_even_as_written(spark):
@@ -138,7 +143,8 @@ def test_filled_lists_keep_the_picks(spark, medium):
 
 def test_groups_are_even_within_tiers_and_overall(spark, medium):
     grouped = ab_groups(spark, medium.folder).checkpoint()
-    sql = f"SELECT account_id, pred_proba, count(*) OVER (PARTITION BY pred_proba) tier_size FROM ({offers_sql.SCORE_TIERS})"
+    sizes = "count(*) OVER (PARTITION BY pred_proba) AS tier_size"
+    sql = f"SELECT account_id, pred_proba, {sizes} FROM ({offers_sql.SCORE_TIERS})"
     assert_same_rows(grouped.drop("ab_group"), run_sql(sql, medium.folder))
     sizes = Counter(rows_of(grouped.select("pred_proba", "ab_group")))
     leads = [sizes[tier, "B"] - sizes[tier, "A"] for tier in ("low", "medium", "high")]

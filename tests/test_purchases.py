@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from giftloom.errors import BadInput
 from giftloom.operators import affinity, matrix, sheets
@@ -70,6 +69,15 @@ def test_outfits_merge_and_refunded_cells_vanish(spark):
     assert rows_of(matrix.interaction_matrix(events, catalogue)) == [(1, "hats", 3), (2, "shop_A", 1)]
 
 
+@pytest.mark.parametrize("limit", [0, 100])
+def test_the_matrix_of_a_list_is_the_same_broadcast_or_not(spark, monkeypatch, limit):
+    monkeypatch.setattr(matrix, "MAX_BROADCAST_ACCOUNTS", limit)
+    events = events_of(spark, purchase(1, "A*2"), purchase(2, "A"), purchase(None, "A"))
+    accounts = local_frame(spark, [(1,), (1,), (None,), (3,)], schemas.ACCOUNTS)
+    cells = matrix.matrix_of_accounts(events, catalogue_with(spark, ("shop_A", "x")), accounts)
+    assert rows_of(cells) == [(1, "shop_A", 2)]
+
+
 def test_sheets_report_the_lines_they_do_not_use(spark):
     lines = numbered(("a", "x"), ("a", "y"), ("a", None), (None, "x"), ("b", "x"))
     catalogue, gift_map = (local_frame(spark, lines, schema) for schema in (schemas.ITEM_CATALOGUE, schemas.GIFT_MAP))
@@ -98,7 +106,7 @@ def test_holdout_takes_a_fifth_of_the_ratings(spark, medium):
 
 
 def test_holdout_depends_on_the_seed_and_not_on_the_layout(spark):
-    cells = spark.range(500).select(F.col("id").alias("account_id"), F.lit("a").alias("item"), F.lit(1.0).alias("rating"))
+    cells = spark.range(500).selectExpr("id AS account_id", "'a' AS item", "1.0 AS rating")
     split = rows_of(matrix.with_holdout(cells, seed=1))
     assert split == rows_of(matrix.with_holdout(cells.repartition(3), seed=1))
     assert split != rows_of(matrix.with_holdout(cells, seed=2))
