@@ -184,6 +184,8 @@ def test_als_scores_zero_without_a_rating(spark):
     scores = Dense(cells, fit_als(cells)).scores()
     assert not scores[0].any() and not scores[:, 2].any()
     assert scores[1, 0] > 0.5
+    unrated = cells.where("rating = 0")
+    assert Dense(unrated, fit_als(unrated)).scores().tolist() == [[0.0]]
 
 
 def test_every_learned_model_beats_popularity(spark, medium):
