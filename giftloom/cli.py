@@ -1,24 +1,27 @@
-"""The command line: ``python -m giftloom <command> ...``. A job that fails exits with status 1."""
+"""The command line: ``python -m giftloom <command> ...``.
+
+Every command prints its status as JSON, one line per stage, and exits with 1 if a stage failed.
+"""
 
 import argparse
 import json
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from giftloom.models.tuning import FULL_GRID, Grid
 from giftloom.operators.offers import OfferOptions
-from giftloom.plans import candidates, daily, prediction, training
-from giftloom.plans.purchases import catalogue_of
+from giftloom.plans import candidates, comparison, daily, prediction, purchases, training, upkeep
 from giftloom.plans.workspace import JobStatus, Workspace
+from giftloom.queries.index import all_queries
 from giftloom.runtime import build_session
-from giftloom.sources import schemas
 from giftloom.sources.event_exports import stream_exports
 from giftloom.sources.folders import Folder
 from giftloom.sources.inputs import Inputs
 from giftloom.sources.reports import EVENT_NAME, time_label
 from giftloom.streaming.activity import RollingActive
 from giftloom.streaming.audience import LiveCandidates, LiveLedger, LivePayers
-from giftloom.streaming.feeds import read_feed
+from giftloom.streaming.feeds import backfill, live_feeds
 from giftloom.streaming.job import StreamJob
 from giftloom.streaming.landing import EventLanding, ExportLoader
 from giftloom.streaming.offers import OfferPayments, OfferTriggers
@@ -28,7 +31,7 @@ MODELS = {"promoted": prediction.promoted_model, "supplied": prediction.supplied
 
 STREAMS: dict[str, Callable[[Folder, Inputs, datetime], StreamJob]] = {
     "landing": lambda folder, inputs, as_of: EventLanding(folder),
-    "matrix": lambda folder, inputs, as_of: LiveMatrix(folder, catalogue_of(inputs)),
+    "matrix": lambda folder, inputs, as_of: LiveMatrix(folder, purchases.catalogue_of(inputs)),
     "payers": lambda folder, inputs, as_of: LivePayers(folder),
     "active": lambda folder, inputs, as_of: RollingActive(folder),
     "candidates": lambda folder, inputs, as_of: LiveCandidates(
@@ -42,85 +45,140 @@ STREAMS: dict[str, Callable[[Folder, Inputs, datetime], StreamJob]] = {
 }
 
 
-def _train(args: argparse.Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+def _train(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Tune, fit, store and promote a model."""
     grid = Grid(*[getattr(args, name) for name in Grid._fields])
-    return [training.train(inputs, workspace, grid, args.seed, args.strict)]
+    return [training.train(inputs, workspace, grid, args.seed, args.strict, args.without_excluded)]
+
+
+def _update(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+    """Bring the promoted model up to date without tuning: add new players, train on, and promote."""
+    return [training.update(inputs, workspace, args.iterations)]
+
 
+def _compare(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+    """Train every algorithm on the purchases before a day, and judge it on those from that day on."""
+    results = comparison.compare_algorithms(comparison.backtest_of(inputs, args.cutoff), workspace, args.seed)
+    return [
+        JobStatus(row.algorithm, succeeded=True, rows=row.accounts, detail=f"precision {row.precision_at_3}")
+        for row in results.collect()
+    ]
 
-def _candidates(args: argparse.Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+
+def _candidates(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Refresh the ledger and list the players who may get an offer."""
     return [candidates.build_candidates(inputs, workspace, args.as_of)]
 
 
-def _predict(args: argparse.Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+def _predict(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Offer gifts to the accounts in score_requests."""
     accounts, options = inputs["score_requests"], OfferOptions(args.seed, args.experiment, args.strict)
     return [prediction.predict(inputs, workspace, accounts, args.as_of, MODELS[args.model], options)]
 
 
-def _daily(args: argparse.Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+def _daily(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Run or resume one day: candidates, offers, report and ledger."""
     options = OfferOptions(args.seed, args.experiment, args.strict)
     return list(daily.run_day(inputs, workspace, args.as_of, MODELS[args.model], options))
 
 
-def _replay(args: argparse.Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+def _replay(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Work out the offers of a range of past days."""
     offers = daily.replay_days(inputs, workspace, args.first_day, args.last_day, model=MODELS[args.model])
     return [JobStatus("replay", succeeded=True, rows=offers.count())]
 
 
-def _ingest(args: argparse.Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+def _ingest(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Load the CSV exports that have not been loaded yet."""
     loader = ExportLoader(workspace.folder / "ingest")
     events = loader.catch_up(stream_exports(workspace.spark, args.exports))
     return [JobStatus("ingest", True, events.count(), f"{loader.bad_lines.read().count()} lines set aside")]
 
 
-def _stream(args: argparse.Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+def _export(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+    """Write the matrix as wide CSV, the ratings as a sparse matrix, or the ledger as JSON."""
+    if args.what == "wide":
+        path = purchases.export_wide(purchases.matrix_of(inputs), workspace)
+    elif args.what == "sparse":
+        purchases.export_sparse(purchases.rated_matrix(inputs), workspace)
+        path = purchases.sparse_exports(workspace).latest().path
+    else:
+        path = upkeep.export_ledger(workspace)
+    return [JobStatus(f"export {args.what}", succeeded=True, detail=path)]
+
+
+def _stream(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Keep a table current from the folders of game_events and offer_log."""
     job = STREAMS[args.job](workspace.folder / "live" / args.job, inputs, args.as_of)
-    tables = ["offer_log", "game_events"] if isinstance(job, OfferPayments) else ["game_events"]
-    feeds = [read_feed(Folder(inputs.spark, inputs.path(name)), schemas.INPUT_TABLES[name]) for name in tables]
-    job.start(*feeds, every=args.every).awaitTermination()
+    job.start(*live_feeds(job, inputs), every=args.every).awaitTermination()
     return [JobStatus(f"stream {args.job}", succeeded=True, rows=job.read().count())]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="giftloom", description="Gift recommendations on Spark.")
+def _backfill(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+    """Run a streaming job over the stored history, in slices."""
+    job = STREAMS[args.job](workspace.folder / "backfill" / args.job, inputs, args.as_of)
+    return [JobStatus(f"backfill {args.job}", succeeded=True, rows=backfill(job, inputs, args.slices).count())]
+
+
+def _query(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+    """Run one of the queries on the tables in the data folder, and store its result under queries/NAME."""
+    if inputs.locations:
+        return [JobStatus(args.name, succeeded=False, detail="a query reads all of its tables from --data")]
+    stored = workspace.save(f"queries/{args.name}", all_queries()[args.name](inputs.spark, inputs.folder))
+    return [JobStatus(args.name, succeeded=True, rows=stored.count())]
+
+
+def _option(*flags: str, **settings) -> ArgumentParser:
+    """A parser of one option, for the commands that share it to inherit from."""
+    parser = ArgumentParser(add_help=False)
+    parser.add_argument(*flags, **settings)
+    return parser
+
+
+def _parser() -> ArgumentParser:
+    now = datetime.now().replace(microsecond=0)
+    places = [
+        _option("--workspace", required=True, help="folder for results and state"),
+        _option("--data", default=".", help="folder that holds the input tables as NAME.parquet"),
+        _option("--table", action="append", default=[], metavar="NAME=PATH", help="a table elsewhere"),
+    ]
+    as_of = _option("--as-of", type=datetime.fromisoformat, default=now, help="local time; now by default")
+    seed = _option("--seed", type=int, default=0, help="fixes all random draws")
+    strict = _option("--strict", action="store_true", help="fail on bad data instead of working around it")
+    model = _option("--model", choices=MODELS, default="promoted", help="the workspace's, or the input tables'")
+    experiment = _option("--experiment", action="store_true", help="split the offers into groups A and B")
+    event_name = _option("--event-name", default=argparse.SUPPRESS, help="the name under which reports are tracked")
+    stream_job = _option("job", choices=STREAMS)
+
+    parser = ArgumentParser(prog="giftloom", description="Gift recommendations on Spark.")
+    parser.set_defaults(event_name=EVENT_NAME)
     commands = parser.add_subparsers(required=True)
 
-    def command(run: Callable) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+    def command(run: Callable, *options: ArgumentParser) -> ArgumentParser:
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        sub = commands.add_parser(name, help=purpose, description=purpose, parents=[*places, *options])
         sub.set_defaults(run=run)
-        sub.add_argument("--workspace", required=True, help="folder for results and state")
-        sub.add_argument("--data", default=".", help="folder that holds the input tables as NAME.parquet")
-        sub.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a table elsewhere")
         return sub
 
-    train, choose, predict, day, replay, ingest, stream = map(
-        command, (_train, _candidates, _predict, _daily, _replay, _ingest, _stream)
-    )
+    train = command(_train, seed, strict)
+    train.add_argument("--without-excluded", action="store_true", help="do not learn from the withheld classes")
     for name, values in FULL_GRID._asdict().items():
         kind = int if name in ("factors", "iterations") else float
         train.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs="+", default=values, help="values to try")
-    for sub in (choose, predict, day, stream):
-        now = datetime.now().replace(microsecond=0)
-        sub.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="local time; now by default")
-    for sub in (train, predict, day):
-        sub.add_argument("--seed", type=int, default=0)
-        sub.add_argument("--strict", action="store_true", help="fail on bad data instead of working around it")
-    for sub in (predict, day, replay):
-        sub.add_argument("--model", choices=MODELS, default="promoted", help="the workspace's, or the input tables'")
-    for sub in (predict, day):
-        sub.add_argument("--experiment", action="store_true", help="split the offers into groups A and B")
-        sub.add_argument("--event-name", default=EVENT_NAME, help="the name under which reports are tracked")
+    command(_update).add_argument("--iterations", type=int, default=10, help="0 only adds the new players")
+    command(_compare, seed).add_argument("--cutoff", type=date.fromisoformat, required=True)
+    command(_candidates, as_of)
+    for run in (_predict, _daily):
+        command(run, as_of, seed, strict, model, experiment, event_name)
+    replay = command(_replay, model)
     replay.add_argument("--first-day", type=date.fromisoformat, required=True)
     replay.add_argument("--last-day", type=date.fromisoformat, required=True)
-    ingest.add_argument("--exports", required=True, help="folder into which the CSV exports arrive")
-    stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--every", help="an interval such as '5 minutes'; without it the job stops when caught up")
+    command(_ingest).add_argument("--exports", required=True, help="folder into which the CSV exports arrive")
+    command(_export).add_argument("what", choices=["wide", "sparse", "ledger"])
+    every = "an interval such as '5 minutes'; without it the job stops when it has caught up"
+    command(_stream, stream_job, as_of).add_argument("--every", help=every)
+    command(_backfill, stream_job, as_of).add_argument("--slices", type=int, default=3)
+    command(_query).add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 
@@ -128,7 +186,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     spark = build_session()
     inputs = Inputs(spark, args.data, dict(location.split("=", 1) for location in args.table))
-    statuses = args.run(args, inputs, Workspace(spark, args.workspace, getattr(args, "event_name", EVENT_NAME)))
+    statuses = args.run(args, inputs, Workspace(spark, args.workspace, args.event_name))
     for status in statuses:
         print(json.dumps(status._asdict(), ensure_ascii=False))
     return 0 if all(status.succeeded for status in statuses) else 1

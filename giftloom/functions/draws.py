@@ -17,6 +17,11 @@ def draw_below(bound: int | Column, purpose: str, seed: int, *key: str | Column)
     return F.pmod(draw(purpose, seed, *key), F.lit(bound))
 
 
+def uniform(purpose: str, seed: int, *key: str | Column) -> Column:
+    """A random fraction from 0 up to 1 per key."""
+    return draw_below(2**32, purpose, seed, *key) / 2**32
+
+
 def chance(probability: float, purpose: str, seed: int, *key: str | Column) -> Column:
     """True for a random ``probability`` of all keys."""
     return draw_below(2**32, purpose, seed, *key) < round(probability * 2**32)

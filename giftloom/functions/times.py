@@ -21,11 +21,16 @@ def days_between(start: str | Column, end: str | Column) -> Column:
     return F.datediff(F.to_date(end), F.to_date(start))
 
 
-def epoch_hours(time: str | Column) -> Column:
-    """Whole hours since 1970, rounded down."""
-    return F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)
+def epoch_minutes(time: str | Column) -> Column:
+    """Whole minutes since 1970, rounded down."""
+    return F.unix_date(F.to_date(time)).cast("bigint") * 1440 + F.hour(time) * 60 + F.minute(time)
 
 
 def epoch_seconds(time: str | Column) -> Column:
     """Whole seconds since 1970, rounded down."""
-    return epoch_hours(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    return epoch_minutes(time) * 60 + F.second(time)
+
+
+def week_of(time: str | Column) -> Column:
+    """The Monday on or before a date or time."""
+    return F.date_sub(F.to_date(time), F.weekday(F.to_date(time)))

@@ -5,6 +5,7 @@ product of the two therefore gives complete scores.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,18 @@ import pyarrow.compute as pc
 
 Rows = pa.Table | pa.RecordBatch
 
-# Where each side keeps its bias. The other side keeps its 1 there.
-ACCOUNT_BIAS = -2
-ITEM_BIAS = -1
+
+class Side(NamedTuple):
+    """The key of accounts or of items, and where their vectors keep the bias and the 1."""
+
+    key: str
+    key_type: str
+    bias_at: int
+    one_at: int
+
+
+ACCOUNTS = Side("account_id", "bigint", bias_at=-2, one_at=-1)
+ITEMS = Side("item", "string", bias_at=-1, one_at=-2)
 
 # Accounts meet the items in blocks of about this many pairs, which stay in a core's cache.
 PAIRS_PER_BLOCK = 2**18
@@ -34,20 +44,27 @@ def column(rows: Rows, name: str) -> pa.Array:
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
 
-def to_vectors(rows: Rows, bias_at: int, features: str = "features", bias: str = "bias") -> np.ndarray:
+def to_matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of one length as the rows of a new matrix."""
+    values = np.array(lists.flatten())
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of ``matrix`` as lists of doubles."""
+    return to_lists(np.full(len(matrix), matrix.shape[1]), pa.array(matrix.ravel(), pa.float64()))
+
+
+def to_vectors(rows: Rows, side: Side, features: str = "features", bias: str = "bias") -> np.ndarray:
     """One vector per row, from a list column and a bias column."""
-    values = column(rows, features).flatten().to_numpy()
-    vectors = np.ones((rows.num_rows, len(values) // max(rows.num_rows, 1) + 2))
-    vectors[:, :-2] = values.reshape(vectors[:, :-2].shape)
-    vectors[:, bias_at] = column(rows, bias).to_numpy()
+    vectors = np.c_[to_matrix(column(rows, features)), np.ones((rows.num_rows, 2))]
+    vectors[:, side.bias_at] = column(rows, bias).to_numpy()
     return vectors
 
 
-def from_vectors(vectors: np.ndarray, bias_at: int) -> tuple[pa.Array, pa.Array]:
+def from_vectors(vectors: np.ndarray, side: Side) -> tuple[pa.Array, pa.Array]:
     """The feature lists and biases in ``vectors``."""
-    vectors = vectors.astype(np.float64)
-    lengths = np.full(len(vectors), vectors.shape[1] - 2)
-    return to_lists(lengths, pa.array(vectors[:, :-2].ravel())), pa.array(vectors[:, bias_at])
+    return from_matrix(vectors[:, :-2]), pa.array(vectors[:, side.bias_at], pa.float64())
 
 
 def to_lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:

@@ -1,6 +1,6 @@
 """The one form that every model takes, however it was trained."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ class FactorModel:
     rank: int
     version: int | None = None
 
+    def without(self, *columns: str) -> "FactorModel":
+        """The model less some columns of both sides."""
+        return replace(self, accounts=self.accounts.drop(*columns), items=self.items.drop(*columns))
+
     def as_rows(self) -> DataFrame:
         """Both sides in one table: ``side``, ``entity``, ``features`` and ``bias``."""
         accounts = self.accounts.select(F.lit("account"), F.col("account_id").cast("string"), "features", "bias")

@@ -1,91 +1,143 @@
 """Factors for players who joined after a logistic model was trained.
 
-With the items held fixed, each account's objective is concave and independent of all others. Newton's method
-solves a block of accounts at a time, in a single pass.
+With the items held fixed, each account's objective is concave and independent of all others, and Newton's method
+finds its maximum. Items that can be broadcast let a single pass do the whole search. With more of them, each
+step of the search is a pass over tiles.
+
+An account's ``search`` is one list of numbers: the best value so far, the gain that the next step promises, the
+best weights so far (features, then bias), and that step.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from giftloom.functions.vectors import sum_lists
 from giftloom.models import arrays, logistic
-from giftloom.models.arrays import ACCOUNT_BIAS, ITEM_BIAS, Rows
+from giftloom.models.arrays import ITEMS, Rows
 from giftloom.models.factors import FactorModel
-from giftloom.models.pairs import collect_items, map_accounts
-from giftloom.operators.matrix import histories, rated
+from giftloom.models.pairs import items_if_few, map_accounts, map_tiles
+from giftloom.operators.matrix import histories, items_of, rated
+from giftloom.runtime import broadcast_if_small, materialize
 
-FOLDED = "account_id bigint, rated_items bigint, features array<double>, bias double, objective double"
-MAX_STEPS = 200
-MAX_HALVINGS = 60
+VALUE, GAIN, WEIGHTS = 0, 1, 2
+MAX_STEPS = 2000
 TOLERANCE = 1e-12
+NUMBERS_PER_BLOCK = 2**21
 
 
 def fold_in(
     model: FactorModel, cells: DataFrame, regularization: float = logistic.SETTINGS.regularization
 ) -> DataFrame:
-    """The best factors for each account that ``model`` lacks and that rated one of its items.
+    """The best factors, and their ``objective``, for each account that ``model`` lacks and that rated its items.
 
     Only the model's items that occur in ``cells`` count.
     """
-    items = collect_items(model.items.join(cells.select("item").distinct(), "item", "left_semi"), model.rank)
-    newcomers = rated(cells).join(model.accounts, "account_id", "left_anti")
-    accounts = histories(newcomers.join(model.items, "item", "left_semi"), "rating")
-    return map_accounts(accounts, _Solver(items, regularization), FOLDED)
+    items = materialize(items_of(cells).join(model.items, "item"))
+    known = rated(cells).join(broadcast_if_small(items.select("item")), "item")
+    accounts = histories(known, "rating").join(model.accounts, "account_id", "left_anti")
+    searches = accounts.withColumn("search", _first_guess(items, model.rank))
+    few = items_if_few(items, model.rank)
+    if few is None:
+        solved = _solve_in_tiles(searches, items, model.rank, regularization)
+    else:
+        solved = map_accounts(searches, partial(_Items(few).solve, regularization=regularization), searches.schema)
+    search = F.col("search")
+    return solved.select(
+        "account_id",
+        F.size("cells").cast("bigint").alias("rated_items"),
+        F.slice(search, WEIGHTS + 1, model.rank).alias("features"),
+        search[WEIGHTS + model.rank].alias("bias"),
+        search[VALUE].alias("objective"),
+    )
+
+
+def _first_guess(items: DataFrame, rank: int) -> Column:
+    """No features, and a bias so low that the expected purchases cannot exceed the account's ratings."""
+    ratings = F.aggregate("cells.rating", F.lit(0.0), lambda total, rating: total + rating)
+    bias = F.log(ratings) - items.select(F.max("bias") + F.log(F.count("*"))).scalar()
+    untried = F.array(F.lit(float("-inf")), F.lit(1.0))
+    return F.concat(untried, F.array_repeat(F.lit(0.0), rank), F.array(bias), F.array_repeat(F.lit(0.0), rank + 1))
+
+
+def _solve_in_tiles(searches: DataFrame, items: DataFrame, rank: int, regularization: float) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def advanced(search: pa.Array, terms: pa.Array) -> pa.Array:
+        return arrays.from_matrix(_advance(arrays.to_matrix(search), arrays.to_matrix(terms), regularization))
+
+    is_open, schema = F.col("search")[GAIN] > TOLERANCE, "account_id bigint, terms array<double>"
+    for _ in range(MAX_STEPS):
+        searches = materialize(searches.hint("rebalance"))
+        unsolved = searches.where(is_open)
+        if unsolved.isEmpty():
+            break
+        tiles = map_tiles(unsolved, items, rank, lambda some: _Items(some).partial_terms, schema)
+        terms = tiles.groupBy("account_id").agg(sum_lists("terms").alias("terms"))
+        moved = unsolved.join(terms, "account_id").withColumn("search", advanced("search", "terms"))
+        searches = searches.where(~is_open).unionByName(moved.drop("terms"))
+    return searches
+
+
+def _trial(searches: np.ndarray) -> np.ndarray:
+    weights, step = np.hsplit(searches[:, WEIGHTS:], 2)
+    return weights + step
+
 
+def _advance(searches: np.ndarray, terms: np.ndarray, regularization: float) -> np.ndarray:
+    """Move to the trial weights where they deliver a fair part of the promised gain; elsewhere halve the step."""
+    trial = _trial(searches)
+    width = trial.shape[1]
+    penalties = np.r_[np.full(width - 1, regularization), 0.0]
+    value = terms[:, 0] - 0.5 * trial**2 @ penalties
+    gradient = terms[:, 1 : width + 1] - trial * penalties
+    curvature = terms[:, width + 1 :].reshape(-1, width, width) + np.diag(penalties + TOLERANCE)
+    step = np.linalg.solve(curvature, gradient[..., None])[..., 0]
+    moved = np.c_[value, (step * gradient).sum(axis=1), trial, step]
+    halved = searches * np.r_[1, 0.5, np.ones(width), np.full(width, 0.5)]
+    return np.where((value > searches[:, VALUE] + 0.1 * searches[:, GAIN])[:, None], moved, halved)
 
-class _Solver:
-    def __init__(self, items: pa.Table, regularization: float):
+
+class _Items:
+    """Some or all of the fixed items, as a task sees them."""
+
+    def __init__(self, items: pa.Table):
         self.names = arrays.column(items, "item")
-        vectors = arrays.to_vectors(items, ITEM_BIAS)
+        vectors = arrays.to_vectors(items, ITEMS)
         self.design, self.offsets = vectors[:, :-1], vectors[:, -1]
-        self.penalties = np.r_[np.full(vectors.shape[1] - 2, regularization), 0.0]
 
-    def __call__(self, accounts: Rows) -> Iterator[pa.RecordBatch]:
-        for block in arrays.slices(accounts, max(1, 2**21 // max(self.design.size, 1))):
+    def solve(self, accounts: pa.RecordBatch, regularization: float) -> Iterator[pa.RecordBatch]:
+        """``accounts`` with their searches finished, given that these are all the items."""
+        for block, searches, ratings in self._blocks(accounts):
+            for _ in range(MAX_STEPS):
+                rows = np.flatnonzero(searches[:, GAIN] > TOLERANCE)
+                if not len(rows):
+                    break
+                searches[rows] = _advance(searches[rows], self._terms(searches[rows], ratings[rows]), regularization)
+            yield block.drop_columns("search").append_column("search", arrays.from_matrix(searches))
+
+    def partial_terms(self, accounts: Rows) -> Iterator[pa.RecordBatch]:
+        """What these items contribute to each account's next step."""
+        for block, searches, ratings in self._blocks(accounts):
+            terms = arrays.from_matrix(self._terms(searches, ratings))
+            yield pa.record_batch({"account_id": arrays.column(block, "account_id"), "terms": terms})
+
+    def _blocks(self, accounts: Rows) -> Iterator[tuple[Rows, np.ndarray, np.ndarray]]:
+        for block in arrays.slices(accounts, max(1, NUMBERS_PER_BLOCK // max(self.design.size, 1))):
             places, cells = arrays.locate_cells(block, self.names)
             ratings = np.zeros((block.num_rows, len(self.names)))
             ratings.put(places, cells.field("rating").to_numpy())
-            weights, values = self._maximise(ratings)
-            features, bias = arrays.from_vectors(np.c_[weights, np.ones(len(weights))], ACCOUNT_BIAS)
-            yield pa.record_batch(
-                [block["account_id"], pa.array((ratings > 0).sum(axis=1)), features, bias, pa.array(values)],
-                ["account_id", "rated_items", "features", "bias", "objective"],
-            )
-
-    def _value(self, weights: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        scores = weights @ self.design.T + self.offsets
-        fit = ratings * scores - (1 + ratings) * arrays.softplus(scores)
-        return fit.sum(axis=1) - 0.5 * weights**2 @ self.penalties
-
-    def _newton_step(self, weights: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each account's step, and the objective's slope along it."""
-        chances = arrays.sigmoid(weights @ self.design.T + self.offsets)
-        gradient = (ratings - (1 + ratings) * chances) @ self.design - weights * self.penalties
+            yield block, arrays.to_matrix(arrays.column(block, "search")), ratings
+
+    def _terms(self, searches: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """Per account, the likelihood at its trial weights, followed by its gradient and its curvature."""
+        scores = _trial(searches) @ self.design.T + self.offsets
+        chances = arrays.sigmoid(scores)
+        likelihood = (ratings * scores - (1 + ratings) * arrays.softplus(scores)).sum(axis=1)
+        gradient = (ratings - (1 + ratings) * chances) @ self.design
         bends = (1 + ratings) * chances * (1 - chances)
-        hessian = (self.design.T * bends[:, None, :]) @ self.design + np.diag(self.penalties + TOLERANCE)
-        step = np.linalg.solve(hessian, gradient[..., None])[..., 0]
-        return step, (step * gradient).sum(axis=1)
-
-    def _maximise(self, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = np.zeros((len(ratings), self.design.shape[1]))
-        weights[:, -1] = np.log(ratings.sum(axis=1)) - np.logaddexp.reduce(self.offsets)
-        values, unsolved = self._value(weights, ratings), np.arange(len(ratings))
-        for _ in range(MAX_STEPS):
-            step, slope = self._newton_step(weights[unsolved], ratings[unsolved])
-            rows, step, slope = (array[slope > TOLERANCE] for array in (unsolved, step, slope))
-            unsolved = rows
-            # Halve each step until it delivers a fair part of the gain that its slope promises.
-            for halvings in range(MAX_HALVINGS):
-                trial = weights[rows] + step / 2**halvings
-                reached = self._value(trial, ratings[rows])
-                good = reached > values[rows] + 0.1 * slope / 2**halvings
-                weights[rows[good]], values[rows[good]] = trial[good], reached[good]
-                rows, step, slope = rows[~good], step[~good], slope[~good]
-                if not len(rows):
-                    break
-            unsolved = np.setdiff1d(unsolved, rows)
-            if not len(unsolved):
-                break
-        return weights, values
+        curvature = (self.design.T * bends[:, None, :]) @ self.design
+        return np.c_[likelihood, gradient, curvature.reshape(len(scores), -1)]

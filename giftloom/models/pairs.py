@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from giftloom.errors import TooManyItems
 from giftloom.models.arrays import Rows
 from giftloom.runtime import collect_if_small, local_frame, materialize
 
@@ -41,13 +40,10 @@ def item_limit(spark: SparkSession, rank: int) -> int:
     return max(1, item_budget(spark) // (8 * (rank + 2) + BYTES_PER_NAME))
 
 
-def collect_items(items: DataFrame, rank: int) -> pa.Table:
-    """All ``items`` in code point order, for the methods that cannot work on a part of them."""
-    limit = item_limit(items.sparkSession, rank)
-    rows = collect_if_small(items, limit)
-    if rows is None:
-        raise TooManyItems(f"over {limit} items of rank {rank}: raise {MAX_ITEM_BYTES}, or train with ALS")
-    return rows.sort_by("item")
+def items_if_few(items: DataFrame, rank: int) -> pa.Table | None:
+    """All ``items`` in code point order, or None if their factors would not fit the budget."""
+    rows = collect_if_small(items, item_limit(items.sparkSession, rank))
+    return None if rows is None else rows.sort_by("item")
 
 
 def map_pairs(
@@ -55,19 +51,17 @@ def map_pairs(
 ) -> PairResults:
     """Run a kernel, made from items in code point order, over batches of accounts.
 
-    Items that fit the budget are broadcast, and the accounts stay where they are. More items are cut into
-    blocks that do fit, and a shuffle brings each block together with each block of accounts.
+    Items that fit the budget are broadcast, and the accounts stay where they are. More items meet them in tiles.
     """
-    limit = item_limit(items.sparkSession, rank)
-    few = collect_if_small(items, limit)
+    few = items_if_few(items, rank)
     if few is None:
-        return PairResults(_map_tiles(accounts, items, limit, make_kernel, schema), tiled=True)
+        return PairResults(map_tiles(accounts, items, rank, make_kernel, schema), tiled=True)
     if few.num_rows == 0:
         return PairResults(local_frame(items.sparkSession, [], schema), tiled=False)
-    return PairResults(map_accounts(accounts, make_kernel(few.sort_by("item")), schema), tiled=False)
+    return PairResults(map_accounts(accounts, make_kernel(few), schema), tiled=False)
 
 
-def map_accounts(accounts: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+def map_accounts(accounts: DataFrame, kernel: Kernel, schema: str | StructType) -> DataFrame:
     """Broadcast a kernel, whose size the caller has checked, and run it over batches of accounts."""
     shared = accounts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(kernel))
 
@@ -79,12 +73,13 @@ def map_accounts(accounts: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return accounts.mapInArrow(run, schema)
 
 
-def _map_tiles(
-    accounts: DataFrame, items: DataFrame, limit: int, make_kernel: Callable[[pa.Table], Kernel], schema: str
+def map_tiles(
+    accounts: DataFrame, items: DataFrame, rank: int, make_kernel: Callable[[pa.Table], Kernel], schema: str
 ) -> DataFrame:
+    """Cut the items into blocks that fit the budget, and shuffle each to every block of accounts."""
     accounts, items = materialize(accounts), materialize(items)
     account_blocks = max(1, math.ceil(accounts.count() / ACCOUNTS_PER_TILE))
-    item_blocks = math.ceil(items.count() / limit)
+    item_blocks = math.ceil(items.count() / item_limit(items.sparkSession, rank))
     output = to_arrow_schema(StructType.fromDDL(schema))
 
     def own(key: str, blocks: int) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from giftloom.models import arrays
-from giftloom.models.arrays import ACCOUNT_BIAS, ITEM_BIAS, Rows
+from giftloom.models.arrays import ACCOUNTS, ITEMS, Rows
 
 
 class ExactSearch:
@@ -20,7 +20,7 @@ class ExactSearch:
 
     def __init__(self, items: pa.Table, depth: int, enough: int | None = None):
         self.names = arrays.column(items, "item")
-        self.vectors = arrays.to_vectors(items, ITEM_BIAS)
+        self.vectors = arrays.to_vectors(items, ITEMS)
         self.details = items.drop_columns(["features", "bias"]).combine_chunks().to_batches()[0]
         self.depth = min(depth, items.num_rows)
         self.enough = enough
@@ -28,7 +28,7 @@ class ExactSearch:
     def __call__(self, accounts: Rows) -> Iterator[pa.RecordBatch]:
         for block in arrays.slices(accounts, arrays.accounts_per_block(len(self.names), self.pairs_per_block)):
             seen, _ = arrays.locate_cells(block, self.names)
-            columns, scores = self.search(arrays.to_vectors(block, ACCOUNT_BIAS), seen)
+            columns, scores = self.search(arrays.to_vectors(block, ACCOUNTS), seen)
             lists = self._to_lists(columns, scores)
             yield pa.record_batch([arrays.column(block, "account_id"), lists], ["account_id", "shortlist"])
 

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from giftloom.functions.draws import chance
 from giftloom.operators.ordering import number_as_stored, number_rows, number_values
 from giftloom.operators.purchases import parse_purchases
-from giftloom.runtime import broadcast_if_small, materialize
+from giftloom.runtime import are_few, broadcast_if_small, materialize
 
 CELL = ["account_id", "item"]
-MAX_BROADCAST_ACCOUNTS = 2_000_000
 
 
 def listed_purchases(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The purchase entries of catalogue items, with outfits renamed to their class."""
     return (
         parse_purchases(events)
-        .join(catalogue.select("item", "matrix_item"), "item")
+        .join(broadcast_if_small(catalogue.select("item", "matrix_item")), "item")
         .select("account_id", F.col("matrix_item").alias("item"), "cnt", "part_date")
     )
 
@@ -49,12 +48,17 @@ def matrix_of_accounts(events: DataFrame, catalogue: DataFrame, accounts: DataFr
     A list short enough to broadcast weeds out other events before they are parsed. A longer one is joined to
     the totals instead, since shuffling raw events by account would pile up a very active one.
     """
-    if accounts.count() > MAX_BROADCAST_ACCOUNTS:
+    if not are_few(accounts):
         return of_accounts(interaction_matrix(events, catalogue), accounts)
     wanted = F.broadcast(accounts.select("account_id"))
     return interaction_matrix(events.join(wanted, "account_id", "left_semi"), catalogue)
 
 
+def items_of(matrix: DataFrame) -> DataFrame:
+    """The distinct items with a cell."""
+    return matrix.select("item").distinct()
+
+
 def buyers_per_item(matrix: DataFrame) -> DataFrame:
     """The number of accounts with a cell for each item."""
     return matrix.groupBy("item").agg(F.count("*").alias("buyers"))
@@ -91,9 +95,11 @@ def with_holdout(cells: DataFrame, seed: int = 0, test_share: float = 0.2) -> Da
 def histories(cells: DataFrame, *fields: str | Column) -> DataFrame:
     """One row per account with its ``cells``: a list of the item and the given fields.
 
-    However much an account buys, its list is no longer than the catalogue.
+    However much an account buys, its list is no longer than the catalogue. The cells are shuffled as they are,
+    since partial lists would be no smaller and cost a sort.
     """
-    return cells.groupBy("account_id").agg(F.collect_list(F.struct("item", *fields)).alias("cells"))
+    by_account = cells.repartition("account_id").groupBy("account_id")
+    return by_account.agg(F.collect_list(F.struct("item", *fields)).alias("cells"))
 
 
 class SparseMatrix(NamedTuple):
@@ -109,7 +115,7 @@ def to_sparse(cells: DataFrame) -> SparseMatrix:
     accounts = number_rows(histories(cells, "rating"), "row_no", "account_id").rows
     in_order = accounts.select("account_id", "row_no", F.inline(F.sort_array("cells")))
     items = number_values(in_order, "item", "column_no").rows
-    entries = number_as_stored(rated(in_order), "entry_no").rows.join(items, "item")
+    entries = number_as_stored(rated(in_order), "entry_no").rows.join(broadcast_if_small(items), "item")
     return SparseMatrix(
         accounts.select("account_id", "row_no"),
         items,

@@ -15,7 +15,7 @@ from giftloom.operators.ordering import number_values
 from giftloom.operators.scoring import allowed_picks, popular_shortlists, unnest
 from giftloom.operators.sheets import allowed_classes, with_class
 from giftloom.operators.tiers import with_groups, with_tiers
-from giftloom.runtime import materialize
+from giftloom.runtime import broadcast_if_small, materialize
 
 
 class OfferOptions(NamedTuple):
@@ -59,8 +59,9 @@ def with_gifts(accounts: DataFrame, classes: Column, gift_map: DataFrame) -> Dat
     """
     rows = accounts.withColumns({"classes": classes, "labels": numbered_labels(classes)})
     columns, slots = rows.columns, range(rules.GIFTS_PER_OFFER)
+    lookup = broadcast_if_small(gift_map.select("label", "gifts_id"))
     for slot in slots:
-        gifts = gift_map.select("label", "gifts_id").toDF(f"label_{slot}", f"gift_{slot}")
+        gifts = lookup.toDF(f"label_{slot}", f"gift_{slot}")
         rows = rows.join(gifts, F.get("labels", slot) == F.col(f"label_{slot}"), "left")
     ids = F.array(*[F.coalesce(f"gift_{slot}", F.lit(rules.MISSING_GIFT)) for slot in slots])
     return rows.select(*columns, F.slice(ids, 1, F.size("labels")).alias("gifts_id"))

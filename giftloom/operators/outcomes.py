@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from giftloom import rules
 from giftloom.functions.events import is_payment
-from giftloom.functions.times import days_between, hours, local_time
+from giftloom.functions.times import days_between, hours, local_time, week_of
 from giftloom.operators.audience import is_tenured, login_times, payers, registrations
 from giftloom.operators.timeline import next_time, previous_time
 from giftloom.runtime import local_frame
@@ -51,6 +51,39 @@ def conversion_by_gift(offer_log: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def funnel(offer_log: DataFrame, events: DataFrame) -> DataFrame:
+    """Per report day: the offers, how many were claimed and how soon, and how many were followed by a payment."""
+    return (
+        claims(offer_log, events)
+        .join(with_conversion(offer_log.select(OFFER).distinct(), events), OFFER)
+        .groupBy(F.to_date("report_time").alias("report_date"))
+        .agg(
+            F.count("*").alias("offers"),
+            F.count("claim_time").alias("claimed"),
+            F.avg("wait_days").alias("mean_wait_days"),
+            F.count_if("converted").alias("converted"),
+        )
+    )
+
+
+def first_payments(offer_log: DataFrame, events: DataFrame, players: DataFrame) -> DataFrame:
+    """Per week of registration: the players, those who came to pay, and those whom an offer led to it."""
+    first_paid = payers(events).select("account_id", "first_paid")
+    prompted = previous_time(first_paid, offer_log.select(OFFER), "report_time")
+    return (
+        registrations(players)
+        .dropna()
+        .join(prompted, "account_id", "left")
+        .groupBy(week_of("register_time").alias("register_week"))
+        .agg(
+            F.count("*").alias("players"),
+            F.count("first_paid").alias("payers"),
+            F.count_if(converts(F.col("first_paid"))).alias("paid_after_offer"),
+            F.avg(days_between("register_time", "first_paid")).alias("mean_days_to_pay"),
+        )
+    )
+
+
 def experiment_result(offer_log: DataFrame, events: DataFrame, start: datetime) -> DataFrame:
     """A two-proportion z-test of groups A and B, per tier and for 'all'.
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from giftloom.functions.entries import entry_count, entry_item, split_entries
 from giftloom.functions.events import is_free_purchase
+from giftloom.functions.times import week_of
 from giftloom.operators.ordering import number_rows
+from giftloom.runtime import broadcast_if_small
 
 
 def _entries(events: DataFrame) -> DataFrame:
@@ -54,3 +56,21 @@ def rank_items(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     goods = catalogue.select("item", "fine_class").join(sales, "item", "full")
     ranked = number_rows(goods.fillna(0, ["entries", "units", "buyers"]), "rank_no", F.desc("entries"), "item")
     return ranked.rows.withColumn("rank_no", F.col("rank_no") + 1)
+
+
+def listed_share(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per week, the entries and buyers, and how many of them the model gets to see through the catalogue."""
+    listed = broadcast_if_small(catalogue.select("item", F.lit(True).alias("listed")))
+    return (
+        purchases.join(listed, "item", "left")
+        .groupBy(week_of("part_date").alias("week"), "account_id")
+        .agg(F.count("*").alias("entries"), F.count("listed").alias("listed"))
+        .groupBy("week")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.sum("listed").alias("listed_entries"),
+            F.count("*").alias("buyers"),
+            F.count_if(F.col("listed") > 0).alias("listed_buyers"),
+        )
+        .withColumn("listed_share", F.col("listed_entries") / F.col("entries"))
+    )

@@ -1,14 +1,33 @@
 """As-of lookups: the nearest event of the same account before or after a moment.
 
-One account may hold a third of the log, so its raw rows are never sorted or joined by account alone. Only the
-marks in a moment's own hour are looked at one by one. Every other hour is first reduced to a single mark, and an
-account cannot have more of those than the calendar has hours.
+One account may hold a third of the log, so its marks are never sorted or joined by account alone. They are first
+reduced to the two outermost of each minute, which settles nearly every moment. Only for a moment that falls
+between the marks of its own minute are those marks looked at one by one.
 """
 
-from pyspark.sql import DataFrame, Window
+import operator
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from giftloom.functions.times import epoch_hours
+from giftloom.functions.times import epoch_minutes
+from giftloom.runtime import materialize, prefilter
+
+MINUTE = ["account_id", "minute"]
+
+
+class _Direction(NamedTuple):
+    is_beyond: Callable[[Column, Column], Column]
+    nearest: Callable[[str], Column]
+    farthest: Callable[[str], Column]
+    farthest_first: Callable[[str], Column]
+
+    def beyond(self, group: list[str], time: str) -> WindowSpec:
+        """The rows of the group that lie beyond the current one."""
+        ordered = Window.partitionBy(group).orderBy(self.farthest_first(time))
+        return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def next_time(moments: DataFrame, marks: DataFrame, name: str) -> DataFrame:
@@ -16,35 +35,40 @@ def next_time(moments: DataFrame, marks: DataFrame, name: str) -> DataFrame:
 
     Both inputs have two columns: ``account_id`` and a time.
     """
-    return _nearest(moments, marks, name, forward=True)
+    return _nearest(moments, marks, _Direction(operator.gt, F.min, F.max, F.desc)).toDF(*moments.columns, name)
 
 
 def previous_time(moments: DataFrame, marks: DataFrame, name: str) -> DataFrame:
     """Like ``next_time``, for the latest mark strictly before each moment."""
-    return _nearest(moments, marks, name, forward=False)
-
-
-def _nearest(moments: DataFrame, marks: DataFrame, name: str, forward: bool) -> DataFrame:
-    closest, closest_of, farthest_first = (F.min, F.array_min, F.desc) if forward else (F.max, F.array_max, F.asc)
-    time, hour = F.col("time"), ["account_id", "hour"]
-    asked, marks = (rows.toDF("account_id", "time").withColumn("hour", epoch_hours(time)) for rows in (moments, marks))
-
-    beyond = Window.partitionBy(hour).orderBy(farthest_first(time)).rowsBetween(Window.unboundedPreceding, -1)
-    own_hour = (
-        marks.join(asked.select(hour).distinct(), hour, "left_semi")
-        .withColumn("mark", time)
-        .unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*hour, time)
-        .agg(F.max("asked").alias("asked"), F.max("mark").alias("mark"))
-        .withColumn("in_own_hour", closest("mark").over(beyond))
-        .where("asked")
+    return _nearest(moments, marks, _Direction(operator.lt, F.max, F.min, F.asc)).toDF(*moments.columns, name)
+
+
+def _nearest(moments: DataFrame, marks: DataFrame, way: _Direction) -> DataFrame:
+    moments = moments.toDF("account_id", "time").withColumn("minute", epoch_minutes("time"))
+    marks = marks.toDF("account_id", "mark").withColumn("minute", epoch_minutes("mark"))
+    minutes = (
+        marks.unionByName(moments, allowMissingColumns=True)
+        .groupBy(MINUTE)
+        .agg(way.nearest("mark").alias("near"), way.farthest("mark").alias("far"), F.count("time").alias("moments"))
+        .withColumn("elsewhere", way.nearest("near").over(way.beyond(["account_id"], "minute")))
+        .where(F.col("moments") > 0)
     )
-    all_hours = (
-        marks.groupBy(hour)
-        .agg(closest(time).alias("mark"))
-        .groupBy("account_id")
-        .agg(F.collect_list("mark").alias("marks"))
+    time, near, far = F.col("time"), F.col("near"), F.col("far")
+    located = materialize(moments.distinct().join(minutes, MINUTE))
+    is_between = F.coalesce(way.is_beyond(far, time) & ~way.is_beyond(near, time), F.lit(False))
+    found = F.when(way.is_beyond(near, time), near).otherwise(F.col("elsewhere"))
+    settled = located.where(~is_between).select("account_id", time, found)
+    return settled.union(_within_minute(located.where(is_between).select(*MINUTE, time), marks, way))
+
+
+def _within_minute(moments: DataFrame, marks: DataFrame, way: _Direction) -> DataFrame:
+    return (
+        prefilter(marks, moments.select(MINUTE))
+        .withColumn("time", F.col("mark"))
+        .unionByName(moments.withColumn("is_moment", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*MINUTE, "time")
+        .agg(F.max("is_moment").alias("is_moment"), F.max("mark").alias("mark"))
+        .withColumn("found", way.nearest("mark").over(way.beyond(MINUTE, "time")))
+        .where("is_moment")
+        .select("account_id", "time", "found")
     )
-    elsewhere = closest_of(F.filter("marks", lambda mark: mark > time if forward else mark < time))
-    found = own_hour.join(all_hours, "account_id", "left")
-    return found.select("account_id", time, F.coalesce("in_own_hour", elsewhere)).toDF(*moments.columns, name)

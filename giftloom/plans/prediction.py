@@ -18,6 +18,7 @@ from giftloom.operators.sheets import clean_gift_map
 from giftloom.plans.candidates import current_ledger
 from giftloom.plans.purchases import catalogue_of, matrix_of
 from giftloom.plans.workspace import JobStatus, Workspace
+from giftloom.runtime import side_by_side
 from giftloom.sources.inputs import Inputs
 from giftloom.sources.reports import time_label
 from giftloom.sources.stored import SnapshotTable
@@ -52,8 +53,7 @@ def predict(
     workspace: Workspace,
     accounts: DataFrame,
     report_time: datetime,
-    model: # Finds a model, with the purchase matrix of the given accounts or else of all.
-ModelSource = supplied_model,
+    model: ModelSource = supplied_model,
     options: OfferOptions = DEFAULT_OPTIONS,
     deliver: Delivery | None = None,
 ) -> JobStatus:
@@ -80,7 +80,9 @@ ModelSource = supplied_model,
                 deliver(report)
             offered = report.select(F.col("account_id").cast("bigint"))
             workspace.ledger.replace(add_offers(current_ledger(inputs, workspace), offered), tag)
-        return workspace.record(JobStatus(JOB, succeeded=True, rows=report.count()))
+        batch = accounts.select("account_id").dropna().distinct()
+        served, asked = side_by_side(workspace.spark, report.count, batch.count)
+    return workspace.record(JobStatus(JOB, True, served, f"{asked - served} of {asked} accounts had no pick"))
 
 
 def offer_table(workspace: Workspace, report_time: datetime) -> SnapshotTable:

@@ -36,9 +36,11 @@ def matrix_of(inputs: Inputs, accounts: DataFrame | None = None) -> DataFrame:
     return matrix_of_accounts(inputs["game_events"], catalogue_of(inputs), accounts)
 
 
-def rated_matrix(inputs: Inputs) -> DataFrame:
-    """The purchase matrix of the whole log, with each cell's rating."""
-    return with_ratings(matrix_of(inputs))
+def rated_matrix(inputs: Inputs, without_excluded: bool = False) -> DataFrame:
+    """The purchase matrix of the whole log, optionally without the withheld classes, with each cell's rating."""
+    catalogue = catalogue_of(inputs)
+    counted = catalogue.where(~F.col("excluded")) if without_excluded else catalogue
+    return with_ratings(interaction_matrix(inputs["game_events"], counted))
 
 
 def quarantine_purchases(inputs: Inputs, workspace: Workspace, strict: bool = False) -> DataFrame:
@@ -57,9 +59,14 @@ def export_wide(matrix: DataFrame, workspace: Workspace) -> str:
     return exports.latest().path
 
 
+def sparse_exports(workspace: Workspace) -> Commits:
+    """The exports of ``export_sparse``, each with the tables ``accounts``, ``items`` and ``entries``."""
+    return Commits(workspace.folder / "sparse_matrix")
+
+
 def export_sparse(cells: DataFrame, workspace: Workspace) -> DataFrame:
     """Export the numbered ratings together with both index maps, and return the ratings as stored."""
-    exports, sparse = Commits(workspace.folder / "sparse_matrix"), to_sparse(cells)
+    exports, sparse = sparse_exports(workspace), to_sparse(cells)
     with exports.committing("export") as draft:
         for name, table in sparse._asdict().items():
             table.write.parquet((draft / name).path)

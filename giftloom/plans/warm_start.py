@@ -5,10 +5,11 @@ import json
 from pyspark.sql import DataFrame
 
 from giftloom.errors import MissingModel
+from giftloom.models import logistic
+from giftloom.models.ascent import FACTORS, Settings
 from giftloom.models.factors import FactorModel
-from giftloom.models.logistic import LogisticObjective, current_objective
 from giftloom.models.store import ModelStore
-from giftloom.models.training import FACTORS, Blocks, Settings, Training
+from giftloom.models.training import start_training
 from giftloom.runtime import local_frame
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
@@ -53,15 +54,16 @@ class WarmStart:
     def finish(self, store: ModelStore) -> FactorModel:
         """Store the factors of the last stop as a new version."""
         model, progress = self._last_stop()
-        return store.save(model, self.cells.read(), progress, after=progress["continued_from"])
+        notes = {**progress.pop("settings"), **progress}
+        return store.save(model, self.cells.read(), notes, after=progress["continued_from"])
 
     def _train(self, model: FactorModel, cells: DataFrame, progress: dict, stop_after: int) -> None:
         settings, objectives = Settings(**progress["settings"]), progress["objectives"]
         done = max(len(objectives) - 1, 0)
-        with Training(Blocks.of_model(cells, model), LogisticObjective(), [settings]) as training:
+        with start_training(cells, logistic.slopes, settings, model=model) as training:
             for round_no in range(len(objectives), stop_after + 1):
-                objectives.append(current_objective(training.run_until(round_no - done), settings.regularization))
-            state = training.model(resumable=True)
+                objectives.append(training.run_until(round_no - done).objective(logistic.likelihood))
+            state = training.model()
         with self.states.committing(f"after-{stop_after}") as draft:
             state.accounts.write.parquet((draft / "accounts").path)
             state.items.write.parquet((draft / "items").path)

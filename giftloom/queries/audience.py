@@ -18,6 +18,11 @@ def active_players(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return audience.active_players(inputs["game_events"], inputs["players"], as_of)
 
 
+def payer_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that are barred from offers for having paid, with their first and last payment."""
+    return audience.payers(Inputs(spark, data_dir)["game_events"])
+
+
 def build_candidates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the candidate job and return its list: active, old enough, never paid, not cooling down."""
     workspace = Workspace.scratch(spark)

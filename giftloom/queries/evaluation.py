@@ -12,6 +12,7 @@ from giftloom.models.factors import FactorModel
 from giftloom.models.store import factor_tables
 from giftloom.operators import evaluation, registry
 from giftloom.operators.scoring import allowed_picks
+from giftloom.operators.tiers import with_tiers
 from giftloom.plans.comparison import backtest_of
 from giftloom.plans.purchases import catalogue_of, matrix_of, rated_matrix
 from giftloom.queries.dates import BACKTEST_CUTOFF
@@ -41,6 +42,14 @@ def popularity_precision(spark: SparkSession, data_dir: str, cutoff: date = BACK
     return backtest.precision(backtest.popular_picks())
 
 
+def precision_by_tier(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+    """Whether a higher tier means better picks: the precision of the offers that ``cutoff`` would have seen."""
+    inputs = Inputs(spark, data_dir)
+    backtest = backtest_of(inputs, cutoff)
+    offers = with_tiers(allowed_picks(factor_tables(inputs).newest(), backtest.past, catalogue_of(inputs)))
+    return backtest.precision(offers.withColumnsRenamed({"picks": "shortlist", "pred_proba": "tier"}), "tier")
+
+
 def model_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each version fits today's ratings under the logistic objective."""
     inputs = Inputs(spark, data_dir)

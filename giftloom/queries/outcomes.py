@@ -31,3 +31,15 @@ def offer_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that went to payers, to new players or to players still cooling down."""
     inputs = Inputs(spark, data_dir)
     return outcomes.rule_violations(inputs["offer_log"], inputs["game_events"], inputs["players"])
+
+
+def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's offers, followed through to their claims and payments."""
+    inputs = Inputs(spark, data_dir)
+    return outcomes.funnel(inputs["offer_log"], inputs["game_events"])
+
+
+def first_payment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players of each registration week came to pay, and how many of them right after an offer."""
+    inputs = Inputs(spark, data_dir)
+    return outcomes.first_payments(inputs["offer_log"], inputs["game_events"], inputs["players"])

@@ -57,3 +57,19 @@ FROM ({CLAIMS}) LEFT JOIN ({PAYERS}) USING (account_id) LEFT JOIN ({REGISTRATION
 WINDOW in_order AS (PARTITION BY account_id ORDER BY report_time)
 QUALIFY was_payer OR too_new OR in_cooldown
 """
+
+FUNNEL = f"""
+SELECT report_time::DATE AS report_date, count(*) AS offers, count(claim_time) AS claimed,
+       avg(wait_days) AS mean_wait_days, count(*) FILTER (paid) AS converted
+FROM ({CLAIMS}) JOIN ({CONVERTED_OFFERS}) USING (account_id, report_time) GROUP BY 1
+"""
+
+FIRST_PAYMENTS = f"""
+SELECT date_trunc('week', register_date)::DATE AS register_week, count(*) AS players, count(first_paid) AS payers,
+       count(*) FILTER (prompted) AS paid_after_offer, avg(first_paid::DATE - register_date) AS mean_days_to_pay
+FROM ({REGISTRATIONS})
+LEFT JOIN (SELECT *, EXISTS (SELECT 1 FROM offer_log o WHERE o.account_id = p.account_id
+                             AND first_paid > report_time AND first_paid <= report_time + INTERVAL 168 HOUR) AS prompted
+           FROM ({PAYERS}) p) USING (account_id)
+WHERE register_date IS NOT NULL GROUP BY 1
+"""

@@ -43,9 +43,7 @@ def requested_players_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_without_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings from a matrix that never held the withheld classes."""
-    inputs = Inputs(spark, data_dir)
-    allowed = catalogue_of(inputs).where(~F.col("excluded"))
-    return matrix.rated(matrix.with_ratings(matrix.interaction_matrix(inputs["game_events"], allowed)))
+    return matrix.rated(rated_matrix(Inputs(spark, data_dir), without_excluded=True))
 
 
 def merge_matrix_increments(
@@ -75,6 +73,12 @@ def item_purchase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.rank_items(purchases.parse_purchases(inputs["game_events"]), catalogue_of(inputs))
 
 
+def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly share of purchases that the catalogue lists. When it falls, the catalogue is due for an update."""
+    inputs = Inputs(spark, data_dir)
+    return purchases.listed_share(purchases.parse_purchases(inputs["game_events"]), catalogue_of(inputs))
+
+
 def co_purchased_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the ten whose buyers overlap most with its own."""
     return similar_items(matrix_of(Inputs(spark, data_dir)))

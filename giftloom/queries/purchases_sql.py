@@ -88,3 +88,11 @@ SELECT item, row_number() OVER (PARTITION BY item ORDER BY similarity DESC, othe
        other_item, shared, similarity
 FROM pairs QUALIFY rank_no <= 10
 """
+
+LISTED_SHARE = f"""
+SELECT date_trunc('week', part_date)::DATE AS week, count(*) AS entries, count(fine_class) AS listed_entries,
+       count(DISTINCT account_id) AS buyers,
+       count(DISTINCT account_id) FILTER (fine_class IS NOT NULL) AS listed_buyers,
+       listed_entries / entries AS listed_share
+FROM ({PARSED_PURCHASES}) LEFT JOIN ({CATALOGUE}) USING (item) GROUP BY 1
+"""

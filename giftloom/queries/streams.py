@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over a replay of the stored tables."""
+"""The streaming jobs, each run as a backfill over the stored tables."""
 
 from datetime import datetime
 
@@ -10,55 +10,51 @@ from giftloom.queries.dates import AS_OF
 from giftloom.sources.inputs import Inputs
 from giftloom.streaming.activity import RollingActive
 from giftloom.streaming.audience import LiveCandidates, LiveLedger, LivePayers
-from giftloom.streaming.feeds import replay
+from giftloom.streaming.feeds import backfill
 from giftloom.streaming.landing import EventLanding
 from giftloom.streaming.offers import OfferPayments, OfferTriggers
 from giftloom.streaming.purchases import LiveMatrix
 
 
 def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, the distinct events landed for players and set aside for guests, replayed by whole days."""
-    events = Inputs(spark, data_dir)["game_events"]
-    return replay(EventLanding(Workspace.scratch(spark).folder), events, together=events.part_date)
+    """Per partition, the distinct events landed for players and set aside for guests."""
+    return backfill(EventLanding(Workspace.scratch(spark).folder), Inputs(spark, data_dir))
 
 
 def stream_interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase matrix, updated with each batch."""
     inputs = Inputs(spark, data_dir)
-    return replay(LiveMatrix(Workspace.scratch(spark).folder, catalogue_of(inputs)), inputs["game_events"])
+    return backfill(LiveMatrix(Workspace.scratch(spark).folder, catalogue_of(inputs)), inputs)
 
 
 def stream_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of payers, updated with each batch."""
-    return replay(LivePayers(Workspace.scratch(spark).folder), Inputs(spark, data_dir)["game_events"])
+    return backfill(LivePayers(Workspace.scratch(spark).folder), Inputs(spark, data_dir))
 
 
 def stream_rolling_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every full hour, the exact number of players and logins of the last 24 hours."""
-    return replay(RollingActive(Workspace.scratch(spark).folder), Inputs(spark, data_dir)["game_events"])
+    return backfill(RollingActive(Workspace.scratch(spark).folder), Inputs(spark, data_dir))
 
 
 def stream_candidates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The candidate list, from which players are withdrawn as soon as they pay."""
     inputs, folder = Inputs(spark, data_dir), Workspace.scratch(spark).folder
-    job = LiveCandidates(folder, inputs["players"], inputs.or_empty("cooldown_ledger"), as_of)
-    return replay(job, inputs["game_events"])
+    return backfill(LiveCandidates(folder, inputs["players"], inputs.or_empty("cooldown_ledger"), as_of), inputs)
 
 
 def stream_ledger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ledger, whose blank entries are stamped as the claiming logins arrive."""
     inputs, folder = Inputs(spark, data_dir), Workspace.scratch(spark).folder
-    job = LiveLedger(folder, inputs["players"], inputs.or_empty("cooldown_ledger"), as_of)
-    return replay(job, inputs["game_events"])
+    return backfill(LiveLedger(folder, inputs["players"], inputs.or_empty("cooldown_ledger"), as_of), inputs)
 
 
 def stream_offer_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that result from judging every login as it happens."""
     inputs = Inputs(spark, data_dir)
-    return replay(OfferTriggers(Workspace.scratch(spark).folder, inputs["players"]), inputs["game_events"])
+    return backfill(OfferTriggers(Workspace.scratch(spark).folder, inputs["players"]), inputs)
 
 
 def stream_offer_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of an offer and a payment by the same account within the following week."""
-    inputs = Inputs(spark, data_dir)
-    return replay(OfferPayments(Workspace.scratch(spark).folder), inputs["offer_log"], inputs["game_events"])
+    return backfill(OfferPayments(Workspace.scratch(spark).folder), Inputs(spark, data_dir))

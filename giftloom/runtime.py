@@ -1,4 +1,4 @@
-"""Sessions, shared scratch space, and the size check in front of everything that is collected."""
+"""Sessions, shared scratch space, and the size checks in front of everything that is collected or broadcast."""
 
 import tempfile
 import uuid
@@ -28,6 +28,10 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The most keys, of one or two numbers each, that are broadcast to filter a large table.
+MAX_BROADCAST_KEYS = "spark.giftloom.maxBroadcastKeys"
+DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
+
 
 def build_session(app_name: str = "giftloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -86,6 +90,19 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return frame if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether ``keys`` may be broadcast."""
+    return keys.count() <= int(keys.sparkSession.conf.get(MAX_BROADCAST_KEYS, str(DEFAULT_MAX_BROADCAST_KEYS)))
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that match none of ``keys`` as they are scanned; with too many keys, keep all rows.
+
+    This only saves work further on. It never shuffles ``rows``, so their hot keys do no harm.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns) if are_few(keys) else rows
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that each fills the cores that the others leave idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

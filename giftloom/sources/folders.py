@@ -5,10 +5,18 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Contents(NamedTuple):
+    """How many files lie at or below a path, and their size in bytes."""
+
+    files: int
+    size: int
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path with the few operations that Spark's readers and writers do not offer."""
@@ -38,6 +46,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def contents(self) -> Contents:
+        summary = self._files.getContentSummary(self._location)
+        return Contents(summary.getFileCount(), summary.getLength())
+
     def find(self, pattern: str) -> list["Folder"]:
         """The paths below this one that match a glob pattern, in sorted order."""
         matches = self._files.globStatus((self / pattern)._location) or []

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from giftloom.runtime import local_frame
-from giftloom.sources import csv_files, schemas
+from giftloom.sources import csv_files, ledger_files, schemas
 from giftloom.sources.folders import Folder
 
 
@@ -16,7 +16,8 @@ class Inputs:
     """Finds each input table at ``<folder>/<name>.parquet``, unless ``locations`` names another path.
 
     A location is a Parquet file or folder, partitioned or not. The two hand-kept sheets and the list of
-    requested accounts may also be a path ending in ``.csv``.
+    requested accounts may also be a path ending in ``.csv``, and the ledger and its older files one ending in
+    ``.json``.
     """
 
     spark: SparkSession
@@ -30,18 +31,27 @@ class Inputs:
     def path(self, name: str) -> str:
         return self.locations.get(name, f"{self.folder}/{name}.parquet")
 
+    def location(self, name: str) -> Folder:
+        return Folder(self.spark, self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         path, schema = self.path(name), schemas.INPUT_TABLES[name]
-        if not path.lower().endswith(".csv"):
-            return self.spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
-        if name == "score_requests":
-            return csv_files.read_accounts(self.spark, path)
-        if name in csv_files.SHEET_HEADERS:
-            return csv_files.read_sheet(self.spark, path, name)
-        raise ValueError(f"{name} cannot be read from CSV")
+        match path.rpartition(".")[2].lower(), name:
+            case "csv", "score_requests":
+                return csv_files.read_accounts(self.spark, path)
+            case "csv", "item_catalogue" | "gift_map":
+                return csv_files.read_sheet(self.spark, path, name)
+            case "json", "ledger_files":
+                return ledger_files.read_ledger_files(self.spark, path)
+            case "json", "cooldown_ledger":
+                return ledger_files.read_ledger_json(self.spark, path)
+            case "csv" | "json" as form, _:
+                raise ValueError(f"{name} cannot be read from {form.upper()}")
+        return self.spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
     def or_empty(self, name: str) -> DataFrame:
         """The table, or no rows if there is nothing at its path. Any other read error is raised."""
-        if Folder(self.spark, self.path(name)).exists():
+        location = self.location(name)
+        if location.exists() or location.parent.find(location.name):
             return self[name]
         return local_frame(self.spark, [], schemas.INPUT_TABLES[name])

@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftloom.errors import BadInput
+
 ACCOUNT_KEY = r"\A[1-9][0-9]{0,17}\z"
 CLAIM_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -63,8 +65,25 @@ def newest_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
-def write_ledger_json(ledger: DataFrame, path: str, entries_per_object: int = 10_000) -> None:
-    """Write ``ledger`` as JSON objects of about ``entries_per_object`` accounts, one object per line."""
+def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files of one JSON object each, in the columns of the ``ledger_files`` table. The id is a hash of the path."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("saved_time"),
+        F.col("value").alias("body"),
+    )
+
+
+def read_ledger_json(spark: SparkSession, path: str) -> DataFrame:
+    """A ledger kept in its file form. Anything invalid fails the read, as skipping it would end a cool-down."""
+    parsed = parse_ledger_files(read_ledger_files(spark, path))
+    if invalid := parsed.where(F.col("cause").isNotNull()).first():
+        raise BadInput(f"the ledger at {path} is damaged: {invalid.cause}, key {invalid.key!r}")
+    return newest_entries(parsed).select("account_id", "claimed_date")
+
+
+def write_ledger_json(ledger: DataFrame, path: str, entries_per_object: int = 100_000) -> None:
+    """Write ``ledger`` as JSON objects of about ``entries_per_object`` accounts, one object per file."""
     objects = max(1, math.ceil(ledger.count() / entries_per_object))
     claim = F.coalesce(F.col("claimed_date").cast("string"), F.lit(""))
     entries = F.sort_array(F.collect_list(F.struct(F.col("account_id").cast("string"), claim)))
@@ -72,5 +91,6 @@ def write_ledger_json(ledger: DataFrame, path: str, entries_per_object: int = 10
         ledger.groupBy(F.pmod(F.xxhash64("account_id"), F.lit(objects)))
         .agg(F.to_json(F.map_from_entries(entries)).alias("body"))
         .select("body")
-        .write.text(path)
+        .write.option("maxRecordsPerFile", 1)
+        .text(path)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from giftloom.runtime import local_frame
+from giftloom.runtime import are_few, local_frame
 from giftloom.sources.folders import Folder
 
 
@@ -139,7 +139,9 @@ class UpsertTable(_ParquetTable):
         if not commits:
             return self.empty
         changes = self._changes(commits)
-        return self._merged(changes if keys is None else changes.join(keys, self.key, "left_semi"))
+        if keys is not None:
+            changes = changes.join(F.broadcast(keys) if are_few(keys) else keys, self.key, "left_semi")
+        return self._merged(changes)
 
     def upsert(self, changes: DataFrame, tag: str) -> bool:
         """Apply one row per changed key; a true ``deleted`` column hides the key until its next change.

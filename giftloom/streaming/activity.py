@@ -1,72 +1,75 @@
 """Exact counts of the players active in the 24 hours up to every full hour."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from giftloom import rules
-from giftloom.functions.times import epoch_hours, hours, local_time
+from giftloom.functions.times import hours, week_of
 from giftloom.operators.audience import login_times
+from giftloom.runtime import cached, prefilter
 from giftloom.sources.folders import Folder
 from giftloom.sources.stored import AppendTable, UpsertTable
-from giftloom.streaming.job import StreamJob, days_in, each_batch
+from giftloom.streaming.job import StreamJob, days_in, each_batch, mark_new
 
+LOGINS = "account_id bigint, event_time timestamp_ntz, day date, week date"
+WINDOWS = "window_end timestamp_ntz, active bigint, logins bigint"
+WHOLE_DAY = 2**24 - 1
 
-def _hour_start(hour: Column) -> Column:
-    return local_time(datetime(1970, 1, 1)) + hours(hour.cast("int"))
 
+def window_gains(logins: DataFrame) -> DataFrame:
+    """What the distinct logins marked ``is_new`` add to the accounts and logins of each ``window_end``.
 
-def window_counts(logins: DataFrame) -> DataFrame:
-    """Per ``window_end``, the distinct accounts and distinct logins of the 24 hours up to it, ends included.
-
-    Logins are not copied into each of their windows. A login reaches a span of window ends, and so does an
-    account's whole day, less what its day before reached. Equal spans are counted first and spread afterwards.
+    A login is not copied into each of its windows. The windows that it reaches on its own day and on the next
+    are two sets of 24 bits. Equal sets are counted first, and spread over their hours afterwards.
     """
-    time, hour = F.col("event_time"), epoch_hours("event_time")
-    spans = logins.select("account_id", time).distinct().select(
-        "account_id",
-        F.to_date(time).alias("day"),
-        F.when(time == _hour_start(hour), hour).otherwise(hour + 1).alias("first"),
-        (hour + rules.ACTIVE_HOURS).alias("last"),
-    )
-    reached_before = F.lag("last").over(Window.partitionBy("account_id").orderBy("day"))
-    account_spans = (
-        spans.groupBy("account_id", "day")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("first", F.greatest("first", reached_before + 1))
-    )
+    time, day, reach, is_new = F.col("event_time"), F.col("day"), F.col("reach"), F.col("is_new")
+    own_hour = F.pow(2, F.hour(time)).cast("int")
+    up_to_own_hour = 2 * own_hour - 1
+    on_the_hour = time == day.cast("timestamp_ntz") + hours(F.hour(time))
+    today = F.struct(day, (WHOLE_DAY - up_to_own_hour + F.when(on_the_hour, own_hour).otherwise(0)).alias("reach"))
+    tomorrow = F.struct(F.date_add(day, 1).alias("day"), up_to_own_hour.alias("reach"))
+    reaches = logins.select("account_id", is_new, F.inline(F.array(today, tomorrow)))
+
+    newly_reached = F.bit_or(reach) - F.zeroifnull(F.bit_or(F.when(~is_new, reach)))
+    accounts = reaches.groupBy("account_id", day).agg(newly_reached.alias("reach"))
+    totals = [F.sum(name).alias(name) for name in ("active", "logins")]
     return (
-        account_spans.select("first", "last", F.lit(1).alias("active"), F.lit(0).alias("logins"))
-        .union(spans.select("first", "last", F.lit(0), F.lit(1)))
-        .groupBy("first", "last")
-        .agg(F.sum("active").alias("active"), F.sum("logins").alias("logins"))
-        .withColumn("hour", F.explode(F.sequence("first", "last")))
-        .groupBy(_hour_start(F.col("hour")).alias("window_end"))
-        .agg(F.sum("active").alias("active"), F.sum("logins").alias("logins"))
+        accounts.select(day, reach, F.lit(1).alias("active"), F.lit(0).alias("logins"))
+        .union(reaches.where(is_new).select(day, reach, F.lit(0), F.lit(1)))
+        .groupBy(day, reach)
+        .agg(*totals)
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .where(F.getbit(reach, "hour") == 1)
+        .groupBy((day.cast("timestamp_ntz") + hours(F.col("hour"))).alias("window_end"))
+        .agg(*totals)
     )
 
 
 class RollingActive(StreamJob):
-    """Stores logins by day, and with each batch recounts only the windows of the days that it can affect."""
+    """Adds to the stored counts what each batch contributes, so that no window is ever counted again.
+
+    To tell what is new, a batch is compared with the stored logins of its own accounts on the days around its own.
+    """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.logins = AppendTable(folder / "logins", "account_id bigint, event_time timestamp_ntz, day date", ["day"])
-        self.windows = UpsertTable(
-            folder / "windows", "window_end timestamp_ntz, active bigint, logins bigint", ["window_end"]
-        )
+        self.logins = AppendTable(folder / "logins", LOGINS, ["week"])
+        self.windows = UpsertTable(folder / "windows", WINDOWS, ["window_end"], {"active": F.sum, "logins": F.sum})
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(login_times(events).withColumn("day", F.to_date("event_time")), self._commit)
+        logins = login_times(events).withColumns({"day": F.to_date("event_time"), "week": week_of("event_time")})
+        return each_batch(logins, self._commit)
 
     def _commit(self, logins: DataFrame, tag: str) -> None:
-        self.logins.append(logins.distinct(), tag)
-        affected = {day + timedelta(days=later) for day in days_in(logins, "day") for later in (0, 1)}
-        needed = {day - timedelta(days=earlier) for day in affected for earlier in (0, 1)}
-        counts = window_counts(self.logins.read(sorted(needed)))
-        self.windows.upsert(counts.where(F.to_date("window_end").isin(affected)), tag)
+        days = {day + timedelta(days=step) for day in days_in(logins, "day") for step in (-1, 0, 1)}
+        stored = self.logins.read(sorted({day - timedelta(days=day.weekday()) for day in days}))
+        known = prefilter(stored.where(F.col("day").isin(days)), logins.select("account_id"))
+        with cached(mark_new(logins, known)) as marked:
+            # The counts go first: once its logins are stored, a replayed batch would have nothing new.
+            self.windows.upsert(window_gains(marked), tag)
+            self.logins.append(marked.where("is_new"), tag)
 
     def read(self) -> DataFrame:
         return self.windows.read()

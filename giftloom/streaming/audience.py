@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from giftloom.operators import audience, ledger
 from giftloom.plans.candidates import CANDIDATES
-from giftloom.runtime import local_frame
+from giftloom.runtime import local_frame, prefilter
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
 from giftloom.sources.stored import UpsertTable
@@ -46,7 +46,8 @@ class LiveCandidates(StreamJob):
         return each_update(audience.activity(events, self.as_of), self._commit)
 
     def _commit(self, changed: DataFrame, tag: str) -> None:
-        judged = audience.with_obstacle(changed, self.players, self.cooling)
+        players, cooling = (prefilter(table, changed.select("account_id")) for table in (self.players, self.cooling))
+        judged = audience.with_obstacle(changed, players, cooling)
         self.table.upsert(judged.withColumn("deleted", F.col("obstacle").isNotNull()), tag)
 
     def read(self) -> DataFrame:
@@ -70,8 +71,9 @@ class LiveLedger(StreamJob):
         return each_update(audience.recent_logins(events, self.as_of), self._commit)
 
     def _commit(self, logins: DataFrame, tag: str) -> None:
-        touched = ledger.blank(self.entries).join(logins, "account_id", "left_semi")
-        self.table.upsert(ledger.refresh(touched, audience.tenured(logins, self.players), self.as_of), tag)
+        players, entries = (prefilter(table, logins.select("account_id")) for table in (self.players, self.entries))
+        touched = ledger.blank(entries).join(logins, "account_id", "left_semi")
+        self.table.upsert(ledger.refresh(touched, audience.tenured(logins, players), self.as_of), tag)
 
     def read(self) -> DataFrame:
         return self.table.read()

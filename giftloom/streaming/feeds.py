@@ -1,35 +1,70 @@
-"""Feeds: folders into which Parquet files keep arriving."""
+"""Feeds: folders, partitioned or not, into which Parquet files keep arriving."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from giftloom.functions.draws import draw_below
+from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
+from giftloom.sources.inputs import Inputs
 from giftloom.streaming.job import StreamJob
 
 BYTES_PER_BATCH = 64 * 2**30
 
+# The column by which each table that can feed a job has grown.
+ARRIVAL = {"game_events": "part_date", "offer_log": "report_time"}
 
-def read_feed(folder: Folder, schema: str | StructType) -> DataFrame:
-    """A stream of the files that arrive below ``folder``. A backlog is worked off in batches of bounded size."""
-    reader = folder.spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).parquet(folder.path)
 
+def read_feed(folder: Folder, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A stream of the files that arrive in ``folder``. A backlog is worked off in batches of bounded size."""
+    reader = folder.spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(folder.path).select(StructType.fromDDL(schema).names)
 
-def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3, together: Column | None = None) -> DataFrame:
-    """Bring a new job up to date from stored tables, one per feed that it reads, and return its result.
 
-    The rows reach the job unchanged, in several deliveries that follow no order of time. They are dealt out one by
-    one, or in groups that agree in ``together``. The job stops after each delivery and resumes from its checkpoint.
+def live_feeds(job: StreamJob, inputs: Inputs) -> list[DataFrame]:
+    """The streams that ``job`` reads, from the folders of the input tables."""
+    return [read_feed(inputs.location(name), schemas.INPUT_TABLES[name]) for name in job.feeds]
+
+
+def backfill(job: StreamJob, inputs: Inputs, slices: int = 3) -> DataFrame:
+    """Work through the stored history in at least ``slices`` batches, and return the job's result.
+
+    A table of many files is streamed where it lies. Spark cannot cut a single file into batches, so any other
+    table is copied in slices of whole days, oldest first, and the job resumes from its checkpoint for each.
     """
-    feeds = [job.folder / f"replay-{number}" for number in range(len(tables))]
-    drafts = [feed.draft() for feed in feeds]
-    for table, draft in zip(tables, drafts):
-        delivery = draw_below(deliveries, "delivery", 0, *(table.columns if together is None else [together]))
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path)
-    for number in range(deliveries):
-        for feed, draft in zip(feeds, drafts):
-            for files in draft.find(f"delivery={number}"):
-                files.publish_as(feed / files.name)
-        job.start(*[read_feed(feed, table.schema) for feed, table in zip(feeds, tables)]).awaitTermination()
+    copies = {
+        name: _SlicedCopy(inputs[name], ARRIVAL[name], job.folder / "backfill" / name, slices)
+        for name in job.feeds
+        if inputs.location(name).contents().files <= slices
+    }
+
+    def feed(name: str, number: int) -> DataFrame:
+        if name in copies:
+            return read_feed(copies[name].deliver(number), schemas.INPUT_TABLES[name])
+        share = max(1, inputs.location(name).contents().size // slices)
+        return read_feed(inputs.location(name), schemas.INPUT_TABLES[name], min(share, BYTES_PER_BATCH))
+
+    for number in range(slices if copies else 1):
+        job.start(*[feed(name, number) for name in job.feeds]).awaitTermination()
     return job.read()
+
+
+class _SlicedCopy:
+    """A table's rows, unchanged, in slices of about equal size that wait to be moved into a feed."""
+
+    def __init__(self, table: DataFrame, time: str, folder: Folder, slices: int):
+        self.waiting, self.feed = folder / "waiting", folder / "feed"
+        if not self.waiting.exists():
+            day = F.to_date(time)
+            ends = table.select(F.percentile_approx(day, [(number + 1) / slices for number in range(slices)]))
+            slice_no = F.size(F.filter("ends", lambda end: end < day))
+            sliced = table.withColumn("ends", ends.scalar()).select(*table.columns, slice_no.alias("slice"))
+            with self.waiting.creating() as draft:
+                sliced.write.partitionBy("slice").parquet(draft.path)
+
+    def deliver(self, number: int) -> Folder:
+        """The feed, once the slice of this number has arrived in it."""
+        self.feed.create()
+        for file in self.waiting.find(f"slice={number}/*.parquet"):
+            file.publish_as(self.feed / f"{number}-{file.name}")
+        return self.feed

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from giftloom.runtime import cached
@@ -19,6 +20,9 @@ class StreamJob(ABC):
     None of the jobs sets a watermark: devices report days late, and a late row still has to count.
     """
 
+    # The input tables whose streams ``writer`` takes, in order.
+    feeds: tuple[str, ...] = ("game_events",)
+
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -68,3 +72,9 @@ def each_update(aggregate: DataFrame, commit: Commit) -> DataStreamWriter:
 def days_in(batch: DataFrame, column: str) -> list[date]:
     """The distinct days that a batch touches; the calendar bounds their number."""
     return [day for (day,) in batch.select(column).distinct().collect()]
+
+
+def mark_new(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of both inputs, with ``is_new`` true for those that are not stored yet."""
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    return both.groupBy(stored.columns).agg(F.bool_and("is_new").alias("is_new"))

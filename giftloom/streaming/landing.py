@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from giftloom.runtime import side_by_side
+from giftloom.runtime import prefilter, side_by_side
 from giftloom.sources.folders import Folder
 from giftloom.sources.schemas import EVENT_PARTITIONS, GAME_EVENTS
 from giftloom.sources.stored import AppendTable
-from giftloom.streaming.job import StreamJob, days_in, each_batch
+from giftloom.streaming.job import StreamJob, days_in, each_batch, mark_new
 
 
 class ExportLoader(StreamJob):
@@ -47,7 +47,8 @@ class EventLanding(StreamJob):
 
     def _commit(self, events: DataFrame, tag: str) -> None:
         def land(table: AppendTable, arrived: DataFrame) -> None:
-            table.append(arrived.select(table.columns).distinct().subtract(table.read(days)), tag)
+            stored = prefilter(table.read(days), arrived.select("event_time"))
+            table.append(mark_new(arrived, stored).where("is_new"), tag)
 
         days, is_guest = days_in(events, "part_date"), F.col("account_id").isNull()
         side_by_side(

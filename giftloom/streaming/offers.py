@@ -10,7 +10,7 @@ from giftloom.functions.times import hours
 from giftloom.operators.audience import login_times, payers
 from giftloom.operators.cycles import decisive_logins, list_offers, with_offers_at_login
 from giftloom.operators.outcomes import OFFER, converts
-from giftloom.runtime import cached
+from giftloom.runtime import cached, prefilter
 from giftloom.sources.folders import Folder
 from giftloom.sources.stored import UpsertTable
 from giftloom.streaming.job import StreamJob, each_batch
@@ -39,11 +39,13 @@ class OfferTriggers(StreamJob):
         return each_batch(relevant.select("account_id", "event_time", "part_date", "part_event"), self._commit)
 
     def _commit(self, events: DataFrame, tag: str) -> None:
-        with cached(self.table.read(keys=events.select("account_id").distinct())) as known:
+        touched = events.select("account_id").distinct()
+        with cached(touched), cached(self.table.read(keys=touched)) as known:
             logins = decisive_logins(login_times(events).union(known.select("account_id", F.explode("logins"))))
             payments = payers(events).drop("last_paid").union(known.select("account_id", "first_paid").dropna())
             first_paid = payments.groupBy("account_id").agg(F.min("first_paid").alias("first_paid"))
-            self.table.upsert(with_offers_at_login(logins.join(first_paid, "account_id", "full"), self.players), tag)
+            accounts = logins.join(first_paid, "account_id", "full")
+            self.table.upsert(with_offers_at_login(accounts, prefilter(self.players, touched)), tag)
 
     def read(self) -> DataFrame:
         return list_offers(self.table.read())
@@ -52,6 +54,8 @@ class OfferTriggers(StreamJob):
 class OfferPayments(StreamJob):
     """Matches each payment to the offers of the week before it, whichever arrives first."""
 
+    feeds = ("offer_log", "game_events")
+
     def writer(self, offer_log: DataFrame, events: DataFrame) -> DataStreamWriter:
         """A stream-stream join on account and day, so that one account's history is spread over many keys."""
         last_day = F.to_date(F.col("report_time") + hours(rules.CONVERSION_HOURS))

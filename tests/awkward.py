@@ -8,6 +8,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
@@ -114,3 +115,16 @@ def write_awkward_tables(spark: SparkSession, source: Path, folder: Path) -> Inp
     }
     tables = {name: rows_of(pq.read_table(source / f"{name}.parquet")) + added[name] for name in schemas.INPUT_TABLES}
     return write_tables(spark, folder, **tables)
+
+
+def scatter_feeds(inputs: Inputs, folder: Path, files: int = 4) -> Inputs:
+    """A copy of ``inputs`` in which the rows of the two feeds are dealt at random into several files."""
+    for name in schemas.INPUT_TABLES:
+        table, path = pq.read_table(inputs.path(name)), folder / f"{name}.parquet"
+        if name in ("game_events", "offer_log"):
+            path.mkdir()
+            for number, rows in enumerate(np.array_split(np.random.default_rng(0).permutation(len(table)), files)):
+                pq.write_table(table.take(rows), path / f"{number}.parquet")
+        else:
+            pq.write_table(table, path)
+    return Inputs(inputs.spark, str(folder))

@@ -5,7 +5,7 @@ import pytest
 from giftloom.plans.workspace import Workspace
 from giftloom.sources.folders import Folder
 from giftloom.sources.inputs import Inputs
-from tests.awkward import write_awkward_tables
+from tests.awkward import scatter_feeds, write_awkward_tables
 from tests.support import sample_tables, start_session
 
 
@@ -39,6 +39,11 @@ def awkward(spark, small, tmp_path_factory):
     return write_awkward_tables(spark, Path(small.folder), tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def scattered(awkward, tmp_path_factory):
+    return scatter_feeds(awkward, tmp_path_factory.mktemp("scattered"))
+
+
 @pytest.fixture
 def setting(spark):
     """Changes session settings for one test."""

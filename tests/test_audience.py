@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from giftloom.operators import audience, cycles, ledger
 from giftloom.operators.ordering import number_rows, number_values
 from giftloom.operators.timeline import next_time, previous_time
-from giftloom.runtime import local_frame
+from giftloom.runtime import MAX_BROADCAST_KEYS, local_frame
 from giftloom.sources import schemas
 from tests.support import AS_OF, at, day, event, events_of, login, payment, rows_of
 
@@ -69,10 +69,12 @@ def test_a_login_claims_even_after_a_payment_but_earns_nothing_more(spark):
     ]
 
 
-def test_nearest_times_equal_a_search_through_all_pairs(spark):
+@pytest.mark.parametrize(("seconds", "max_keys"), [(600, 1000), (7, 1000), (7, 0)])
+def test_nearest_times_equal_a_search_through_all_pairs(spark, setting, seconds, max_keys):
+    setting(MAX_BROADCAST_KEYS, max_keys)
     rng = random.Random(1)
     moments, marks = (
-        [(rng.choice([0, 0, 0, 1, 2, 3]), AS_OF + timedelta(minutes=10 * rng.randrange(300))) for _ in range(count)]
+        [(rng.choice([0, 0, 0, 1, 2, 3]), AS_OF + timedelta(0, seconds * rng.randrange(300))) for _ in range(count)]
         for count in (400, 300)
     )
     frames = local_frame(spark, moments, TIMES), local_frame(spark, marks, TIMES)

@@ -136,6 +136,22 @@ def test_the_ledger_is_exported_as_bounded_json_objects(spark, tmp_path):
     assert merged == [(account, str(claimed or "")) for account, claimed in entries]
 
 
+def test_a_ledger_survives_its_json_form(spark, tmp_path):
+    entries = [(account, day("10-30") if account % 2 else None) for account in range(1, 31)]
+    write_ledger_json(local_frame(spark, entries, schemas.LEDGER), str(tmp_path / "ledger.json"), entries_per_object=10)
+    inputs = Inputs(spark, "unused", dict.fromkeys(["cooldown_ledger", "ledger_files"], str(tmp_path / "*.json")))
+    assert rows_of(inputs.or_empty("cooldown_ledger")) == entries
+    assert inputs["ledger_files"].dtypes == local_frame(spark, [], schemas.LEDGER_FILES).dtypes
+
+
+def test_a_missing_json_ledger_is_empty_but_a_damaged_one_fails(spark, tmp_path):
+    inputs = Inputs(spark, "unused", {"cooldown_ledger": str(tmp_path / "ledger.json")})
+    assert inputs.or_empty("cooldown_ledger").isEmpty()
+    (tmp_path / "ledger.json").write_text('{\n  "1": "",\n  "2": "2020-10')
+    with pytest.raises(BadInput, match="unreadable_file"):
+        inputs.or_empty("cooldown_ledger")
+
+
 def test_report_envelope(spark, folder):
     ReportStore(folder).publish(local_frame(spark, [(7, AS_OF, ["007"], math.nan, None, "A")], schemas.OFFER_LOG))
     offer = {"#account_id": "7", "gifts_id": ["007"], "avg_scores": None, "pred_proba": None, "group": "A"}

@@ -9,9 +9,11 @@ from giftloom import cli
 from giftloom.errors import BadInput, MissingModel
 from giftloom.models.store import ModelStore
 from giftloom.models.tuning import Grid
+from giftloom.operators.scoring import classified
 from giftloom.plans import candidates, daily, prediction, training, upkeep
+from giftloom.plans.purchases import catalogue_of
 from giftloom.sources.inputs import Inputs
-from tests.support import AS_OF, at, day, login, numbered, purchase, rows_of, write_tables
+from tests.support import AS_OF, at, day, login, numbered, payment, purchase, rows_of, write_tables
 
 TINY_GRID = Grid((4,), (0.1, 1), (1,), (2,))
 
@@ -128,6 +130,20 @@ def test_training_promotes_only_what_it_finished(spark, small, workspace, tmp_pa
     assert failure.time is not None
 
 
+def test_an_update_takes_in_new_players_and_keeps_the_tuned_penalty(spark, small, workspace, tmp_path):
+    events, sheet = rows_of(small["game_events"].where("part_date < '2020-10-01'")), rows_of(small["item_catalogue"])
+    earlier = write_tables(spark, tmp_path, game_events=events, item_catalogue=sheet)
+    training.train(earlier, workspace, Grid((4,), (3,), (1,), (2,)), without_excluded=True)
+    store = workspace.models()
+    before = store.production().model
+    assert classified(before, catalogue_of(small)).items.where("excluded").isEmpty()
+    assert training.update(small, workspace, iterations=2).rows > before.accounts.count()
+    after = store.production().model
+    notes = store.notes(after.version)
+    assert (after.version, notes["continued_from"], notes["regularization"]) == (2, 1, 3)
+    assert notes["objectives"][-1] > notes["objectives"][0]
+
+
 def test_a_version_that_is_not_stored_cannot_be_promoted(workspace):
     assert workspace.models().next_version() == 1
     with pytest.raises(MissingModel):
@@ -149,3 +165,19 @@ def test_the_command_line_trains_and_then_runs_a_day(spark, small, workspace, ca
     status = json.loads(capsys.readouterr().out.splitlines()[-1])
     assert (status["job"], status["rows"]) == ("prediction", workspace.reports.read().count())
     assert rows_of(workspace.reports.read().select("ab_group").distinct()) == [("A",), ("B",)]
+
+
+def test_the_command_line_serves_a_list_and_exports_the_ledger(spark, tmp_path, workspace, capsys):
+    def run(*arguments):
+        assert cli.main([*arguments, "--data", inputs.folder, "--workspace", workspace.folder.path]) == 0
+        return json.loads(capsys.readouterr().out.splitlines()[-1])
+
+    inputs = game(spark, tmp_path, [payment(3, "09-01")])
+    (tmp_path / "list.csv").write_text("#account_id\n1\n99\n")
+    (tmp_path / "ledger.json").write_text('{"2": "2020-10-30"}')
+    tables = ["--table", f"score_requests={tmp_path}/list.csv", "--table", f"cooldown_ledger={tmp_path}/ledger.json"]
+    status = run("predict", "--model", "supplied", "--event-name", "welcome", *tables)
+    assert (status["rows"], status["detail"]) == (1, "1 of 2 accounts had no pick")
+    assert rows_of(workspace.reports.read().select("event_name")) == [("welcome",)]
+    assert rows_of(spark.read.text(run("export", "ledger")["detail"])) == [('{"1":"","2":"2020-10-30"}',)]
+    assert run("query", "payer_register")["rows"] == run("backfill", "payers")["rows"] == 1

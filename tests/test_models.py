@@ -4,11 +4,15 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from giftloom.models import logistic, pairs, training, tuning
+from giftloom.models import bpr, broadcast_training, logistic, pairs, tuning
 from giftloom.models.als import fit_als
+from giftloom.models.ascent import Settings
+from giftloom.models.broadcast_training import BroadcastTraining
+from giftloom.models.factors import FactorModel
 from giftloom.models.fold_in import fold_in
 from giftloom.models.store import factor_tables
-from giftloom.models.training import Settings
+from giftloom.models.tiled_training import TiledTraining
+from giftloom.models.training import start_training
 from giftloom.models.tuning import Grid
 from giftloom.operators.matrix import with_holdout
 from giftloom.plans.purchases import rated_matrix
@@ -76,7 +80,7 @@ def test_a_fit_depends_on_the_seed_and_not_on_the_layout(cells, setting):
 
 
 def test_warm_start_equals_plain_adagrad_across_a_stop(cells, medium, workspace, monkeypatch):
-    monkeypatch.setattr(training, "CHECKPOINT_INTERVAL", 2)
+    monkeypatch.setattr(broadcast_training, "CHECKPOINT_INTERVAL", 2)
     model = factor_tables(medium).newest()
     WarmStart(workspace.folder).start(model, cells, stop_after=2)
     resumed = WarmStart(workspace.folder)
@@ -101,15 +105,80 @@ def test_warm_start_equals_plain_adagrad_across_a_stop(cells, medium, workspace,
 
 
 def test_training_recomputes_state_that_is_lost_from_the_cache(spark, cells, monkeypatch):
-    monkeypatch.setattr(training, "CHECKPOINT_INTERVAL", 3)
-    blocks = training.Blocks.of_cells(cells, 10)
-    with training.Training(blocks, logistic.LogisticObjective(), [Settings()]) as undisturbed:
-        expected = undisturbed.run_until(6).item_vectors()
-    with training.Training(blocks, logistic.LogisticObjective(), [Settings()]) as disturbed:
+    monkeypatch.setattr(broadcast_training, "CHECKPOINT_INTERVAL", 3)
+    with start_training(cells, logistic.slopes, Settings()) as undisturbed:
+        expected = rows_of(undisturbed.run_until(6).model().as_rows())
+    with start_training(cells, logistic.slopes, Settings()) as disturbed:
         for iteration in range(1, 7):
             disturbed.run_until(iteration)
             spark.catalog.clearCache()
-        assert np.array_equal(disturbed.item_vectors(), expected)
+        assert rows_of(disturbed.model().as_rows()) == expected
+
+
+@pytest.fixture
+def two_tastes(spark):
+    """Even accounts buy most of the even items, odd ones most of the odd items, and one has no rating at all."""
+    bought = [(a, i) for a in range(40) for i in range(12) if a % 2 == i % 2 and (a // 2 + i // 2) % 6]
+    rows = [(account - 5, f"item{item}", 1.0 - item / 24) for account, item in bought] + [(2**62, "item0", 0.0)]
+    return local_frame(spark, rows, "account_id bigint, item string, rating double")
+
+
+@pytest.fixture
+def use_tiles(setting, monkeypatch):
+    """Makes twelve items too many to broadcast."""
+
+    def shrink():
+        setting(pairs.MAX_ITEM_BYTES, 1000)
+        monkeypatch.setattr(pairs, "ACCOUNTS_PER_TILE", 25)
+
+    return shrink
+
+
+def random_model(spark, accounts):
+    random = np.random.default_rng(0)
+
+    def side(key, keys):
+        rows = [(name, list(random.normal(size=2)), random.normal()) for name in keys]
+        return local_frame(spark, rows, f"{key}, features array<double>, bias double")
+
+    return FactorModel(side("account_id bigint", accounts), side("item string", [f"item{n}" for n in range(13)]), 2)
+
+
+def test_training_in_tiles_takes_the_same_steps(spark, two_tastes, use_tiles):
+    def continued(trainer):
+        with start_training(two_tastes, logistic.slopes, Settings(2, 0.1, 0.1), model=model) as training:
+            assert isinstance(training.run_until(2), trainer)
+            return training.objective(logistic.likelihood), Dense(two_tastes, training.model()).scores()
+
+    model = random_model(spark, [*range(-5, 30), 2**62])
+    objective, scores = continued(BroadcastTraining)
+    use_tiles()
+    tiled_objective, tiled_scores = continued(TiledTraining)
+    assert tiled_objective == pytest.approx(objective, rel=1e-9)
+    assert np.allclose(tiled_scores, scores, rtol=1e-9)
+
+
+def test_ranking_is_learned_in_tiles(two_tastes, use_tiles):
+    use_tiles()
+    dense = Dense(two_tastes, bpr.fit_bpr(two_tastes, Settings(4, 0.01, 1.0), iterations=3))
+    assert dense.scores()[dense.ratings > 0].mean() > dense.scores()[dense.ratings == 0].mean() + 0.5
+
+
+def test_the_grid_is_searched_in_tiles(two_tastes, use_tiles, folder):
+    use_tiles()
+    diverged, sound = tuning.grid_search(two_tastes, folder, Grid((4,), (0.1,), (1e30, 1), (1,)))
+    tests = with_holdout(two_tastes).where("is_test").groupBy("account_id").count().toPandas()
+    assert diverged.hits == 0 < sound.hits <= sound.possible == tests["count"].clip(upper=3).sum()
+
+
+def test_folding_in_gives_the_same_in_tiles(spark, two_tastes, use_tiles):
+    model = random_model(spark, range(-5, 30))
+    expected = fold_in(model, two_tastes).toPandas().sort_values("account_id")
+    use_tiles()
+    found = fold_in(model, two_tastes).toPandas().sort_values("account_id")
+    assert list(found.account_id) == list(expected.account_id) == list(range(30, 35))
+    assert np.allclose(found[["bias", "objective"]], expected[["bias", "objective"]])
+    assert np.allclose(np.stack(found.features), np.stack(expected.features))
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
@@ -148,7 +217,7 @@ def test_grid_search_counts_the_hits_of_separate_fits(cells, folder):
 
 
 def test_a_restarted_search_keeps_its_split_and_its_finished_trials(cells, folder, monkeypatch):
-    grid, step, steps = Grid((4, 5), (0.1,), (1,), (1, 2)), training.Training._step, []
+    grid, step, steps = Grid((4, 5), (0.1,), (1,), (1, 2)), BroadcastTraining._step, []
 
     def failing_once(self):
         steps.append(self.iteration)
@@ -158,7 +227,7 @@ def test_a_restarted_search_keeps_its_split_and_its_finished_trials(cells, folde
 
     expected = tuning.grid_search(cells, folder / "undisturbed", grid)
     monkeypatch.setattr(tuning, "STATE_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(training.Training, "_step", failing_once)
+    monkeypatch.setattr(BroadcastTraining, "_step", failing_once)
     with pytest.raises(OSError):
         tuning.grid_search(cells, folder, grid)
     assert tuning.grid_search(cells.limit(0), folder, grid) == expected

@@ -8,7 +8,7 @@ from giftloom.operators.purchases import parse_purchases, rejected_purchases
 from giftloom.plans.purchases import IncrementalMatrix, export_sparse, quarantine_purchases
 from giftloom.queries.purchases import holdout_split
 from giftloom.queries.purchases_sql import RATINGS
-from giftloom.runtime import local_frame
+from giftloom.runtime import MAX_BROADCAST_KEYS, local_frame
 from giftloom.sources import schemas
 from tests.support import assert_same_rows, day, events_of, numbered, purchase, rows_of, run_sql, write_tables
 
@@ -70,8 +70,8 @@ def test_outfits_merge_and_refunded_cells_vanish(spark):
 
 
 @pytest.mark.parametrize("limit", [0, 100])
-def test_the_matrix_of_a_list_is_the_same_broadcast_or_not(spark, monkeypatch, limit):
-    monkeypatch.setattr(matrix, "MAX_BROADCAST_ACCOUNTS", limit)
+def test_the_matrix_of_a_list_is_the_same_broadcast_or_not(spark, setting, limit):
+    setting(MAX_BROADCAST_KEYS, limit)
     events = events_of(spark, purchase(1, "A*2"), purchase(2, "A"), purchase(None, "A"))
     accounts = local_frame(spark, [(1,), (1,), (None,), (3,)], schemas.ACCOUNTS)
     cells = matrix.matrix_of_accounts(events, catalogue_with(spark, ("shop_A", "x")), accounts)

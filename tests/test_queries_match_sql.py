@@ -27,6 +27,7 @@ STATEMENTS = {
     audience.ledger_reconcile: audience_sql.RECONCILED_LEDGER,
     audience.ledger_refresh: audience_sql.REFRESHED_LEDGER,
     audience.ledger_upsert: audience_sql.UPSERTED_LEDGER,
+    audience.payer_register: audience_sql.PAYERS,
     audience.unclaimed_entries: audience_sql.UNCLAIMED_ENTRIES,
     evaluation.backtest_precision: evaluation_sql.PRECISION_BY_VERSION,
     evaluation.best_trials: evaluation_sql.BEST_TRIALS,
@@ -34,6 +35,7 @@ STATEMENTS = {
     evaluation.model_coverage: evaluation_sql.COVERAGE,
     evaluation.model_objective: evaluation_sql.OBJECTIVE_BY_VERSION,
     evaluation.popularity_precision: evaluation_sql.POPULARITY_PRECISION,
+    evaluation.precision_by_tier: evaluation_sql.PRECISION_BY_TIER,
     evaluation.version_pick_changes: evaluation_sql.PICK_CHANGES,
     files.event_log_quality: files_sql.PARTITION_QUALITY,
     files.export_indexed_ratings: files_sql.INDEXED_RATINGS,
@@ -56,9 +58,12 @@ STATEMENTS = {
     offers.top3_allowed: offers_sql.PICKS,
     offers.top50_unseen: offers_sql.SHORTLISTS,
     outcomes.ab_test_result: outcomes_sql.EXPERIMENT_RESULT,
+    outcomes.first_payment_cohorts: outcomes_sql.FIRST_PAYMENTS,
     outcomes.gift_conversion: outcomes_sql.CONVERSION_BY_GIFT,
     outcomes.offer_claims: outcomes_sql.CLAIMS,
+    outcomes.offer_funnel: outcomes_sql.FUNNEL,
     outcomes.offer_rule_audit: outcomes_sql.RULE_VIOLATIONS,
+    purchases.catalogue_coverage: purchases_sql.LISTED_SHARE,
     purchases.co_purchased_items: purchases_sql.SIMILAR_ITEMS,
     purchases.interaction_matrix: purchases_sql.MATRIX,
     purchases.item_purchase_ranking: purchases_sql.ITEM_RANKING,
@@ -84,3 +89,10 @@ def test_result_on_awkward_tables(spark, awkward, query):
     expected = run_sql(STATEMENTS[query], awkward.folder)
     assert expected.num_rows > 0
     assert_same_rows(query(spark, awkward.folder), expected)
+
+
+@pytest.mark.parametrize(
+    "query", [query for query in STATEMENTS if query.__module__ == streams.__name__], ids=lambda query: query.__name__
+)
+def test_streams_do_not_mind_the_order_of_arrival(spark, awkward, scattered, query):
+    assert_same_rows(query(spark, scattered.folder), run_sql(STATEMENTS[query], awkward.folder))

@@ -9,14 +9,15 @@ from giftloom.operators.sheets import clean_catalogue
 from giftloom.runtime import local_frame
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
+from giftloom.sources.inputs import Inputs
 from giftloom.sources.stored import Commits
 from giftloom.streaming.activity import RollingActive
 from giftloom.streaming.audience import LiveCandidates, LiveLedger, LivePayers
-from giftloom.streaming.feeds import read_feed
+from giftloom.streaming.feeds import backfill, read_feed
 from giftloom.streaming.landing import EventLanding
 from giftloom.streaming.offers import OfferPayments, OfferTriggers
 from giftloom.streaming.purchases import LiveMatrix
-from tests.support import AS_OF, at, day, login, payment, purchase, rows_of
+from tests.support import AS_OF, at, day, login, payment, purchase, rows_of, write_tables
 
 
 class Feed:
@@ -103,7 +104,7 @@ def test_an_earlier_login_corrects_or_undoes_a_stamp(spark, folder, feed, player
     ]
 
 
-def test_a_late_login_recounts_its_windows(folder, feed):
+def test_a_late_login_counts_in_its_windows(folder, feed):
     job = RollingActive(folder)
     assert job.catch_up(feed.after(payment(1, "09-01"))).isEmpty()
     assert job.catch_up(feed.after(login(1, "09-01 10:00"), login(2, "09-03 09:30"))).count() == 25 + 24
@@ -118,6 +119,29 @@ def test_a_late_login_recounts_its_windows(folder, feed):
     assert rows_of(job.catch_up(feed.after(login(1, "09-01 10:00")))) == rows_of(late)
 
 
+def test_window_counts_are_added_once_across_crashes(folder, feed, crash):
+    job, stream = RollingActive(folder), feed.after(login(1, "09-01 10:30"), login(1, "09-01 10:40"))
+    crash(job, stream)
+    crash(job, stream)
+    counts = job.catch_up(feed.after(login(1, "09-01 10:30"), login(1, "09-01 10:50")))
+    assert [row[1:] for row in rows_of(counts)] == [(1, 3)] * 24
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, folder, tmp_path, partitioned):
+    inputs = write_tables(spark, tmp_path, game_events=[payment(day % 2, f"09-0{day}") for day in range(1, 7)])
+    if partitioned:
+        inputs["game_events"].write.partitionBy(schemas.EVENT_PARTITIONS).parquet(str(tmp_path / "log"))
+        inputs = Inputs(spark, inputs.folder, {"game_events": str(tmp_path / "log")})
+    job, expected = LivePayers(folder), [(0, at("09-02"), at("09-06")), (1, at("09-01"), at("09-05"))]
+    assert rows_of(backfill(job, inputs)) == expected
+    batches = job.table.tags()
+    assert len(batches) >= 3
+    assert (folder / "backfill").exists() != partitioned
+    assert rows_of(backfill(job, inputs)) == expected
+    assert job.table.tags() == batches
+
+
 def test_late_rows_correct_and_withdraw_triggered_offers(folder, feed, players):
     job = OfferTriggers(folder, players)
     first = job.catch_up(feed.after(login(1, "09-02"), login(1, "09-03"), login(1, "09-20"), payment(2, "08-02")))
