@@ -27,7 +27,7 @@ from giftloom.runtime import broadcast_if_small, materialize
 VALUE, GAIN, WEIGHTS = 0, 1, 2
 MAX_STEPS = 2000
 TOLERANCE = 1e-12
-NUMBERS_PER_BLOCK = 2**21
+ITEMS_PER_PRODUCT = 512
 
 
 def fold_in(
@@ -87,6 +87,12 @@ def _trial(searches: np.ndarray) -> np.ndarray:
     return weights + step
 
 
+def _symmetric(triangles: np.ndarray, width: int) -> np.ndarray:
+    places = np.zeros((width, width), int)
+    places[np.triu_indices(width)] = np.arange(triangles.shape[1])
+    return triangles.take(np.maximum(places, places.T), axis=1)
+
+
 def _advance(searches: np.ndarray, terms: np.ndarray, regularization: float) -> np.ndarray:
     """Move to the trial weights where they deliver a fair part of the promised gain; elsewhere halve the step."""
     trial = _trial(searches)
@@ -94,7 +100,7 @@ def _advance(searches: np.ndarray, terms: np.ndarray, regularization: float) ->
     penalties = np.r_[np.full(width - 1, regularization), 0.0]
     value = terms[:, 0] - 0.5 * trial**2 @ penalties
     gradient = terms[:, 1 : width + 1] - trial * penalties
-    curvature = terms[:, width + 1 :].reshape(-1, width, width) + np.diag(penalties + TOLERANCE)
+    curvature = _symmetric(terms[:, width + 1 :], width) + np.diag(penalties + TOLERANCE)
     step = np.linalg.solve(curvature, gradient[..., None])[..., 0]
     moved = np.c_[value, (step * gradient).sum(axis=1), trial, step]
     halved = searches * np.r_[1, 0.5, np.ones(width), np.full(width, 0.5)]
@@ -126,7 +132,8 @@ class _Items:
             yield pa.record_batch({"account_id": arrays.column(block, "account_id"), "terms": terms})
 
     def _blocks(self, accounts: Rows) -> Iterator[tuple[Rows, np.ndarray, np.ndarray]]:
-        for block in arrays.slices(accounts, max(1, NUMBERS_PER_BLOCK // max(self.design.size, 1))):
+        item_count, width = self.design.shape
+        for block in arrays.slices(accounts, arrays.accounts_per_block(max(item_count, width**2))):
             places, cells = arrays.locate_cells(block, self.names)
             ratings = np.zeros((block.num_rows, len(self.names)))
             ratings.put(places, cells.field("rating").to_numpy())
@@ -138,6 +145,10 @@ class _Items:
         chances = arrays.sigmoid(scores)
         likelihood = (ratings * scores - (1 + ratings) * arrays.softplus(scores)).sum(axis=1)
         gradient = (ratings - (1 + ratings) * chances) @ self.design
-        bends = (1 + ratings) * chances * (1 - chances)
-        curvature = (self.design.T * bends[:, None, :]) @ self.design
-        return np.c_[likelihood, gradient, curvature.reshape(len(scores), -1)]
+        return np.c_[likelihood, gradient, self._curvature((1 + ratings) * chances * (1 - chances))]
+
+    def _curvature(self, bends: np.ndarray) -> np.ndarray:
+        """Per account, the upper triangle of the items' outer products, each weighted by the account's bend."""
+        rows, columns = np.triu_indices(self.design.shape[1])
+        pieces = [slice(first, first + ITEMS_PER_PRODUCT) for first in range(0, len(self.design), ITEMS_PER_PRODUCT)]
+        return sum(bends[:, piece] @ (self.design[piece, rows] * self.design[piece, columns]) for piece in pieces)

@@ -24,6 +24,7 @@ class ExactSearch:
         self.details = items.drop_columns(["features", "bias"]).combine_chunks().to_batches()[0]
         self.depth = min(depth, items.num_rows)
         self.enough = enough
+        self.twins, self.originals = _repeated_rows(self.vectors)
 
     def __call__(self, accounts: Rows) -> Iterator[pa.RecordBatch]:
         for block in arrays.slices(accounts, arrays.accounts_per_block(len(self.names), self.pairs_per_block)):
@@ -35,9 +36,15 @@ class ExactSearch:
     def search(self, accounts: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each account's best item numbers and their scores; minus infinity where the items ran out."""
         scores = accounts @ self.vectors.T
+        # A matrix product may round differently from column to column, but equal factors have to tie.
+        scores[:, self.twins] = scores[:, self.originals]
         scores.put(seen, -np.inf)
         columns = arrays.best_columns(scores, self.depth)
-        return columns, np.take_along_axis(scores, columns, axis=1)
+        return columns, self._rescored(accounts, columns, np.take_along_axis(scores, columns, axis=1))
+
+    def _rescored(self, accounts: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The chosen scores worked out pair by pair, so that their last digits do not depend on the batch."""
+        return np.where(scores > -np.inf, np.einsum("af,aif->ai", accounts, self.vectors[columns]), -np.inf)
 
     def _to_lists(self, columns: np.ndarray, scores: np.ndarray) -> pa.ListArray:
         keep = scores > -np.inf
@@ -86,10 +93,19 @@ class ClusteredSearch(ExactSearch):
                 best = np.argpartition(-pooled_scores, self.depth - 1, axis=1)[:, : self.depth]
                 scores[rows] = np.take_along_axis(pooled_scores, best, axis=1)
                 columns[rows] = np.take_along_axis(pooled_columns, best, axis=1)
+        scores = self._rescored(accounts, columns, scores)
         order = np.lexsort((columns, -scores), axis=1)
         return np.take_along_axis(columns, order, axis=1), np.take_along_axis(scores, order, axis=1)
 
 
+def _repeated_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the rows that repeat an earlier one, and of the row that each repeats."""
+    _, firsts, kinds = np.unique(rows, axis=0, return_index=True, return_inverse=True)
+    originals = firsts[kinds.ravel()]
+    repeats = np.flatnonzero(originals != np.arange(len(rows)))
+    return repeats, originals[repeats]
+
+
 def _k_means(points: np.ndarray, count: int, iterations: int = 8) -> list[np.ndarray]:
     """The members of at most ``count`` clusters, by Lloyd's algorithm from a fixed start."""
     centres = np.random.default_rng(0).permutation(points)[:count]

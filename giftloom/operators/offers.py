@@ -39,7 +39,7 @@ def with_slots(picks: DataFrame, catalogue: DataFrame, seed: int = 0) -> DataFra
     classes, count = number_values(allowed_classes(catalogue), "fine_class", "class_no")
     first = draw_below(max(count, 1), "first filler", seed, "account_id")
     second = (first + 1 + draw_below(max(count - 1, 1), "second filler", seed, "account_id")) % max(count, 1)
-    drawn = picks
+    drawn, classes = picks, broadcast_if_small(classes)
     for name, number in {"first": first, "second": second}.items():
         drawn = drawn.join(classes.toDF(name, f"{name}_no"), number == F.col(f"{name}_no"), "left")
 

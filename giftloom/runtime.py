@@ -32,6 +32,9 @@ SESSION_SETTINGS = {
 MAX_BROADCAST_KEYS = "spark.giftloom.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
+# A stream works off a backlog of files in batches of at most this size.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def build_session(app_name: str = "giftloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -86,6 +89,8 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
     Spark sizes an aggregate by its input, and would shuffle the large side before it noticed how small this is.
     """
+    if frame.isLocal():
+        return F.broadcast(frame)
     rows = collect_if_small(frame, max_rows)
     return frame if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from giftloom.runtime import BYTES_PER_BATCH
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
 from giftloom.sources.inputs import Inputs
 from giftloom.streaming.job import StreamJob
 
-BYTES_PER_BATCH = 64 * 2**30
+ROWS_PER_COPIED_FILE = 100_000
 
 # The column by which each table that can feed a job has grown.
 ARRIVAL = {"game_events": "part_date", "offer_log": "report_time"}
@@ -55,12 +56,12 @@ class _SlicedCopy:
     def __init__(self, table: DataFrame, time: str, folder: Folder, slices: int):
         self.waiting, self.feed = folder / "waiting", folder / "feed"
         if not self.waiting.exists():
-            day = F.to_date(time)
-            ends = table.select(F.percentile_approx(day, [(number + 1) / slices for number in range(slices)]))
-            slice_no = F.size(F.filter("ends", lambda end: end < day))
-            sliced = table.withColumn("ends", ends.scalar()).select(*table.columns, slice_no.alias("slice"))
+            day, shares = F.unix_date(F.to_date(time)), [(number + 1) / slices for number in range(slices)]
+            last_days = table.select(F.percentile_approx(day, shares)).first()[0] or []
+            slice_no = sum(((day > last).cast("int") for last in last_days), F.lit(0))
             with self.waiting.creating() as draft:
-                sliced.write.partitionBy("slice").parquet(draft.path)
+                writer = table.withColumn("slice", slice_no).write.partitionBy("slice")
+                writer.option("maxRecordsPerFile", ROWS_PER_COPIED_FILE).parquet(draft.path)
 
     def deliver(self, number: int) -> Folder:
         """The feed, once the slice of this number has arrived in it."""

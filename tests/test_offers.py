@@ -3,6 +3,7 @@ from collections import Counter
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,7 @@ from giftloom.functions.gifts import numbered_labels, reported_score
 from giftloom.models import pairs
 from giftloom.models.arrays import best_columns
 from giftloom.models.factors import FactorModel
+from giftloom.models.search import ExactSearch
 from giftloom.operators import offers, scoring, tiers
 from giftloom.operators.sheets import clean_catalogue
 from giftloom.queries import evaluation, evaluation_sql, offers_sql
@@ -43,6 +45,24 @@ def test_best_columns_equal_a_stable_sort(scores, count):
     assert np.array_equal(best_columns(scores, count), np.argsort(-scores, axis=1, kind="stable")[:, :count])
 
 
+@pytest.mark.parametrize("account_count", [1, 3, 50])
+def test_items_with_equal_factors_tie_exactly(account_count):
+    random = np.random.default_rng(0)
+    names, features = [f"{number:02}" for number in range(43)], list(random.normal(size=30))
+    search = ExactSearch(pa.table({"item": names, "features": [features] * 43, "bias": [0.1] * 43}), depth=43)
+    columns, scores = search.search(random.normal(size=(account_count, 32)), seen=np.array([], int))
+    assert (columns == np.arange(43)).all() and (scores == scores[:, :1]).all()
+
+
+def test_scores_do_not_depend_on_the_other_accounts_of_the_batch():
+    random, nothing = np.random.default_rng(0), np.array([], int)
+    names, features = [f"{number:02}" for number in range(43)], list(random.normal(size=(43, 30)))
+    search = ExactSearch(pa.table({"item": names, "features": features, "bias": random.normal(size=43)}), depth=43)
+    accounts = random.normal(size=(50, 32))
+    alone = [search.search(account[None], nothing)[1][0] for account in accounts]
+    assert np.array_equal(search.search(accounts, nothing)[1], alone)
+
+
 def test_classes_are_excluded_after_the_cut_to_fifty(spark):
     items = [(f"培養{number}", [], 9.0) for number in range(50)] + [(name, [], 1.0) for name in "dcba"]
     accounts = [(account, [], 0.0) for account in range(4)]
