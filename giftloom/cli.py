@@ -67,7 +67,7 @@ def _compare(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobS
 
 def _candidates(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Refresh the ledger and list the players who may get an offer."""
-    return [candidates.build_candidates(inputs, workspace, args.as_of)]
+    return [candidates.build_candidates(inputs, workspace, args.as_of, args.login_days)]
 
 
 def _predict(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
@@ -79,7 +79,7 @@ def _predict(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobS
 def _daily(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Run or resume one day: candidates, offers, report and ledger."""
     options = OfferOptions(args.seed, args.experiment, args.strict)
-    return list(daily.run_day(inputs, workspace, args.as_of, MODELS[args.model], options))
+    return list(daily.run_day(inputs, workspace, args.as_of, MODELS[args.model], options, login_days=args.login_days))
 
 
 def _replay(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
@@ -148,6 +148,7 @@ def _parser() -> ArgumentParser:
     model = _option("--model", choices=MODELS, default="promoted", help="the workspace's, or the input tables'")
     experiment = _option("--experiment", action="store_true", help="split the offers into groups A and B")
     event_name = _option("--event-name", default=argparse.SUPPRESS, help="the name under which reports are tracked")
+    login_days = _option("--login-days", type=int, help="skip the logins filed more than so many days ago")
     stream_job = _option("job", choices=STREAMS)
 
     parser = ArgumentParser(prog="giftloom", description="Gift recommendations on Spark.")
@@ -167,9 +168,9 @@ def _parser() -> ArgumentParser:
         train.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs="+", default=values, help="values to try")
     command(_update).add_argument("--iterations", type=int, default=10, help="0 only adds the new players")
     command(_compare, seed).add_argument("--cutoff", type=date.fromisoformat, required=True)
-    command(_candidates, as_of)
-    for run in (_predict, _daily):
-        command(run, as_of, seed, strict, model, experiment, event_name)
+    command(_candidates, as_of, login_days)
+    command(_predict, as_of, seed, strict, model, experiment, event_name)
+    command(_daily, as_of, login_days, seed, strict, model, experiment, event_name)
     replay = command(_replay, model)
     replay.add_argument("--first-day", type=date.fromisoformat, required=True)
     replay.add_argument("--last-day", type=date.fromisoformat, required=True)

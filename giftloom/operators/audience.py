@@ -4,7 +4,7 @@ The log is always reduced per account before it is joined, so a very active acco
 other once its rows have been scanned.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def login_times(events: DataFrame) -> DataFrame:
     return events.where(is_login()).select("account_id", "event_time")
 
 
+def without_old_logins(events: DataFrame, first_day: date) -> DataFrame:
+    """The log less the logins filed before ``first_day``, whose partitions are then not read at all."""
+    return events.where((F.col("part_event") != rules.LOGIN) | (F.col("part_date") >= F.lit(first_day)))
+
+
 def payers(events: DataFrame) -> DataFrame:
     """The accounts that ever paid, with their first and last payment."""
     return (

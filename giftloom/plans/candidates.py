@@ -1,6 +1,6 @@
 """The candidate job: refresh the ledger and list the players who may get an offer."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +34,19 @@ def refresh_ledger(inputs: Inputs, workspace: Workspace, active: DataFrame, as_o
     return workspace.ledger.read(tag)
 
 
-def build_candidates(inputs: Inputs, workspace: Workspace, as_of: datetime) -> JobStatus:
-    """Store the refreshed ledger and the candidates at ``as_of``. Finding no candidate counts as failure."""
+def build_candidates(inputs: Inputs, workspace: Workspace, as_of: datetime, login_days: int | None = None) -> JobStatus:
+    """Store the refreshed ledger and the candidates at ``as_of``. Finding no candidate counts as failure.
+
+    A device whose clock runs ahead has its login filed before its time, so all logins are searched. Where the
+    source rules that out, ``login_days`` confines the search to those filed in so many days before ``as_of``.
+    """
     with workspace.recording_failure(JOB):
         folder = _folder(workspace, as_of)
         if not folder.exists():
-            players, activity = inputs["players"], audience.activity(inputs["game_events"], as_of)
-            logged_in = materialize(activity.where(F.col("login_date").isNotNull()))
+            players, events = inputs["players"], inputs["game_events"]
+            if login_days is not None:
+                events = audience.without_old_logins(events, as_of.date() - timedelta(days=login_days))
+            logged_in = materialize(audience.activity(events, as_of).where(F.col("login_date").isNotNull()))
             cooling = refresh_ledger(inputs, workspace, audience.tenured(logged_in, players), as_of)
             with folder.creating() as draft:
                 audience.candidates(logged_in, players, cooling).write.parquet((draft / "table").path)

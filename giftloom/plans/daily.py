@@ -28,6 +28,7 @@ def run_day(
     model: ModelSource = supplied_model,
     options: OfferOptions = DEFAULT_OPTIONS,
     deliver: Delivery | None = None,
+    login_days: int | None = None,
 ) -> tuple[JobStatus, JobStatus]:
     """Choose the day's candidates and make their offers. Returns the status of both stages.
 
@@ -35,7 +36,7 @@ def run_day(
     changes nothing if that attempt finished.
     """
     as_of = _first_attempt(workspace, as_of)
-    chosen = build_candidates(inputs, workspace, as_of)
+    chosen = build_candidates(inputs, workspace, as_of, login_days)
     if not chosen.succeeded:
         return chosen, workspace.record(JobStatus(prediction.JOB, succeeded=False, detail=chosen.detail))
     accounts = read_accounts(workspace.spark, candidate_list(workspace, as_of))

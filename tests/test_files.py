@@ -37,6 +37,8 @@ def test_exported_events_survive_unchanged_and_load_once(spark, folder, tmp_path
     write_exports(events_of(spark, purchase(1, "A")), str(inbox / "tuesday"))
     assert loader.catch_up(stream_exports(spark, str(inbox))).count() == len(events) + 1
     assert loader.bad_lines.read().isEmpty()
+    as_input = Inputs(spark, "unused", {"game_events": loader.events.folder.path})["game_events"]
+    assert rows_of(as_input) == rows_of(loader.read())
 
 
 def test_lines_that_do_not_fit_are_set_aside(spark, folder, tmp_path):

@@ -68,6 +68,10 @@ def test_the_logistic_fit_beats_a_constant_and_ranks_rated_items_first(cells):
     assert np.mean(wins) >= 0.8
 
 
+def test_a_fit_without_cells_is_an_empty_model(cells):
+    assert logistic.fit_logistic(cells.limit(0), iterations=1).as_rows().isEmpty()
+
+
 def test_a_fit_depends_on_the_seed_and_not_on_the_layout(cells, setting):
     def scores(rows, seed):
         return Dense(cells, logistic.fit_logistic(rows, iterations=3, seed=seed)).scores()
