@@ -141,6 +141,7 @@ def _parser() -> ArgumentParser:
         _option("--workspace", required=True, help="folder for results and state"),
         _option("--data", default=".", help="folder that holds the input tables as NAME.parquet"),
         _option("--table", action="append", default=[], metavar="NAME=PATH", help="a table elsewhere"),
+        _option("--matrix", help="folder of a purchase matrix kept by 'stream matrix', to read instead of the log"),
     ]
     as_of = _option("--as-of", type=datetime.fromisoformat, default=now, help="local time; now by default")
     seed = _option("--seed", type=int, default=0, help="fixes all random draws")
@@ -186,7 +187,7 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     spark = build_session()
-    inputs = Inputs(spark, args.data, dict(location.split("=", 1) for location in args.table))
+    inputs = Inputs(spark, args.data, dict(location.split("=", 1) for location in args.table), args.matrix)
     statuses = args.run(args, inputs, Workspace(spark, args.workspace, args.event_name))
     for status in statuses:
         print(json.dumps(status._asdict(), ensure_ascii=False))

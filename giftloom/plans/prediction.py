@@ -35,7 +35,7 @@ Delivery = Callable[[DataFrame], None]
 
 
 def supplied_model(inputs: Inputs, workspace: Workspace, accounts: DataFrame | None = None) -> Recommender:
-    """The newest version in the input factor tables, with the matrix of today's log."""
+    """The newest version in the input factor tables, with today's matrix."""
     model = FactorTables(inputs.or_empty("player_factors"), inputs.or_empty("item_factors")).newest()
     if model.version is None:
         raise MissingModel(f"there are no item factors at {inputs.path('item_factors')}")

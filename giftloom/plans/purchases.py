@@ -11,11 +11,12 @@ from giftloom.operators.matrix import (
     interaction_matrix,
     listed_purchases,
     matrix_of_accounts,
+    of_accounts,
     to_sparse,
     with_ratings,
 )
 from giftloom.operators.purchases import rejected_purchases
-from giftloom.operators.sheets import clean_catalogue
+from giftloom.operators.sheets import clean_catalogue, with_class
 from giftloom.plans.workspace import Workspace
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
@@ -29,18 +30,25 @@ def catalogue_of(inputs: Inputs) -> DataFrame:
     return clean_catalogue(inputs["item_catalogue"])
 
 
-def matrix_of(inputs: Inputs, accounts: DataFrame | None = None) -> DataFrame:
-    """The purchase matrix of the whole log, or the part of it that belongs to ``accounts``."""
-    if accounts is None:
-        return interaction_matrix(inputs["game_events"], catalogue_of(inputs))
-    return matrix_of_accounts(inputs["game_events"], catalogue_of(inputs), accounts)
+def matrix_of(inputs: Inputs, accounts: DataFrame | None = None, without_excluded: bool = False) -> DataFrame:
+    """The purchase matrix, optionally only that of some ``accounts`` or without the withheld classes."""
+    catalogue, allowed = catalogue_of(inputs), ~F.col("excluded")
+    if inputs.matrix is None:
+        events, counted = inputs["game_events"], catalogue.where(allowed) if without_excluded else catalogue
+        if accounts is None:
+            return interaction_matrix(events, counted)
+        return matrix_of_accounts(events, counted, accounts)
+
+    stored = IncrementalMatrix(Folder(inputs.spark, inputs.matrix), catalogue)
+    if not stored.applied():
+        raise BadInput(f"there is no stored matrix at {inputs.matrix}")
+    cells = stored.read() if accounts is None else of_accounts(stored.read(), accounts)
+    return (with_class(cells, catalogue).where(allowed) if without_excluded else cells).select(*CELL, "cnt")
 
 
 def rated_matrix(inputs: Inputs, without_excluded: bool = False) -> DataFrame:
-    """The purchase matrix of the whole log, optionally without the withheld classes, with each cell's rating."""
-    catalogue = catalogue_of(inputs)
-    counted = catalogue.where(~F.col("excluded")) if without_excluded else catalogue
-    return with_ratings(interaction_matrix(inputs["game_events"], counted))
+    """The purchase matrix with each cell's rating."""
+    return with_ratings(matrix_of(inputs, without_excluded=without_excluded))
 
 
 def quarantine_purchases(inputs: Inputs, workspace: Workspace, strict: bool = False) -> DataFrame:

@@ -18,11 +18,15 @@ class Inputs:
     A location is a Parquet file or folder, partitioned or not. The two hand-kept sheets and the list of
     requested accounts may also be a path ending in ``.csv``, and the ledger and its older files one ending in
     ``.json``.
+
+    ``matrix`` names the folder of an incrementally kept purchase matrix, which spares the jobs from totalling the
+    whole log again.
     """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    matrix: str | None = None
 
     def __post_init__(self) -> None:
         if unknown := self.locations.keys() - schemas.INPUT_TABLES.keys():

@@ -18,9 +18,12 @@ AS_OF = datetime(2020, 11, 1, 10)
 
 
 def start_session(checkpoints: Path) -> SparkSession:
-    """A small session whose zone changes its clocks on the day of ``AS_OF``, which no result may notice."""
+    """A small session whose zone changes its clocks on the day of ``AS_OF``, which no result may notice.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # The tables are too small for the optimising compiler to earn back its time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -16,6 +16,11 @@ from giftloom.queries.purchases_sql import ITEM_RANKING, MATRIX
 from tests.support import rows_of, run_sql
 
 
+@pytest.fixture(params=["medium", "awkward"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def share_reaching_the_exact_list(found, exact):
     assert found.groupby("account_id").size().equals(exact.groupby("account_id").size())
     assert not found.duplicated(["account_id", "item"]).any()
@@ -23,11 +28,11 @@ def share_reaching_the_exact_list(found, exact):
     return (found.score >= found.account_id.map(floors) - 1e-12).mean()
 
 
-def test_approximate_shortlists(spark, medium):
-    found = approximate.approx_top50_unseen(spark, medium.folder).toPandas()
-    assert share_reaching_the_exact_list(found, run_sql(SHORTLISTS, medium.folder).to_pandas()) >= 0.9
+def test_approximate_shortlists(spark, tables):
+    found = approximate.approx_top50_unseen(spark, tables.folder).toPandas()
+    assert share_reaching_the_exact_list(found, run_sql(SHORTLISTS, tables.folder).to_pandas()) >= 0.9
     unseen = f"SELECT * FROM ({PAIR_SCORES}) ANTI JOIN ({MATRIX}) USING (account_id, item) WHERE model_version = 12"
-    assert len(found.merge(run_sql(unseen, medium.folder).to_pandas())) == len(found)
+    assert len(found.merge(run_sql(unseen, tables.folder).to_pandas())) == len(found)
     in_order = found.sort_values(["account_id", "score", "item"], ascending=[True, False, True])
     assert (in_order.groupby("account_id").cumcount() + 1 == in_order.rank_no).all()
 
@@ -55,9 +60,9 @@ def test_effort_trades_scored_pairs_for_recall():
     assert quick.scored_pairs < min(thorough.scored_pairs, 0.2 * 200 * 5000)
 
 
-def test_approximate_tier_edges(spark, medium):
-    found = approximate.approx_score_tiers(spark, medium.folder).toPandas()
-    exact = run_sql(f"SELECT account_id, mean_score FROM ({MEAN_SCORES})", medium.folder)
+def test_approximate_tier_edges(spark, tables):
+    found = approximate.approx_score_tiers(spark, tables.folder).toPandas()
+    exact = run_sql(f"SELECT account_id, mean_score FROM ({MEAN_SCORES})", tables.folder)
     assert sorted(zip(found.account_id, found.mean_score)) == rows_of(exact)
     ((low, high),) = set(zip(found.low_edge, found.high_edge))
     for share, edge in [(1 / 3, low), (2 / 3, high)]:
@@ -92,10 +97,10 @@ def test_sketches_stay_small_and_close_for_many_accounts(spark):
     assert (last.active_1d, last.active_7d) == pytest.approx((300_000, 400_000), rel=0.05)
 
 
-def test_the_screen_never_lets_a_payer_through(spark, medium):
-    answers = dict(rows_of(approximate.approx_payer_screen(spark, medium.folder)))
-    payers = set(run_sql(PAYERS, medium.folder)["account_id"].to_pylist())
-    assert answers.keys() == set(run_sql(LOGINS, medium.folder)["account_id"].to_pylist())
+def test_the_screen_never_lets_a_payer_through(spark, tables):
+    answers = dict(rows_of(approximate.approx_payer_screen(spark, tables.folder)))
+    payers = set(run_sql(PAYERS, tables.folder)["account_id"].to_pylist())
+    assert answers.keys() == set(run_sql(LOGINS, tables.folder)["account_id"].to_pylist())
     assert all(answers[account] for account in answers.keys() & payers)
     assert np.mean([answers[account] for account in answers.keys() - payers]) <= 0.01
 
@@ -109,9 +114,9 @@ def test_the_filter_is_sized_for_its_members(spark, members):
     assert passed.count() - members <= 0.01 * (200_000 - members)
 
 
-def test_frequent_items(spark, medium):
-    found = {item: rest for item, *rest in rows_of(approximate.approx_frequent_items(spark, medium.folder))}
-    exact = run_sql(ITEM_RANKING, medium.folder).to_pandas().set_index("item")
+def test_frequent_items(spark, tables):
+    found = {item: rest for item, *rest in rows_of(approximate.approx_frequent_items(spark, tables.folder))}
+    exact = run_sql(ITEM_RANKING, tables.folder).to_pandas().set_index("item")
     total = exact.entries.sum()
     assert set(exact.index[exact.entries >= 0.004 * total]) <= found.keys()
     for item, (estimate, listed) in found.items():

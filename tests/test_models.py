@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from giftloom.models import bpr, broadcast_training, logistic, pairs, tuning
 from giftloom.models.als import fit_als
@@ -12,7 +13,7 @@ from giftloom.models.factors import FactorModel
 from giftloom.models.fold_in import fold_in
 from giftloom.models.store import factor_tables
 from giftloom.models.tiled_training import TiledTraining
-from giftloom.models.training import start_training
+from giftloom.models.training import fit, start_training
 from giftloom.models.tuning import Grid
 from giftloom.operators.matrix import with_holdout
 from giftloom.plans.purchases import rated_matrix
@@ -119,6 +120,20 @@ def test_training_recomputes_state_that_is_lost_from_the_cache(spark, cells, mon
         assert rows_of(disturbed.model().as_rows()) == expected
 
 
+def test_training_is_not_changed_by_tasks_that_die_halfway(cells):
+    calls = []
+
+    def dying_slopes(*arguments):
+        """Lets a task's first attempt update some accounts before it fails."""
+        calls.append(None)
+        if TaskContext.get().attemptNumber() == 0 and len(calls) == 2:
+            raise OSError("the executor was lost")
+        return bpr.slopes(*arguments)
+
+    undisturbed, disturbed = (fit(cells, slopes, Settings(), iterations=2) for slopes in (bpr.slopes, dying_slopes))
+    assert rows_of(disturbed.as_rows()) == rows_of(undisturbed.as_rows())
+
+
 @pytest.fixture
 def two_tastes(spark):
     """Even accounts buy most of the even items, odd ones most of the odd items, and one has no rating at all."""

@@ -1,11 +1,12 @@
 import math
+from dataclasses import replace
 
 import pytest
 
 from giftloom.errors import BadInput
 from giftloom.operators import affinity, matrix, sheets
 from giftloom.operators.purchases import parse_purchases, rejected_purchases
-from giftloom.plans.purchases import IncrementalMatrix, export_sparse, quarantine_purchases
+from giftloom.plans.purchases import IncrementalMatrix, catalogue_of, export_sparse, matrix_of, quarantine_purchases
 from giftloom.queries.purchases import holdout_split
 from giftloom.queries.purchases_sql import RATINGS
 from giftloom.runtime import MAX_BROADCAST_KEYS, local_frame
@@ -132,6 +133,15 @@ def test_increments_apply_once_and_carry_negative_totals(spark, folder):
     assert stored.applied() == ["monday", "tuesday"]
 
 
+def test_a_stored_matrix_stands_in_for_the_log(small, folder):
+    without_log = replace(small, locations={"game_events": "nowhere"}, matrix=folder.path)
+    with pytest.raises(BadInput, match="no stored matrix"):
+        matrix_of(without_log)
+    IncrementalMatrix(folder, catalogue_of(small)).merge("history", small["game_events"])
+    for choice in ({}, {"accounts": small["score_requests"], "without_excluded": True}):
+        assert_same_rows(matrix_of(without_log, **choice), matrix_of(small, **choice))
+
+
 def test_shared_buyers_add_up_across_pieces(spark, monkeypatch):
     monkeypatch.setattr(affinity, "ACCOUNTS_PER_PIECE", 7)
     monkeypatch.setattr(affinity, "ITEMS_PER_PIECE", 3)
