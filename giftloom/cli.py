@@ -141,7 +141,7 @@ def _parser() -> ArgumentParser:
         _option("--workspace", required=True, help="folder for results and state"),
         _option("--data", default=".", help="folder that holds the input tables as NAME.parquet"),
         _option("--table", action="append", default=[], metavar="NAME=PATH", help="a table elsewhere"),
-        _option("--matrix", help="folder of a purchase matrix kept by 'stream matrix', to read instead of the log"),
+        _option("--matrix", help="a wide CSV matrix, or the one that 'stream matrix' keeps, to use over the log"),
     ]
     as_of = _option("--as-of", type=datetime.fromisoformat, default=now, help="local time; now by default")
     seed = _option("--seed", type=int, default=0, help="fixes all random draws")

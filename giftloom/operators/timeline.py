@@ -1,8 +1,9 @@
 """As-of lookups: the nearest event of the same account before or after a moment.
 
 One account may hold a third of the log, so its marks are never sorted or joined by account alone. They are first
-reduced to the two outermost of each minute, which settles nearly every moment. Only for a moment that falls
-between the marks of its own minute are those marks looked at one by one.
+reduced to the two outermost of each minute, which leaves an account no more rows than the calendar has minutes
+and settles nearly every moment. Only for a moment that falls between the marks of its own minute are those marks
+looked at one by one.
 """
 
 import operator

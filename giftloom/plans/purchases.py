@@ -22,7 +22,7 @@ from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
 from giftloom.sources.inputs import Inputs
 from giftloom.sources.stored import Commits, UpsertTable
-from giftloom.sources.wide_matrix import write_wide_matrix
+from giftloom.sources.wide_matrix import read_wide_cells, write_wide_matrix
 
 
 def catalogue_of(inputs: Inputs) -> DataFrame:
@@ -39,13 +39,20 @@ def matrix_of(inputs: Inputs, accounts: DataFrame | None = None, without_exclude
             return interaction_matrix(events, counted)
         return matrix_of_accounts(events, counted, accounts)
 
-    stored = IncrementalMatrix(Folder(inputs.spark, inputs.matrix), catalogue)
-    if not stored.applied():
-        raise BadInput(f"there is no stored matrix at {inputs.matrix}")
-    cells = stored.read() if accounts is None else of_accounts(stored.read(), accounts)
+    stored = _stored_matrix(Folder(inputs.spark, inputs.matrix), catalogue)
+    cells = stored if accounts is None else of_accounts(stored, accounts)
     return (with_class(cells, catalogue).where(allowed) if without_excluded else cells).select(*CELL, "cnt")
 
 
+def _stored_matrix(location: Folder, catalogue: DataFrame) -> DataFrame:
+    if location.name.lower().endswith(".csv"):
+        return bought(read_wide_cells(location.spark, location.path))
+    stored = IncrementalMatrix(location, catalogue)
+    if not stored.applied():
+        raise BadInput(f"there is no stored matrix at {location.path}")
+    return stored.read()
+
+
 def rated_matrix(inputs: Inputs, without_excluded: bool = False) -> DataFrame:
     """The purchase matrix with each cell's rating."""
     return with_ratings(matrix_of(inputs, without_excluded=without_excluded))

@@ -42,6 +42,19 @@ def build_session(app_name: str = "giftloom", settings: dict[str, str] | None =
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """For the length of a ``with`` block, give a setting a value, unless the session has set one itself."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 

@@ -19,8 +19,8 @@ class Inputs:
     requested accounts may also be a path ending in ``.csv``, and the ledger and its older files one ending in
     ``.json``.
 
-    ``matrix`` names the folder of an incrementally kept purchase matrix, which spares the jobs from totalling the
-    whole log again.
+    ``matrix`` names a stored purchase matrix, which spares the jobs from totalling the whole log again: the folder
+    of one that is kept incrementally, or a wide table ending in ``.csv``.
     """
 
     spark: SparkSession

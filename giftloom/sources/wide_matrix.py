@@ -32,7 +32,8 @@ def write_wide_matrix(matrix: DataFrame, path: str) -> None:
 
         columns = local_frame(spark, enumerate(items), "column_no int, item string")
         lines = (
-            cells.join(columns, "item")
+            cells.join(F.broadcast(columns), "item")
+            .repartition("account_id")
             .groupBy("account_id")
             .agg(F.sort_array(F.collect_list(F.struct("column_no", "cnt"))).alias("cells"))
             .select(F.pmod(F.xxhash64("account_id"), F.lit(files)), F.lit(False), _line(len(items)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from giftloom.runtime import cached
+from giftloom.runtime import cached, default_setting
 from giftloom.sources.folders import Folder
 
 Commit = Callable[[DataFrame, str], object]
@@ -35,9 +35,16 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It runs a batch ``every`` interval, or else stops once it has caught up."""
+        """Start the job. It runs a batch ``every`` interval, or else stops once it has caught up.
+
+        The first start fixes the number of state partitions for good. Unless the session sets a number of shuffle
+        partitions, there is one per core.
+        """
         writer = self.writer(*feeds).option("checkpointLocation", (self.folder / "checkpoint").path)
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        spark = self.folder.spark
+        with default_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+            return writer.start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process whatever has arrived since the job last ran, and return the result."""

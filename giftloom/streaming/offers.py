@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from giftloom import rules
+from giftloom.functions.draws import draw_below
 from giftloom.functions.events import is_login, is_payment, makes_payer
-from giftloom.functions.times import hours
+from giftloom.functions.times import hours, week_of
 from giftloom.operators.audience import login_times, payers
 from giftloom.operators.cycles import decisive_logins, list_offers, with_offers_at_login
 from giftloom.operators.outcomes import OFFER, converts
@@ -56,21 +57,30 @@ class OfferPayments(StreamJob):
 
     feeds = ("offer_log", "game_events")
 
+    def __init__(self, folder: Folder, salts: int = 4):
+        super().__init__(folder)
+        self.salts = salts
+
     def writer(self, offer_log: DataFrame, events: DataFrame) -> DataStreamWriter:
-        """A stream-stream join on account and day, so that one account's history is spread over many keys."""
-        last_day = F.to_date(F.col("report_time") + hours(rules.CONVERSION_HOURS))
+        """A stream-stream join that spreads one account's payments over its weeks and over ``salts`` keys each.
+
+        An offer is copied to every key that can hold one of its payments, so ``salts`` must not change later.
+        """
+        last_week = week_of(F.col("report_time") + hours(rules.CONVERSION_HOURS))
         offers = (
             offer_log.select(*OFFER, "pred_proba", "ab_group")
             .dropDuplicates(OFFER)
-            .withColumn("day", F.explode(F.sequence(F.to_date("report_time"), last_day)))
+            .withColumn("week", F.explode(F.sequence(week_of("report_time"), last_week, F.expr("INTERVAL 7 DAYS"))))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         )
         payments = (
             events.where(is_payment())
             .select("account_id", F.col("event_time").alias("paid_time"))
             .dropDuplicates()
-            .withColumn("day", F.to_date("paid_time"))
+            .withColumn("week", week_of("paid_time"))
+            .withColumn("salt", draw_below(self.salts, "payment salt", 0, "paid_time").cast("int"))
         )
-        matches = offers.join(payments, ["account_id", "day"]).where(converts(F.col("paid_time")))
+        matches = offers.join(payments, ["account_id", "week", "salt"]).where(converts(F.col("paid_time")))
         writer = matches.select(*OFFER, "paid_time", "pred_proba", "ab_group").writeStream
         return writer.format("parquet").option("path", (self.folder / "matches").path)
 

@@ -142,6 +142,11 @@ def test_a_stored_matrix_stands_in_for_the_log(small, folder):
         assert_same_rows(matrix_of(without_log, **choice), matrix_of(small, **choice))
 
 
+def test_a_wide_table_stands_in_for_the_log(small, tmp_path):
+    (tmp_path / "wide.csv").write_text("#account_id,a,b\n1,2.0,-1.0\n2,0.0,0.0\n")
+    assert rows_of(matrix_of(replace(small, matrix=str(tmp_path / "wide.csv")))) == [(1, "a", 2)]
+
+
 def test_shared_buyers_add_up_across_pieces(spark, monkeypatch):
     monkeypatch.setattr(affinity, "ACCOUNTS_PER_PIECE", 7)
     monkeypatch.setattr(affinity, "ITEMS_PER_PIECE", 3)
