@@ -4,6 +4,7 @@ An account's vector is its features, its bias and 1; an item's is its features,
 product of the two therefore gives complete scores.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,6 +31,9 @@ ITEMS = Side("item", "string", bias_at=-1, one_at=-2)
 PAIRS_PER_BLOCK = 2**18
 MIN_ACCOUNTS_PER_BLOCK = 32
 
+# Long rows are searched in stretches of columns, which pays from this length of a stretch on.
+MIN_STRETCH = 16
+
 
 def accounts_per_block(item_count: int, pairs: int = PAIRS_PER_BLOCK) -> int:
     return max(MIN_ACCOUNTS_PER_BLOCK, pairs // max(item_count, 1))
@@ -82,8 +86,22 @@ def locate_cells(accounts: Rows, names: pa.Array) -> tuple[np.ndarray, pa.Struct
 
 
 def best_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """Per row, the columns of the ``count`` highest scores: best first, and the leftmost first on ties."""
-    count = min(count, scores.shape[1])
+    """Per row, the columns of the ``count`` highest scores: best first, and the leftmost first on ties.
+
+    They all lie in the ``count`` stretches of the row with the highest maxima, so a long row is read only once.
+    """
+    width = scores.shape[1]
+    stretch = math.isqrt(width // count)
+    if stretch < MIN_STRETCH:
+        return _best_of_all(scores, min(count, width))
+    maxima = np.maximum.reduceat(scores, np.arange(0, width, stretch), axis=1)
+    starts = np.sort(_best_of_all(maxima, count)) * stretch
+    columns = (starts[:, :, None] + np.arange(stretch)).reshape(len(scores), -1)
+    narrowed = np.where(columns < width, np.take_along_axis(scores, columns % width, axis=1), -np.inf)
+    return np.take_along_axis(columns, _best_of_all(narrowed, count), axis=1)
+
+
+def _best_of_all(scores: np.ndarray, count: int) -> np.ndarray:
     floor = np.partition(scores, -count, axis=1)[:, [-count]]
     above, level = scores > floor, scores == floor
     room = count - above.sum(axis=1, keepdims=True)

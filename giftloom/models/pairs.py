@@ -18,7 +18,10 @@ from giftloom.runtime import collect_if_small, local_frame, materialize
 MAX_ITEM_BYTES = "spark.giftloom.maxItemBytes"
 DEFAULT_MAX_ITEM_BYTES = 64 * 2**20
 BYTES_PER_NAME = 128
+
+# A tile is about half a minute of work. Square ones copy the fewest rows for it.
 ACCOUNTS_PER_TILE = 50_000
+ITEMS_PER_TILE = 50_000
 
 Kernel = Callable[[Rows], Iterator[pa.RecordBatch]]
 
@@ -79,7 +82,7 @@ def map_tiles(
     """Cut the items into blocks that fit the budget, and shuffle each to every block of accounts."""
     accounts, items = materialize(accounts), materialize(items)
     account_blocks = max(1, math.ceil(accounts.count() / ACCOUNTS_PER_TILE))
-    item_blocks = math.ceil(items.count() / item_limit(items.sparkSession, rank))
+    item_blocks = math.ceil(items.count() / min(ITEMS_PER_TILE, item_limit(items.sparkSession, rank)))
     output = to_arrow_schema(StructType.fromDDL(schema))
 
     def own(key: str, blocks: int) -> Column:

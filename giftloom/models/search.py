@@ -8,6 +8,12 @@ import pyarrow as pa
 from giftloom.models import arrays
 from giftloom.models.arrays import ACCOUNTS, ITEMS, Rows
 
+# The approximate search takes large blocks, so that each visit to a cluster serves many accounts.
+NUMBERS_PER_CLUSTERED_BLOCK = 2**22
+
+# Scored pairs, as three arrays of one length: the accounts' rows, the items' columns, and the scores.
+Finds = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class ExactSearch:
     """Scores every item and lists the ``depth`` best that are not among the account's cells.
@@ -16,18 +22,17 @@ class ExactSearch:
     as soon as it holds that many items that are not ``excluded``, since nothing below them can be picked.
     """
 
-    pairs_per_block = arrays.PAIRS_PER_BLOCK
-
     def __init__(self, items: pa.Table, depth: int, enough: int | None = None):
         self.names = arrays.column(items, "item")
         self.vectors = arrays.to_vectors(items, ITEMS)
         self.details = items.drop_columns(["features", "bias"]).combine_chunks().to_batches()[0]
         self.depth = min(depth, items.num_rows)
         self.enough = enough
+        self.accounts_per_block = arrays.accounts_per_block(items.num_rows)
         self.twins, self.originals = _repeated_rows(self.vectors)
 
     def __call__(self, accounts: Rows) -> Iterator[pa.RecordBatch]:
-        for block in arrays.slices(accounts, arrays.accounts_per_block(len(self.names), self.pairs_per_block)):
+        for block in arrays.slices(accounts, self.accounts_per_block):
             seen, _ = arrays.locate_cells(block, self.names)
             columns, scores = self.search(arrays.to_vectors(block, ACCOUNTS), seen)
             lists = self._to_lists(columns, scores)
@@ -63,40 +68,55 @@ class ClusteredSearch(ExactSearch):
     alone, and from about 2 on hardly anything is missed.
     """
 
-    pairs_per_block = 2**23
-
     def __init__(self, items: pa.Table, depth: int, effort: float):
         super().__init__(items, depth)
         self.clusters = _k_means(self.vectors, round(2 * np.sqrt(len(self.vectors))))
         self.centres = np.stack([self.vectors[members].mean(axis=0) for members in self.clusters])
         self.variances = np.stack([self.vectors[members].var(axis=0) for members in self.clusters])
         self.leads = effort * np.sqrt(2 * np.log([len(members) for members in self.clusters]))
+        numbers_per_account = max(len(self.clusters), *map(len, self.clusters), self.depth * self.vectors.shape[1])
+        self.accounts_per_block = arrays.accounts_per_block(numbers_per_account, NUMBERS_PER_CLUSTERED_BLOCK)
         self.scored_pairs = 0
 
     def search(self, accounts: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        is_seen = np.zeros((len(accounts), len(self.vectors)), bool)
-        is_seen.put(seen, True)
         hopes = accounts @ self.centres.T + self.leads * np.sqrt(accounts**2 @ self.variances.T)
         # Each account visits its most promising clusters first, in waves that double in size.
-        waves = np.log2(1 + np.argsort(np.argsort(-hopes, axis=1), axis=1)).astype(int)
+        waves = np.empty(hopes.shape, np.int8)
+        np.put_along_axis(waves, np.argsort(-hopes), np.log2(np.arange(len(self.clusters)) + 1), axis=1)
 
         columns = np.zeros((len(accounts), self.depth), int)
         scores = np.full(columns.shape, -np.inf)
         for wave in range(waves.max() + 1):
-            due = (waves == wave) & (hopes > scores[:, [-1]])
-            for cluster in np.flatnonzero(due.any(axis=0)):
-                rows, members = np.flatnonzero(due[:, cluster]), self.clusters[cluster]
-                found = np.where(is_seen[np.ix_(rows, members)], -np.inf, accounts[rows] @ self.vectors[members].T)
-                self.scored_pairs += found.size
-                pooled_scores = np.hstack([scores[rows], found])
-                pooled_columns = np.hstack([columns[rows], np.broadcast_to(members, found.shape)])
-                best = np.argpartition(-pooled_scores, self.depth - 1, axis=1)[:, : self.depth]
-                scores[rows] = np.take_along_axis(pooled_scores, best, axis=1)
-                columns[rows] = np.take_along_axis(pooled_columns, best, axis=1)
+            floors = scores[:, [-1]]
+            due = (waves == wave) & (hopes > floors)
+            if due.any():
+                rows, items, found = map(np.concatenate, zip(*self._visit(accounts, due, floors)))
+                unseen = ~np.isin(rows * len(self.vectors) + items, seen, assume_unique=True)
+                columns, scores = _merged(columns, scores, (rows[unseen], items[unseen], found[unseen]))
         scores = self._rescored(accounts, columns, scores)
         order = np.lexsort((columns, -scores), axis=1)
         return np.take_along_axis(columns, order, axis=1), np.take_along_axis(scores, order, axis=1)
 
+    def _visit(self, accounts: np.ndarray, due: np.ndarray, floors: np.ndarray) -> Iterator[Finds]:
+        """Cluster by cluster, the pairs that beat the floor of an account that is due there."""
+        for cluster in np.flatnonzero(due.any(axis=0)):
+            rows, members = np.flatnonzero(due[:, cluster]), self.clusters[cluster]
+            scores = accounts[rows] @ self.vectors[members].T
+            self.scored_pairs += scores.size
+            row_at, member_at = np.nonzero(scores > floors[rows])
+            yield rows[row_at], members[member_at], scores[row_at, member_at]
+
+
+def _merged(columns: np.ndarray, scores: np.ndarray, finds: Finds) -> tuple[np.ndarray, np.ndarray]:
+    """The accounts' lists, best first and as long as before, after taking in ``finds``."""
+    account_count, depth = scores.shape
+    listed = np.repeat(np.arange(account_count), depth), columns.ravel(), scores.ravel()
+    rows, items, values = map(np.concatenate, zip(listed, finds))
+    by_value = np.argsort(-values)
+    order = by_value[np.argsort(rows[by_value].astype(np.min_scalar_type(account_count)), kind="stable")]
+    best = order[np.searchsorted(rows[order], np.arange(account_count))[:, None] + np.arange(depth)]
+    return items[best], values[best]
+
 
 def _repeated_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the rows that repeat an earlier one, and of the row that each repeats."""

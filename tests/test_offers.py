@@ -45,6 +45,14 @@ def test_best_columns_equal_a_stable_sort(scores, count):
     assert np.array_equal(best_columns(scores, count), np.argsort(-scores, axis=1, kind="stable")[:, :count])
 
 
+@pytest.mark.parametrize(("width", "count"), [(257, 1), (1001, 3), (20_003, 50)])
+def test_best_columns_of_long_rows_equal_a_stable_sort(width, count):
+    random = np.random.default_rng(0)
+    scores = random.integers([[1], [3], [width], [width]], size=(4, width)).astype(float)
+    scores[-1, :-1] = -np.inf
+    assert np.array_equal(best_columns(scores, count), np.argsort(-scores, axis=1, kind="stable")[:, :count])
+
+
 @pytest.mark.parametrize("account_count", [1, 3, 50])
 def test_items_with_equal_factors_tie_exactly(account_count):
     random = np.random.default_rng(0)
