@@ -122,7 +122,7 @@ def _backfill(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[Job
 
 def _query(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Run one of the queries on the tables in the data folder, and store its result under queries/NAME."""
-    if inputs.locations:
+    if inputs.locations or inputs.matrix:
         return [JobStatus(args.name, succeeded=False, detail="a query reads all of its tables from --data")]
     stored = workspace.save(f"queries/{args.name}", all_queries()[args.name](inputs.spark, inputs.folder))
     return [JobStatus(args.name, succeeded=True, rows=stored.count())]
@@ -185,6 +185,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit status."""
     args = _parser().parse_args(arguments)
     spark = build_session()
     inputs = Inputs(spark, args.data, dict(location.split("=", 1) for location in args.table), args.matrix)

@@ -13,5 +13,9 @@ class MissingModel(GiftloomError):
     """The requested model version is not stored."""
 
 
+class OutOfOrder(GiftloomError):
+    """A daily run was started after that of a later day."""
+
+
 class TooManyItems(GiftloomError):
-    """A method that needs all items in every task was given more than fit there."""
+    """A format with a column per item was asked to hold more items than it can."""

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def list_total(numbers: str) -> Column:
+    """The sum of a list."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def squared_length(numbers: str) -> Column:
     """The sum of a list's squares."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number * number)

@@ -36,14 +36,17 @@ MIN_STRETCH = 16
 
 
 def accounts_per_block(item_count: int, pairs: int = PAIRS_PER_BLOCK) -> int:
+    """How many accounts make about so many ``pairs`` with the items."""
     return max(MIN_ACCOUNTS_PER_BLOCK, pairs // max(item_count, 1))
 
 
 def slices(rows: Rows, size: int) -> Iterator[Rows]:
+    """``rows`` in pieces of at most ``size``."""
     return (rows.slice(start, size) for start in range(0, rows.num_rows, size))
 
 
 def column(rows: Rows, name: str) -> pa.Array:
+    """A column as one array, whether it comes from a table or a batch."""
     values = rows[name]
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
@@ -72,6 +75,7 @@ def from_vectors(vectors: np.ndarray, side: Side) -> tuple[pa.Array, pa.Array]:
 
 
 def to_lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """``values`` cut into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
 
 

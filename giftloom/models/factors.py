@@ -43,6 +43,7 @@ class FactorTables:
     items: DataFrame
 
     def version(self, version: int | None, rank: int) -> FactorModel:
+        """The model of one version; without a version, a model without rows."""
         chosen = F.col("model_version") == F.lit(version)
         accounts, items = (side.where(chosen).drop("model_version") for side in (self.accounts, self.items))
         return FactorModel(accounts, items, rank, version)

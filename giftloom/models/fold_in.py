@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftloom.functions.vectors import sum_lists
+from giftloom.functions.vectors import list_total, sum_lists
 from giftloom.models import arrays, logistic
 from giftloom.models.arrays import ITEMS, Rows
 from giftloom.models.factors import FactorModel
@@ -58,8 +58,7 @@ def fold_in(
 
 def _first_guess(items: DataFrame, rank: int) -> Column:
     """No features, and a bias so low that the expected purchases cannot exceed the account's ratings."""
-    ratings = F.aggregate("cells.rating", F.lit(0.0), lambda total, rating: total + rating)
-    bias = F.log(ratings) - items.select(F.max("bias") + F.log(F.count("*"))).scalar()
+    bias = F.log(list_total("cells.rating")) - items.select(F.max("bias") + F.log(F.count("*"))).scalar()
     untried = F.array(F.lit(float("-inf")), F.lit(1.0))
     return F.concat(untried, F.array_repeat(F.lit(0.0), rank), F.array(bias), F.array_repeat(F.lit(0.0), rank + 1))
 

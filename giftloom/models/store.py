@@ -81,6 +81,7 @@ class ModelStore:
         return json.loads(self._existing(version).read_text("model.json"))
 
     def load(self, version: int) -> Recommender:
+        """A stored version, with the matrix that it was trained on."""
         folder = self._existing(version)
         model = factor_tables(Inputs(folder.spark, folder.path)).version(version, self.notes(version)["rank"])
         return Recommender(model, folder.spark.read.schema(schemas.MATRIX).parquet((folder / "matrix").path))

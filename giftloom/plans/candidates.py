@@ -22,13 +22,18 @@ def current_ledger(inputs: Inputs, workspace: Workspace) -> DataFrame:
     return workspace.ledger.read() if workspace.ledger.latest() else inputs.or_empty("cooldown_ledger")
 
 
+def refresh_tag(as_of: datetime) -> str:
+    """The tag of the ledger commit that holds the refresh at ``as_of``."""
+    return f"refresh-{time_label(as_of)}"
+
+
 def refresh_ledger(inputs: Inputs, workspace: Workspace, active: DataFrame, as_of: datetime) -> DataFrame:
     """Store the ledger as refreshed at ``as_of``, and return it.
 
     This happens once per ``as_of``. A second refresh after the offers would let the logins that earned them
     claim them too.
     """
-    tag = f"refresh-{time_label(as_of)}"
+    tag = refresh_tag(as_of)
     if not workspace.ledger.has(tag):
         workspace.ledger.replace(ledger.refresh(current_ledger(inputs, workspace), active, as_of), tag)
     return workspace.ledger.read(tag)

@@ -5,18 +5,19 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftloom.errors import OutOfOrder
 from giftloom.operators.cycles import offers_of_daily_runs
 from giftloom.operators.ledger import unexpired
 from giftloom.operators.offers import DEFAULT_OPTIONS, OfferOptions
 from giftloom.operators.scoring import allowed_picks
 from giftloom.plans import prediction
-from giftloom.plans.candidates import build_candidates, candidate_list
-from giftloom.plans.prediction import Delivery, ModelSource, supplied_model
+from giftloom.plans.candidates import build_candidates, candidate_list, refresh_tag
+from giftloom.plans.prediction import Delivery, ModelSource, offers_tag, supplied_model
 from giftloom.plans.purchases import catalogue_of
 from giftloom.plans.workspace import JobStatus, Workspace
 from giftloom.sources.csv_files import read_accounts
+from giftloom.sources.folders import Folder
 from giftloom.sources.inputs import Inputs
-from giftloom.sources.reports import time_label
 
 RUN_TIME = time(10)
 
@@ -33,8 +34,16 @@ def run_day(
     """Choose the day's candidates and make their offers. Returns the status of both stages.
 
     A day has one run. Starting it again, at whatever hour, resumes the first attempt from what is stored, and
-    changes nothing if that attempt finished.
+    changes nothing if that attempt finished. Days run in order, so that nobody is offered twice: a report that
+    the run before left unfinished is finished first, and an unfinished day cannot follow a later one.
     """
+    last = _last_run(workspace) or as_of
+    if last.date() > as_of.date() and not _is_finished(workspace, as_of.date()):
+        raise OutOfOrder(f"the run of {as_of.date()} cannot follow that of {last.date()}")
+    if last.date() < as_of.date() and workspace.reports.has(last):
+        with workspace.recording_failure(prediction.JOB):
+            prediction.commit_report(inputs, workspace, last, deliver)
+
     as_of = _first_attempt(workspace, as_of)
     chosen = build_candidates(inputs, workspace, as_of, login_days)
     if not chosen.succeeded:
@@ -43,11 +52,26 @@ def run_day(
     return chosen, prediction.predict(inputs, workspace, accounts, as_of, model, options, deliver)
 
 
+def _runs(workspace: Workspace) -> Folder:
+    """One file per day, which holds the ``as_of`` of that day's first attempt."""
+    return workspace.folder / "runs"
+
+
+def _last_run(workspace: Workspace, day: date | None = None) -> datetime | None:
+    files = _runs(workspace).find(f"{day or '*'}.txt")
+    return datetime.fromisoformat(_runs(workspace).read_text(files[-1].name)) if files else None
+
+
+def _is_finished(workspace: Workspace, day: date) -> bool:
+    run = _last_run(workspace, day)
+    return run is not None and workspace.ledger.has(offers_tag(run))
+
+
 def _first_attempt(workspace: Workspace, as_of: datetime) -> datetime:
-    runs, name = workspace.folder / "runs", f"{as_of.date()}.txt"
-    if not (runs / name).exists():
-        runs.write_text(name, as_of.isoformat())
-    return datetime.fromisoformat(runs.read_text(name))
+    if run := _last_run(workspace, as_of.date()):
+        return run
+    _runs(workspace).write_text(f"{as_of.date()}.txt", as_of.isoformat())
+    return as_of
 
 
 def reported_offers(workspace: Workspace, as_of: datetime | None = None) -> DataFrame:
@@ -59,7 +83,7 @@ def reported_offers(workspace: Workspace, as_of: datetime | None = None) -> Data
 
 def day_summary(workspace: Workspace, as_of: datetime) -> DataFrame:
     """The ledger as the run at ``as_of`` left it, with what the run did to each entry and what it offered."""
-    refresh, offers = (f"{step}-{time_label(as_of)}" for step in ("refresh", "offers"))
+    refresh, offers = refresh_tag(as_of), offers_tag(as_of)
     stored = workspace.ledger.read(offers if workspace.ledger.has(offers) else refresh).drop("status")
     return (
         stored.join(workspace.ledger.read(refresh).select("account_id", "status"), "account_id", "left")

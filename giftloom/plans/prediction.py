@@ -74,17 +74,28 @@ def predict(
         if not workspace.reports.has(report_time):
             return workspace.record(JobStatus(JOB, succeeded=False, detail="the report is empty"))
 
-        report, tag = workspace.reports.read(report_time), f"offers-{time_label(report_time)}"
-        if not workspace.ledger.has(tag):
-            if deliver:
-                deliver(report)
-            offered = report.select(F.col("account_id").cast("bigint"))
-            workspace.ledger.replace(add_offers(current_ledger(inputs, workspace), offered), tag)
+        report = commit_report(inputs, workspace, report_time, deliver)
         batch = accounts.select("account_id").dropna().distinct()
         served, asked = side_by_side(workspace.spark, report.count, batch.count)
     return workspace.record(JobStatus(JOB, True, served, f"{asked - served} of {asked} accounts had no pick"))
 
 
+def commit_report(inputs: Inputs, workspace: Workspace, report_time: datetime, deliver: Delivery | None) -> DataFrame:
+    """Deliver a published report and start its accounts' cool-down, unless that is done. Returns the report."""
+    report, tag = workspace.reports.read(report_time), offers_tag(report_time)
+    if not workspace.ledger.has(tag):
+        if deliver:
+            deliver(report)
+        offered = report.select(F.col("account_id").cast("bigint"))
+        workspace.ledger.replace(add_offers(current_ledger(inputs, workspace), offered), tag)
+    return report
+
+
+def offers_tag(report_time: datetime) -> str:
+    """The tag of the ledger commit that takes in the report of ``report_time``."""
+    return f"offers-{time_label(report_time)}"
+
+
 def offer_table(workspace: Workspace, report_time: datetime) -> SnapshotTable:
     """The offers behind a report, including the picked items that the report leaves out."""
     return SnapshotTable(workspace.folder / "offers" / time_label(report_time), OFFERS)

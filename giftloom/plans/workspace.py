@@ -49,6 +49,7 @@ class Workspace:
         return SnapshotTable(self.folder / "ledger", schemas.STORED_LEDGER)
 
     def models(self, history: DataFrame | None = None) -> ModelStore:
+        """The model store, which continues the registry in ``history``."""
         return ModelStore(self.folder / "models", history)
 
     def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -39,6 +39,7 @@ class ReportStore:
             Commits(self.folder / report.name).commit(report, "report")
 
     def has(self, report_time: datetime) -> bool:
+        """Whether a report of this time is published."""
         return bool(self._current(report_time))
 
     def read(self, report_time: datetime | None = None) -> DataFrame:

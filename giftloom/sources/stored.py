@@ -29,6 +29,7 @@ class Commits:
         return self.folder.find("commit=*")
 
     def tags(self) -> list[str]:
+        """The tags of all commits, oldest first."""
         return [commit.name.partition("-")[2] for commit in self.commits()]
 
     def latest(self, tag: str | None = None) -> Folder | None:

@@ -6,13 +6,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from giftloom import cli
-from giftloom.errors import BadInput, MissingModel
+from giftloom.errors import BadInput, MissingModel, OutOfOrder
 from giftloom.models.store import ModelStore
 from giftloom.models.tuning import Grid
 from giftloom.operators.scoring import classified
 from giftloom.plans import candidates, daily, prediction, training, upkeep
 from giftloom.plans.purchases import catalogue_of
+from giftloom.sources.event_exports import write_exports
 from giftloom.sources.inputs import Inputs
+from giftloom.sources.wide_matrix import read_wide_cells
 from tests.support import AS_OF, at, day, login, numbered, payment, purchase, rows_of, write_tables
 
 TINY_GRID = Grid((4,), (0.1, 1), (1,), (2,))
@@ -94,6 +96,22 @@ def test_a_day_that_stops_after_its_report_resumes_from_storage(spark, tmp_path,
     assert len(delivered) == 1
 
 
+def test_the_next_day_finishes_an_abandoned_report_and_days_cannot_go_back(spark, tmp_path, workspace):
+    def unreachable(report):
+        raise ConnectionError("the back end is down")
+
+    inputs = game(spark, tmp_path, [login(1, "11-01 09:00"), login(1, "11-02 09:00"), login(2, "11-02 09:00")])
+    with pytest.raises(ConnectionError):
+        daily.run_day(inputs, workspace, AS_OF, deliver=unreachable)
+    delivered = []
+    daily.run_day(inputs, workspace, at("11-02 10:00"), deliver=delivered.append)
+    assert [rows_of(report.select("account_id")) for report in delivered] == [[("1",)], [("2",)]]
+    with pytest.raises(OutOfOrder):
+        daily.run_day(inputs, workspace, at("10-31 10:00"))
+    assert all(status.succeeded for status in daily.run_day(inputs, workspace, AS_OF))
+    assert rows_of(workspace.ledger.read().drop("status")) == [(1, day("11-02")), (2, None)]
+
+
 def test_replay_equals_running_the_days_one_by_one(spark, tmp_path, workspace):
     times = {1: ["10-20 09:00", "10-20 12:00", "10-28 09:00"], 2: ["10-20 10:00"], 3: ["10-21 09:00", "10-28 09:00"]}
     inputs = game(spark, tmp_path, [login(account, time) for account in times for time in times[account]])
@@ -181,3 +199,17 @@ def test_the_command_line_serves_a_list_and_exports_the_ledger(spark, tmp_path,
     assert rows_of(workspace.reports.read().select("event_name")) == [("welcome",)]
     assert rows_of(spark.read.text(run("export", "ledger")["detail"])) == [('{"1":"","2":"2020-10-30"}',)]
     assert run("query", "payer_register")["rows"] == run("backfill", "payers")["rows"] == 1
+
+
+def test_the_command_line_follows_loaded_exports_with_a_stream(spark, tmp_path, workspace, capsys):
+    def run(*arguments):
+        assert cli.main([*arguments, "--data", inputs.folder, "--workspace", home]) == 0
+        return json.loads(capsys.readouterr().out.splitlines()[-1])
+
+    inputs, home = game(spark, tmp_path, []), workspace.folder.path
+    for delivery in ("monday", "tuesday"):
+        write_exports(inputs["game_events"], str(tmp_path / "inbox" / delivery))
+        run("ingest", "--exports", str(tmp_path / "inbox"))
+        assert run("stream", "matrix", "--table", f"game_events={home}/ingest/events")["rows"] == 3
+    exported = run("export", "wide", "--matrix", f"{home}/live/matrix/matrix")["detail"]
+    assert rows_of(read_wide_cells(spark, exported)) == [(account, "shop_seen", 2) for account in (1, 2, 3)]

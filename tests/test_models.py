@@ -262,7 +262,8 @@ def test_the_default_grid_and_its_winner():
 
 
 def test_a_diverged_fit_has_no_hits(cells, folder):
-    diverged, sound = tuning.grid_search(cells, folder, Grid((4,), (0.1,), (1e30, 1), (3,)))
+    with pytest.warns(RuntimeWarning):
+        diverged, sound = tuning.grid_search(cells, folder, Grid((4,), (0.1,), (1e30, 1), (3,)))
     assert diverged.hits == 0 < sound.hits
 
 
