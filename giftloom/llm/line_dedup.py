@@ -9,7 +9,7 @@ PADDING = " \t\x0b\x0c\r"
 
 # These columns tell documents apart and put them in order, even where ids repeat or are missing.
 DOCUMENT = ["lacks_id", "id", "text_hash"]
-WINDOW = ["head_hash", "tail_hash"]
+WINDOW = ["forward_hash", "backward_hash"]
 
 
 def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
@@ -27,16 +27,18 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window holds at least one line")
-    windows = stored(texts_of(documents).select(*_identity(), F.inline(_windows(F.col("text"), window))), "windows")
+    # Named in a step of its own, a text is hashed once and not again for each of its windows.
+    named = texts_of(documents).select(*_identity(), "text")
+    windows = stored(named.select(*DOCUMENT, F.inline(_windows(F.col("text"), window))), "windows")
     cuts = _later_occurrences(windows).groupBy(DOCUMENT).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     rows = documents.select(F.struct("*").alias("row"), *_identity()).join(cuts, DOCUMENT, "left")
     rows = rows.select("row", let(F.sort_array(F.coalesce("spans", F.array())), _merged).alias("spans"))
 
     text, spans = F.col("row.text").cast("string"), F.col("spans")
     results = {
-        "text": F.when(F.size(spans) == 0, text).otherwise(let(_lines(text), lambda lines: _without(lines, spans))),
+        "text": F.when(F.size(spans) == 0, text).otherwise(_without(_lines(text), spans)),
         "n_lines": F.when(text != "", F.size(_lines(text))).otherwise(0),
-        "n_removed": F.aggregate(spans, F.lit(0), lambda total, span: total + span["last"] - span["first"] + 1),
+        "n_removed": F.aggregate(spans, F.lit(0), lambda total, span: total + _length(span)),
         "removed_spans": spans,
     }
     columns = [results.pop(name.lower(), F.col("row")[name]).alias(name) for name in documents.columns]
@@ -90,7 +92,13 @@ def _merged(spans: Column) -> Column:
 
 
 def _without(lines: Column, spans: Column) -> Column:
-    starts = F.array_prepend(F.transform(spans, lambda span: span["last"] + 1), 0)
-    ends = F.array_append(spans["first"], F.size(lines))
-    kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.array_join(F.flatten(kept), "\n")
+    def marks_up_to(span: Column, index: Column) -> Column:
+        kept = span["first"] - F.coalesce(F.get(spans, index - 1)["last"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(False), kept), F.array_repeat(F.lit(True), _length(span)))
+
+    removed = F.flatten(F.transform(spans, marks_up_to))
+    return F.array_join(F.zip_with(lines, removed, lambda line, gone: F.when(gone, None).otherwise(line)), "\n")
+
+
+def _length(span: Column) -> Column:
+    return span["last"] - span["first"] + 1
