@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftloom.llm import line_dedup, sentence_pieces, top_k, url_filter
+from giftloom.llm import embedding_duplicates, line_dedup, near_duplicates, sentence_pieces, top_k, url_filter
 from giftloom.llm.url_filter import Rule
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -44,6 +44,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
 
 
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of texts linked by a similarity of 0.8 on four-word shingles, and whether it is kept."""
+    similarity = near_duplicates.Similarity(shingle_words=4, threshold=0.8)
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its number of links at a cosine of 0.9, the group that they form, and whether it is kept."""
+    return embedding_duplicates.duplicate_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text without the runs of three or more lines that occur earlier, and what was removed."""
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -55,3 +55,13 @@ def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
 def final_plan(frame: DataFrame) -> str:
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def least_reachable(nodes, links) -> dict:
+    """The least node of each node's component."""
+    groups = {node: {node} for node in nodes}
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            merged = groups[left] | groups[right]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
