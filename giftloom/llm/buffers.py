@@ -32,6 +32,17 @@ def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def distinct_by_row(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each row in order, and the rows' new lengths. This sorts the rows of ``values``."""
+    offsets = offsets_of(lengths)
+    for row in np.split(values, offsets[1:-1]):
+        row.sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    return values[is_new[:-1]], row_sums(is_new[:-1], lengths)
+
+
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``texts`` end to end, without a copy, and the offsets of the texts in them."""
     texts = texts.cast(pa.binary())

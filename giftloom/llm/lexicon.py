@@ -51,6 +51,7 @@ class Block(NamedTuple):
     """
 
     doc_ids: pa.Array
+    counted: np.ndarray
     ids: pa.BinaryArray
     n_chunks: np.ndarray
     slots: np.ndarray
@@ -113,14 +114,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], split: Splitter) -> Iterator[pa.R
 def _block(rows: pa.RecordBatch, split: Splitter, seed: int) -> pa.RecordBatch:
     chunks, n_chunks = split(rows["text"])
     chunks = chunks.dictionary_encode()
-    slots = chunks.indices.to_numpy()
-    counts = np.bincount(slots[np.repeat(np.array(rows["counted"]), n_chunks)], minlength=len(chunks.dictionary))
+    slots, counted = chunks.indices.to_numpy(), np.array(rows["counted"])
+    counts = np.bincount(slots[np.repeat(counted, n_chunks)], minlength=len(chunks.dictionary))
     distinct = _compress_chunks(chunks.dictionary, counts)
     return pa.record_batch(
         {
             "block": [xxhash.xxh3_128_digest(distinct, seed)],
             "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
-            "positions": [buffers.compress(n_chunks, slots)],
+            "positions": [buffers.compress(counted.view(np.uint8), n_chunks, slots)],
             "chunks": [distinct],
         }
     )
@@ -196,7 +197,7 @@ def _look_up(asked: list[pa.RecordBatch], table: pa.Table, pieces: pa.ListArray)
 
 
 def _assemble(block: pa.Table, replies: pa.Table, buckets: int, tokenization: Tokenization) -> Block:
-    n_chunks, slots = buffers.decompress(block["positions"][0].as_py())
+    counted, n_chunks, slots = buffers.decompress(block["positions"][0].as_py())
     owners = _buckets_of(_decompress_chunks(block["chunks"][0].as_py())["chunk"], buckets)
     parts = [[np.empty(0, np.uint32)] * 3, *map(buffers.decompress, replies["pieces"].to_pylist())]
     ids, lengths, counts = map(np.concatenate, zip(*parts))
@@ -211,6 +212,7 @@ def _assemble(block: pa.Table, replies: pa.Table, buckets: int, tokenization: To
     before, after = (np.array(marks, "<u4").tobytes() for marks in (tokenization.before, tokenization.after))
     return Block(
         column(block, "doc_ids").flatten(),
+        counted.astype(bool),
         pc.binary_join_element_wise(before, bodies, after, b""),
         n_chunks.astype(np.int64),
         slots,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftloom.llm.tables import join_summary, let, stored, texts_of
+from giftloom.llm.tables import join_summary, let, readable, stored, texts_of
 
 PADDING = " \t\x0b\x0c\r"
 
@@ -47,7 +47,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 
 def _identity() -> list[Column]:
     doc_id = F.col("doc_id").cast("long")
-    parts = doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), F.xxhash64(F.make_valid_utf8(F.col("text").cast("string")))
+    parts = doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), F.xxhash64(readable(F.col("text")))
     return [part.alias(name) for part, name in zip(parts, DOCUMENT)]
 
 

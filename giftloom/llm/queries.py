@@ -5,10 +5,32 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftloom.llm import embedding_duplicates, line_dedup, near_duplicates, sentence_pieces, top_k, url_filter
+from giftloom.llm import (
+    byte_pairs,
+    capture_index,
+    embedding_duplicates,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    packing,
+    sentence_pieces,
+    top_k,
+    toxicity,
+    url_filter,
+    warc,
+)
 from giftloom.llm.url_filter import Rule
+from giftloom.runtime import scratch_path
+from giftloom.sources.folders import Folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_MODEL = "byte_bpe_50k.json"
+
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
+
+# A document is rejected from this probability of being toxic.
+TOXIC_FROM = 0.5
 
 SITE_RULES = (
     Rule("block", "net", "/"),
@@ -55,6 +77,43 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates.duplicate_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its record as read back from new WARC archives, and its place in their merged index.
+
+    The pages carry no time of their own, so they count as captured when the archives are written.
+    """
+    folder = Folder(spark, scratch_path(spark, "archives"))
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, captured=F.current_timestamp())
+    return capture_index.capture_histories(warc.read_archives(folder, payloads=False)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_no"
+    )
+
+
+def language_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its probability under an attention model and under word counts, learned from nine in ten."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    documents = read_table(spark, data_dir, "documents")
+    return language_model.score_documents(documents, held_out, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
+def toxicity_chain(documents: DataFrame, labels: DataFrame) -> toxicity.Chain:
+    """The chain over the two categories that ``labels`` knows: junk, which is low quality, and then toxic."""
+    categories = labels.select("doc_id", (F.col("quality") == 0).alias("junk"), "toxic")
+    return toxicity.train_chain(documents, categories, ["junk", "toxic"])
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is rejected as toxic, and the chain's probabilities."""
+    documents = read_table(spark, data_dir, "documents")
+    chain = toxicity_chain(documents, read_table(spark, data_dir, "labels"))
+    return documents.select("doc_id", toxicity.probabilities(F.col("text"), chain).alias("p")).select(
+        "doc_id",
+        (F.col("p.toxic") >= TOXIC_FROM).alias("toxic"),
+        F.col("p.toxic").alias("p_toxic"),
+        F.col("p.junk").alias("p_junk"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text without the runs of three or more lines that occur earlier, and what was removed."""
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -64,3 +123,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 50, the five others with the highest quantized inner product."""
     vectors = top_k.quantize(read_table(spark, data_dir, "embeddings"), scale=256)
     return top_k.best_matches(vectors.where(F.col("vec_id") % 50 == 0), vectors, count=5)
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document, its range of the document's tokens, their checksum, and its place in a sequence."""
+    encoded = byte_pairs.encode(documents, tokenizer_file(BYTE_PAIR_MODEL, tokenizer_dir), END_OF_DOCUMENT)
+    pieces = packing.cut(encoded, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The plan that packs all documents into sequences of 2,048 tokens."""
+    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)

@@ -12,3 +12,17 @@ scores AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+# Captures of one key at one time are ordered by where they were written, so this holds for pages of distinct keys.
+ARCHIVED_PAGES = r"""
+WITH records AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest, url,
+        CASE WHEN payload_bytes >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS refers_to,
+        regexp_extract(lower(url), '://(?:www\.)?([^/?#]*)/?([^#]*)', ['host', 'rest']) AS parts
+    FROM pages)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+    coalesce(array_to_string(list_reverse(string_split(parts.host, '.')), ',') || ')/' || parts.rest, 'about:blank')
+        AS url_key,
+    row_number() OVER (ORDER BY url_key) - 1 AS position, row_number() OVER (PARTITION BY url_key) AS capture_no
+FROM records
+"""

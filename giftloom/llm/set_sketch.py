@@ -43,13 +43,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Sets:
         shingles = mix(shingles) + spaced[step : step + firsts[-1]]
 
     sizes = np.where(counts > 0, np.maximum(counts - words + 1, 1), 0)
-    shingles, bounds = shingles[buffers.ranges(firsts[:-1], sizes)], buffers.offsets_of(sizes)
-    for members in np.split(shingles, bounds[1:-1]):
-        members.sort()
-    is_new = np.ones(len(shingles) + 1, bool)
-    is_new[1:-1] = shingles[1:] != shingles[:-1]
-    is_new[bounds] = True
-    return Sets(shingles[is_new[:-1]], buffers.row_sums(is_new[:-1], sizes))
+    return Sets(*buffers.distinct_by_row(shingles[buffers.ranges(firsts[:-1], sizes)], sizes))
 
 
 def sketch(sets: Sets, size: int) -> np.ndarray:

@@ -21,10 +21,14 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def texts_of(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone. A null text is empty, and bytes that are not UTF-8 become U+FFFD."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+def readable(text: Column) -> Column:
+    """``text``, empty if it is null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
+def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, the readable ``text`` and ``more``, without any other column."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), readable(F.col("text")).alias("text"), *more)
 
 
 def vectors_of(embeddings: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from giftloom.llm.tables import readable
+
 # Terms that mark a site for pornography, drug spam or piracy on their own.
 STRICT_TERMS = (
     "porn", "porno", "xxx", "hentai", "camgirls", "sex cam", "sex video",
@@ -64,7 +66,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     Rows are judged singly and without a shuffle, so repeated rows and null ids pass through. A null URL is empty, and
     one without ``://`` has an empty host and path. Other columns are ignored.
     """
-    url = F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit("")))
+    url = readable(F.col("url"))
     host = F.regexp_extract(url, HOST_AND_PATH, 1)
     parts = pages.select(
         "page_id",
