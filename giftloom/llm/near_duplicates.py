@@ -18,8 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftloom.llm import buffers, set_sketch
@@ -136,20 +135,14 @@ def _near_links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
 def _in_blocks(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """``documents`` with a ``block`` each. Relatives stand together, and no block mixes values of ``giant``."""
     order = ["giant", "family", "anchor", "doc_id"]
-    ranged = documents.select(*order, "weight").repartitionByRange(*order).sortWithinPartitions(order)
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, load, current = TaskContext.get().partitionId() << 32, 0, None
-        for batch in batches:
-            blocks = []
-            for giant, weight in zip(batch["giant"].to_pylist(), batch["weight"].to_pylist()):
-                if giant != current or load + weight > similarity.block_weight:
-                    block, load, current = block + 1, 0, giant
-                load += weight
-                blocks.append(block)
-            yield batch.append_column("block", pa.array(blocks, pa.int64()))
-
-    return stored(ranged.mapInArrow(number, ", ".join(f"{name} long" for name in [*ranged.columns, "block"])), "blocks")
+    ranged = documents.select(*order, "weight").repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    load = F.sum("weight").over(Window.partitionBy("range").orderBy(order))
+    ranged = stored(ranged.withColumn("load", load), "ranges")
+    # One row per range carries the load across their borders, so blocks are full however small the ranges are.
+    totals = ranged.groupBy("range").agg(F.sum("weight").alias("total"))
+    starts = totals.select("range", (F.sum("total").over(Window.orderBy("range")) - F.col("total")).alias("start"))
+    block = F.xxhash64("giant", F.floor((F.col("start") + F.col("load")) / similarity.block_weight))
+    return ranged.join(F.broadcast(stored(starts, "starts")), "range").select(*order, "weight", block.alias("block"))
 
 
 def _in_open_buckets(members: DataFrame, placed: DataFrame) -> DataFrame:
@@ -173,7 +166,8 @@ def _remaining_seats(members: DataFrame, placed: DataFrame, similarity: Similari
     )
     strangers = F.filter("parties", lambda party: F.coalesce(party["giant"] != F.col("giant"), F.lit(True)))
     met = join_summary(members, stored(buckets, "parties"), ["bucket"], "size")
-    return met.select("doc_id", "block", F.explode(F.flatten(strangers["blocks"])).alias("with"))
+    met = met.groupBy("doc_id", "block").agg(F.collect_set(F.flatten(strangers["blocks"])).alias("lists"))
+    return met.select("doc_id", "block", F.explode(F.array_distinct(F.flatten("lists"))).alias("with"))
 
 
 def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
