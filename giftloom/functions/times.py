@@ -31,6 +31,16 @@ def epoch_seconds(time: str | Column) -> Column:
     return epoch_minutes(time) * 60 + F.second(time)
 
 
+def epoch_micros(time: str | Column) -> Column:
+    """Microseconds since 1970."""
+    return epoch_minutes(time) * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return local_time(datetime(1970, 1, 1)) + micros * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def week_of(time: str | Column) -> Column:
     """The Monday on or before a date or time."""
     return F.date_sub(F.to_date(time), F.weekday(F.to_date(time)))

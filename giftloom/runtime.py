@@ -1,5 +1,7 @@
 """Sessions, shared scratch space, and the size checks in front of everything that is collected or broadcast."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.nonEmptyPartitionRatioForBroadcastJoin": "0",
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# A stream's state has a row for every account, which is too much for the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,6 +41,9 @@ DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 # A stream works off a backlog of files in batches of at most this size.
 BYTES_PER_BATCH = 64 * 2**30
 
+# Left to itself, a stream ignores and forgets files that are a week older than its newest, such as restored ones.
+MAX_FILE_AGE = "36500d"
+
 
 def build_session(app_name: str = "giftloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -43,30 +52,36 @@ def build_session(app_name: str = "giftloom", settings: dict[str, str] | None =
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """For the length of a ``with`` block, give a setting a value, unless the session has set one itself."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
+def changed_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Give the session these settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
         yield
     finally:
-        spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session, where there is one machine,
-    falls back to a temporary folder.
+    falls back to a temporary folder, which it removes when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise GiftloomError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="giftloom-"))
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise GiftloomError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="giftloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

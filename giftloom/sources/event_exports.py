@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from giftloom.runtime import BYTES_PER_BATCH
+from giftloom.runtime import BYTES_PER_BATCH, MAX_FILE_AGE
 from giftloom.sources import schemas
 from giftloom.sources.csv_files import CSV_OPTIONS
 
@@ -37,7 +37,7 @@ def stream_exports(spark: SparkSession, path: str) -> DataFrame:
     lines = (
         spark.readStream.schema(StructType(fields).add("bad_line", StringType()))
         .options(header=True, enforceSchema=False, multiLine=True, recursiveFileLookup=True, **CSV_OPTIONS)
-        .options(columnNameOfCorruptRecord="bad_line", maxBytesPerTrigger=BYTES_PER_BATCH)
+        .options(columnNameOfCorruptRecord="bad_line", maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
         .csv(path)
         .select("*", "_metadata.file_path")
         .toDF(*table.names, "bad_line", "source_file")

@@ -58,10 +58,10 @@ class Commits:
 
 
 class _ParquetTable(Commits):
-    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
         super().__init__(folder)
         self.schema = schema
-        self.partition_by = list(partition_by)
+        self.partition_by, self.sort_by = list(partition_by), list(sort_by)
         self.columns = StructType.fromDDL(schema).names
 
     @property
@@ -70,7 +70,7 @@ class _ParquetTable(Commits):
 
     def _write(self, rows: DataFrame, draft: Folder) -> None:
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(self.partition_by + self.sort_by)
         rows.write.partitionBy(self.partition_by).parquet(draft.path)
 
     def _read(self, folders: Sequence[Folder], schema: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Feeds: folders, partitioned or not, into which Parquet files keep arriving."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from giftloom.runtime import BYTES_PER_BATCH
+from giftloom.runtime import BYTES_PER_BATCH, MAX_FILE_AGE
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
 from giftloom.sources.inputs import Inputs
@@ -16,9 +19,13 @@ ROWS_PER_COPIED_FILE = 100_000
 ARRIVAL = {"game_events": "part_date", "offer_log": "report_time"}
 
 
-def read_feed(folder: Folder, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """A stream of the files that arrive in ``folder``. A backlog is worked off in batches of bounded size."""
-    reader = folder.spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+def read_feed(folder: Folder, schema: str, bytes_per_batch: int = BYTES_PER_BATCH, names: str = "*") -> DataFrame:
+    """A stream of the files that arrive in ``folder``, however old, if their names match the pattern ``names``.
+
+    A backlog is worked off in batches of bounded size.
+    """
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": MAX_FILE_AGE, "pathGlobFilter": names}
+    reader = folder.spark.readStream.schema(schema).options(**options)
     return reader.parquet(folder.path).select(StructType.fromDDL(schema).names)
 
 
@@ -28,10 +35,11 @@ def live_feeds(job: StreamJob, inputs: Inputs) -> list[DataFrame]:
 
 
 def backfill(job: StreamJob, inputs: Inputs, slices: int = 3) -> DataFrame:
-    """Work through the stored history in at least ``slices`` batches, and return the job's result.
+    """Work through the stored history in ``slices`` runs, each resuming the one before, and return the job's result.
 
-    A table of many files is streamed where it lies. Spark cannot cut a single file into batches, so any other
-    table is copied in slices of whole days, oldest first, and the job resumes from its checkpoint for each.
+    A table of many files is streamed where it lies: one file in each run but the last, which shows early that the
+    job can resume, and then all the others. Spark cannot cut a single file into batches, so any other table is
+    copied in slices of whole days, oldest first.
     """
     copies = {
         name: _SlicedCopy(inputs[name], ARRIVAL[name], job.folder / "backfill" / name, slices)
@@ -43,13 +51,19 @@ def backfill(job: StreamJob, inputs: Inputs, slices: int = 3) -> DataFrame:
         if name in copies:
             return read_feed(copies[name].deliver(number), schemas.INPUT_TABLES[name])
         share = max(1, inputs.location(name).contents().size // slices)
-        return read_feed(inputs.location(name), schemas.INPUT_TABLES[name], min(share, BYTES_PER_BATCH))
+        names = "*" if number == slices - 1 else _pattern_of(sorted(inputs[name].inputFiles()), number)
+        return read_feed(inputs.location(name), schemas.INPUT_TABLES[name], min(share, BYTES_PER_BATCH), names)
 
-    for number in range(slices if copies else 1):
+    for number in range(slices):
         job.start(*[feed(name, number) for name in job.feeds]).awaitTermination()
     return job.read()
 
 
+def _pattern_of(files: list[str], number: int) -> str:
+    """A pattern for the name of one of the ``files``."""
+    return re.sub(r"[^\w.-]", "?", unquote(files[number].rpartition("/")[2])) if number < len(files) else "*"
+
+
 class _SlicedCopy:
     """A table's rows, unchanged, in slices of about equal size that wait to be moved into a feed."""
 

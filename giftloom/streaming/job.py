@@ -4,13 +4,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from giftloom.runtime import cached, default_setting
+from giftloom.runtime import STATE_SETTINGS, cached, changed_settings
 from giftloom.sources.folders import Folder
 
+STATE_PARTITIONS = "spark.giftloom.statePartitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LOCAL_STATE_PARTITIONS = 8
+
 Commit = Callable[[DataFrame, str], object]
 
 
@@ -37,13 +41,14 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It runs a batch ``every`` interval, or else stops once it has caught up.
 
-        The first start fixes the number of state partitions for good. Unless the session sets a number of shuffle
-        partitions, there is one per core.
+        The first start fixes ``state_partitions`` for good. The state is kept in RocksDB, unless the session has
+        chosen another store.
         """
         writer = self.writer(*feeds).option("checkpointLocation", (self.folder / "checkpoint").path)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         spark = self.folder.spark
-        with default_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+        store = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        with changed_settings(spark, store | {SHUFFLE_PARTITIONS: state_partitions(spark)}):
             return writer.start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
@@ -52,6 +57,13 @@ class StreamJob(ABC):
         return self.read()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The setting of that name, or else the session's shuffle partitions; never the cores that happen to be up."""
+    is_local = spark.sparkContext.master.startswith("local")
+    usual = LOCAL_STATE_PARTITIONS if is_local else spark.conf.get(SHUFFLE_PARTITIONS)
+    return int(spark.conf.get(STATE_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS, None) or usual)
+
+
 def each_batch(rows: DataFrame, commit: Commit) -> DataStreamWriter:
     """Hand the rows that each batch brings or changes to ``commit``, with a tag that names the batch.
 

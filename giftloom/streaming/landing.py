@@ -1,15 +1,26 @@
 """Jobs that bring raw events into partitioned tables."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from giftloom.functions.times import epoch_minutes
 from giftloom.runtime import prefilter, side_by_side
 from giftloom.sources.folders import Folder
 from giftloom.sources.schemas import EVENT_PARTITIONS, GAME_EVENTS
 from giftloom.sources.stored import AppendTable
 from giftloom.streaming.job import StreamJob, days_in, each_batch, mark_new
 
+# Parquet scans cannot skip by a time without a zone, so landed events also carry it as a number.
+LANDED = f"{GAME_EVENTS}, event_minute bigint"
+
+# A batch's minutes are covered by at most so many ranges, which a scan tests against each stretch of a file.
+TIME_RANGES = 32
+
 
 class ExportLoader(StreamJob):
     """Loads the lines of ``stream_exports`` as they are. A file is loaded once, however often the job runs."""
@@ -33,24 +44,25 @@ class ExportLoader(StreamJob):
 class EventLanding(StreamJob):
     """Lands each distinct event once, with the events of guests in a table of their own.
 
-    Copies of an event share their ``part_date``, so a batch is compared only with the stored days it touches.
-    The tables are the job's memory; a state store would have to hold the whole log a second time.
+    Copies of an event share their ``part_date`` and their time. Files are sorted by time, so a batch reads only its
+    own stretches of the days that it touches. The tables are the job's memory; a state store would have to hold the
+    whole log a second time.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.landed = AppendTable(folder / "landed", GAME_EVENTS, EVENT_PARTITIONS)
-        self.guests = AppendTable(folder / "guests", GAME_EVENTS, ["part_date"])
+        self.landed = AppendTable(folder / "landed", LANDED, EVENT_PARTITIONS, sort_by=["event_minute"])
+        self.guests = AppendTable(folder / "guests", LANDED, ["part_date"], sort_by=["event_minute"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(events, self._commit)
+        return each_batch(events.withColumn("event_minute", epoch_minutes("event_time")), self._commit)
 
     def _commit(self, events: DataFrame, tag: str) -> None:
         def land(table: AppendTable, arrived: DataFrame) -> None:
-            stored = prefilter(table.read(days), arrived.select("event_time"))
+            stored = prefilter(table.read(days).where(in_range), arrived.select("event_time"))
             table.append(mark_new(arrived, stored).where("is_new"), tag)
 
-        days, is_guest = days_in(events, "part_date"), F.col("account_id").isNull()
+        days, in_range, is_guest = days_in(events, "part_date"), minutes_of(events), F.col("account_id").isNull()
         side_by_side(
             self.folder.spark,
             lambda: land(self.landed, events.where(~is_guest)),
@@ -69,3 +81,11 @@ class EventLanding(StreamJob):
                 F.max("event_time").alias("last_time"),
             )
         )
+
+
+def minutes_of(events: DataFrame) -> Column:
+    """A few ranges of ``event_minute`` that hold all of ``events`` and leave out the widest gaps between them."""
+    minutes = np.sort(events.select("event_minute").distinct().toArrow()[0])
+    cuts = np.sort(np.argsort(-np.diff(minutes))[: TIME_RANGES - 1]) + 1
+    ranges = [F.col("event_minute").between(int(run[0]), int(run[-1])) for run in np.split(minutes, cuts) if len(run)]
+    return reduce(or_, ranges, F.isnull("event_minute"))

@@ -1,33 +1,42 @@
 """Offers and their payments, kept current from the live feeds."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from giftloom import rules
 from giftloom.functions.draws import draw_below
 from giftloom.functions.events import is_login, is_payment, makes_payer
-from giftloom.functions.times import hours, week_of
-from giftloom.operators.audience import login_times, payers
-from giftloom.operators.cycles import decisive_logins, list_offers, with_offers_at_login
+from giftloom.functions.times import epoch_micros, from_epoch_micros, hours, week_of
+from giftloom.operators.cycles import list_offers, with_offers_at_login
 from giftloom.operators.outcomes import OFFER, converts
-from giftloom.runtime import cached, prefilter
+from giftloom.runtime import prefilter
 from giftloom.sources.folders import Folder
 from giftloom.sources.stored import UpsertTable
-from giftloom.streaming.job import StreamJob, each_batch
+from giftloom.streaming.job import StreamJob, each_update
+
+MICROS_PER_DAY = 86_400 * 10**6
 
-ACCOUNT_CYCLES = (
-    "account_id bigint, logins array<timestamp_ntz>, first_paid timestamp_ntz, "
-    "offers array<struct<offer_time: timestamp_ntz, claim_time: timestamp_ntz>>"
-)
+# An account's logins and, in a list of one at most, its first payment; both in microseconds since 1970.
+DECISIVE_TIMES = "logins array<bigint>, payments array<bigint>"
+ACCOUNT_CYCLES = "account_id bigint, offers array<struct<offer_time: timestamp_ntz, claim_time: timestamp_ntz>>"
 MATCHES = "account_id bigint, report_time timestamp_ntz, paid_time timestamp_ntz, pred_proba string, ab_group string"
 
 
 class OfferTriggers(StreamJob):
     """Runs the cycle of offer, claim and cool-down at every login instead of once a day.
 
-    A late row can change every offer after it. Each account therefore keeps the two logins per day that can
-    matter, and its offers are played through again whenever a batch touches it.
+    A late row can change every offer after it. Spark's state store therefore keeps the times that can matter for
+    each account, and its offers are played through again whenever a batch changes them.
+
+    Tenure and cool-down change only at midnight, so an offer falls on the first login of a day. Its claim is the
+    second of that day or the first of a later one. A day's other logins change nothing. They are weeded out before
+    the shuffle too, so that a very active account does not pile up in one task.
     """
 
     def __init__(self, folder: Folder, players: DataFrame):
@@ -36,22 +45,43 @@ class OfferTriggers(StreamJob):
         self.table = UpsertTable(folder / "offers", ACCOUNT_CYCLES, ["account_id"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        relevant = events.where(is_login() | makes_payer())
-        return each_batch(relevant.select("account_id", "event_time", "part_date", "part_event"), self._commit)
-
-    def _commit(self, events: DataFrame, tag: str) -> None:
-        touched = events.select("account_id").distinct()
-        with cached(touched), cached(self.table.read(keys=touched)) as known:
-            logins = decisive_logins(login_times(events).union(known.select("account_id", F.explode("logins"))))
-            payments = payers(events).drop("last_paid").union(known.select("account_id", "first_paid").dropna())
-            first_paid = payments.groupBy("account_id").agg(F.min("first_paid").alias("first_paid"))
-            accounts = logins.join(first_paid, "account_id", "full")
-            self.table.upsert(with_offers_at_login(accounts, prefilter(self.players, touched)), tag)
+        times = events.where(is_login() | makes_payer()).select(
+            "account_id", is_login().alias("is_login"), epoch_micros("event_time").alias("micros")
+        )
+        accounts = times.mapInPandas(_first_two_a_day, times.schema).groupBy("account_id")
+        changed = f"account_id bigint, {DECISIVE_TIMES}"
+        updates = accounts.applyInPandasWithState(_remember, changed, DECISIVE_TIMES, "update", "NoTimeout")
+        return each_update(updates, self._commit)
+
+    def _commit(self, changed: DataFrame, tag: str) -> None:
+        logins, first_paid = F.transform("logins", from_epoch_micros), from_epoch_micros(F.get("payments", 0))
+        accounts = changed.select("account_id", logins.alias("logins"), first_paid.alias("first_paid"))
+        self.table.upsert(with_offers_at_login(accounts, prefilter(self.players, changed.select("account_id"))), tag)
 
     def read(self) -> DataFrame:
         return list_offers(self.table.read())
 
 
+def _first_two_a_day(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        distinct = frame.drop_duplicates().sort_values("micros")
+        yield distinct.groupby(["account_id", "is_login", distinct["micros"] // MICROS_PER_DAY], sort=False).head(2)
+
+
+def _remember(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take an account's new times into its state, and return that if it has changed."""
+    logins, payments = known = tuple(map(list, state.get)) if state.exists else ([], [])
+    for frame in frames:
+        micros, are_logins = frame["micros"].to_numpy(), frame["is_login"].to_numpy()
+        times = np.union1d(np.array(logins, np.int64), micros[are_logins])
+        days = times // MICROS_PER_DAY
+        logins = times[np.arange(len(days)) - np.searchsorted(days, days) < 2].tolist()
+        payments = sorted([*payments, *micros[~are_logins].tolist()])[:1]
+    if (logins, payments) != known:
+        state.update((logins, payments))
+        yield pd.DataFrame({"account_id": key, "logins": [logins], "payments": [payments]})
+
+
 class OfferPayments(StreamJob):
     """Matches each payment to the offers of the week before it, whichever arrives first."""
 

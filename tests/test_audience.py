@@ -61,7 +61,7 @@ def test_refresh_expires_before_it_stamps(spark):
 
 def test_a_login_claims_even_after_a_payment_but_earns_nothing_more(spark):
     times = ["09-01 08:00", "09-01 09:00", "09-01 10:00", "09-08 23:00", "09-09 01:00", "09-12", "09-30"]
-    logins = cycles.decisive_logins(audience.login_times(events_of(spark, *[login(0, time) for time in times * 2])))
+    logins = local_frame(spark, [(0, list(map(at, times)))], "account_id bigint, logins array<timestamp_ntz>")
     accounts = logins.withColumn("first_paid", F.lit("2020-09-10").cast("timestamp_ntz"))
     assert rows_of(cycles.list_offers(cycles.with_offers_at_login(accounts, veterans(spark, 1)))) == [
         (0, 1, at("09-01 08:00"), at("09-01 09:00")),

@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from giftloom.runtime import collect_if_small, default_setting, local_frame, materialize, scratch_path
+from giftloom.runtime import changed_settings, collect_if_small, local_frame, materialize, scratch_path
 from giftloom.sources.stored import AppendTable, SnapshotTable, UpsertTable
 from tests.support import day, rows_of
 
@@ -71,8 +71,10 @@ def test_collecting_stops_at_the_limit(spark):
     assert collect_if_small(spark.range(6), 5) is None
 
 
-def test_a_default_setting_is_temporary_and_yields_to_the_session(spark):
-    with default_setting(spark, "spark.giftloom.example", 1), default_setting(spark, "spark.giftloom.example", 2):
+def test_changed_settings_are_put_back(spark):
+    with changed_settings(spark, {"spark.giftloom.example": 1}):
+        with changed_settings(spark, {"spark.giftloom.example": 2}):
+            assert spark.conf.get("spark.giftloom.example") == "2"
         assert spark.conf.get("spark.giftloom.example") == "1"
     assert spark.conf.get("spark.giftloom.example", None) is None
 

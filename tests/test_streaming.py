@@ -1,3 +1,5 @@
+import os
+import time
 import uuid
 from pathlib import Path
 
@@ -14,14 +16,15 @@ from giftloom.sources.stored import Commits
 from giftloom.streaming.activity import RollingActive
 from giftloom.streaming.audience import LiveCandidates, LiveLedger, LivePayers
 from giftloom.streaming.feeds import backfill, read_feed
-from giftloom.streaming.landing import EventLanding
+from giftloom.streaming.job import STATE_PARTITIONS
+from giftloom.streaming.landing import EventLanding, minutes_of
 from giftloom.streaming.offers import OfferPayments, OfferTriggers
 from giftloom.streaming.purchases import LiveMatrix
 from tests.support import AS_OF, at, day, login, payment, purchase, rows_of, write_tables
 
 
 class Feed:
-    """A folder into which a test delivers rows."""
+    """A folder into which a test delivers rows. Each file is dated 30 days before the last, like a restored one."""
 
     def __init__(self, spark, path: Path, schema: str):
         path.mkdir()
@@ -29,7 +32,9 @@ class Feed:
 
     def after(self, *rows):
         """The stream, once ``rows`` have arrived."""
-        pq.write_table(local_frame(self.spark, rows, self.schema).toArrow(), self.path / f"{uuid.uuid4()}.parquet")
+        file, age = self.path / f"{uuid.uuid4()}.parquet", len(os.listdir(self.path)) * 30 * 86_400
+        pq.write_table(local_frame(self.spark, rows, self.schema).toArrow(), file)
+        os.utime(file, (time.time() - age,) * 2)
         return read_feed(Folder(self.spark, str(self.path)), self.schema)
 
 
@@ -67,6 +72,26 @@ def test_landing_drops_copies_across_batches_and_a_crash(folder, feed, crash):
     assert rows_of(result.select("part_event", "landed", "guests")) == [("diamond_consume", 2, 0), ("login", 2, 1)]
 
 
+def test_a_small_batch_reads_only_its_own_stretch_of_the_landed_day(folder, feed):
+    job = EventLanding(folder)
+    for hour in ("01", "02", "03"):
+        job.catch_up(feed.after(*[login(account, f"09-01 {hour}:{account % 60:02}") for account in range(300)]))
+    stored = job.landed.read([day("09-01")])
+    needed = stored.where(minutes_of(stored.where("hour(event_time) != 2 AND account_id = 5")))
+    assert len(needed.collect()) == 10
+    scan = needed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 600
+
+
+def test_state_is_partitioned_by_its_setting_and_kept_in_rocksdb(spark, folder, feed, setting):
+    setting(STATE_PARTITIONS, 3)
+    query = LivePayers(folder).start(feed.after(payment(1, "09-01")))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_replayed_batch_does_not_count_twice(spark, folder, feed, crash):
     job = LiveMatrix(folder, clean_catalogue(local_frame(spark, [(1, "shop_A", "X")], schemas.ITEM_CATALOGUE)))
     stream = feed.after(purchase(1, "A*-1\tA*x"))
@@ -128,13 +153,16 @@ def test_window_counts_are_added_once_across_crashes(folder, feed, crash):
 
 
 @pytest.mark.parametrize("partitioned", [False, True])
-def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, folder, tmp_path, partitioned):
+def test_a_backfill_takes_several_runs_and_can_be_repeated(spark, folder, tmp_path, monkeypatch, partitioned):
     inputs = write_tables(spark, tmp_path, game_events=[payment(day % 2, f"09-0{day}") for day in range(1, 7)])
     if partitioned:
         inputs["game_events"].write.partitionBy(schemas.EVENT_PARTITIONS).parquet(str(tmp_path / "log"))
         inputs = Inputs(spark, inputs.folder, {"game_events": str(tmp_path / "log")})
     job, expected = LivePayers(folder), [(0, at("09-02"), at("09-06")), (1, at("09-01"), at("09-05"))]
+    start, done_before = job.start, []
+    monkeypatch.setattr(job, "start", lambda feed: done_before.append(len(job.table.tags())) or start(feed))
     assert rows_of(backfill(job, inputs)) == expected
+    assert len(done_before) == 3 and done_before[0] == 0 < done_before[1]
     batches = job.table.tags()
     assert len(batches) >= 3
     assert (folder / "backfill").exists() != partitioned
@@ -150,6 +178,16 @@ def test_late_rows_correct_and_withdraw_triggered_offers(folder, feed, players):
     assert rows_of(late) == [(1, 1, at("09-01"), at("09-02"))]
 
 
+def test_a_batch_touches_only_the_state_and_the_offers_that_it_changes(folder, feed, players):
+    job, hours = OfferTriggers(folder, players), ("08:00", "08:00", "09:00:00.000001", "10:00")
+    job.catch_up(feed.after(*[login(account, f"09-01 {hour}") for account in range(1, 50) for hour in hours]))
+    query = job.start(feed.after(login(1, "09-01 11:00"), login(2, "09-01 08:30")))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (49, 1)
+    assert [claim for *_, claim in rows_of(job.read())] == [at("09-01 09:00:00.000001"), at("09-01 08:30")]
+
+
 def test_offers_and_payments_match_once_in_either_order(spark, folder, feed, tmp_path):
     def offer(account):
         return account, at("09-01 10:00"), [], None, "low", None
