@@ -5,6 +5,7 @@ Every command prints its status as JSON, one line per stage, and exits with 1 if
 
 import argparse
 import json
+import traceback
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -56,6 +57,17 @@ def _update(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobSt
     return [training.update(inputs, workspace, args.iterations)]
 
 
+def _promote(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+    """Make a stored version the one in use, or roll back to it."""
+    return [training.promote(workspace, args.version)]
+
+
+def _draft(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
+    """Draft a catalogue that also gives a class to the unlisted goods that players buy."""
+    proposals, path = upkeep.draft_catalogue(inputs, workspace)
+    return [JobStatus("draft", succeeded=True, rows=proposals.count(), location=path)]
+
+
 def _compare(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Train every algorithm on the purchases before a day, and judge it on those from that day on."""
     results = comparison.compare_algorithms(comparison.backtest_of(inputs, args.cutoff), workspace, args.seed)
@@ -67,24 +79,24 @@ def _compare(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobS
 
 def _candidates(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Refresh the ledger and list the players who may get an offer."""
-    return [candidates.build_candidates(inputs, workspace, args.as_of, args.login_days)]
+    return [candidates.build_candidates(inputs, workspace, args.as_of)]
 
 
 def _predict(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Offer gifts to the accounts in score_requests."""
     accounts, options = inputs["score_requests"], OfferOptions(args.seed, args.experiment, args.strict)
-    return [prediction.predict(inputs, workspace, accounts, args.as_of, MODELS[args.model], options)]
+    return [prediction.predict(inputs, workspace, accounts, args.as_of, args.model, options)]
 
 
 def _daily(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Run or resume one day: candidates, offers, report and ledger."""
     options = OfferOptions(args.seed, args.experiment, args.strict)
-    return list(daily.run_day(inputs, workspace, args.as_of, MODELS[args.model], options, login_days=args.login_days))
+    return list(daily.run_day(inputs, workspace, args.as_of, args.model, options))
 
 
 def _replay(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
     """Work out the offers of a range of past days."""
-    offers = daily.replay_days(inputs, workspace, args.first_day, args.last_day, model=MODELS[args.model])
+    offers = daily.replay_days(inputs, workspace, args.first_day, args.last_day, model=args.model)
     return [JobStatus("replay", succeeded=True, rows=offers.count())]
 
 
@@ -104,7 +116,7 @@ def _export(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobSt
         path = purchases.sparse_exports(workspace).latest().path
     else:
         path = upkeep.export_ledger(workspace)
-    return [JobStatus(f"export {args.what}", succeeded=True, detail=path)]
+    return [JobStatus(f"export {args.what}", succeeded=True, location=path)]
 
 
 def _stream(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobStatus]:
@@ -128,6 +140,10 @@ def _query(args: Namespace, inputs: Inputs, workspace: Workspace) -> list[JobSta
     return [JobStatus(args.name, succeeded=True, rows=stored.count())]
 
 
+def _model(name: str) -> prediction.ModelSource:
+    return MODELS.get(name) or prediction.stored_model(int(name))
+
+
 def _option(*flags: str, **settings) -> ArgumentParser:
     """A parser of one option, for the commands that share it to inherit from."""
     parser = ArgumentParser(add_help=False)
@@ -146,20 +162,20 @@ def _parser() -> ArgumentParser:
     as_of = _option("--as-of", type=datetime.fromisoformat, default=now, help="local time; now by default")
     seed = _option("--seed", type=int, default=0, help="fixes all random draws")
     strict = _option("--strict", action="store_true", help="fail on bad data instead of working around it")
-    model = _option("--model", choices=MODELS, default="promoted", help="the workspace's, or the input tables'")
+    model = _option("--model", type=_model, default="promoted", help="promoted, supplied, or a stored version")
     experiment = _option("--experiment", action="store_true", help="split the offers into groups A and B")
     event_name = _option("--event-name", default=argparse.SUPPRESS, help="the name under which reports are tracked")
-    login_days = _option("--login-days", type=int, help="skip the logins filed more than so many days ago")
+    output = _option("--output", default=argparse.SUPPRESS, help="folder for candidates and reports")
     stream_job = _option("job", choices=STREAMS)
 
     parser = ArgumentParser(prog="giftloom", description="Gift recommendations on Spark.")
-    parser.set_defaults(event_name=EVENT_NAME)
+    parser.set_defaults(event_name=EVENT_NAME, output=None)
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable, *options: ArgumentParser) -> ArgumentParser:
         name, purpose = run.__name__.lstrip("_"), run.__doc__
         sub = commands.add_parser(name, help=purpose, description=purpose, parents=[*places, *options])
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, command=name)
         return sub
 
     train = command(_train, seed, strict)
@@ -168,10 +184,12 @@ def _parser() -> ArgumentParser:
         kind = int if name in ("factors", "iterations") else float
         train.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs="+", default=values, help="values to try")
     command(_update).add_argument("--iterations", type=int, default=10, help="0 only adds the new players")
+    command(_promote).add_argument("version", type=int)
+    command(_draft)
     command(_compare, seed).add_argument("--cutoff", type=date.fromisoformat, required=True)
-    command(_candidates, as_of, login_days)
-    command(_predict, as_of, seed, strict, model, experiment, event_name)
-    command(_daily, as_of, login_days, seed, strict, model, experiment, event_name)
+    command(_candidates, as_of, output)
+    command(_predict, as_of, output, seed, strict, model, experiment, event_name)
+    command(_daily, as_of, output, seed, strict, model, experiment, event_name)
     replay = command(_replay, model)
     replay.add_argument("--first-day", type=date.fromisoformat, required=True)
     replay.add_argument("--last-day", type=date.fromisoformat, required=True)
@@ -189,7 +207,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     spark = build_session()
     inputs = Inputs(spark, args.data, dict(location.split("=", 1) for location in args.table), args.matrix)
-    statuses = args.run(args, inputs, Workspace(spark, args.workspace, args.event_name))
+    try:
+        statuses = args.run(args, inputs, Workspace(spark, args.workspace, args.event_name, args.output))
+    except Exception as error:
+        traceback.print_exc()
+        statuses = [JobStatus.of_error(args.command, error)]
     for status in statuses:
         print(json.dumps(status._asdict(), ensure_ascii=False))
     return 0 if all(status.succeeded for status in statuses) else 1

@@ -17,5 +17,5 @@ class OutOfOrder(GiftloomError):
     """A daily run was started after that of a later day."""
 
 
-class TooManyItems(GiftloomError):
-    """A format with a column per item was asked to hold more items than it can."""
+class NotConverged(GiftloomError):
+    """A search ran out of steps before it reached the optimum that it promises."""

@@ -1,15 +1,11 @@
 """The one form that every model takes, however it was trained."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftloom.errors import BadInput
-from giftloom.runtime import collect_if_small
-
-MAX_VERSIONS = 1000
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -28,6 +24,12 @@ class FactorModel:
         """The model less some columns of both sides."""
         return replace(self, accounts=self.accounts.drop(*columns), items=self.items.drop(*columns))
 
+    def filled_from(self, other: "FactorModel") -> "FactorModel":
+        """The model with the accounts and items that only ``other`` has."""
+        accounts = self.accounts.unionByName(other.accounts.join(self.accounts, "account_id", "left_anti"))
+        items = self.items.unionByName(other.items.join(self.items, "item", "left_anti"))
+        return replace(self, accounts=accounts, items=items)
+
     def as_rows(self) -> DataFrame:
         """Both sides in one table: ``side``, ``entity``, ``features`` and ``bias``."""
         accounts = self.accounts.select(F.lit("account"), F.col("account_id").cast("string"), "features", "bias")
@@ -54,10 +56,7 @@ class FactorTables:
         found = items.select("model_version", F.size("features")).orderBy(F.desc("model_version")).first()
         return self.version(*found) if found else self.version(None, 0)
 
-    def all(self) -> list[FactorModel]:
-        """Every version that has item factors."""
-        ranks = self.items.groupBy("model_version").agg(F.max(F.size("features")).alias("rank"))
-        versions = collect_if_small(ranks, MAX_VERSIONS)
-        if versions is None:
-            raise BadInput(f"the factor tables hold over {MAX_VERSIONS} versions; select some of them first")
-        return [self.version(row["model_version"], row["rank"]) for row in versions.to_pylist()]
+    def all(self) -> Iterator[FactorModel]:
+        """Every version that has item factors, lowest first."""
+        ranks = self.items.groupBy("model_version").agg(F.max(F.size("features")))
+        return (self.version(*row) for row in sorted(ranks.collect()))

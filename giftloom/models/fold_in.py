@@ -1,14 +1,15 @@
-"""Factors for players who joined after a logistic model was trained.
+"""Factors for players or items that joined after a logistic model was trained.
 
 With the items held fixed, each account's objective is concave and independent of all others, and Newton's method
 finds its maximum. Items that can be broadcast let a single pass do the whole search. With more of them, each
-step of the search is a pass over tiles.
+step of the search is a pass over tiles. The same holds for items with the accounts fixed, and as every account has
+a say in an item, each of their steps is a pass over the accounts.
 
-An account's ``search`` is one list of numbers: the best value so far, the gain that the next step promises, the
+A ``search`` is one list of numbers: the best value so far, the gain that the next step promises, the
 best weights so far (features, then bias), and that step.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,18 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from giftloom.errors import NotConverged
 from giftloom.functions.vectors import list_total, sum_lists
 from giftloom.models import arrays, logistic
 from giftloom.models.arrays import ITEMS, Rows
 from giftloom.models.factors import FactorModel
-from giftloom.models.pairs import items_if_few, map_accounts, map_tiles
-from giftloom.operators.matrix import histories, items_of, rated
+from giftloom.models.pairs import Kernel, items_if_few, map_accounts, map_pairs, map_tiles
+from giftloom.operators.matrix import histories, items_of, of_accounts, rated
 from giftloom.runtime import broadcast_if_small, materialize
 
 VALUE, GAIN, WEIGHTS = 0, 1, 2
 MAX_STEPS = 2000
 TOLERANCE = 1e-12
-ITEMS_PER_PRODUCT = 512
+ROWS_PER_PRODUCT = 512
+TERMS = "terms array<double>"
 
 
 def fold_in(
@@ -40,45 +43,96 @@ def fold_in(
     items = materialize(items_of(cells).join(model.items, "item"))
     known = rated(cells).join(broadcast_if_small(items.select("item")), "item")
     accounts = histories(known, "rating").join(model.accounts, "account_id", "left_anti")
-    searches = accounts.withColumn("search", _first_guess(items, model.rank))
+    # With this much less than their logarithm as bias, the expected purchases cannot exceed the account's ratings.
+    ceiling = items.select(F.max("bias") + F.log(F.count("*"))).scalar()
+    searches = accounts.withColumn("search", _first_guess(F.log(list_total("cells.rating")) - ceiling, model.rank))
     few = items_if_few(items, model.rank)
     if few is None:
-        solved = _solve_in_tiles(searches, items, model.rank, regularization)
+        tiles = partial(map_tiles, items=items, rank=model.rank, make_kernel=lambda some: _Items(some).partial_terms)
+        solved = _solve_in_passes(searches, partial(tiles, schema=f"account_id bigint, {TERMS}"), regularization)
     else:
         solved = map_accounts(searches, partial(_Items(few).solve, regularization=regularization), searches.schema)
-    search = F.col("search")
-    return solved.select(
-        "account_id",
-        F.size("cells").cast("bigint").alias("rated_items"),
-        F.slice(search, WEIGHTS + 1, model.rank).alias("features"),
-        search[WEIGHTS + model.rank].alias("bias"),
-        search[VALUE].alias("objective"),
+    return solved.select("account_id", F.size("cells").cast("bigint").alias("rated_items"), *_solution(model.rank))
+
+
+def fold_in_items(
+    model: FactorModel, cells: DataFrame, regularization: float = logistic.SETTINGS.regularization
+) -> DataFrame:
+    """The best factors, and their ``objective``, for each item that ``model`` lacks and that its accounts rated.
+
+    Only the model's accounts that occur in ``cells`` count, and all of those do, buyers or not.
+    """
+    lacking = broadcast_if_small(items_of(cells).join(model.items, "item", "left_anti"))
+    ratings = histories(rated(cells).join(lacking, "item"), "rating")
+    accounts = materialize(of_accounts(model.accounts, cells).join(ratings, "account_id", "left"))
+    highest = accounts.agg(F.zeroifnull(F.max("bias"))).first()[0]
+    exposure = accounts.select(highest + F.log(F.sum(F.exp(F.col("bias") - highest)))).scalar()
+    searches = (
+        accounts.select(F.inline("cells"))
+        .groupBy("item")
+        .agg(F.count("*").alias("rated_accounts"), F.sum("rating").alias("total"))
+        .withColumn("search", _first_guess(F.log("total") - exposure, model.rank))
     )
 
+    def partial_terms(items: DataFrame) -> DataFrame:
+        # An item's terms take the room of so many factors.
+        return map_pairs(accounts, items, (model.rank + 2) ** 2, _terms_of_items, f"item string, {TERMS}").rows
+
+    solved = _solve_in_passes(searches, partial_terms, regularization)
+    return solved.select("item", "rated_accounts", *_solution(model.rank))
+
 
-def _first_guess(items: DataFrame, rank: int) -> Column:
-    """No features, and a bias so low that the expected purchases cannot exceed the account's ratings."""
-    bias = F.log(list_total("cells.rating")) - items.select(F.max("bias") + F.log(F.count("*"))).scalar()
+def _first_guess(bias: Column, rank: int) -> Column:
     untried = F.array(F.lit(float("-inf")), F.lit(1.0))
     return F.concat(untried, F.array_repeat(F.lit(0.0), rank), F.array(bias), F.array_repeat(F.lit(0.0), rank + 1))
 
 
-def _solve_in_tiles(searches: DataFrame, items: DataFrame, rank: int, regularization: float) -> DataFrame:
+def _solution(rank: int) -> list[Column]:
+    search = F.col("search")
+    features = F.slice(search, WEIGHTS + 1, rank)
+    return [features.alias("features"), search[WEIGHTS + rank].alias("bias"), search[VALUE].alias("objective")]
+
+
+def _solve_in_passes(
+    searches: DataFrame, partial_terms: Callable[[DataFrame], DataFrame], regularization: float
+) -> DataFrame:
+    """Finish the ``searches``, whose first column is their key, by one sum of their ``partial_terms`` per step."""
+
     @F.arrow_udf("array<double>")
     def advanced(search: pa.Array, terms: pa.Array) -> pa.Array:
         return arrays.from_matrix(_advance(arrays.to_matrix(search), arrays.to_matrix(terms), regularization))
 
-    is_open, schema = F.col("search")[GAIN] > TOLERANCE, "account_id bigint, terms array<double>"
+    is_open, key = F.col("search")[GAIN] > TOLERANCE, searches.columns[0]
     for _ in range(MAX_STEPS):
         searches = materialize(searches.hint("rebalance"))
         unsolved = searches.where(is_open)
         if unsolved.isEmpty():
-            break
-        tiles = map_tiles(unsolved, items, rank, lambda some: _Items(some).partial_terms, schema)
-        terms = tiles.groupBy("account_id").agg(sum_lists("terms").alias("terms"))
-        moved = unsolved.join(terms, "account_id").withColumn("search", advanced("search", "terms"))
+            return searches
+        terms = partial_terms(unsolved).groupBy(key).agg(sum_lists("terms").alias("terms"))
+        moved = unsolved.join(terms, key).withColumn("search", advanced("search", "terms"))
         searches = searches.where(~is_open).unionByName(moved.drop("terms"))
-    return searches
+    raise NotConverged(f"some factors were not at their maximum after {MAX_STEPS} steps")
+
+
+def _terms_of_items(items: pa.Table) -> Kernel:
+    names, searches = arrays.column(items, "item"), arrays.to_matrix(arrays.column(items, "search"))
+
+    def terms_of(block: Rows) -> np.ndarray:
+        return _Fixed(block).terms(searches, _dense_ratings(block, names).T)
+
+    def run(accounts: Rows) -> Iterator[pa.RecordBatch]:
+        if accounts.num_rows:
+            terms = sum(map(terms_of, arrays.slices(accounts, arrays.accounts_per_block(len(names)))))
+            yield pa.record_batch({"item": names, "terms": arrays.from_matrix(terms)})
+
+    return run
+
+
+def _dense_ratings(accounts: Rows, names: pa.Array) -> np.ndarray:
+    places, cells = arrays.locate_cells(accounts, names)
+    ratings = np.zeros((accounts.num_rows, len(names)))
+    ratings.put(places, cells.field("rating").to_numpy())
+    return ratings
 
 
 def _trial(searches: np.ndarray) -> np.ndarray:
@@ -106,13 +160,34 @@ def _advance(searches: np.ndarray, terms: np.ndarray, regularization: float) ->
     return np.where((value > searches[:, VALUE] + 0.1 * searches[:, GAIN])[:, None], moved, halved)
 
 
-class _Items:
-    """Some or all of the fixed items, as a task sees them."""
+class _Fixed:
+    """Some or all of the side that is held fixed, as a task sees it."""
+
+    def __init__(self, factors: Rows):
+        vectors = arrays.to_vectors(factors, ITEMS)
+        self.design, self.offsets = vectors[:, :-1], vectors[:, -1]
+
+    def terms(self, searches: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """Per search, the likelihood at its trial weights, followed by its gradient and its curvature."""
+        scores = _trial(searches) @ self.design.T + self.offsets
+        chances = arrays.sigmoid(scores)
+        likelihood = (ratings * scores - (1 + ratings) * arrays.softplus(scores)).sum(axis=1)
+        gradient = (ratings - (1 + ratings) * chances) @ self.design
+        return np.c_[likelihood, gradient, self._curvature((1 + ratings) * chances * (1 - chances))]
+
+    def _curvature(self, bends: np.ndarray) -> np.ndarray:
+        """Per search, the upper triangle of the fixed rows' outer products, each weighted by its bend."""
+        rows, columns = np.triu_indices(self.design.shape[1])
+        pieces = [slice(first, first + ROWS_PER_PRODUCT) for first in range(0, len(self.design), ROWS_PER_PRODUCT)]
+        return sum(bends[:, piece] @ (self.design[piece, rows] * self.design[piece, columns]) for piece in pieces)
+
+
+class _Items(_Fixed):
+    """Fixed items, for which accounts are solved."""
 
     def __init__(self, items: pa.Table):
+        super().__init__(items)
         self.names = arrays.column(items, "item")
-        vectors = arrays.to_vectors(items, ITEMS)
-        self.design, self.offsets = vectors[:, :-1], vectors[:, -1]
 
     def solve(self, accounts: pa.RecordBatch, regularization: float) -> Iterator[pa.RecordBatch]:
         """``accounts`` with their searches finished, given that these are all the items."""
@@ -121,33 +196,18 @@ class _Items:
                 rows = np.flatnonzero(searches[:, GAIN] > TOLERANCE)
                 if not len(rows):
                     break
-                searches[rows] = _advance(searches[rows], self._terms(searches[rows], ratings[rows]), regularization)
+                searches[rows] = _advance(searches[rows], self.terms(searches[rows], ratings[rows]), regularization)
+            else:
+                raise NotConverged(f"some factors were not at their maximum after {MAX_STEPS} steps")
             yield block.drop_columns("search").append_column("search", arrays.from_matrix(searches))
 
     def partial_terms(self, accounts: Rows) -> Iterator[pa.RecordBatch]:
         """What these items contribute to each account's next step."""
         for block, searches, ratings in self._blocks(accounts):
-            terms = arrays.from_matrix(self._terms(searches, ratings))
+            terms = arrays.from_matrix(self.terms(searches, ratings))
             yield pa.record_batch({"account_id": arrays.column(block, "account_id"), "terms": terms})
 
     def _blocks(self, accounts: Rows) -> Iterator[tuple[Rows, np.ndarray, np.ndarray]]:
         item_count, width = self.design.shape
         for block in arrays.slices(accounts, arrays.accounts_per_block(max(item_count, width**2))):
-            places, cells = arrays.locate_cells(block, self.names)
-            ratings = np.zeros((block.num_rows, len(self.names)))
-            ratings.put(places, cells.field("rating").to_numpy())
-            yield block, arrays.to_matrix(arrays.column(block, "search")), ratings
-
-    def _terms(self, searches: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        """Per account, the likelihood at its trial weights, followed by its gradient and its curvature."""
-        scores = _trial(searches) @ self.design.T + self.offsets
-        chances = arrays.sigmoid(scores)
-        likelihood = (ratings * scores - (1 + ratings) * arrays.softplus(scores)).sum(axis=1)
-        gradient = (ratings - (1 + ratings) * chances) @ self.design
-        return np.c_[likelihood, gradient, self._curvature((1 + ratings) * chances * (1 - chances))]
-
-    def _curvature(self, bends: np.ndarray) -> np.ndarray:
-        """Per account, the upper triangle of the items' outer products, each weighted by the account's bend."""
-        rows, columns = np.triu_indices(self.design.shape[1])
-        pieces = [slice(first, first + ITEMS_PER_PRODUCT) for first in range(0, len(self.design), ITEMS_PER_PRODUCT)]
-        return sum(bends[:, piece] @ (self.design[piece, rows] * self.design[piece, columns]) for piece in pieces)
+            yield block, arrays.to_matrix(arrays.column(block, "search")), _dense_ratings(block, self.names)

@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -77,25 +78,38 @@ def map_accounts(accounts: DataFrame, kernel: Kernel, schema: str | StructType)
 
 
 def map_tiles(
-    accounts: DataFrame, items: DataFrame, rank: int, make_kernel: Callable[[pa.Table], Kernel], schema: str
+    accounts: DataFrame,
+    items: DataFrame,
+    rank: int,
+    make_kernel: Callable[[pa.Table], Kernel],
+    schema: str,
+    by: str | None = None,
 ) -> DataFrame:
-    """Cut the items into blocks that fit the budget, and shuffle each to every block of accounts."""
-    accounts, items = materialize(accounts), materialize(items)
-    account_blocks = max(1, math.ceil(accounts.count() / ACCOUNTS_PER_TILE))
-    item_blocks = math.ceil(items.count() / min(ITEMS_PER_TILE, item_limit(items.sparkSession, rank)))
+    """Cut the items into blocks that fit the budget, and shuffle each to every block of accounts.
+
+    ``by`` names a column of both sides, with a few hundred numbers at most. Only rows that agree in it then meet.
+    """
+    group = F.lit(0) if by is None else F.col(by)
+    accounts, items = (materialize(side.withColumn("group", group).drop(by or "")) for side in (accounts, items))
     output = to_arrow_schema(StructType.fromDDL(schema))
 
-    def own(key: str, blocks: int) -> Column:
-        return F.pmod(F.hash(key), F.lit(blocks))
+    def blocks_of(side: DataFrame, size: int) -> Column:
+        counts = [(number, math.ceil(count / size)) for number, count in side.groupBy("group").count().collect()]
+        return F.coalesce(F.create_map(*map(F.lit, chain((-1, 1), *counts)))[F.col("group")], F.lit(1))
+
+    def own(key: str, blocks: Column) -> Column:
+        return F.pmod(F.hash(key), blocks)
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def every(blocks: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks - 1))
 
     def run(account_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
         batches = make_kernel(item_rows.drop_columns(tile).sort_by("item"))(account_rows) if item_rows else []
         return pa.Table.from_batches([batch.cast(output) for batch in batches], output)
 
-    tile = ["account_block", "item_block"]
+    account_blocks = blocks_of(accounts, ACCOUNTS_PER_TILE)
+    item_blocks = blocks_of(items, min(ITEMS_PER_TILE, item_limit(items.sparkSession, rank)))
+    tile = ["account_block", "item_block", "group"]
     left = accounts.withColumn(tile[0], own("account_id", account_blocks)).withColumn(tile[1], every(item_blocks))
     right = items.withColumn(tile[0], every(account_blocks)).withColumn(tile[1], own("item", item_blocks))
     return left.groupBy(tile).cogroup(right.groupBy(tile)).applyInArrow(run, schema)

@@ -60,33 +60,52 @@ class ExactSearch:
         return arrays.to_lists(keep.sum(axis=1), listed.to_struct_array())
 
 
-class ClusteredSearch(ExactSearch):
-    """Groups the items by k-means and skips the clusters that are unlikely to improve an account's list.
+class Clusters:
+    """Groups of similar items, found by k-means in a ``sample`` of all ``item_count``, and what each may be hoped for.
 
     The best of a cluster's m items is expected to beat its centre by sqrt(2 ln m) standard deviations of their
-    scores. A cluster is searched if ``effort`` times that lead would reach the list so far: 0 trusts the centres
-    alone, and from about 2 on hardly anything is missed.
+    scores. An account hopes for ``effort`` times that lead: 0 trusts the centres alone, and from about 2 on hardly
+    anything is missed.
     """
 
-    def __init__(self, items: pa.Table, depth: int, effort: float):
+    def __init__(self, sample: pa.Table, item_count: int, effort: float):
+        vectors = arrays.to_vectors(sample, ITEMS)
+        self.seeds = _k_means(vectors, round(2 * np.sqrt(len(vectors))))
+        groups = [vectors[members] for members in _members(_nearest(vectors, self.seeds), len(self.seeds))]
+        self.centres = np.stack([group.mean(axis=0) for group in groups])
+        self.variances = np.stack([group.var(axis=0) for group in groups])
+        self.leads = effort * np.sqrt(2 * np.log([len(group) * item_count / len(vectors) for group in groups]))
+        self.wave_count = len(groups).bit_length()
+
+    def of(self, items: Rows) -> np.ndarray:
+        """Each item's cluster."""
+        return _nearest(arrays.to_vectors(items, ITEMS), self.seeds)
+
+    def prospects(self, accounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each account hopes of each cluster, and its wave: the most promising first, in waves that double."""
+        hopes = accounts @ self.centres.T + self.leads * np.sqrt(accounts**2 @ self.variances.T)
+        waves = np.empty(hopes.shape, np.int8)
+        np.put_along_axis(waves, np.argsort(-hopes, kind="stable"), np.log2(np.arange(hopes.shape[1]) + 1), axis=1)
+        return hopes, waves
+
+
+class ClusteredSearch(ExactSearch):
+    """Visits the clusters wave by wave, and skips those whose hope does not reach the account's list so far."""
+
+    def __init__(self, items: pa.Table, depth: int, clusters: Clusters):
         super().__init__(items, depth)
-        self.clusters = _k_means(self.vectors, round(2 * np.sqrt(len(self.vectors))))
-        self.centres = np.stack([self.vectors[members].mean(axis=0) for members in self.clusters])
-        self.variances = np.stack([self.vectors[members].var(axis=0) for members in self.clusters])
-        self.leads = effort * np.sqrt(2 * np.log([len(members) for members in self.clusters]))
-        numbers_per_account = max(len(self.clusters), *map(len, self.clusters), self.depth * self.vectors.shape[1])
+        self.clusters, self.members = clusters, _members(clusters.of(items), len(clusters.centres))
+        self.first_equal = np.arange(items.num_rows)
+        self.first_equal[self.twins] = self.originals
+        numbers_per_account = max(len(self.members), *map(len, self.members), self.depth * self.vectors.shape[1])
         self.accounts_per_block = arrays.accounts_per_block(numbers_per_account, NUMBERS_PER_CLUSTERED_BLOCK)
         self.scored_pairs = 0
 
     def search(self, accounts: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hopes = accounts @ self.centres.T + self.leads * np.sqrt(accounts**2 @ self.variances.T)
-        # Each account visits its most promising clusters first, in waves that double in size.
-        waves = np.empty(hopes.shape, np.int8)
-        np.put_along_axis(waves, np.argsort(-hopes), np.log2(np.arange(len(self.clusters)) + 1), axis=1)
-
+        hopes, waves = self.clusters.prospects(accounts)
         columns = np.zeros((len(accounts), self.depth), int)
         scores = np.full(columns.shape, -np.inf)
-        for wave in range(waves.max() + 1):
+        for wave in range(self.clusters.wave_count):
             floors = scores[:, [-1]]
             due = (waves == wave) & (hopes > floors)
             if due.any():
@@ -98,12 +117,14 @@ class ClusteredSearch(ExactSearch):
         return np.take_along_axis(columns, order, axis=1), np.take_along_axis(scores, order, axis=1)
 
     def _visit(self, accounts: np.ndarray, due: np.ndarray, floors: np.ndarray) -> Iterator[Finds]:
-        """Cluster by cluster, the pairs that beat the floor of an account that is due there."""
+        """Cluster by cluster, the pairs that reach the floor of an account that is due there."""
         for cluster in np.flatnonzero(due.any(axis=0)):
-            rows, members = np.flatnonzero(due[:, cluster]), self.clusters[cluster]
+            rows, members = np.flatnonzero(due[:, cluster]), self.members[cluster]
             scores = accounts[rows] @ self.vectors[members].T
+            twins = np.flatnonzero(self.first_equal[members] != members)
+            scores[:, twins] = scores[:, np.searchsorted(members, self.first_equal[members[twins]])]
             self.scored_pairs += scores.size
-            row_at, member_at = np.nonzero(scores > floors[rows])
+            row_at, member_at = np.nonzero(scores >= floors[rows])
             yield rows[row_at], members[member_at], scores[row_at, member_at]
 
 
@@ -112,8 +133,8 @@ def _merged(columns: np.ndarray, scores: np.ndarray, finds: Finds) -> tuple[np.n
     account_count, depth = scores.shape
     listed = np.repeat(np.arange(account_count), depth), columns.ravel(), scores.ravel()
     rows, items, values = map(np.concatenate, zip(listed, finds))
-    by_value = np.argsort(-values)
-    order = by_value[np.argsort(rows[by_value].astype(np.min_scalar_type(account_count)), kind="stable")]
+    narrow_items, narrow_rows = (keys.astype(np.min_scalar_type(keys.max())) for keys in (items, rows))
+    order = np.lexsort((narrow_items, -values, narrow_rows))
     best = order[np.searchsorted(rows[order], np.arange(account_count))[:, None] + np.arange(depth)]
     return items[best], values[best]
 
@@ -126,14 +147,20 @@ def _repeated_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeats, originals[repeats]
 
 
-def _k_means(points: np.ndarray, count: int, iterations: int = 8) -> list[np.ndarray]:
-    """The members of at most ``count`` clusters, by Lloyd's algorithm from a fixed start."""
+def _k_means(points: np.ndarray, count: int, iterations: int = 7) -> np.ndarray:
+    """At most ``count`` centres, each the nearest of some point, by Lloyd's algorithm from a fixed start."""
     centres = np.random.default_rng(0).permutation(points)[:count]
     for _ in range(iterations):
-        half_norms = 0.5 * (centres**2).sum(axis=1)
-        pieces = np.array_split(points, 1 + len(points) * len(centres) // arrays.PAIRS_PER_BLOCK)
-        nearest = np.concatenate([(piece @ centres.T - half_norms).argmax(axis=1) for piece in pieces])
-        order = np.argsort(nearest, kind="stable")
-        clusters = np.split(order, np.flatnonzero(np.diff(nearest[order])) + 1)
+        clusters = filter(len, _members(_nearest(points, centres), len(centres)))
         centres = np.stack([points[members].mean(axis=0) for members in clusters])
-    return clusters
+    return centres[np.unique(_nearest(points, centres))]
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    half_norms = 0.5 * (centres**2).sum(axis=1)
+    pieces = np.array_split(points, 1 + len(points) * len(centres) // arrays.PAIRS_PER_BLOCK)
+    return np.concatenate([(piece @ centres.T - half_norms).argmax(axis=1) for piece in pieces])
+
+
+def _members(clusters: np.ndarray, count: int) -> list[np.ndarray]:
+    return np.split(np.argsort(clusters, kind="stable"), np.bincount(clusters, minlength=count).cumsum()[:-1])

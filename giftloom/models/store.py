@@ -1,7 +1,7 @@
 """Stored model versions, and the registry that says which one is in use."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from giftloom import rules
 from giftloom.errors import MissingModel
 from giftloom.models.factors import FactorModel, FactorTables
-from giftloom.operators.registry import PRODUCTION, version_no
+from giftloom.operators.registry import ARCHIVED, PRODUCTION, version_no
 from giftloom.runtime import local_frame, side_by_side
 from giftloom.sources import schemas
 from giftloom.sources.folders import Folder
@@ -60,9 +60,25 @@ class ModelStore:
 
         It gets the next version, which is also above ``after``, the version that it was derived from.
         """
-        version = max(self.next_version(), (after or 0) + 1)
+        return self._write(max(self.next_version(), (after or 0) + 1), model, matrix, notes)
+
+    def adopt(self, models: Iterable[FactorModel], matrix: DataFrame) -> list[int]:
+        """Store models trained elsewhere under their own versions, unless they are stored, and promote the highest.
+
+        Returns their versions in order.
+        """
+        versions = []
+        for model in models:
+            if not self.has(model.version):
+                self._write(model.version, model, matrix, {"algorithm": "supplied"})
+            versions.append(model.version)
+        if versions:
+            self.promote(max(versions))
+        return sorted(versions)
+
+    def _write(self, version: int, model: FactorModel, matrix: DataFrame, notes: Mapping[str, object]) -> FactorModel:
         columns = F.lit(version).cast("bigint").alias("model_version"), "features", "bias"
-        with self._folder(version).creating() as draft:
+        with self.location(version).creating() as draft:
             inputs = Inputs(draft.spark, draft.path)
             side_by_side(
                 draft.spark,
@@ -74,7 +90,7 @@ class ModelStore:
         return self.load(version).model
 
     def has(self, version: int) -> bool:
-        return self._folder(version).exists()
+        return self.location(version).exists()
 
     def notes(self, version: int) -> dict[str, object]:
         """How a version was made."""
@@ -87,17 +103,23 @@ class ModelStore:
         return Recommender(model, folder.spark.read.schema(schemas.MATRIX).parquet((folder / "matrix").path))
 
     def promote(self, version: int) -> None:
-        """Register a stored version as Production."""
+        """Make a stored version the one in use, in one step. Higher ones are archived, and stay stored."""
         self._existing(version)
-        registry = self.registered()
-        run_id = (registry.agg(F.max("run_id")).first()[0] or 0) + 1
-        entry = run_id, self.name, str(version), PRODUCTION, datetime.now()
-        added = local_frame(registry.sparkSession, [entry], schemas.MODEL_VERSIONS)
-        self.registry.replace(registry.unionByName(added), f"promote-{version}")
+        registry, number = self.registered(), F.when(F.col("model_name") == self.name, version_no())
+        last_run, is_registered = registry.agg(F.zeroifnull(F.max("run_id")), F.bool_or(number == version)).first()
+        superseded = (number > version) & (F.col("stage") == PRODUCTION)
+        stage = F.when(number == version, PRODUCTION).when(superseded, ARCHIVED).otherwise(F.col("stage"))
+        entries = [] if is_registered else [(last_run + 1, self.name, str(version), PRODUCTION, datetime.now())]
+        added = local_frame(registry.sparkSession, entries, schemas.MODEL_VERSIONS)
+        self.registry.replace(registry.withColumn("stage", stage).unionByName(added), f"promote-{version}")
+
+    def in_use(self) -> int | None:
+        """The highest version in Production."""
+        return self._highest(self.registered().where(F.col("stage") == PRODUCTION))
 
     def production(self) -> Recommender:
-        """The highest version in Production."""
-        version = self._highest(self.registered().where(F.col("stage") == PRODUCTION))
+        """The version in use."""
+        version = self.in_use()
         if version is None:
             raise MissingModel(f"no version of {self.name} is in {PRODUCTION}")
         return self.load(version)
@@ -105,10 +127,11 @@ class ModelStore:
     def _highest(self, registry: DataFrame) -> int | None:
         return registry.where(F.col("model_name") == self.name).agg(F.max(version_no())).first()[0]
 
-    def _folder(self, version: int) -> Folder:
+    def location(self, version: int) -> Folder:
+        """The folder of a version."""
         return self.versions / f"version={version}"
 
     def _existing(self, version: int) -> Folder:
         if not self.has(version):
             raise MissingModel(f"version {version} of {self.name} is not stored in {self.versions.path}")
-        return self._folder(version)
+        return self.location(version)

@@ -8,13 +8,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftloom.operators.matrix import histories
-from giftloom.runtime import materialize
+from giftloom.functions.draws import draw_below
+from giftloom.operators.matrix import CELL, bought, buyers_per_item, histories
+from giftloom.runtime import broadcast_if_small, materialize
 
 # Accounts and items per matrix product; a piece takes 32 MiB.
 ACCOUNTS_PER_PIECE = 8192
 ITEMS_PER_PIECE = 1024
 
+# No catalogue bounds the unlisted goods of an account, so they are spread over so many keys.
+UNLISTED_SALTS = 256
+
 
 def _count_shared_buyers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -70,3 +74,31 @@ def similar_items(matrix: DataFrame, count: int = 10) -> DataFrame:
         .select(item, F.row_number().over(best_first).alias("rank_no"), other_item, shared, "similarity")
         .where(F.col("rank_no") <= count)
     )
+
+
+def proposed_classes(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each unlisted good with buyers, the listed item whose buyers are most like its own, and that item's class."""
+    cells = materialize(bought(purchases.groupBy(CELL).agg(F.sum("cnt").alias("cnt"))))
+    goods = materialize(buyers_per_item(cells).join(catalogue.select("item", "fine_class"), "item", "left"))
+    unlisted = goods.where(F.isnull("fine_class")).select("item", "buyers")
+    listed = cells.join(broadcast_if_small(goods.dropna()), "item")
+    like = F.struct(F.col("buyers").alias("like_buyers"), F.col("item").alias("like_item"), "fine_class")
+    baskets = listed.groupBy("account_id").agg(F.sort_array(F.collect_list(like)).alias("basket"))
+
+    salt = draw_below(UNLISTED_SALTS, "unlisted", 0, "item")
+    wanted = cells.join(broadcast_if_small(unlisted), "item").withColumn("salt", salt)
+    salted_baskets = wanted.select("account_id", "salt").distinct().join(baskets, "account_id")
+    # Most unlisted goods have one buyer. Of that buyer's items, the one with the fewest buyers is the most similar.
+    rivals = F.when(F.col("buyers") == 1, F.slice("basket", 1, 1)).otherwise(F.col("basket"))
+    similarity = F.col("count") / (F.col("buyers") + F.col("like_buyers") - F.col("count"))
+    best = (
+        wanted.join(salted_baskets, ["account_id", "salt"])
+        .select("item", "buyers", F.inline(rivals))
+        .groupBy("item", "buyers", "like_item", "like_buyers", "fine_class")
+        .count()
+        .groupBy("item")
+        .agg(F.min(F.struct((-similarity).alias("key"), "like_item", "fine_class")).alias("best"))
+    )
+    return unlisted.join(best, "item", "left").selectExpr(
+        "item", "buyers", "best.like_item", "-best.key AS similarity", "best.fine_class AS proposed_class"
+    )

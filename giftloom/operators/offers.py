@@ -111,7 +111,8 @@ def popular_fallback(
     )
     items = with_class(buyers_per_item(matrix), catalogue).where(~F.col("excluded"))
     lists = popular_shortlists(unserved, items, rules.GIFTS_PER_OFFER)
-    return unnest(lists, "shortlist", "slot", "item", "fine_class", "buyers")
+    picks = unnest(lists, "shortlist", "slot", "item").join(broadcast_if_small(items), "item")
+    return picks.select("account_id", "slot", "item", "fine_class", "buyers")
 
 
 def explain_outcomes(logged_in: DataFrame, model: FactorModel, events: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -9,14 +9,15 @@ from giftloom import rules
 from giftloom.functions.events import is_payment
 from giftloom.functions.times import days_between, hours, local_time, week_of
 from giftloom.operators.audience import is_tenured, login_times, payers, registrations
+from giftloom.operators.purchases import parse_purchases
 from giftloom.operators.timeline import next_time, previous_time
-from giftloom.runtime import local_frame
+from giftloom.runtime import broadcast_if_small, local_frame
 
 OFFER = ["account_id", "report_time"]
 
 
 def converts(paid_time: Column) -> Column:
-    """Whether a payment falls in the week after ``report_time``."""
+    """Whether a payment or purchase falls in the week after ``report_time``."""
     offered = F.col("report_time")
     return (paid_time > offered) & (paid_time <= offered + hours(rules.CONVERSION_HOURS))
 
@@ -51,6 +52,30 @@ def conversion_by_gift(offer_log: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def class_uptake(offer_log: DataFrame, events: DataFrame, catalogue: DataFrame, gift_map: DataFrame) -> DataFrame:
+    """Per class, the offers that held one of its packs, and those followed within a week by a first purchase in it."""
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(rules.GIFTS_PER_OFFER))).alias("number")
+    labels = catalogue.select("fine_class").distinct().select("fine_class", numbers)
+    packs = labels.join(gift_map, F.concat("fine_class", "number") == F.col("label")).select("gifts_id", "fine_class")
+    offered = offer_log.select(*OFFER, F.explode("gifts_id").alias("gifts_id"))
+    covered = offered.join(broadcast_if_small(packs), "gifts_id").select(*OFFER, "fine_class").distinct()
+    first_purchases = (
+        parse_purchases(events)
+        .where(F.col("cnt") > 0)
+        .join(broadcast_if_small(catalogue.select("item", "matrix_item", "fine_class")), "item")
+        .groupBy("account_id", "fine_class", "matrix_item")
+        .agg(F.min("event_time").alias("time"))
+        .groupBy("account_id", "fine_class")
+        .agg(F.collect_list("time").alias("times"))
+    )
+    return (
+        covered.join(first_purchases, ["account_id", "fine_class"], "left")
+        .groupBy("fine_class")
+        .agg(F.count("*").alias("offers"), F.count_if(F.exists("times", converts)).alias("taken_up"))
+        .withColumn("uptake_rate", F.col("taken_up") / F.col("offers"))
+    )
+
+
 def funnel(offer_log: DataFrame, events: DataFrame) -> DataFrame:
     """Per report day: the offers, how many were claimed and how soon, and how many were followed by a payment."""
     return (

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRODUCTION = "Production"
+ARCHIVED = "Archived"
 TRIAL = ["trial_no", "factors", "regularization", "learning_rate", "iterations"]
 
 

@@ -4,21 +4,29 @@ Results stay in one row per account, as a list in rank order. Nothing after the
 window or a second grouping.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftloom import rules
+from giftloom.models import arrays
 from giftloom.models.factors import FactorModel
-from giftloom.models.pairs import map_pairs
-from giftloom.models.search import ClusteredSearch, ExactSearch
+from giftloom.models.pairs import item_limit, map_pairs, map_tiles
+from giftloom.models.search import ClusteredSearch, Clusters, ExactSearch
 from giftloom.operators.matrix import histories
 from giftloom.operators.sheets import with_class
+from giftloom.runtime import local_frame, materialize
 
 DEFAULT_EFFORT = 1.0
 
+# The approximate search finds its clusters among so many items, and then sorts every item into one of them.
+CLUSTER_SAMPLE = 50_000
+
 
 def shortlists(model: FactorModel, matrix: DataFrame, depth: int = rules.SHORTLIST_SIZE) -> DataFrame:
     """Per account with factors and cells, the ``shortlist`` of its best items that it has no cell for.
@@ -31,19 +39,32 @@ def shortlists(model: FactorModel, matrix: DataFrame, depth: int = rules.SHORTLI
 def approximate_shortlists(
     model: FactorModel, matrix: DataFrame, depth: int = rules.SHORTLIST_SIZE, effort: float = DEFAULT_EFFORT
 ) -> DataFrame:
-    """Like ``shortlists``, scoring only promising clusters of items. More ``effort`` misses fewer."""
-    return _search(_profiles(model, matrix), model, partial(ClusteredSearch, depth=depth, effort=effort), depth)
+    """Like ``shortlists``, scoring only promising clusters of items. More ``effort`` misses fewer.
+
+    Items too many to broadcast stay in their clusters, and the accounts travel to those that they visit. The lists
+    are the same either way.
+    """
+    item_count = model.items.count()
+    if not item_count:
+        return shortlists(model, matrix, depth)
+    sample = model.items.orderBy(F.xxhash64("item")).limit(CLUSTER_SAMPLE).toArrow().sort_by("item")
+    clusters, profiles = Clusters(sample, item_count, effort), _profiles(model, matrix)
+    if item_count > item_limit(matrix.sparkSession, model.rank):
+        return _travel_to_clusters(profiles, model, clusters, depth)
+    return _search(profiles, model, partial(ClusteredSearch, depth=depth, clusters=clusters), depth)
 
 
 def popular_shortlists(accounts: DataFrame, items: DataFrame, depth: int) -> DataFrame:
-    """Like ``shortlists``, for accounts with their ``cells``, if any, and items scored by their ``buyers``."""
-    no_features = F.array().cast("array<double>")
-    model = FactorModel(
-        accounts.withColumns({"features": no_features, "bias": F.lit(0.0)}),
-        items.withColumns({"features": no_features, "bias": F.col("buyers").cast("double")}),
-        rank=0,
-    )
-    return _search(model.accounts, model, partial(ExactSearch, depth=depth), depth)
+    """Like ``shortlists``, for accounts with their ``cells``, if any, and items ranked by their ``buyers``.
+
+    An account looks only as far down the ranking as its own cells could force it to.
+    """
+    accounts, seen = materialize(accounts), F.coalesce("cells.item", F.array())
+    longest = accounts.agg(F.zeroifnull(F.max(F.size(seen)))).first()[0]
+    leaders = items.orderBy(F.desc("buyers"), "item").limit(longest + depth)
+    ranking = leaders.select(F.sort_array(F.collect_list(F.struct(-F.col("buyers"), "item")))["item"]).scalar()
+    unseen = F.slice(F.array_except(F.slice(ranking, 1, F.size(seen) + depth), seen), 1, depth)
+    return accounts.withColumn("item", unseen).select("account_id", F.arrays_zip("item").alias("shortlist"))
 
 
 def classified(model: FactorModel, catalogue: DataFrame) -> FactorModel:
@@ -81,11 +102,45 @@ def _profiles(model: FactorModel, matrix: DataFrame) -> DataFrame:
 
 
 def _search(profiles: DataFrame, model: FactorModel, make_search: partial, depth: int) -> DataFrame:
+    lists, tiled = map_pairs(profiles, model.items, model.rank, make_search, _list_schema(model))
+    return _best_of_lists(lists, depth) if tiled else lists
+
+
+def _list_schema(model: FactorModel) -> str:
     entry = model.items.drop("features", "bias").withColumn("score", F.lit(0.0)).schema.simpleString()
-    schema = f"account_id bigint, shortlist array<{entry}>"
-    lists, tiled = map_pairs(profiles, model.items, model.rank, make_search, schema)
-    if not tiled:
-        return lists
+    return f"account_id bigint, shortlist array<{entry}>"
+
+
+def _best_of_lists(lists: DataFrame, depth: int) -> DataFrame:
     entries = F.flatten(F.collect_list("shortlist"))
     keyed = F.transform(entries, lambda entry: F.struct((0 - entry.score).alias("key"), entry.alias("entry")))
     return lists.groupBy("account_id").agg(F.slice(F.sort_array(keyed), 1, depth).entry.alias("shortlist"))
+
+
+def _travel_to_clusters(profiles: DataFrame, model: FactorModel, clusters: Clusters, depth: int) -> DataFrame:
+    """The waves of ``ClusteredSearch``, each as one shuffle of the accounts to the clusters that are due."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (items.append_column("cluster", pa.array(clusters.of(items), pa.int32())) for items in batches)
+
+    def route(batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for accounts in arrays.slices(batch, arrays.accounts_per_block(len(clusters.centres))):
+                hopes, waves = clusters.prospects(arrays.to_vectors(accounts, arrays.ACCOUNTS))
+                rows, due = np.nonzero((waves == wave) & (hopes > accounts["floor"].to_numpy()[:, None]))
+                yield accounts.take(rows).append_column("cluster", pa.array(due, pa.int32()))
+
+    def with_cluster(rows: DataFrame, function: Callable) -> DataFrame:
+        return materialize(rows.mapInArrow(function, rows.withColumn("cluster", F.lit(0)).schema))
+
+    items, profiles, schema = with_cluster(model.items, place), materialize(profiles), _list_schema(model)
+    lists = local_frame(profiles.sparkSession, [], schema)
+    floor = F.coalesce(F.get("shortlist", depth - 1)["score"], F.lit(float("-inf"))).alias("floor")
+    for wave in range(clusters.wave_count):
+        standing = profiles.join(lists, "account_id", "left").select(*profiles.columns, floor)
+        visitors = with_cluster(standing, partial(route, wave=wave))
+        if visitors.isEmpty():
+            break
+        found = map_tiles(visitors, items, model.rank, partial(ExactSearch, depth=depth), schema, by="cluster")
+        lists = materialize(_best_of_lists(lists.union(found), depth))
+    return lists

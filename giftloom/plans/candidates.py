@@ -1,6 +1,6 @@
 """The candidate job: refresh the ledger and list the players who may get an offer."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,25 +39,24 @@ def refresh_ledger(inputs: Inputs, workspace: Workspace, active: DataFrame, as_o
     return workspace.ledger.read(tag)
 
 
-def build_candidates(inputs: Inputs, workspace: Workspace, as_of: datetime, login_days: int | None = None) -> JobStatus:
+def build_candidates(inputs: Inputs, workspace: Workspace, as_of: datetime) -> JobStatus:
     """Store the refreshed ledger and the candidates at ``as_of``. Finding no candidate counts as failure.
 
-    A device whose clock runs ahead has its login filed before its time, so all logins are searched. Where the
-    source rules that out, ``login_days`` confines the search to those filed in so many days before ``as_of``.
+    A device whose clock runs ahead has its login filed before its time, so all logins are searched.
     """
     with workspace.recording_failure(JOB):
         folder = _folder(workspace, as_of)
         if not folder.exists():
             players, events = inputs["players"], inputs["game_events"]
-            if login_days is not None:
-                events = audience.without_old_logins(events, as_of.date() - timedelta(days=login_days))
             logged_in = materialize(audience.activity(events, as_of).where(F.col("login_date").isNotNull()))
             cooling = refresh_ledger(inputs, workspace, audience.tenured(logged_in, players), as_of)
             with folder.creating() as draft:
                 audience.candidates(logged_in, players, cooling).write.parquet((draft / "table").path)
                 write_accounts(_table(draft), (draft / "accounts.csv").path)
         count = _table(folder).count()
-    return workspace.record(JobStatus(JOB, count > 0, count, "" if count else "there are no candidates"))
+    if not count:
+        return workspace.record(JobStatus(JOB, succeeded=False, detail="there are no candidates"))
+    return workspace.record(JobStatus(JOB, succeeded=True, rows=count, location=candidate_list(workspace, as_of)))
 
 
 def read_candidates(workspace: Workspace, as_of: datetime) -> DataFrame:
@@ -71,7 +70,7 @@ def candidate_list(workspace: Workspace, as_of: datetime) -> str:
 
 
 def _folder(workspace: Workspace, as_of: datetime) -> Folder:
-    return workspace.folder / "candidates" / f"as_of={time_label(as_of)}"
+    return workspace.outputs / "candidates" / f"as_of={time_label(as_of)}"
 
 
 def _table(folder: Folder) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from giftloom.errors import MissingModel
 from giftloom.functions.times import local_time
 from giftloom.models.factors import FactorTables
-from giftloom.models.store import Recommender
+from giftloom.models.store import ModelStore, Recommender
 from giftloom.operators.ledger import add_offers
 from giftloom.operators.matrix import of_accounts
 from giftloom.operators.offers import DEFAULT_OPTIONS, OfferOptions, build_offers
@@ -44,8 +44,18 @@ def supplied_model(inputs: Inputs, workspace: Workspace, accounts: DataFrame | N
 
 def promoted_model(inputs: Inputs, workspace: Workspace, accounts: DataFrame | None = None) -> Recommender:
     """The workspace's Production version, with the matrix that it was trained on."""
-    model, matrix = workspace.models().production()
-    return Recommender(model, matrix if accounts is None else of_accounts(matrix, accounts))
+    return stored_model()(inputs, workspace, accounts)
+
+
+def stored_model(version: int | None = None, store: ModelStore | None = None) -> ModelSource:
+    """A ``version`` from ``store`` or the workspace's own, by default the one in use. Naming it does not promote it."""
+
+    def find(inputs: Inputs, workspace: Workspace, accounts: DataFrame | None) -> Recommender:
+        models = store or workspace.models()
+        model, matrix = models.production() if version is None else models.load(version)
+        return Recommender(model, matrix if accounts is None else of_accounts(matrix, accounts))
+
+    return find
 
 
 def predict(
@@ -77,7 +87,8 @@ def predict(
         report = commit_report(inputs, workspace, report_time, deliver)
         batch = accounts.select("account_id").dropna().distinct()
         served, asked = side_by_side(workspace.spark, report.count, batch.count)
-    return workspace.record(JobStatus(JOB, True, served, f"{asked - served} of {asked} accounts had no pick"))
+    detail = f"{asked - served} of {asked} accounts had no pick"
+    return workspace.record(JobStatus(JOB, True, served, detail, workspace.reports.location(report_time).path))
 
 
 def commit_report(inputs: Inputs, workspace: Workspace, report_time: datetime, deliver: Delivery | None) -> DataFrame:

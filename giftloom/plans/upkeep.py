@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.operators import sheets
+from giftloom.operators.affinity import proposed_classes
+from giftloom.operators.ordering import number_rows
+from giftloom.operators.purchases import parse_purchases
 from giftloom.operators.registry import promote_latest
 from giftloom.plans.workspace import Workspace
 from giftloom.runtime import cached
+from giftloom.sources.csv_files import write_sheet
 from giftloom.sources.inputs import Inputs
 from giftloom.sources.ledger_files import newest_entries, parse_ledger_files, write_ledger_json
 from giftloom.sources.stored import Commits
@@ -19,6 +23,18 @@ def load_catalogue(inputs: Inputs, workspace: Workspace) -> DataFrame:
     return sheets.clean_catalogue(sheet)
 
 
+def draft_catalogue(inputs: Inputs, workspace: Workspace) -> tuple[DataFrame, str]:
+    """Propose a class for every unlisted good. Returns the proposals and the path of a sheet that adopts them."""
+    catalogue = sheets.clean_catalogue(inputs["item_catalogue"])
+    proposals = workspace.save("class_proposals", proposed_classes(parse_purchases(inputs["game_events"]), catalogue))
+    lines = catalogue.select("item", "fine_class").union(proposals.select("item", "proposed_class").dropna())
+    numbered = number_rows(lines, "place", "item").rows.selectExpr("place + 1 AS line_no", *lines.columns)
+    drafts, name = Commits(workspace.folder / "catalogue_drafts"), "item_catalogue"
+    with drafts.committing("draft") as draft:
+        write_sheet(numbered, (draft / f"{name}.csv").path, name)
+    return proposals, (drafts.latest() / f"{name}.csv").path
+
+
 def load_gift_map(inputs: Inputs, workspace: Workspace) -> DataFrame:
     """The cleaned gift map. Its ignored and overridden lines are stored as a report."""
     sheet = inputs["gift_map"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from giftloom.errors import MissingModel
 from giftloom.models import logistic
-from giftloom.models.ascent import FACTORS, Settings
+from giftloom.models.ascent import FACTORS, TOTALS, Settings
 from giftloom.models.factors import FactorModel
 from giftloom.models.store import ModelStore
 from giftloom.models.training import start_training
@@ -51,9 +51,11 @@ class WarmStart:
         _, progress = self._last_stop()
         return local_frame(self.spark, enumerate(progress["objectives"]), "round_no int, objective double")
 
-    def finish(self, store: ModelStore) -> FactorModel:
-        """Store the factors of the last stop as a new version."""
+    def finish(self, store: ModelStore, carried: FactorModel | None = None) -> FactorModel:
+        """Store the factors of the last stop as a new version, with those of ``carried`` that took no part."""
         model, progress = self._last_stop()
+        if carried is not None:
+            model = model.without(*TOTALS).filled_from(carried)
         notes = {**progress.pop("settings"), **progress}
         return store.save(model, self.cells.read(), notes, after=progress["continued_from"])
 

@@ -22,21 +22,27 @@ log = logging.getLogger(__name__)
 
 
 class JobStatus(NamedTuple):
-    """How a job or one of its stages ended, and how many rows it produced."""
+    """How a job or one of its stages ended, how many rows it produced, and where they are."""
 
     job: str
     succeeded: bool
     rows: int = 0
     detail: str = ""
+    location: str = ""
+
+    @classmethod
+    def of_error(cls, job: str, error: Exception) -> "JobStatus":
+        return cls(job, succeeded=False, detail=f"{type(error).__name__}: {error}")
 
 
 class Workspace:
-    """One folder that holds everything the jobs of one game write."""
+    """One folder that holds everything the jobs of one game write. Candidates and reports may go to ``outputs``."""
 
-    def __init__(self, spark: SparkSession, path: str, event_name: str = EVENT_NAME):
+    def __init__(self, spark: SparkSession, path: str, event_name: str = EVENT_NAME, outputs: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.reports = ReportStore(self.folder / "reports", event_name)
+        self.outputs = Folder(spark, outputs or path)
+        self.reports = ReportStore(self.outputs / "reports", event_name)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -67,7 +73,7 @@ class Workspace:
 
     def statuses(self) -> DataFrame:
         """Everything that ``record`` has kept."""
-        schema = "time timestamp_ntz, job string, succeeded boolean, rows bigint, detail string"
+        schema = "time timestamp_ntz, job string, succeeded boolean, rows bigint, detail string, location string"
         return self.spark.read.schema(schema).json((self.folder / "status").path)
 
     @contextmanager
@@ -76,5 +82,5 @@ class Workspace:
         try:
             yield
         except Exception as error:
-            self.record(JobStatus(job, succeeded=False, detail=f"{type(error).__name__}: {error}"))
+            self.record(JobStatus.of_error(job, error))
             raise

@@ -8,4 +8,5 @@ FIRST_INCREMENT = date(2020, 10, 28)
 REPLAY_START = date(2020, 10, 19)
 LAST_DAY = AS_OF.date()
 BACKTEST_CUTOFF = date(2020, 10, 18)
+FIRST_RETRAINING = date(2020, 9, 6)
 EXPERIMENT_START = datetime(2020, 10, 1)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +18,18 @@ from giftloom.queries.dates import BACKTEST_CUTOFF
 from giftloom.runtime import materialize
 from giftloom.sources.inputs import Inputs
 
+VERSIONS_PER_GROUP = 8
+
 
 def _per_version(inputs: Inputs, measure: Callable[[FactorModel], DataFrame]) -> DataFrame:
-    tables = factor_tables(inputs)
-    rows = [
-        measure(model).select(F.lit(model.version).cast("bigint").alias("model_version"), "*")
-        for model in tables.all() or [tables.newest()]
-    ]
-    return reduce(DataFrame.union, rows).where(F.col("model_version").isNotNull())
+    """One row for each version. They are stored after every group, so the plan stays small for any number of them."""
+    tables, rows = factor_tables(inputs), None
+    for count, model in enumerate(list(tables.all()) or [tables.newest()], start=1):
+        row = measure(model).select(F.lit(model.version).cast("bigint").alias("model_version"), "*")
+        rows = row if rows is None else rows.union(row)
+        if count % VERSIONS_PER_GROUP == 0:
+            rows = materialize(rows.hint("rebalance"))
+    return rows.where(F.col("model_version").isNotNull())
 
 
 def backtest_precision(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
@@ -43,9 +46,12 @@ def popularity_precision(spark: SparkSession, data_dir: str, cutoff: date = BACK
 
 
 def precision_by_tier(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
-    """Whether a higher tier means better picks: the precision of the offers that ``cutoff`` would have seen."""
+    """Whether a higher tier means better picks: the precision of the offers that ``cutoff`` would have seen.
+
+    Purchases in classes that are never offered are no targets, since no pick could hit them.
+    """
     inputs = Inputs(spark, data_dir)
-    backtest = backtest_of(inputs, cutoff)
+    backtest = backtest_of(inputs, cutoff).of_allowed_items(catalogue_of(inputs))
     offers = with_tiers(allowed_picks(factor_tables(inputs).newest(), backtest.past, catalogue_of(inputs)))
     return backtest.precision(offers.withColumnsRenamed({"picks": "shortlist", "pred_proba": "tier"}), "tier")
 

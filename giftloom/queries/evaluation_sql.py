@@ -38,6 +38,10 @@ shortlists AS (
     SELECT * FROM ({PAIR_SCORES}) SEMI JOIN past USING (account_id) ANTI JOIN past p USING (account_id, item)
     WHERE model_version = ({NEWEST_VERSION})
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY score DESC, item) <= 50),
+reachable AS (
+    SELECT account_id, list(item) AS targets
+    FROM (SELECT account_id, unnest(targets) AS item FROM ({TARGETS})) LEFT JOIN ({CATALOGUE}) USING (item)
+    WHERE NOT contains(coalesce(fine_class, item), '培養') GROUP BY account_id),
 offers AS (
     SELECT account_id, list(item ORDER BY score DESC, item)[:3] AS picks,
            list_sum(list(greatest(score, 0) ORDER BY score DESC)[:3]) / 3 AS mean_score
@@ -47,7 +51,7 @@ SELECT CASE WHEN mean_score <= means[(len(means) - 1) // 3 + 1] THEN 'low'
             WHEN mean_score <= means[2 * (len(means) - 1) // 3 + 1] THEN 'medium' ELSE 'high' END AS tier,
        {_PRECISION}
 FROM (SELECT *, (SELECT list_sort(list(mean_score)) FROM offers) AS means FROM offers)
-JOIN ({TARGETS}) USING (account_id) GROUP BY 1
+JOIN reachable USING (account_id) GROUP BY 1
 """
 
 POPULARITY_PRECISION = f"""

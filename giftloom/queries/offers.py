@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from giftloom.models.store import factor_tables
 from giftloom.operators import audience, ledger, offers, scoring, tiers
 from giftloom.operators.sheets import clean_gift_map
-from giftloom.plans import daily, prediction
+from giftloom.plans import candidates, daily, prediction
 from giftloom.plans.purchases import catalogue_of, matrix_of
-from giftloom.plans.workspace import Workspace
+from giftloom.plans.workspace import JobStatus, Workspace
 from giftloom.queries.dates import AS_OF, LAST_DAY, REPLAY_START
-from giftloom.runtime import broadcast_if_small, materialize
+from giftloom.runtime import broadcast_if_small, local_frame, materialize, scratch_path
+from giftloom.sources import schemas
+from giftloom.sources.csv_files import read_accounts
 from giftloom.sources.inputs import Inputs
+from giftloom.sources.reports import read_reports
 
 
 def _picks(inputs: Inputs, requested_only: bool = False) -> DataFrame:
@@ -94,6 +97,54 @@ def predict_gifts(spark: SparkSession, data_dir: str, report_time: datetime = AS
     return made.withColumn("account_id", F.col("account_id").cast("string"))
 
 
+def rollback_model(spark: SparkSession, data_dir: str, report_time: datetime = AS_OF) -> DataFrame:
+    """Roll back from the newest supplied version to the one before, and predict once with each.
+
+    One run names the newest version and the other takes the one in use. Each has its own report and ledger.
+    """
+    inputs, store = Inputs(spark, data_dir), Workspace.scratch(spark).models()
+    versions = store.adopt(factor_tables(inputs).all(), materialize(matrix_of(inputs)))
+    if len(versions) > 1:
+        store.promote(versions[-2])
+
+    def run(choice: str, version: int | None) -> DataFrame:
+        workspace, model = Workspace.scratch(spark), prediction.stored_model(version, store)
+        prediction.predict(inputs, workspace, inputs["score_requests"], report_time, model)
+        return prediction.offer_table(workspace, report_time).read().select(
+            F.lit(choice).alias("choice"),
+            F.col("account_id").cast("string"),
+            F.lit(store.in_use() if version is None else version).cast("bigint").alias("model_version"),
+            "picked_items",
+            "gifts_id",
+            "avg_scores",
+            "pred_proba",
+        )
+
+    return run("named", max(versions, default=None)).union(run("promoted", None))
+
+
+def job_statuses(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Drive a day as a scheduler does, by statuses alone: candidates, a prediction that lacks its model, and a retry.
+
+    Each call writes to a place of its own. Its row counts what lies where its status points, and the ledger after it.
+    """
+    inputs, home, rows = Inputs(spark, data_dir), scratch_path(spark, "workspace"), []
+
+    def workspace() -> Workspace:
+        return Workspace(spark, home, outputs=scratch_path(spark, "outputs"))
+
+    def note(status: JobStatus, result: DataFrame) -> None:
+        rows.append((len(rows) + 1, status.succeeded, result.count(), workspace().ledger.read().count()))
+
+    status = candidates.build_candidates(inputs, workspace(), as_of)
+    accounts = read_accounts(spark, status.location) if status.succeeded else local_frame(spark, [], schemas.ACCOUNTS)
+    note(status, accounts)
+    for model in (prediction.promoted_model, prediction.supplied_model):
+        status = prediction.predict(inputs, workspace(), accounts, as_of, model)
+        note(status, read_reports(spark, [status.location] if status.succeeded else []))
+    return local_frame(spark, rows, "call_no int, succeeded boolean, result_rows bigint, ledger_rows bigint")
+
+
 def daily_offer_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run one whole day and return the ledger that it leaves, with the scores of the new offers."""
     workspace = Workspace.scratch(spark)

@@ -111,6 +111,16 @@ SELECT *, NULL::DOUBLE AS avg_scores, NULL::VARCHAR AS pred_proba FROM ({REFRESH
 UNION ALL SELECT account_id, NULL, 'offered', avg_scores, pred_proba FROM ({_TIERED_BATCHES})
 """
 
+STATUSES_OF_A_DAY = f"""
+WITH sizes AS (
+    SELECT (SELECT count(*) FROM ({CANDIDATES})) AS candidates, count(*) FILTER (status = 'offered') AS offers,
+           count(*) FILTER (status <> 'offered') AS refreshed
+    FROM ({LEDGER_AFTER_DAILY_RUN}))
+SELECT unnest([1, 2, 3]) AS call_no, unnest([candidates > 0, false, offers > 0]) AS succeeded,
+       unnest([candidates, 0, offers]) AS result_rows, unnest([refreshed, refreshed, refreshed + offers]) AS ledger_rows
+FROM sizes
+"""
+
 OFFERS_OF_TWO_DAYS = f"""
 WITH means AS ({MEAN_SCORES}),
 first_day AS (SELECT * FROM means SEMI JOIN ({CANDIDATES}) USING (account_id)),

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from giftloom.operators import outcomes
+from giftloom.operators.sheets import clean_gift_map
+from giftloom.plans.purchases import catalogue_of
 from giftloom.queries.dates import EXPERIMENT_START
 from giftloom.sources.inputs import Inputs
 
@@ -21,6 +23,13 @@ def gift_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.conversion_by_gift(inputs["offer_log"], inputs["game_events"])
 
 
+def offered_class_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often players go on to buy something new in a class within a week of being offered it."""
+    inputs = Inputs(spark, data_dir)
+    gift_map = clean_gift_map(inputs["gift_map"])
+    return outcomes.class_uptake(inputs["offer_log"], inputs["game_events"], catalogue_of(inputs), gift_map)
+
+
 def ab_test_result(spark: SparkSession, data_dir: str, start: datetime = EXPERIMENT_START) -> DataFrame:
     """The payment rates of groups A and B compared, per tier and overall."""
     inputs = Inputs(spark, data_dir)

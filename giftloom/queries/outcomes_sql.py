@@ -1,6 +1,8 @@
 """The queries on delivered offers stated in DuckDB SQL. The tests compare the Spark results with these."""
 
 from giftloom.queries.audience_sql import LOGINS, PAYERS, REGISTRATIONS
+from giftloom.queries.files_sql import GIFT_MAP
+from giftloom.queries.purchases_sql import CATALOGUE, PARSED_PURCHASES
 
 CLAIMS = f"""
 SELECT o.account_id, report_time, min(event_time) AS claim_time,
@@ -73,3 +75,20 @@ LEFT JOIN (SELECT *, EXISTS (SELECT 1 FROM offer_log o WHERE o.account_id = p.ac
            FROM ({PAYERS}) p) USING (account_id)
 WHERE register_date IS NOT NULL GROUP BY 1
 """
+
+CLASS_UPTAKE = f"""
+WITH covered AS (
+    SELECT DISTINCT account_id, report_time, fine_class
+    FROM (SELECT account_id, report_time, unnest(gifts_id) AS gifts_id FROM offer_log)
+    JOIN ({GIFT_MAP}) USING (gifts_id)
+    JOIN (SELECT DISTINCT fine_class FROM ({CATALOGUE})) ON label[:-2] = fine_class AND label[-1] IN ('1', '2', '3')),
+firsts AS (
+    SELECT account_id, matrix_item, fine_class, min(event_time) AS time
+    FROM ({PARSED_PURCHASES}) JOIN ({CATALOGUE}) USING (item) WHERE cnt > 0 GROUP BY ALL)
+SELECT fine_class, count(*) AS offers, count(*) FILTER (followed) AS taken_up, taken_up / offers AS uptake_rate
+FROM (SELECT fine_class, EXISTS (
+          SELECT 1 FROM firsts f WHERE f.account_id = c.account_id AND f.fine_class = c.fine_class
+             AND time > report_time AND time <= report_time + INTERVAL 168 HOUR) AS followed
+      FROM covered c)
+GROUP BY fine_class
+"""

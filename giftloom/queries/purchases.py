@@ -9,6 +9,7 @@ from giftloom.operators import matrix, purchases
 from giftloom.operators.affinity import similar_items
 from giftloom.operators.sheets import with_class
 from giftloom.plans.purchases import IncrementalMatrix, catalogue_of, matrix_of, quarantine_purchases, rated_matrix
+from giftloom.plans.upkeep import draft_catalogue
 from giftloom.plans.workspace import Workspace
 from giftloom.queries.dates import FIRST_INCREMENT, LAST_DAY
 from giftloom.sources.inputs import Inputs
@@ -82,3 +83,9 @@ def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_purchased_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the ten whose buyers overlap most with its own."""
     return similar_items(matrix_of(Inputs(spark, data_dir)))
+
+
+def draft_catalogue_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A class for each unlisted good, from the listed item with the most similar buyers. A revised sheet is drafted."""
+    proposals, _ = draft_catalogue(Inputs(spark, data_dir), Workspace.scratch(spark))
+    return proposals

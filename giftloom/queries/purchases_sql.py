@@ -96,3 +96,17 @@ SELECT date_trunc('week', part_date)::DATE AS week, count(*) AS entries, count(f
        listed_entries / entries AS listed_share
 FROM ({PARSED_PURCHASES}) LEFT JOIN ({CATALOGUE}) USING (item) GROUP BY 1
 """
+
+PROPOSED_CLASSES = f"""
+WITH cells AS (
+    SELECT account_id, item, fine_class, count(*) OVER (PARTITION BY item) AS buyers
+    FROM (SELECT account_id, item FROM ({PARSED_PURCHASES}) GROUP BY ALL HAVING sum(cnt) > 0)
+    LEFT JOIN ({CATALOGUE}) USING (item)),
+pairs AS (
+    SELECT a.item, b.item AS like_item, count(*) / (a.buyers + b.buyers - count(*)) AS similarity,
+           b.fine_class AS proposed_class
+    FROM cells a JOIN cells b USING (account_id) WHERE a.fine_class IS NULL AND b.fine_class IS NOT NULL
+    GROUP BY a.item, b.item, a.buyers, b.buyers, b.fine_class)
+SELECT * FROM (SELECT DISTINCT item, buyers FROM cells WHERE fine_class IS NULL) LEFT JOIN pairs USING (item)
+QUALIFY row_number() OVER (PARTITION BY item ORDER BY similarity DESC, like_item) = 1
+"""

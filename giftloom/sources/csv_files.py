@@ -57,6 +57,11 @@ def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return lines.select(columns)
 
 
+def write_sheet(lines: DataFrame, path: str, name: str) -> None:
+    """Write the numbered ``lines`` of a sheet under the product team's headings, as ``read_sheet`` takes them."""
+    lines.withColumnsRenamed(SHEET_HEADERS[name]).write.options(header=True, quoteAll=True, **CSV_OPTIONS).csv(path)
+
+
 def read_accounts(spark: SparkSession, path: str) -> DataFrame:
     """A one-column list of accounts. A wrong header or a line that is no id fails the read."""
     reader = spark.read.schema(f"`{ACCOUNT_HEADER}` bigint")

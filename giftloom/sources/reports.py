@@ -1,14 +1,14 @@
 """The JSON reports from which the game's back end hands out gifts."""
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.times import epoch_seconds
 from giftloom.runtime import broadcast_if_small, local_frame
 from giftloom.sources.folders import Folder
-from giftloom.sources.stored import Commits
 
 EVENT_NAME = "gift_offer"
 EVENT_TYPE = "track"
@@ -19,7 +19,7 @@ DOCUMENT = (
 
 
 class ReportStore:
-    """Reports in one folder per report time. The newest commit in a folder is the report.
+    """Reports in one folder per report time, which holds the documents of that report and nothing else.
 
     A report is split into documents of about ``offers_per_document`` offers, so that no task and no reader
     has to hold all of it.
@@ -31,29 +31,31 @@ class ReportStore:
         self.offers_per_document = offers_per_document
 
     def publish(self, offers: DataFrame) -> None:
-        """Publish a report for each ``report_time`` in ``offers``, replacing any earlier one of that time."""
+        """Publish a report for each ``report_time`` in ``offers``, replacing any earlier one of that time.
+
+        The earlier one is first put away in a hidden archive, so a reader of the folder never finds both.
+        """
         draft = self.folder.draft()
         writer = self._documents(offers).write.partitionBy("report_time")
         writer.option("ignoreNullFields", False).json(draft.path)
         for report in draft.find("report_time=*"):
-            Commits(self.folder / report.name).commit(report, "report")
+            target = self.folder / report.name
+            if target.exists():
+                target.publish_as(self.folder / "_replaced" / report.name / uuid.uuid4().hex)
+            report.publish_as(target)
+
+    def location(self, report_time: datetime) -> Folder:
+        """The folder of the report of this time."""
+        return self.folder / f"report_time={time_label(report_time)}"
 
     def has(self, report_time: datetime) -> bool:
         """Whether a report of this time is published."""
-        return bool(self._current(report_time))
+        return self.location(report_time).exists()
 
     def read(self, report_time: datetime | None = None) -> DataFrame:
         """One row per offer of the report at ``report_time``, or of all reports."""
-        spark, paths = self.folder.spark, self._current(report_time)
-        reader = spark.read.schema(DOCUMENT).option("mode", "FAILFAST")
-        documents = reader.json(paths) if paths else local_frame(spark, [], DOCUMENT)
-        return documents.select("ts", "#event_name", "#type", F.inline("result")).toDF(
-            "ts", "event_name", "event_type", "account_id", "gifts_id", "avg_scores", "pred_proba", "ab_group"
-        )
-
-    def _current(self, report_time: datetime | None) -> list[str]:
-        commits = self.folder.find(f"report_time={time_label(report_time) if report_time else '*'}/commit=*")
-        return list({commit.parent.name: commit.path for commit in commits}.values())
+        reports = self.folder.find(f"report_time={time_label(report_time) if report_time else '*'}")
+        return read_reports(self.folder.spark, [report.path for report in reports])
 
     def _documents(self, offers: DataFrame) -> DataFrame:
         sizes = offers.groupBy("report_time").agg(
@@ -80,6 +82,15 @@ class ReportStore:
         )
 
 
+def read_reports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per offer in the documents of the given folders."""
+    reader = spark.read.schema(DOCUMENT).options(mode="FAILFAST", recursiveFileLookup=True)
+    documents = reader.json(paths) if paths else local_frame(spark, [], DOCUMENT)
+    return documents.select("ts", "#event_name", "#type", F.inline("result")).toDF(
+        "ts", "event_name", "event_type", "account_id", "gifts_id", "avg_scores", "pred_proba", "ab_group"
+    )
+
+
 def time_label(moment: datetime) -> str:
     """``moment`` as it appears in folder names, such as ``2020-11-01T10-00-00``."""
     text = moment.isoformat().replace(":", "-")

@@ -1,6 +1,8 @@
 """The purchase matrix as a wide CSV table: a line per account and a column per item.
 
-Item names that differ only in case cannot be Spark column names, so both directions work by position.
+Item names that differ only in case cannot be Spark column names, and a CSV parser takes only so many columns. Both
+directions therefore work on lines of text, by position. Only the item names, which every file starts with, are
+gathered in one place.
 """
 
 import csv
@@ -11,21 +13,21 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftloom.errors import BadInput, TooManyItems
-from giftloom.runtime import cached, collect_if_small, local_frame
-from giftloom.sources.csv_files import ACCOUNT_HEADER, CSV_OPTIONS, read_header, text_columns
+from giftloom.errors import BadInput
+from giftloom.runtime import cached, local_frame
+from giftloom.sources.csv_files import ACCOUNT_HEADER
 
-MAX_ITEM_COLUMNS = 20_000
 CELLS_PER_FILE = 2_000_000
 
+# The text up to the first line break outside quotes.
+FIRST_RECORD = r'\A(?:[^"\r\n]++|"[^"]*+")*+'
+
 
 def write_wide_matrix(matrix: DataFrame, path: str) -> None:
     """Write ``matrix`` as CSV files that each start with the header. Items are in code point order."""
     spark = matrix.sparkSession
     with cached(matrix.select("account_id", "item", "cnt")) as cells:
-        buyers = collect_if_small(cells.groupBy("item").count(), MAX_ITEM_COLUMNS)
-        if buyers is None:
-            raise TooManyItems(f"over {MAX_ITEM_COLUMNS} items do not fit a wide table; export it sparse")
+        buyers = cells.groupBy("item").count().toArrow()
         items = sorted(buyers["item"].to_pylist())
         needed = math.ceil(sum(buyers["count"].to_pylist()) / CELLS_PER_FILE)
         files = max(needed, spark.sparkContext.defaultParallelism)
@@ -76,27 +78,35 @@ def read_wide_matrix(spark: SparkSession, path: str) -> tuple[list[str], DataFra
 
     Reading fails on a value that is no whole number, a line of another length, or a file with another header.
     """
-    header = read_header(spark, path)
+    header, lines = _header_and_lines(spark, path)
     if header[0] != ACCOUNT_HEADER:
         raise BadInput(f"the header of {path} does not start with {ACCOUNT_HEADER}")
-    items = header[1:]
-    spans_lines = any("\n" in item or "\r" in item for item in items)
-    records = (
-        spark.read.schema(text_columns(len(header)))
-        .options(mode="FAILFAST", multiLine=spans_lines, **CSV_OPTIONS)
-        .csv(path)
-        .select(F.array("*").alias("texts"))
-    )
-    # Each record explodes into itself, or a header into nothing. Unlike a filter, this parses it only once.
-    parsed = (
-        F.when(~F.col("texts")[0].eqNullSafe(ACCOUNT_HEADER), F.array(_whole_numbers(F.col("texts"))))
-        .when(F.col("texts") != _text_array(header), F.raise_error(f"the files of {path} have different headers"))
-    )
-    lines = records.select(F.explode(parsed).alias("numbers"))
+    items, texts = header[1:], F.col("texts")
+    wrong_length = F.raise_error(f"a line of {path} is not as long as the header")
+    parsed = F.when(F.size(texts) == len(header), _whole_numbers(texts)).otherwise(wrong_length)
+    # Each line explodes into itself, so that no later filter or projection parses it again.
+    lines = lines.select(F.split("value", ",").alias("texts")).select(F.explode(F.array(parsed)).alias("numbers"))
     counts = F.slice("numbers", 2, len(items))
     return items, lines.select(F.col("numbers")[0].alias("account_id"), counts.alias("counts"))
 
 
+def _header_and_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The names in one file's header, and the lines of all files but those that repeat it or are empty."""
+    lines, value = spark.read.text(path), F.col("value")
+    first = lines.first()
+    if first is None or not first.value:
+        raise BadInput(f"{path} has no header")
+    header = first.value
+    if header.count('"') % 2:
+        # A name holds a line break, so only the start of a whole file tells the header from the lines.
+        files = spark.read.text(path, wholetext=True).withColumn("value", F.ltrim(value, F.lit("\N{BYTE ORDER MARK}")))
+        header = files.select(F.regexp_extract(value, FIRST_RECORD, 0)).first()[0]
+        other = F.raise_error(f"the files of {path} have different headers")
+        rest = F.when(value.startswith(header), F.substr(value, F.lit(len(header) + 1))).otherwise(other)
+        lines = files.where(value != "").select(F.explode(F.split(rest, r"[\r\n]+")).alias("value"))
+    return next(csv.reader(io.StringIO(header, newline=""))), lines.where(~value.isin(header, ""))
+
+
 def read_wide_cells(spark: SparkSession, path: str) -> DataFrame:
     """The values of a wide table that are not 0, as ``account_id``, ``item`` and ``cnt``."""
     items, accounts = read_wide_matrix(spark, path)
@@ -112,11 +122,11 @@ def _text_array(texts: list[str]) -> Column:
 
 
 def _whole_numbers(texts: Column) -> Column:
-    """Parse a list of whole numbers, accepting the trailing ``.0`` that spreadsheets add."""
+    """Parse a list of whole numbers, accepting the quotes and the trailing ``.0`` that spreadsheets add."""
     plain = texts.try_cast("array<bigint>")
 
     def strictly(text: Column) -> Column:
         problem = F.concat_ws(" ", F.lit("not a whole number:"), text)
-        return F.coalesce(F.regexp_replace(text, r"\.0+\z", "").try_cast("bigint"), F.raise_error(problem))
+        return F.coalesce(F.regexp_replace(text, r'\A"|(\.0+)?"?\z', "").try_cast("bigint"), F.raise_error(problem))
 
     return F.when(F.exists(plain, F.isnull), F.transform(texts, strictly)).otherwise(plain)

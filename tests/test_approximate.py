@@ -5,15 +5,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from giftloom.models import pairs
 from giftloom.models.als import fit_als
-from giftloom.models.search import ClusteredSearch, ExactSearch
+from giftloom.models.search import ClusteredSearch, Clusters, ExactSearch
 from giftloom.operators import scoring, sketches
 from giftloom.plans.purchases import rated_matrix
 from giftloom.queries import approximate
 from giftloom.queries.audience_sql import LOGINS, PAYERS
 from giftloom.queries.offers_sql import MEAN_SCORES, PAIR_SCORES, SHORTLISTS
 from giftloom.queries.purchases_sql import ITEM_RANKING, MATRIX
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(params=["medium", "awkward"])
@@ -37,6 +38,14 @@ def test_approximate_shortlists(spark, tables):
     assert (in_order.groupby("account_id").cumcount() + 1 == in_order.rank_no).all()
 
 
+def test_approximate_lists_are_the_same_when_accounts_travel_to_the_clusters(spark, small, setting, monkeypatch):
+    monkeypatch.setattr(scoring, "CLUSTER_SAMPLE", 200)
+    expected = approximate.approx_top50_unseen(spark, small.folder).toArrow()
+    setting(pairs.MAX_ITEM_BYTES, 8000)
+    monkeypatch.setattr(pairs, "ACCOUNTS_PER_TILE", 60)
+    assert_same_rows(approximate.approx_top50_unseen(spark, small.folder), expected)
+
+
 def test_approximate_search_of_an_als_model(medium):
     cells = rated_matrix(medium)
     model = fit_als(cells)
@@ -54,7 +63,8 @@ def test_effort_trades_scored_pairs_for_recall():
     items = pa.table({"item": names, "features": list(features), "bias": random.random(5000)})
     accounts, seen = np.c_[random.normal(size=(200, 11)), np.ones(200)], random.integers(200 * 5000, size=100_000)
     exact, _ = ExactSearch(items, 10).search(accounts, seen)
-    quick, thorough = ClusteredSearch(items, 10, scoring.DEFAULT_EFFORT), ClusteredSearch(items, 10, 3.0)
+    efforts = scoring.DEFAULT_EFFORT, 3.0
+    quick, thorough = (ClusteredSearch(items, 10, Clusters(items, 5000, effort)) for effort in efforts)
     assert np.array_equal(thorough.search(accounts, seen)[0], exact)
     assert np.mean([np.isin(*lists).mean() for lists in zip(quick.search(accounts, seen)[0], exact)]) >= 0.9
     assert quick.scored_pairs < min(thorough.scored_pairs, 0.2 * 200 * 5000)

@@ -3,13 +3,15 @@
 import csv
 import json
 import math
+import os
+import time
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from giftloom.errors import BadInput, TooManyItems
+from giftloom.errors import BadInput
 from giftloom.plans import upkeep
 from giftloom.plans.purchases import export_wide
 from giftloom.runtime import local_frame
@@ -41,6 +43,17 @@ def test_exported_events_survive_unchanged_and_load_once(spark, folder, tmp_path
     assert rows_of(as_input) == rows_of(loader.read())
 
 
+def test_an_old_export_is_loaded_and_adds_nothing_when_delivered_again(spark, folder, tmp_path):
+    def deliver(name, days_old):
+        (inbox / name).write_text(",".join(EXPORT_HEADER) + "\n1,2020-09-01 10:00:00,2020-09-01,login,,,\n")
+        os.utime(inbox / name, (time.time() - days_old * 86_400,) * 2)
+        return ExportLoader(folder).catch_up(stream_exports(spark, str(inbox))).count()
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert [deliver("new.csv", 0), deliver("old.csv", 30), deliver("old.csv", 0)] == [1, 2, 2]
+
+
 def test_lines_that_do_not_fit_are_set_aside(spark, folder, tmp_path):
     good = "1,2020-09-01 10:00:00.5,2020-09-01,login,,,"
     bad = ["x" + good, "1,noon,2020-09-01,login,,,", "1,2020-09-01", good + ",extra", good.replace("login", "")]
@@ -98,14 +111,15 @@ def test_a_new_wide_export_replaces_the_old_one(spark, workspace):
     assert rows_of(wide_matrix.read_wide_cells(spark, path)) == [(2, "new", 3)]
 
 
-def test_a_matrix_with_too_many_items_is_not_written_wide(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(wide_matrix, "MAX_ITEM_COLUMNS", 1)
-    with pytest.raises(TooManyItems):
-        wide_matrix.write_wide_matrix(local_frame(spark, [(1, "a", 1), (1, "b", 1)], schemas.MATRIX), str(tmp_path))
+@pytest.mark.parametrize("name", ["item {}", 'line\r\nbreak, "{}"'])
+def test_more_items_than_a_csv_parser_takes_survive_export_and_import(spark, tmp_path, name):
+    cells = [(number % 3, name.format(number), number + 1) for number in range(25_000)]
+    wide_matrix.write_wide_matrix(local_frame(spark, cells, schemas.MATRIX), str(tmp_path / "wide"))
+    assert rows_of(wide_matrix.read_wide_cells(spark, str(tmp_path / "wide"))) == sorted(cells)
 
 
 def test_wide_files_from_spreadsheets_are_read(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text("\N{BYTE ORDER MARK}#account_id,a,A\r\n1,2.0,0.0\r\n2,0,5\r\n")
+    (tmp_path / "wide.csv").write_text('\N{BYTE ORDER MARK}#account_id,a,A\r\n1,2.0,0.0\r\n2,0,"5"\r\n')
     assert rows_of(wide_matrix.read_wide_cells(spark, str(tmp_path))) == [(1, "a", 2), (2, "A", 5)]
 
 
@@ -157,7 +171,7 @@ def test_a_missing_json_ledger_is_empty_but_a_damaged_one_fails(spark, tmp_path)
 def test_report_envelope(spark, folder):
     ReportStore(folder).publish(local_frame(spark, [(7, AS_OF, ["007"], math.nan, None, "A")], schemas.OFFER_LOG))
     offer = {"#account_id": "7", "gifts_id": ["007"], "avg_scores": None, "pred_proba": None, "group": "A"}
-    assert json_lines(folder.path, "report_time=2020-11-01T10-00-00/*/part-*") == [
+    assert json_lines(folder.path, "report_time=2020-11-01T10-00-00/part-*") == [
         {"result": [offer], "#event_name": "gift_offer", "#type": "track", "ts": 1604224800}
     ]
 
@@ -168,7 +182,10 @@ def test_publishing_again_replaces_only_that_report(spark, folder):
 
     reports, same_second = ReportStore(folder, offers_per_document=10), at("11-01 10:00:00.25")
     reports.publish(offers(range(100), AS_OF).union(offers([1], same_second)))
-    assert max(len(document["result"]) for document in json_lines(folder.path, "report_time=*/*/part-*")) <= 25
+    assert max(len(document["result"]) for document in json_lines(folder.path, "report_time=*/part-*")) <= 25
     reports.publish(offers([2], AS_OF))
     assert rows_of(reports.read().select("account_id")) == [("1",), ("2",)]
+    plain = spark.read.option("recursiveFileLookup", True).json(reports.location(AS_OF).path)
+    assert rows_of(plain.select("result.#account_id")) == [(["2"],)]
+    assert spark.read.json(folder.path).count() == 2
     assert rows_of(reports.read(same_second).select("account_id")) == [("1",)]

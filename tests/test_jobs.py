@@ -7,11 +7,12 @@ from py4j.protocol import Py4JJavaError
 
 from giftloom import cli
 from giftloom.errors import BadInput, MissingModel, OutOfOrder
-from giftloom.models.store import ModelStore
+from giftloom.models.store import ModelStore, factor_tables
 from giftloom.models.tuning import Grid
 from giftloom.operators.scoring import classified
 from giftloom.plans import candidates, daily, prediction, training, upkeep
-from giftloom.plans.purchases import catalogue_of
+from giftloom.plans.purchases import catalogue_of, matrix_of
+from giftloom.queries.offers import job_statuses, rollback_model
 from giftloom.sources.event_exports import write_exports
 from giftloom.sources.inputs import Inputs
 from giftloom.sources.wide_matrix import read_wide_cells
@@ -44,8 +45,9 @@ def test_a_missing_ledger_is_empty_but_a_damaged_one_fails(spark, tmp_path, work
     (tmp_path / "cooldown_ledger.parquet").write_text("not a Parquet file")
     with pytest.raises(Py4JJavaError):
         candidates.build_candidates(tables, workspace, AS_OF)
-    assert candidates.build_candidates(inputs, workspace, AS_OF) == ("candidates", True, 1, "")
-    (file,) = Path(candidates.candidate_list(workspace, AS_OF)).glob("*.csv")
+    status = candidates.build_candidates(inputs, workspace, AS_OF)
+    assert status == ("candidates", True, 1, "", candidates.candidate_list(workspace, AS_OF))
+    (file,) = Path(status.location).glob("*.csv")
     assert file.read_text() == "#account_id\n1\n"
     assert [row[1] for row in rows_of(workspace.statuses().select("time", "succeeded"))] == [False, True]
 
@@ -148,6 +150,65 @@ def test_training_promotes_only_what_it_finished(spark, small, workspace, tmp_pa
     assert failure.time is not None
 
 
+def test_training_on_cells_without_a_rating_gives_a_record(spark, tmp_path, workspace):
+    assert training.train(game(spark, tmp_path, []), workspace, TINY_GRID).succeeded
+    assert rows_of(training.training_runs(workspace)) == [(1, "Production", 3, 1, 3, 0, 4, 0.1, 1.0, 2, 0.0)]
+
+
+@pytest.fixture
+def two_versions(spark, tmp_path):
+    """Version 9 likes the items in the order a, b, c and knows two accounts; version 10 has them reversed and one."""
+    orders = {9: "cba", 10: "abc"}
+    items = [(item, version, [weight], 0.0) for version in orders for weight, item in enumerate(orders[version])]
+    accounts = [(1, 9, [1.0], 0.0), (2, 9, [1.0], 0.0), (1, 10, [1.0], 0.0)]
+    return game(spark, tmp_path, [], item_factors=items, player_factors=accounts, score_requests=[(1,), (1,), (2,)])
+
+
+def test_after_a_rollback_the_newer_version_serves_only_by_name(spark, two_versions):
+    assert [row[:4] for row in rows_of(rollback_model(spark, two_versions.folder))] == [
+        ("named", "1", 10, ["c", "b", "a"]),
+        ("promoted", "1", 9, ["a", "b", "c"]),
+        ("promoted", "2", 9, ["a", "b", "c"]),
+    ]
+
+
+def test_the_command_line_rolls_back_and_names_versions_and_outputs(spark, two_versions, workspace, tmp_path, capsys):
+    def run(*arguments):
+        cli.main([*arguments, "--data", two_versions.folder, "--workspace", workspace.folder.path])
+        return json.loads(capsys.readouterr().out.splitlines()[-1])
+
+    store = workspace.models()
+    assert store.adopt(factor_tables(two_versions).all(), matrix_of(two_versions)) == [9, 10]
+    factors = files_in(workspace, "models/gift_ranker")
+    assert [run("promote", version)["succeeded"] for version in ("9", "11")] == [True, False]
+    assert not run("predict", "--model", "11")["succeeded"] and workspace.ledger.latest() is None
+    location = run("predict", "--model", "10", "--output", str(tmp_path / "elsewhere"))["location"]
+    assert location.startswith(str(tmp_path / "elsewhere"))
+    assert rows_of(spark.read.json(location).select("result.#account_id")) == [(["1"],)]
+    assert rows_of(store.registered().select("version_text", "stage")) == [("10", "Archived"), ("9", "Production")]
+    assert files_in(workspace, "models/gift_ranker") == factors
+
+
+def test_a_scheduler_gets_three_failures_on_a_day_without_candidates(spark, tmp_path):
+    inputs = game(spark, tmp_path, [], cooldown_ledger=[(1, None), (2, day("10-01"))])
+    assert rows_of(job_statuses(spark, inputs.folder)) == [(call, False, 0, 1) for call in (1, 2, 3)]
+
+
+def test_the_drafted_catalogue_adopts_the_proposals_and_can_be_loaded(spark, tmp_path, workspace):
+    odd = ' "odd",\n\\'
+    baskets = {1: f"a\tb\tc\tpair\t{odd}", 2: "a\tpair", 3: "alone\tback\tback*-1"}
+    events, sheet = [purchase(*basket) for basket in baskets.items()], numbered(*[(f"shop_{x}", x * 2) for x in "abcd"])
+    inputs = write_tables(spark, tmp_path, game_events=events, item_catalogue=sheet)
+    proposals, path = upkeep.draft_catalogue(inputs, workspace)
+    assert rows_of(proposals) == [
+        (f"shop_{odd}", 1, "shop_b", 1.0, "bb"),
+        ("shop_alone", 1, None, None, None),
+        ("shop_pair", 2, "shop_a", 1.0, "aa"),
+    ]
+    drafted = catalogue_of(Inputs(spark, "unused", {"item_catalogue": path})).select("item", "fine_class")
+    assert rows_of(drafted) == [(f"shop_{odd}", "bb"), *[line[1:] for line in sheet], ("shop_pair", "aa")]
+
+
 def test_an_update_takes_in_new_players_and_keeps_the_tuned_penalty(spark, small, workspace, tmp_path):
     events, sheet = rows_of(small["game_events"].where("part_date < '2020-10-01'")), rows_of(small["item_catalogue"])
     earlier = write_tables(spark, tmp_path, game_events=events, item_catalogue=sheet)
@@ -197,7 +258,7 @@ def test_the_command_line_serves_a_list_and_exports_the_ledger(spark, tmp_path,
     status = run("predict", "--model", "supplied", "--event-name", "welcome", *tables)
     assert (status["rows"], status["detail"]) == (1, "1 of 2 accounts had no pick")
     assert rows_of(workspace.reports.read().select("event_name")) == [("welcome",)]
-    assert rows_of(spark.read.text(run("export", "ledger")["detail"])) == [('{"1":"","2":"2020-10-30"}',)]
+    assert rows_of(spark.read.text(run("export", "ledger")["location"])) == [('{"1":"","2":"2020-10-30"}',)]
     assert run("query", "payer_register")["rows"] == run("backfill", "payers")["rows"] == 1
 
 
@@ -211,5 +272,5 @@ def test_the_command_line_follows_loaded_exports_with_a_stream(spark, tmp_path,
         write_exports(inputs["game_events"], str(tmp_path / "inbox" / delivery))
         run("ingest", "--exports", str(tmp_path / "inbox"))
         assert run("stream", "matrix", "--table", f"game_events={home}/ingest/events")["rows"] == 3
-    exported = run("export", "wide", "--matrix", f"{home}/live/matrix/matrix")["detail"]
+    exported = run("export", "wide", "--matrix", f"{home}/live/matrix/matrix")["location"]
     assert rows_of(read_wide_cells(spark, exported)) == [(account, "shop_seen", 2) for account in (1, 2, 3)]

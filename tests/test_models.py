@@ -4,13 +4,15 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 
+from giftloom.errors import NotConverged
 from giftloom.models import bpr, broadcast_training, logistic, pairs, tuning
-from giftloom.models.als import fit_als
+from giftloom.models.als import AlsSettings, fit_als
 from giftloom.models.ascent import Settings
 from giftloom.models.broadcast_training import BroadcastTraining
 from giftloom.models.factors import FactorModel
-from giftloom.models.fold_in import fold_in
+from giftloom.models.fold_in import fold_in, fold_in_items
 from giftloom.models.store import factor_tables
 from giftloom.models.tiled_training import TiledTraining
 from giftloom.models.training import fit, start_training
@@ -177,15 +179,26 @@ def test_training_in_tiles_takes_the_same_steps(spark, two_tastes, use_tiles):
     assert np.allclose(tiled_scores, scores, rtol=1e-9)
 
 
-def test_ranking_is_learned_in_tiles(two_tastes, use_tiles):
+def test_a_fresh_fit_is_the_same_in_tiles(two_tastes, use_tiles):
+    expected = Dense(two_tastes, logistic.fit_logistic(two_tastes, iterations=2, seed=3)).scores()
+    use_tiles()
+    assert np.allclose(Dense(two_tastes, logistic.fit_logistic(two_tastes, iterations=2, seed=3)).scores(), expected)
+
+
+def test_the_same_ranking_is_learned_without_a_broadcast(two_tastes, use_tiles):
+    expected = Dense(two_tastes, bpr.fit_bpr(two_tastes, Settings(4, 0.01, 1.0), iterations=3)).scores()
     use_tiles()
     dense = Dense(two_tastes, bpr.fit_bpr(two_tastes, Settings(4, 0.01, 1.0), iterations=3))
+    assert np.allclose(dense.scores(), expected)
     assert dense.scores()[dense.ratings > 0].mean() > dense.scores()[dense.ratings == 0].mean() + 0.5
 
 
 def test_the_grid_is_searched_in_tiles(two_tastes, use_tiles, folder):
+    grid = Grid((4,), (0.1,), (1e30, 1), (1,))
+    expected = tuning.grid_search(two_tastes, folder / "broadcast", grid)
     use_tiles()
-    diverged, sound = tuning.grid_search(two_tastes, folder, Grid((4,), (0.1,), (1e30, 1), (1,)))
+    diverged, sound = tuning.grid_search(two_tastes, folder, grid)
+    assert [diverged, sound] == expected
     tests = with_holdout(two_tastes).where("is_test").groupBy("account_id").count().toPandas()
     assert diverged.hits == 0 < sound.hits <= sound.possible == tests["count"].clip(upper=3).sum()
 
@@ -216,6 +229,28 @@ def test_folded_in_accounts_sit_at_their_maximum(request, tables):
     assert [(account,) for account in accounts] == rows_of(missing)
 
 
+def test_an_unfinished_fold_in_raises(spark, two_tastes, use_tiles, monkeypatch):
+    monkeypatch.setattr("giftloom.models.fold_in.MAX_STEPS", 1)
+    model = random_model(spark, range(-5, 30))
+    with pytest.raises(PythonException, match="not at their maximum"):
+        fold_in(model, two_tastes).collect()
+    use_tiles()
+    with pytest.raises(NotConverged):
+        fold_in(model, two_tastes)
+
+
+def test_folded_in_items_sit_at_their_maximum(spark, two_tastes):
+    model = random_model(spark, [*range(-5, 30), 2**62, 99])
+    folded = fold_in_items(replace(model, items=model.items.where("item > 'item1'")), two_tastes)
+    dense = Dense(two_tastes, replace(model, items=folded))
+    assert np.abs(dense.slopes().T @ dense.x - 0.1 * dense.y).max() < 1e-4
+    assert np.abs(dense.slopes().sum(axis=0)).max() < 1e-4
+    fits = dense.ratings * dense.scores() - (1 + dense.ratings) * np.logaddexp(0, dense.scores())
+    items, counts, objectives = zip(*rows_of(folded.select("item", "rated_accounts", "objective")))
+    assert (items, counts) == (("item0", "item1"), (15, 14))
+    assert list(objectives) == pytest.approx(fits.sum(axis=0) - 0.05 * (dense.y**2).sum(axis=1))
+
+
 def test_folding_in_keeps_the_stored_accounts(small, workspace):
     model, store = factor_tables(small).newest(), workspace.models()
     newcomers = add_newcomers(small, store, model).select(model.accounts.columns)
@@ -231,7 +266,7 @@ def test_grid_search_counts_the_hits_of_separate_fits(cells, folder):
     for trial in (trials[0], trials[-1]):
         dense = Dense(training_cells, logistic.fit_logistic(training_cells, trial.settings, trial.iterations))
         picks = np.argsort(-np.where(dense.ratings > 0, -np.inf, dense.scores()), axis=1)[:, :3]
-        assert trial.hits == pytest.approx(np.take_along_axis(is_test, picks, axis=1).sum(), abs=1)
+        assert trial.hits == np.take_along_axis(is_test, picks, axis=1).sum()
         assert trial.possible == np.minimum(is_test.sum(axis=1), 3).sum()
 
 
@@ -262,8 +297,7 @@ def test_the_default_grid_and_its_winner():
 
 
 def test_a_diverged_fit_has_no_hits(cells, folder):
-    with pytest.warns(RuntimeWarning):
-        diverged, sound = tuning.grid_search(cells, folder, Grid((4,), (0.1,), (1e30, 1), (3,)))
+    diverged, sound = tuning.grid_search(cells, folder, Grid((4,), (0.1,), (1e30, 1), (3,)))
     assert diverged.hits == 0 < sound.hits
 
 
@@ -277,6 +311,18 @@ def test_als_scores_zero_without_a_rating(spark):
     assert Dense(unrated, fit_als(unrated)).scores().tolist() == [[0.0]]
 
 
+def test_als_solves_the_normal_equations_of_both_sides_from_partial_sums(two_tastes, monkeypatch):
+    def solved(others, ratings):
+        weights = np.where(ratings > 0, 6 + 5 * ratings, 1)
+        matrices = others.T * weights[:, None] @ others + 0.5 * (ratings > 0).sum(axis=1)[:, None, None] * np.eye(3)
+        return np.linalg.solve(matrices, (weights * (ratings > 0) @ others)[..., None])[..., 0]
+
+    monkeypatch.setattr("giftloom.models.als.ACCOUNTS_PER_STEP", 3)
+    first, second = (Dense(two_tastes, fit_als(two_tastes, AlsSettings(3, iterations=count))) for count in (1, 2))
+    assert np.allclose(second.y, solved(first.x, first.ratings.T), atol=1e-6)
+    assert np.allclose(second.x, solved(second.y, first.ratings), atol=1e-6)
+
+
 def test_every_learned_model_beats_popularity(spark, medium):
     results = {row.algorithm: row for row in queries.compare_algorithms(spark, medium.folder).collect()}
     ((accounts, hits, possible, _),) = rows_of(run_sql(evaluation_sql.POPULARITY_PRECISION, medium.folder))

@@ -10,6 +10,7 @@ from giftloom.operators import affinity, cycles, event_log, matrix, offers, outc
 from giftloom.operators.sheets import clean_gift_map
 from giftloom.plans import candidates
 from giftloom.plans.purchases import catalogue_of, matrix_of, rated_matrix
+from giftloom.queries.evaluation import popularity_precision
 from giftloom.runtime import MAX_BROADCAST_KEYS, broadcast_if_small, prefilter
 from giftloom.sources import schemas
 from giftloom.sources.inputs import Inputs
@@ -68,6 +69,10 @@ def test_scoring_makes_no_row_per_pair(small, plan_of):
     assert "MapInArrow" in plan and "Window" not in plan
 
 
+def test_popularity_needs_no_python_and_no_product(spark, small, plan_of):
+    assert not re.findall("Arrow|Python|Cartesian|NestedLoop", plan_of(popularity_precision(spark, small.folder)))
+
+
 def test_only_small_tables_are_broadcast(spark, plan_of, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting(MAX_BROADCAST_KEYS, 10)
@@ -78,13 +83,12 @@ def test_only_small_tables_are_broadcast(spark, plan_of, setting):
 
 
 def test_the_candidate_job_opens_only_the_partitions_that_it_needs(spark, tmp_path, workspace):
-    events = [login(1, "11-01 09:00"), login(2, "11-01 09:00"), payment(2, "09-01"), login(1, "09-01"), purchase(1, "")]
+    events = [login(1, "11-01 09:00", filed="09-01"), login(2, "11-01 09:00"), payment(2, "09-01"), purchase(1, "")]
     tables = write_tables(spark, tmp_path, game_events=events, players=[(1, at("01-01")), (2, at("01-01"))])
     tables["game_events"].write.partitionBy(schemas.EVENT_PARTITIONS).parquet(str(tmp_path / "log"))
-    for name in ("login", "diamond_consume"):
-        # The damage is made up for the test: opening one of these files would fail the job.
-        (file,) = tmp_path.glob(f"log/part_date=2020-09-01/part_event={name}/*.parquet")
-        file.write_text("not a Parquet file")
+    # The damage is made up for the test: opening this file would fail the job.
+    (file,) = tmp_path.glob("log/*/part_event=diamond_consume/*.parquet")
+    file.write_text("not a Parquet file")
     inputs = Inputs(spark, tables.folder, {"game_events": str(tmp_path / "log")})
-    assert candidates.build_candidates(inputs, workspace, AS_OF, login_days=3).succeeded
+    assert candidates.build_candidates(inputs, workspace, AS_OF).succeeded
     assert rows_of(candidates.read_candidates(workspace, AS_OF).select("account_id")) == [(1,)]

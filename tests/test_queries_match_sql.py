@@ -52,6 +52,7 @@ STATEMENTS = {
     offers.eligibility_reasons: offers_sql.ELIGIBILITY_OUTCOMES,
     offers.gift_labels: offers_sql.GIFT_LABELS,
     offers.gift_map_gaps: offers_sql.NEEDED_LABELS,
+    offers.job_statuses: offers_sql.STATUSES_OF_A_DAY,
     offers.popular_fallback: offers_sql.POPULAR_FALLBACK,
     offers.replay_daily_runs: offers_sql.REPLAYED_OFFERS,
     offers.score_tiers: offers_sql.SCORE_TIERS,
@@ -63,8 +64,10 @@ STATEMENTS = {
     outcomes.offer_claims: outcomes_sql.CLAIMS,
     outcomes.offer_funnel: outcomes_sql.FUNNEL,
     outcomes.offer_rule_audit: outcomes_sql.RULE_VIOLATIONS,
+    outcomes.offered_class_uptake: outcomes_sql.CLASS_UPTAKE,
     purchases.catalogue_coverage: purchases_sql.LISTED_SHARE,
     purchases.co_purchased_items: purchases_sql.SIMILAR_ITEMS,
+    purchases.draft_catalogue_update: purchases_sql.PROPOSED_CLASSES,
     purchases.interaction_matrix: purchases_sql.MATRIX,
     purchases.item_purchase_ranking: purchases_sql.ITEM_RANKING,
     purchases.merge_matrix_increments: purchases_sql.DATED_MATRIX,
