@@ -7,7 +7,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+from giftloom.models.draws import GOLDEN, mix
 
 # Spans up to this length are hashed all at once, eight bytes at a time; the rare longer ones singly.
 SHORT_SPAN = 64
@@ -82,16 +82,6 @@ def is_word_byte(data: np.ndarray) -> np.ndarray:
     return (data != 32) & (data - np.uint8(9) > 4)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a one-to-one scramble of unsigned 64-bit numbers."""
-    values = values ^ (values >> 30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> 27
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> 31
-    return values
-
-
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

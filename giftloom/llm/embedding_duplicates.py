@@ -150,9 +150,8 @@ def _join_in_tiles(vectors: DataFrame, space: Subspaces, min_cosine: float, cell
     # A host part meets itself in the same tile as the part after it, which saves sending it once more.
     met = F.when(F.col("at_home"), F.greatest(host_parts + guest_parts, F.col("part") + 2)).otherwise(host_parts)
     seated = parted.withColumn("with", F.explode(F.array_remove(F.sequence(F.lit(0), met - 1), F.col("part"))))
-    tiles = seated.select(
-        *vectors.columns, *CELL, "part", F.least("part", "with").alias("host"), F.greatest("part", "with").alias("guest")
-    )
+    sides = F.least("part", "with").alias("host"), F.greatest("part", "with").alias("guest")
+    tiles = seated.select(*vectors.columns, *CELL, "part", *sides)
     return tiles.groupBy(*CELL, "host", "guest").applyInArrow(
         lambda tile: _link_tile(tile, space, min_cosine), "node long, links long, other long"
     )

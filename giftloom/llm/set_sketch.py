@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from giftloom.llm import buffers
-from giftloom.llm.buffers import GOLDEN, mix
+from giftloom.models.draws import GOLDEN, mix
 
 # The paper's settings for registers of two bytes: the base of the logarithm and the rate of the draws.
 BASE = 1.001

@@ -20,7 +20,8 @@ def shingles(text, size=4):
 def brute_force(rows):
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     pairs = [(a, b) for a, b in combinations(sets, 2) if not sets[a].isdisjoint(sets[b])]
-    least = least_reachable(sets, [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    least = least_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets)
 
 
@@ -29,7 +30,8 @@ def sketches_of(*sets):
 
 
 def test_shingle_sets_of_odd_texts():
-    texts = [text or "" for text in ODD_TEXTS] + ["a b " * 50, "A B C D a b c d", "x" * 99 + "y a b c " + "x" * 100 + " a b c"]
+    texts = [text or "" for text in ODD_TEXTS] + ["a b " * 50, "A B C D a b c d"]
+    texts.append("x" * 99 + "y a b c " + "x" * 100 + " a b c")
     assert set_sketch.shingle_sets(pa.array(texts), 4).sizes.tolist() == [len(shingles(text)) for text in texts]
 
 
