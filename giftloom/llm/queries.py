@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, as a function of a session and a folder of tables."""
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     The pages carry no time of their own, so they count as captured when the archives are written.
     """
     folder = Folder(spark, scratch_path(spark, "archives"))
-    warc.write_archives(read_table(spark, data_dir, "pages"), folder, captured=F.current_timestamp())
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, captured=F.lit(datetime.now(UTC)))
     return capture_index.capture_histories(warc.read_archives(folder, payloads=False)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_no"
     )

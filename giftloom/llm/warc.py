@@ -53,7 +53,8 @@ def write_archives(
     """Write a record for each row of ``page_id, url, html`` into the new ``folder``, which appears whole or not at all.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest id is a response and the
-    others revisit it. ``captured`` gives each page's time. An archive holds about ``archive_megabytes`` of payload.
+    others revisit it. ``captured`` gives each page's time, and must give the same whenever it is evaluated. An archive
+    holds about ``archive_megabytes`` of payload.
 
     A null page is empty, a null or empty URL ``about:blank``, and a null time the start of 1970. White space,
     controls and other than ASCII in a URL are percent-encoded. A null id counts as the least. Repeated rows each get
