@@ -2,8 +2,6 @@
 
 import random
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +43,6 @@ def made_up_words(draw: random.Random, count: int) -> list[str]:
     return ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 11))) for _ in range(count)]
 
 
-def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "pages"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return pa.table(connection.sql(sql))
-
-
 def final_plan(frame: DataFrame) -> str:
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from giftloom.llm import queries
+from giftloom.llm.__main__ import main
 from giftloom.llm.url_filter import Rule, Vocabulary, judge_urls
 from giftloom.runtime import local_frame
 from tests.llm.support import final_plan, with_columns_named
@@ -79,3 +80,8 @@ def test_the_query_searches_once_and_neither_shuffles_nor_reads_the_pages(spark)
     plan = final_plan(verdicts)
     assert "Exchange" not in plan and "html" not in plan and plan.count("search(") == 1
     assert verdicts.count() == 250
+
+
+def test_the_command_line_writes_the_verdicts(spark, tmp_path):
+    main(["url_verdicts", "--data", sample_tables("sf0.001"), "--output", str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).where("verdict IN ('allow', 'block')").count() == 50

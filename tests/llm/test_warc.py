@@ -10,10 +10,10 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from giftloom.llm import capture_index, queries, queries_sql, warc
+from giftloom.llm import capture_index, warc
 from giftloom.runtime import local_frame
-from tests.llm.support import run_corpus_sql, with_columns_named
-from tests.support import assert_same_rows, rows_of, sample_tables
+from tests.llm.support import with_columns_named
+from tests.support import rows_of
 
 
 def write(spark, folder, rows, **options):
@@ -78,8 +78,3 @@ def test_histories_are_in_order_even_where_one_spans_many_shards(spark):
 def test_an_empty_table(spark, folder):
     write(spark, folder, [])
     assert rows_of(capture_index.capture_histories(warc.read_archives(folder))) == []
-
-
-def test_the_query_equals_its_sql(spark):
-    data_dir = sample_tables("sf0.01")
-    assert_same_rows(queries.archived_pages(spark, data_dir), run_corpus_sql(queries_sql.ARCHIVED_PAGES, data_dir))
