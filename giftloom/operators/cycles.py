@@ -47,6 +47,12 @@ def list_offers(accounts: DataFrame) -> DataFrame:
     )
 
 
+def logins_seen_by(events: DataFrame, first_run: datetime, last_run: datetime) -> DataFrame:
+    """The logins that fall into the window of some daily run from ``first_run`` to ``last_run``."""
+    start = local_time(first_run) - hours(rules.ACTIVE_HOURS)
+    return login_times(events).where(F.col("event_time").between(start, local_time(last_run)))
+
+
 def offers_of_daily_runs(
     events: DataFrame, players: DataFrame, servable: DataFrame, first_run: datetime, last_run: datetime
 ) -> DataFrame:
@@ -57,8 +63,7 @@ def offers_of_daily_runs(
     first, login = local_time(first_run), F.col("event_time")
     run_on_login_day = first + F.make_dt_interval(days_between(first, login))
     visits = (
-        login_times(events)
-        .where(login.between(first - hours(rules.ACTIVE_HOURS), local_time(last_run)))
+        logins_seen_by(events, first_run, last_run)
         .withColumn("judged", F.explode(F.array(run_on_login_day, run_on_login_day + hours(24))))
         .where(F.col("judged").between(first, local_time(last_run)))
         .where(login.between(F.col("judged") - hours(rules.ACTIVE_HOURS), F.col("judged")))

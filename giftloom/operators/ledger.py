@@ -13,6 +13,7 @@ from giftloom import rules
 from giftloom.functions.times import days_between, local_time
 from giftloom.operators.audience import login_times
 from giftloom.operators.timeline import next_time
+from giftloom.runtime import prefilter
 
 
 def unexpired(ledger: DataFrame, as_of: datetime) -> DataFrame:
@@ -65,7 +66,7 @@ def rebuild(offer_log: DataFrame, events: DataFrame, as_of: datetime) -> DataFra
     """The ledger that follows from the offers delivered and the logins made up to ``as_of``."""
     offers = _latest(offer_log, "report_time", as_of, "report_time")
     logins = login_times(events).where(F.col("event_time") <= local_time(as_of))
-    claims = next_time(offers, logins, "claim_time")
+    claims = next_time(offers, prefilter(logins, offers.select("account_id")), "claim_time")
     return unexpired(claims.withColumn("claimed_date", F.to_date("claim_time")), as_of)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from giftloom.functions.draws import chance
 from giftloom.operators.ordering import number_as_stored, number_rows, number_values
 from giftloom.operators.purchases import parse_purchases
+from giftloom.operators.sketches import mostly_of
 from giftloom.runtime import are_few, broadcast_if_small, materialize
 
 CELL = ["account_id", "item"]
@@ -45,11 +46,11 @@ def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 def matrix_of_accounts(events: DataFrame, catalogue: DataFrame, accounts: DataFrame) -> DataFrame:
     """The part of ``interaction_matrix`` that belongs to ``accounts``.
 
-    A list short enough to broadcast weeds out other events before they are parsed. A longer one is joined to
-    the totals instead, since shuffling raw events by account would pile up a very active one.
+    A list short enough to broadcast weeds out other events before they are parsed. A longer one does most of
+    that as a Bloom filter and is then joined to the totals, since shuffling raw events would pile up a busy account.
     """
     if not are_few(accounts):
-        return of_accounts(interaction_matrix(events, catalogue), accounts)
+        return of_accounts(interaction_matrix(mostly_of(events, accounts), catalogue), accounts)
     wanted = F.broadcast(accounts.select("account_id"))
     return interaction_matrix(events.join(wanted, "account_id", "left_semi"), catalogue)
 

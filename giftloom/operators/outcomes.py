@@ -11,7 +11,7 @@ from giftloom.functions.times import days_between, hours, local_time, week_of
 from giftloom.operators.audience import is_tenured, login_times, payers, registrations
 from giftloom.operators.purchases import parse_purchases
 from giftloom.operators.timeline import next_time, previous_time
-from giftloom.runtime import broadcast_if_small, local_frame
+from giftloom.runtime import broadcast_if_small, local_frame, prefilter
 
 OFFER = ["account_id", "report_time"]
 
@@ -24,7 +24,8 @@ def converts(paid_time: Column) -> Column:
 
 def claims(offer_log: DataFrame, events: DataFrame) -> DataFrame:
     """Each offer with the login that claimed it and the first day on which another offer is allowed."""
-    return next_time(offer_log.select(OFFER), login_times(events), "claim_time").withColumns(
+    logins = prefilter(login_times(events), offer_log.select("account_id").distinct())
+    return next_time(offer_log.select(OFFER), logins, "claim_time").withColumns(
         {
             "wait_days": days_between("report_time", "claim_time"),
             "free_date": F.date_add(F.to_date("claim_time"), rules.COOLDOWN_DAYS + 1),

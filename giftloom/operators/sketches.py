@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from giftloom.functions.draws import draw, draw_below
 from giftloom.operators.audience import login_times
-from giftloom.runtime import materialize
+from giftloom.runtime import key_limit, materialize
 
 # A theta sketch of 2^14 hashes takes 128 KiB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -47,14 +47,14 @@ def rolling_active(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
     )
 
 
-def account_filter(accounts: DataFrame) -> DataFrame:
+def account_filter(accounts: DataFrame, max_words: float = math.inf) -> DataFrame:
     """A blocked Bloom filter of distinct accounts, sized for their number, as a table of 64-bit words.
 
     All bits of an account lie in one word, so building is an aggregation and asking is a join. Spark
     broadcasts the words while they are few and shuffles them beyond that.
     """
     accounts = materialize(accounts.select("account_id"))
-    word_count = max(1, math.ceil(accounts.count() * FILTER_BITS_PER_MEMBER / 64))
+    word_count = max(1, min(max_words, math.ceil(accounts.count() * FILTER_BITS_PER_MEMBER / 64)))
     words = accounts.groupBy(_word_no(word_count)).agg(F.bit_or(_account_bits()).alias("bits"))
     return words.withColumn("word_count", F.lit(word_count).cast("bigint"))
 
@@ -67,6 +67,15 @@ def screen(accounts: DataFrame, words: DataFrame, name: str) -> DataFrame:
     return placed.join(words, "word_no", "left").select(*accounts.columns, passes.alias(name))
 
 
+def mostly_of(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """All rows of ``accounts`` and few others, without a shuffle.
+
+    The filter is never larger than may be broadcast. With ever more accounts, it only lets more of the others pass.
+    """
+    words = materialize(account_filter(accounts, key_limit(rows.sparkSession)))
+    return screen(rows, F.broadcast(words), "passes").where("passes").drop("passes")
+
+
 def _word_no(word_count: int) -> Column:
     return draw_below(word_count, "filter word", 0, "account_id").alias("word_no")
 

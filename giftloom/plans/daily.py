@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.errors import OutOfOrder
-from giftloom.operators.cycles import offers_of_daily_runs
+from giftloom.operators.cycles import logins_seen_by, offers_of_daily_runs
 from giftloom.operators.ledger import unexpired
 from giftloom.operators.offers import DEFAULT_OPTIONS, OfferOptions
 from giftloom.operators.scoring import allowed_picks
@@ -15,6 +15,7 @@ from giftloom.plans.candidates import build_candidates, candidate_list, refresh_
 from giftloom.plans.prediction import Delivery, ModelSource, offers_tag, supplied_model
 from giftloom.plans.purchases import catalogue_of
 from giftloom.plans.workspace import JobStatus, Workspace
+from giftloom.runtime import materialize
 from giftloom.sources.csv_files import read_accounts
 from giftloom.sources.folders import Folder
 from giftloom.sources.inputs import Inputs
@@ -107,7 +108,8 @@ def replay_days(
     if last_day < first_day:
         raise ValueError(f"the last day, {last_day}, is before the first, {first_day}")
     first_run, last_run = (datetime.combine(day, run_time) for day in (first_day, last_day))
-    servable = allowed_picks(*model(inputs, workspace, None), catalogue_of(inputs))
+    visitors = materialize(logins_seen_by(inputs["game_events"], first_run, last_run).select("account_id").distinct())
+    servable = allowed_picks(*model(inputs, workspace, visitors), catalogue_of(inputs))
     offers = offers_of_daily_runs(inputs["game_events"], inputs["players"], servable, first_run, last_run).select(
         "account_id",
         F.to_date("offer_time").alias("run_date"),

@@ -123,9 +123,14 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return frame if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def key_limit(spark: SparkSession) -> int:
+    """The most keys that may be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_KEYS, str(DEFAULT_MAX_BROADCAST_KEYS)))
+
+
 def are_few(keys: DataFrame) -> bool:
     """Whether ``keys`` may be broadcast."""
-    return keys.count() <= int(keys.sparkSession.conf.get(MAX_BROADCAST_KEYS, str(DEFAULT_MAX_BROADCAST_KEYS)))
+    return keys.count() <= key_limit(keys.sparkSession)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
