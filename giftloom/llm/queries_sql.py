@@ -15,7 +15,7 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores QUALIFY rank <= 5
 """
 
-# Captures of one key at one time are ordered by where they were written, so this holds for pages of distinct keys.
+# Captures of one key and time are ordered by where they were written, so this takes the pages to be stored by id.
 ARCHIVED_PAGES = r"""
 WITH records AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest, url,
@@ -25,7 +25,8 @@ WITH records AS (
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
     coalesce(array_to_string(list_reverse(string_split(parts.host, '.')), ',') || ')/' || parts.rest, 'about:blank')
         AS url_key,
-    row_number() OVER (ORDER BY url_key) - 1 AS position, row_number() OVER (PARTITION BY url_key) AS capture_no
+    row_number() OVER (ORDER BY url_key, page_id) - 1 AS position,
+    row_number() OVER (PARTITION BY url_key ORDER BY page_id) AS capture_no
 FROM records
 """
 
