@@ -1,32 +1,39 @@
 """Trains the attention model on a whole corpus and scores every text with it, beside a unigram baseline."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD, Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from giftloom.functions.vectors import sum_lists
 from giftloom.llm import buffers
 from giftloom.llm.attention import Model, Shape, Weights, batches
 from giftloom.llm.lexicon import Block, Tokenization, map_tokenized
 from giftloom.llm.tables import stored, texts_of
+from giftloom.models import arrays
 
 # The baseline adds this to every word's count.
 SMOOTHING = 0.1
 
-# The windows of so many documents are shuffled together.
-DOCUMENTS_PER_SHUFFLE = 1000
+# The windows over so many bytes of ids are shuffled together.
+BYTES_PER_SHUFFLE = 8 * 2**20
+
+# The tasks' results are added up in so many slices, side by side.
+SLICES = 128
 
 WORDS = "doc_id long, held_out boolean, ids binary, n_words long, known_words long, log_counts double, vocabulary long"
 
+# The ids of some documents end to end, and the offsets of the documents in them.
+Documents = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -80,19 +87,19 @@ def train(encoded: DataFrame, vocabulary_size: int, training: Training = Trainin
     averaged by their tokens. Only the model, whose size is fixed, is broadcast and gathered. Its weights depend a
     little on how the table is partitioned; a task that is run again learns the same.
     """
-    counts = _tree_sum(encoded.select("ids").rdd.mapPartitions(partial(_count_ids, size=vocabulary_size)))
-    model = Model.from_counts(np.zeros(vocabulary_size) + counts, training.shape, training.seed)
+    counts = _sum_over_tasks(encoded, partial(_count_ids, size=vocabulary_size), vocabulary_size)
+    model = Model.from_counts(counts, training.shape, training.seed)
     # The weights, and below them AdaGrad's sums of squared gradients.
     flat = np.concatenate(model.weights, axis=None)
     state = np.stack([flat, np.ones_like(flat)])
     ticket = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), F.lit(2 ** (training.rounds - 1)))
     for number in range(training.rounds):
         shared = encoded.sparkSession.sparkContext.broadcast((model, state))
-        rows = encoded.where(ticket.between(2**number // 2, 2**number - 1)).select("ids").rdd
-        sums = _tree_sum(rows.mapPartitions(partial(_train_copy, shared=shared, training=training)))
+        rows = encoded.where(ticket.between(2**number // 2, 2**number - 1))
+        sums = _sum_over_tasks(rows, partial(_train_copy, shared=shared, training=training), state.size + 1)
         shared.destroy()
         if sums[-1]:
-            state = state + sums[:-1].reshape(state.shape) / sums[-1]
+            state = (state + sums[:-1].reshape(state.shape) / sums[-1]).astype(state.dtype)
     return replace(model, weights=_layers(state[0], model.weights))
 
 
@@ -144,19 +151,14 @@ def _lower_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return words, buffers.row_sums(filled, parts.value_lengths().to_numpy())
 
 
-def _unpacked(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(rows: pa.Array) -> Documents:
     data, offsets = buffers.to_bytes(rows)
     return data.view("<u4"), offsets // 4
 
 
-def _portions(rows: Iterator[Row]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    while portion := [row.ids for row in islice(rows, DOCUMENTS_PER_SHUFFLE)]:
-        yield _unpacked(pa.array(portion, pa.binary()))
-
-
-def _count_ids(rows: Iterator[Row], size: int) -> Iterator[np.ndarray]:
-    for ids, offsets in _portions(rows):
-        yield np.bincount(np.delete(ids, offsets[offsets < len(ids)]), minlength=size)
+def _count_ids(portions: Iterator[Documents], size: int) -> np.ndarray:
+    predicted = (np.delete(ids, offsets[offsets < len(ids)]) for ids, offsets in portions)
+    return sum((np.bincount(ids, minlength=size) for ids in predicted), np.zeros(size))
 
 
 def _layers(flat: np.ndarray, like: Weights) -> Weights:
@@ -165,23 +167,32 @@ def _layers(flat: np.ndarray, like: Weights) -> Weights:
     return Weights(*[part.reshape(layer.shape) for part, layer in zip(parts, like)])
 
 
-def _train_copy(rows: Iterator[Row], shared: Broadcast, training: Training) -> Iterator[np.ndarray]:
-    """The change that ``rows`` make to the state, times their number of tokens, and then that number."""
+def _train_copy(portions: Iterator[Documents], shared: Broadcast, training: Training) -> np.ndarray:
+    """The change that the documents make to the state, times their number of tokens, and then that number."""
     model, start = shared.value
     state, tokens, draw = start.copy(), 0, np.random.default_rng(training.seed)
     weights, squares = (_layers(half, model.weights)._asdict() for half in state)
     model = replace(model, weights=Weights(**weights))
-    for ids, offsets in _portions(rows):
+    for ids, offsets in portions:
         for batch in batches(ids, offsets, model.shape.context, overlap=0, draw=draw):
             tokens += len(batch.targets)
             for layer, touched, gradient in model.gradients(batch):
                 squares[layer][touched] = total = squares[layer][touched] + gradient**2
                 weights[layer][touched] -= training.learning_rate * gradient / np.sqrt(total)
-    if tokens:
-        yield np.append(state - start, np.float32(1)) * tokens
+    return np.append(state - start, np.float32(1)) * tokens
+
+
+def _sum_over_tasks(encoded: DataFrame, function: Callable[[Iterator[Documents]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the ``size`` numbers that ``function`` makes of each task's documents."""
+    width = math.ceil(size / SLICES)
 
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = function(_unpacked(part["ids"]) for part in buffers.portions(rows, "ids", BYTES_PER_SHUFFLE))
+        slices = np.pad(numbers, (0, SLICES * width - size)).reshape(SLICES, width)
+        filled = np.flatnonzero(slices.any(axis=1))
+        yield pa.record_batch({"slice": filled, "numbers": arrays.from_matrix(slices[filled])})
 
-def _tree_sum(arrays: RDD) -> np.ndarray:
-    """The sum of ``arrays``, about eight at a time, or a single 0 if there are none."""
-    depth = max(2, math.ceil(math.log(max(arrays.getNumPartitions(), 1), 8)))
-    return arrays.treeAggregate(np.zeros(1, np.float32), np.add, np.add, depth)
+    parts = encoded.select("ids").mapInArrow(run, "slice long, numbers array<double>")
+    sums, total = parts.groupBy("slice").agg(sum_lists("numbers").alias("numbers")).toArrow(), np.zeros((SLICES, width))
+    total[sums["slice"].to_numpy()] = np.reshape(arrays.column(sums, "numbers").flatten(), (-1, width))
+    return total.ravel()[:size]
