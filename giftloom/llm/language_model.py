@@ -109,6 +109,7 @@ def with_scores(encoded: DataFrame, model: Model) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(rows: pa.Array) -> pa.Array:
+        _keep_freed_memory()
         scorer, totals = shared.value, np.zeros(len(rows))
         for batch in batches(*_unpacked(rows), scorer.shape.context, scorer.shape.overlap):
             np.add.at(totals, batch.documents, scorer.log_probabilities(batch))
@@ -151,6 +152,14 @@ def _lower_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return words, buffers.row_sums(filled, parts.value_lengths().to_numpy())
 
 
+def _keep_freed_memory() -> None:
+    """Stop the C allocator from returning each batch's arrays to the system, to be faulted in again for the next.
+
+    It keeps up to twice the largest block that it has seen freed, if that is below 32 MiB. This one is never touched.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def _unpacked(rows: pa.Array) -> Documents:
     data, offsets = buffers.to_bytes(rows)
     return data.view("<u4"), offsets // 4
@@ -169,6 +178,7 @@ def _layers(flat: np.ndarray, like: Weights) -> Weights:
 
 def _train_copy(portions: Iterator[Documents], shared: Broadcast, training: Training) -> np.ndarray:
     """The change that the documents make to the state, times their number of tokens, and then that number."""
+    _keep_freed_memory()
     model, start = shared.value
     state, tokens, draw = start.copy(), 0, np.random.default_rng(training.seed)
     weights, squares = (_layers(half, model.weights)._asdict() for half in state)
