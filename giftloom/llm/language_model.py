@@ -83,9 +83,10 @@ def score_documents(
 def train(encoded: DataFrame, vocabulary_size: int, training: Training = Training()) -> Model:
     """Learn to predict every id but the first in the ``ids`` of the stored table ``encoded``.
 
-    In each round, every task trains a copy of the model on its part of that round's documents, and the copies are
-    averaged by their tokens. Only the model, whose size is fixed, is broadcast and gathered. Its weights depend a
-    little on how the table is partitioned; a task that is run again learns the same.
+    In each round, every task trains a copy of the model on its part of that round's documents. Each weight is then
+    averaged over the copies by its squared gradients in them (Matena and Raffel, 2022), so what one task learns of a
+    rare id is not thinned out by the thousands that never saw it. Only the model, whose size is fixed, is broadcast and
+    gathered. Its weights depend a little on how the table is partitioned; a task that is run again learns the same.
     """
     counts = _sum_over_tasks(encoded, partial(_count_ids, size=vocabulary_size), vocabulary_size)
     model = Model.from_counts(counts, training.shape, training.seed)
@@ -98,8 +99,7 @@ def train(encoded: DataFrame, vocabulary_size: int, training: Training = Trainin
         rows = encoded.where(ticket.between(2**number // 2, 2**number - 1))
         sums = _sum_over_tasks(rows, partial(_train_copy, shared=shared, training=training), state.size + 1)
         shared.destroy()
-        if sums[-1]:
-            state = (state + sums[:-1].reshape(state.shape) / sums[-1]).astype(state.dtype)
+        state = _merged(state, sums)
     return replace(model, weights=_layers(state[0], model.weights))
 
 
@@ -177,19 +177,25 @@ def _layers(flat: np.ndarray, like: Weights) -> Weights:
 
 
 def _train_copy(portions: Iterator[Documents], shared: Broadcast, training: Training) -> np.ndarray:
-    """The change that the documents make to the state, times their number of tokens, and then that number."""
+    """Each weight's change times its new squared gradients, then those, and last a 1 if there was anything to learn."""
     _keep_freed_memory()
     model, start = shared.value
-    state, tokens, draw = start.copy(), 0, np.random.default_rng(training.seed)
+    state, draw = start.copy(), np.random.default_rng(training.seed)
     weights, squares = (_layers(half, model.weights)._asdict() for half in state)
     model = replace(model, weights=Weights(**weights))
     for ids, offsets in portions:
         for batch in batches(ids, offsets, model.shape.context, overlap=0, draw=draw):
-            tokens += len(batch.targets)
             for layer, touched, gradient in model.gradients(batch):
                 squares[layer][touched] = total = squares[layer][touched] + gradient**2
                 weights[layer][touched] -= training.learning_rate * gradient / np.sqrt(total)
-    return np.append(state - start, np.float32(1)) * tokens
+    change, evidence = state - start
+    return np.concatenate([change * evidence, evidence, [evidence.any()]])
+
+
+def _merged(start: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The state after a round, from the sum of what ``_train_copy`` gave in each task."""
+    (changes, evidence), copies = sums[:-1].reshape(start.shape), max(sums[-1], 1)
+    return (start + [changes / np.where(evidence > 0, evidence, 1), evidence / copies]).astype(start.dtype)
 
 
 def _sum_over_tasks(encoded: DataFrame, function: Callable[[Iterator[Documents]], np.ndarray], size: int) -> np.ndarray:
