@@ -2,15 +2,17 @@
 
 It is one transformer block: embeddings, masked attention with a linear distance penalty in place of positions (Press
 et al., 2022), and a feed-forward layer. The next id is predicted as a path through a Huffman tree of small softmaxes,
-which gives exact probabilities at the cost of a few dozen logits instead of one for each id of the vocabulary.
+which gives normalised probabilities at the cost of a few dozen logits instead of one for each id of the vocabulary.
 """
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from giftloom.llm import buffers
 
@@ -20,8 +22,14 @@ BRANCHES = 8
 FIRST_BATCH_TOKENS = 2**10
 MAX_BATCH_TOKENS = 2**15
 
-# Logits are held within this bound, so that their exponentials neither overflow nor vanish.
+# Logits and distance penalties are held within these bounds, so that their exponentials neither overflow nor vanish.
 MAX_LOGIT = 30
+MAX_BIAS = 50
+
+# Read as an integer, a single-precision number grows by about this much when it is multiplied by e.
+BITS_PER_NAT = 2**23 / math.log(2)
+# The integer for 1, lowered so that the errors of that rule are even on both sides.
+BITS_OF_ONE = (127 - 0.0437) * 2**23
 
 ALL_ROWS = slice(None)
 
@@ -64,8 +72,10 @@ class Batch(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """What the forward pass keeps for the backward one."""
+    """What the forward pass keeps for the backward one. ``ids[slots]`` are the windows."""
 
+    ids: np.ndarray
+    slots: np.ndarray
     inputs: np.ndarray
     queries: np.ndarray
     values: np.ndarray
@@ -107,7 +117,7 @@ class Model:
         draw, width = np.random.default_rng(seed), shape.width
         sizes = [(width, width), (width, width), (width, shape.hidden), (shape.hidden, width)]
         tree = np.zeros((len(shares), BRANCHES, width))
-        tree[:, :, -1] = np.log(np.maximum(shares, np.exp(-MAX_LOGIT)))
+        tree[:, :, -1] = _logits_of(np.maximum(shares, np.exp(-MAX_LOGIT)))
         inner = [draw.normal(0, 0.5 / np.sqrt(size[0]), size) for size in sizes]
         layers = draw.normal(0, 0.3, (len(counts), width)), *inner, tree
         return cls(shape, leaves, forks, Weights(*[layer.astype(np.float32) for layer in layers]))
@@ -129,14 +139,18 @@ class Model:
         odds *= 1 / odds.sum(axis=0)
         odds.ravel()[chosen] -= 1
         by_state = np.zeros((len(states) + 1, states.shape[1]), states.dtype)
-        for node, (rows, columns) in spans.items():
-            by_state[rows] += odds[:, columns].T @ weights.tree[node]
-        by_node = np.array([odds[:, columns] @ states[rows] for rows, columns in spans.values()])
-        parts = [("tree", np.array(list(spans)), by_node)]
+        nodes = np.array(list(spans))
+        matrices = weights.tree.take(nodes, 0)
+        by_node = np.empty_like(matrices)
+        for matrix, by_matrix, (rows, columns) in zip(matrices, by_node, spans.values()):
+            errors, below = odds[:, columns], by_state[rows]
+            below += errors.T @ matrix
+            np.matmul(errors, states[rows], out=by_matrix)
+        parts = [("tree", nodes, by_node)]
 
         # Places without a target take the spare row of zeros.
         sources = np.full(len(done.outputs), len(states))
-        sources[batch.places[order]] = np.arange(len(states))
+        sources[batch.places.take(order)] = np.arange(len(states))
         by_output = by_state.take(sources, 0)
         by_output[:, -1] = 0
         by_hidden = by_output @ weights.reduce.T
@@ -149,32 +163,34 @@ class Model:
         by_logit = by_sum @ done.values.mT
         by_logit -= _row_totals(by_sum * done.attended)
         by_logit *= done.attention
-        by_query = _flat(by_logit @ done.inputs.reshape(done.queries.shape))
-        by_value = _flat(done.attention.mT @ by_sum)
-        parts += [("query", ALL_ROWS, done.inputs.T @ by_query), ("value", ALL_ROWS, done.inputs.T @ by_value)]
+        by_query, by_value, inputs = map(_flat, (by_logit @ done.inputs, done.attention.mT @ by_sum, done.inputs))
+        parts += [("query", ALL_ROWS, inputs.T @ by_query), ("value", ALL_ROWS, inputs.T @ by_value)]
 
         by_input = _flat(by_logit.mT @ done.queries)
         by_input += by_query @ weights.query.T + by_value @ weights.value.T + by_mixed
-        return [*parts, ("embedding", *_sum_by_id(batch.windows.ravel(), by_input))]
+        return [*parts, ("embedding", done.ids, _sum_by_slot(done.slots.ravel(), by_input, len(done.ids)))]
 
     def _forward(self, windows: np.ndarray) -> _Pass:
         weights = self.weights
-        inputs = weights.embedding.take(windows.ravel(), 0)
-        queries, values = ((inputs @ layer).reshape(*windows.shape, -1) for layer in (weights.query, weights.value))
+        # Queries and values depend on the id alone, so each distinct id is projected once.
+        ids, slots = _distinct(windows)
+        embedded = weights.embedding.take(ids, 0)
+        projected = embedded, embedded @ weights.query, embedded @ weights.value
+        inputs, queries, values = (table.take(slots, 0) for table in projected)
         distances = np.subtract.outer(*[np.arange(windows.shape[1], dtype=inputs.dtype)] * 2)
-        attention = _exponentials(queries @ inputs.reshape(queries.shape).mT)
-        attention *= np.tril(np.exp(-self.shape.distance_penalty * np.abs(distances)))
-        norms = _row_totals(attention)
-        attended = attention @ values / norms
-        mixed = inputs + _flat(attended)
-        hidden = np.clip(mixed @ weights.expand, 0, np.inf)
-        outputs = mixed + hidden @ weights.reduce
-        return _Pass(inputs, queries, values, attention, norms, attended, mixed, hidden, outputs)
+        attention = _exponentials(queries @ inputs.mT, -self.shape.distance_penalty * distances, distances >= 0)
+        norms, attended = _row_totals(attention), attention @ values
+        attended /= norms
+        mixed = _flat(inputs + attended)
+        hidden = mixed @ weights.expand
+        outputs = np.clip(hidden, 0, np.inf, out=hidden) @ weights.reduce
+        outputs += mixed
+        return _Pass(ids, slots, inputs, queries, values, attention, norms, attended, mixed, hidden, outputs)
 
     def _decide(self, done: _Pass, batch: Batch) -> _Decisions:
-        leaves = self.leaves[batch.targets]
+        leaves = self.leaves.take(batch.targets)
         order = np.argsort(leaves, kind="stable")
-        states = done.outputs.take(batch.places[order], 0)
+        states = done.outputs.take(batch.places.take(order), 0)
         states[:, -1] = 1
         before = buffers.offsets_of(np.bincount(leaves, minlength=self.forks[-1, -1]))
         nodes = np.flatnonzero(before[self.forks[:, -1]] > before[self.forks[:, 0]])
@@ -182,8 +198,8 @@ class Model:
         offsets = buffers.offsets_of(edges[:, -1] - edges[:, 0]).tolist()
         ranges = map(slice, edges[:, 0].tolist(), edges[:, -1].tolist()), map(slice, offsets, offsets[1:])
         spans, logits = dict(zip(nodes.tolist(), zip(*ranges))), np.empty((BRANCHES, offsets[-1]), states.dtype)
-        for node, (rows, columns) in spans.items():
-            np.matmul(self.weights.tree[node], states[rows].T, out=logits[:, columns])
+        for matrix, (rows, columns) in zip(self.weights.tree.take(nodes, 0), spans.values()):
+            np.matmul(matrix, states[rows].T, out=logits[:, columns])
         branches = np.repeat(np.tile(np.arange(BRANCHES) * offsets[-1], len(nodes)), np.diff(edges).ravel())
         return _Decisions(order, states, _exponentials(logits), branches + np.arange(offsets[-1]), spans)
 
@@ -199,15 +215,16 @@ def batches(
     counts = np.where(sizes > 0, 1 + np.maximum(sizes - overlap - 1, 0) // stride, 0)
     documents, numbers = np.repeat(np.arange(len(counts)), counts), buffers.ranges(0, counts)
     order = np.arange(len(documents)) if draw is None else draw.permutation(len(documents))
-    steps, tokens = np.arange(context), FIRST_BATCH_TOKENS
+    starts = offsets[documents] + numbers * stride
+    firsts, ends = np.where(numbers > 0, overlap, 0), np.minimum(sizes[documents] - numbers * stride, context)
+    # A last window runs on into whatever follows, which the causal mask hides from its targets.
+    stretches, tokens = sliding_window_view(np.pad(ids, (0, context + 1)), context + 1), FIRST_BATCH_TOKENS
     while len(order):
         taken, order = np.split(order, [max(1, tokens // context)])
-        owners, number, tokens = documents[taken], numbers[taken, None], min(tokens * 5 // 4, MAX_BATCH_TOKENS)
-        positions = offsets[owners, None] + number * stride + steps
-        places = np.flatnonzero(((steps >= overlap) | (number == 0)) & (positions < offsets[owners + 1, None] - 1))
-        # A last window runs on into whatever follows, which the causal mask hides from its targets.
-        windows = ids.take(positions, mode="clip").astype(np.intp)
-        yield Batch(windows, places, ids[positions.take(places) + 1].astype(np.intp), owners[places // context])
+        rows, scored = stretches[starts[taken]], ends[taken] - firsts[taken]
+        places = buffers.ranges(context * np.arange(len(taken)) + firsts[taken], scored)
+        yield Batch(rows[:, :-1].astype(np.intp), places, rows[:, 1:].take(places), documents[taken].repeat(scored))
+        tokens = min(tokens * 5 // 4, MAX_BATCH_TOKENS)
 
 
 def _flat(stack: np.ndarray) -> np.ndarray:
@@ -219,17 +236,39 @@ def _row_totals(stack: np.ndarray) -> np.ndarray:
     return (_flat(stack) @ np.ones(stack.shape[-1], stack.dtype)).reshape(*stack.shape[:-1], 1)
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+def _exponentials(logits: np.ndarray, bias: np.ndarray | float = 0.0, visible: np.ndarray | bool = True) -> np.ndarray:
+    """e to the power of ``logits + bias``, and 0 where they are not ``visible``. This overwrites the logits.
+
+    In single precision the power is written straight into the bits of the result (Schraudolph, 1999). That is within
+    3% and several times as fast. The results are always divided by their own sum, so probabilities still add up to 1.
+    """
+    np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
+    bias = np.clip(bias, -MAX_BIAS, MAX_BIAS)
+    if logits.dtype != np.float32:
+        return np.exp(logits + bias) * visible
+    logits *= np.float32(visible * BITS_PER_NAT)
+    logits += np.float32(visible * (bias * BITS_PER_NAT + BITS_OF_ONE))
+    return logits.astype(np.int32).view(np.float32)
+
+
+def _logits_of(shares: np.ndarray) -> np.ndarray:
+    """The logits that ``_exponentials`` turns into ``shares`` in single precision."""
+    return (shares.astype(np.float32).view(np.int32) - BITS_OF_ONE) / BITS_PER_NAT
+
+
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` in order and each one's slot among them, found without a sort."""
+    numbers = np.bincount(ids.ravel())
+    distinct = np.flatnonzero(numbers > 0)
+    numbers[distinct] = np.arange(len(distinct))
+    return distinct, numbers.take(ids)
 
 
-def _sum_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, width = np.flatnonzero(np.bincount(ids) > 0), rows.shape[1]
-    starts = np.empty(distinct[-1] + 1, np.intp)
-    starts[distinct] = width * np.arange(len(distinct))
-    sums = np.zeros((len(distinct), width), rows.dtype)
-    np.add.at(sums.ravel(), (starts[ids, None] + np.arange(width)).ravel(), rows.ravel())
-    return distinct, sums
+def _sum_by_slot(slots: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    sums = np.zeros((rows.shape[1], count), rows.dtype)
+    for total, column in zip(sums, rows.T):
+        np.add.at(total, slots, column)
+    return sums.T.copy()
 
 
 def _huffman_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
