@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from giftloom.functions.times import from_epoch_micros
 from giftloom.llm import buffers
 from giftloom.llm.tables import stored
+from giftloom.sources.folders import Folder
 
 ORDER = ["url_key", "micros", "archive", "offset"]
 PLACES = "shard long, line long, earlier long"
@@ -64,6 +66,24 @@ def capture_histories(captures: DataFrame, shard_rows: int = 100_000) -> DataFra
     )
 
 
+def write_index(histories: DataFrame, folder: Folder, file_rows: int = 1_000_000) -> None:
+    """Write the ``capture_histories`` of archived records as CDXJ text into the new ``folder``, whole or not at all.
+
+    A line is the URL key, the time in UTC as 14 digits, and a JSON object that says where the record lies. An empty key
+    or a null time is ``-``. Read in the order of their names, the files of ``file_rows`` lines give the whole index.
+    """
+    digits = F.translate(from_epoch_micros(F.unix_micros("captured")).cast("string"), "-: ", "").substr(1, 14)
+    renamed = F.col("payload_digest").alias("digest"), F.col("archive").alias("filename")
+    place = F.to_json(F.struct("url", "record_type", *renamed, "offset", "length"))
+    fields = F.nullif(F.col("url_key"), F.lit("")), digits, place
+    line = F.concat_ws(" ", *[F.coalesce(field, F.lit("-")) for field in fields])
+    lines = histories.select("position", line.alias("line"))
+    file_count = max(1, math.ceil(lines.count() / file_rows))
+    files = lines.repartitionById(file_count, (F.col("position") / file_rows).cast("int"))
+    with folder.creating() as draft:
+        files.sortWithinPartitions("position").select("line").write.text(draft.path)
+
+
 def merge_runs(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
     """The entries of sorted ``runs`` in order. Each costs one comparison per level of a tree of the runs' losers."""
     sources = [iter(run) for run in runs] or [iter(())]

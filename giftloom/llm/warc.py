@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from giftloom.errors import BadInput
 from giftloom.llm import buffers
 from giftloom.llm.tables import join_summary, stored
+from giftloom.runtime import prefilter
 from giftloom.sources.folders import Folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -102,6 +103,26 @@ def read_archives(folder: Folder, payloads: bool = True) -> DataFrame:
     return records.withColumn("captured", F.col("captured").try_cast("timestamp"))
 
 
+def with_revisited_payloads(records: DataFrame, bytes_per_task: int = 64 * 2**20) -> DataFrame:
+    """The ``records`` of ``read_archives``, each revisit with the payload of a response that has its digest.
+
+    Where there is none, the payload stays null. The revisits of a popular payload are dealt into shares of about
+    ``bytes_per_task``, and each share gets its own copy of it.
+    """
+    records, key = stored(records, "records"), "payload_digest"
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    shares = F.least(F.floor(F.zeroifnull(F.sum("payload_bytes")) / bytes_per_task) + 1, F.count("*"))
+    demand = stored(revisits.groupBy(key).agg(F.count("*").alias("visits"), shares.alias("shares")), "demand")
+
+    dealt = join_summary(revisits, demand, [key], "visits")
+    dealt = dealt.withColumn("share", F.pmod(F.xxhash64("archive", "offset"), "shares"))
+    offered = prefilter(responses.select(key, "payload"), demand.select(key)).dropDuplicates([key]).join(demand, key)
+    copies = offered.select(key, "payload", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    unchanged = records.where(f"record_type = 'response' OR {key} IS NULL")
+    return unchanged.unionByName(dealt.join(copies, [key, "share"], "left").select(records.columns))
+
+
 def _revisits(rows: DataFrame) -> DataFrame:
     """The id and digest of each page that revisits another, and that ``original``. No payload is shuffled for this."""
     rows = stored(rows, "digests")

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import json
 import random
 from collections import Counter
 from pathlib import Path
@@ -43,6 +44,30 @@ def test_pages_survive_the_round_trip_and_large_repeats_become_revisits(spark, f
         assert record.captured == (record.page_id or 0)
 
 
+def test_revisits_get_their_payloads_back_unless_the_response_is_lost(spark, folder):
+    texts = {number: "popular " * 200 for number in range(40)} | {40: "lost " * 200, 41: "lost " * 200, 42: None}
+    write(spark, folder, [(number, None, text) for number, text in texts.items()])
+    records = warc.with_revisited_payloads(warc.read_archives(folder).where("page_id != 41"), bytes_per_task=8000)
+    expected = [(number, texts[number].encode()) for number in range(40)] + [(40, None), (42, b"")]
+    assert rows_of(records.select("page_id", "payload")) == expected
+
+
+def test_the_index_files_are_sorted_and_point_at_their_records(spark, folder):
+    rows = [(number, f"http://{'cab'[number % 3]}.example/", f"page {number}.") for number in range(30)]
+    write(spark, folder / "archives", rows)
+    histories = capture_index.capture_histories(warc.read_archives(folder / "archives", payloads=False))
+    capture_index.write_index(histories, folder / "index", file_rows=7)
+
+    files = [path.read_text().splitlines() for path in sorted(Path(folder.path, "index").glob("part-*"))]
+    lines = sum(files, [])
+    assert list(map(len, files)) == [7, 7, 7, 7, 2] and lines == sorted(lines)
+    assert lines[0].startswith("example,a)/ 19700101000001 {")
+    for _, time, place in (line.split(" ", 2) for line in lines):
+        place = json.loads(place)
+        member = Path(folder.path, "archives", place["filename"]).read_bytes()[place["offset"] :][: place["length"]]
+        assert f"page {int(time[-2:])}.".encode() in gzip.decompress(member)
+
+
 @pytest.mark.parametrize("fault", ["cut off", "changed payload"])
 def test_a_damaged_archive_is_reported(folder, fault):
     record = warc._record(1, b"http://site.example/", 0, b"some text", hashlib.sha1(b"some text").digest(), None)
@@ -77,4 +102,6 @@ def test_histories_are_in_order_even_where_one_spans_many_shards(spark):
 
 def test_an_empty_table(spark, folder):
     write(spark, folder, [])
-    assert rows_of(capture_index.capture_histories(warc.read_archives(folder))) == []
+    histories = capture_index.capture_histories(warc.with_revisited_payloads(warc.read_archives(folder)))
+    capture_index.write_index(histories, folder / "index")
+    assert rows_of(histories) == rows_of(spark.read.text((folder / "index").path)) == []
