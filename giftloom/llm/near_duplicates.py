@@ -25,7 +25,7 @@ from giftloom.llm import buffers, set_sketch
 from giftloom.llm.components import connected_components
 from giftloom.llm.tables import join_summary, stored, texts_of
 from giftloom.models.arrays import column, to_lists
-from giftloom.runtime import prefilter, side_by_side
+from giftloom.runtime import are_few, prefilter, side_by_side
 
 BYTES_PER_STEP = 2**19
 
@@ -81,6 +81,20 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     )
 
 
+def without_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose id is the least of its component.
+
+    Of rows equal in id and text, one stays. Different texts under one id stay or go together. Rows without an id
+    all stay, and a null or empty text is nobody's duplicate. Only the texts of repeated ids are ever grouped.
+    """
+    ids = near_duplicate_groups(documents, similarity).groupBy("doc_id", "kept").count()
+    flagged = stored(ids.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)").drop("count"), "flagged")
+    hinted = F.broadcast if are_few(flagged) else lambda keys: keys
+    single = documents.join(hinted(flagged.select("doc_id")), "doc_id", "left_anti")
+    repeated = documents.join(hinted(flagged.where("kept").select("doc_id")), "doc_id", "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"])).to(documents.schema)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for rows in buffers.portions(batches, "text", BYTES_PER_STEP):
         sets = set_sketch.shingle_sets(rows["text"], similarity.shingle_words)
