@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from giftloom.llm import line_dedup, near_duplicates, queries, toxicity
 from giftloom.llm.tables import stored
-from giftloom.runtime import are_few
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +32,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a similarity of 0.8 on five-word shingles of the whole texts.
 
-    Rows without words or without an id stay. Rows that share an id stay or go together.
+    Of rows equal in id and text, one stays; different texts under one id stay or go together. Rows without words or
+    without an id are linked with nothing.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = stored(groups.where(~F.col("kept")).select("doc_id"), "dropped")
-    return docs.join(F.broadcast(dropped) if are_few(dropped) else dropped, docs.doc_id == dropped.doc_id, "left_anti")
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
