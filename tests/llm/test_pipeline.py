@@ -44,6 +44,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_odd_rows_and_columns_alone(
         assert docs.dtypes == original.dtypes
         removed[name] = {row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()}
     assert removed == {"toxicity": {*range(20), 100}, "line_dedup": {102}, "near_dedup": {104}}
+    assert (before.where("doc_id = 107").count(), docs.where("doc_id = 107").count()) == (2, 1)
     for row in docs.collect():
         assert row.n_chars == (None if row.text is None else len(row.text)) and set(row[5:]) == {"extra"}
 
