@@ -88,6 +88,7 @@ def map_tiles(
     """Cut the items into blocks that fit the budget, and shuffle each to every block of accounts.
 
     ``by`` names a column of both sides, with a few hundred numbers at most. Only rows that agree in it then meet.
+    An account takes along only its ``cells`` for the block that it goes to, so a long history is not copied to each.
     """
     group = F.lit(0) if by is None else F.col(by)
     accounts, items = (materialize(side.withColumn("group", group).drop(by or "")) for side in (accounts, items))
@@ -97,7 +98,7 @@ def map_tiles(
         counts = [(number, math.ceil(count / size)) for number, count in side.groupBy("group").count().collect()]
         return F.coalesce(F.create_map(*map(F.lit, chain((-1, 1), *counts)))[F.col("group")], F.lit(1))
 
-    def own(key: str, blocks: Column) -> Column:
+    def own(key: str | Column, blocks: Column) -> Column:
         return F.pmod(F.hash(key), blocks)
 
     def every(blocks: Column) -> Column:
@@ -111,5 +112,7 @@ def map_tiles(
     item_blocks = blocks_of(items, min(ITEMS_PER_TILE, item_limit(items.sparkSession, rank)))
     tile = ["account_block", "item_block", "group"]
     left = accounts.withColumn(tile[0], own("account_id", account_blocks)).withColumn(tile[1], every(item_blocks))
+    if "cells" in left.columns:
+        left = left.withColumn("cells", F.filter("cells", lambda cell: own(cell.item, item_blocks) == F.col(tile[1])))
     right = items.withColumn(tile[0], every(account_blocks)).withColumn(tile[1], own("item", item_blocks))
     return left.groupBy(tile).cogroup(right.groupBy(tile)).applyInArrow(run, schema)

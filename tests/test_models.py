@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
@@ -179,6 +180,24 @@ def test_training_in_tiles_takes_the_same_steps(spark, two_tastes, use_tiles):
     assert np.allclose(tiled_scores, scores, rtol=1e-9)
 
 
+def test_each_cell_travels_only_to_the_tile_of_its_item(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "ITEMS_PER_TILE", 5)
+    names = [f"item {number:02}" for number in range(30)]
+    items = local_frame(spark, [(name,) for name in names], "item string")
+    history = [{"item": name} for name in names]
+    accounts = local_frame(spark, [(1, history)], "account_id long, cells array<struct<item: string>>")
+
+    def make_kernel(block):
+        def arrivals(rows):
+            arrived = [cell["item"] for cells in rows["cells"].to_pylist() for cell in cells]
+            yield pa.record_batch({"item": arrived, "at_home": np.isin(arrived, block["item"].to_pylist())})
+
+        return arrivals
+
+    found = pairs.map_tiles(accounts, items, 0, make_kernel, "item string, at_home boolean")
+    assert rows_of(found) == [(name, True) for name in names]
+
+
 def test_a_fresh_fit_is_the_same_in_tiles(two_tastes, use_tiles):
     expected = Dense(two_tastes, logistic.fit_logistic(two_tastes, iterations=2, seed=3)).scores()
     use_tiles()
