@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from giftloom.functions.draws import chance
 from giftloom.operators.ordering import number_as_stored, number_rows, number_values
-from giftloom.operators.purchases import parse_purchases
+from giftloom.operators.purchases import REJECTION, judged_entries, parse_purchases
 from giftloom.operators.sketches import mostly_of
 from giftloom.runtime import are_few, broadcast_if_small, materialize
 
@@ -38,6 +38,18 @@ def interaction_matrix(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return bought(cell_totals(events, catalogue))
 
 
+def matrix_and_rejections(events: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``interaction_matrix`` and ``rejected_purchases``, from a single pass over the log."""
+    entries = judged_entries(events).join(broadcast_if_small(catalogue.select("item", "matrix_item")), "item", "left")
+    # A number of its own takes each rejected entry through the totalling unmerged, however often it repeats.
+    rejection = F.when(F.col("cause").isNotNull(), F.struct(*REJECTION, F.monotonically_increasing_id().alias("no")))
+    wanted = entries.where("cause IS NOT NULL OR matrix_item IS NOT NULL")
+    keyed = wanted.select("account_id", F.col("matrix_item").alias("item"), rejection.alias("rejection"), "cnt")
+    totals = materialize(keyed.groupBy(*CELL, "rejection").agg(F.sum("cnt").alias("cnt")))
+    rejections = totals.where("rejection IS NOT NULL").select("account_id", "rejection.*").drop("no")
+    return bought(totals.where("rejection IS NULL").drop("rejection")), rejections
+
+
 def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The rows whose account is in ``accounts``, which may hold nulls and repeats."""
     return rows.join(accounts.select("account_id").distinct(), "account_id", "left_semi")

@@ -9,6 +9,8 @@ from giftloom.functions.times import week_of
 from giftloom.operators.ordering import number_rows
 from giftloom.runtime import broadcast_if_small
 
+REJECTION = ["event_time", "reason", "entry_no", "entry", "cause"]
+
 
 def _entries(events: DataFrame) -> DataFrame:
     entries = events.where(is_free_purchase()).select(
@@ -31,18 +33,19 @@ def parse_purchases(events: DataFrame) -> DataFrame:
     )
 
 
-def rejected_purchases(events: DataFrame) -> DataFrame:
-    """The entries that ``parse_purchases`` leaves out, each with the first ``cause`` that applies."""
+def judged_entries(events: DataFrame) -> DataFrame:
+    """Every entry of a free purchase with its ``item`` and ``cnt`` and, if it is unusable, the first ``cause``."""
     cause = (
         F.when(F.col("account_id").isNull(), "null_account")
         .when(F.col("reason").isNull(), "null_reason")
         .when(F.col("cnt").isNull(), "bad_count")
     )
-    return (
-        _entries(events)
-        .select("account_id", "event_time", "reason", "entry_no", "entry", cause.alias("cause"))
-        .where(F.col("cause").isNotNull())
-    )
+    return _entries(events).withColumns({"item": entry_item(F.col("reason"), F.col("entry")), "cause": cause})
+
+
+def rejected_purchases(events: DataFrame) -> DataFrame:
+    """The entries that ``parse_purchases`` leaves out, each with the first ``cause`` that applies."""
+    return judged_entries(events).select("account_id", *REJECTION).where(F.col("cause").isNotNull())
 
 
 def rank_items(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from giftloom.operators.matrix import (
     bought,
     interaction_matrix,
     listed_purchases,
+    matrix_and_rejections,
     matrix_of_accounts,
     of_accounts,
     to_sparse,
@@ -60,7 +61,24 @@ def rated_matrix(inputs: Inputs, without_excluded: bool = False) -> DataFrame:
 
 def quarantine_purchases(inputs: Inputs, workspace: Workspace, strict: bool = False) -> DataFrame:
     """Store the purchase entries that cannot be used. If ``strict``, a malformed count then fails the job."""
-    rejected = workspace.save("rejected_purchases", rejected_purchases(inputs["game_events"]))
+    return _quarantine(rejected_purchases(inputs["game_events"]), workspace, strict)
+
+
+def training_cells(
+    inputs: Inputs, workspace: Workspace, strict: bool = False, without_excluded: bool = False
+) -> DataFrame:
+    """The ``rated_matrix``. Unless it is a stored one, the same pass over the log quarantines the unusable entries."""
+    if inputs.matrix is not None:
+        return rated_matrix(inputs, without_excluded)
+    catalogue = catalogue_of(inputs)
+    counted = catalogue.where(~F.col("excluded")) if without_excluded else catalogue
+    matrix, rejections = matrix_and_rejections(inputs["game_events"], counted)
+    _quarantine(rejections, workspace, strict)
+    return with_ratings(matrix)
+
+
+def _quarantine(rejections: DataFrame, workspace: Workspace, strict: bool) -> DataFrame:
+    rejected = workspace.save("rejected_purchases", rejections)
     if strict and (malformed := rejected.where(entry_count(F.col("entry")).isNull()).first()):
         raise BadInput(f"malformed count in the purchase entry {malformed.entry!r} at {malformed.event_time}")
     return rejected

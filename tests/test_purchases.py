@@ -62,6 +62,14 @@ def test_strict_mode_fails_on_malformed_counts_only(spark, tmp_path, workspace):
         quarantine_purchases(malformed, workspace, strict=True)
 
 
+def test_one_pass_gives_the_matrix_and_every_rejection_even_if_repeated(awkward):
+    events, catalogue = awkward["game_events"].union(awkward["game_events"]), catalogue_of(awkward)
+    cells, rejections = matrix.matrix_and_rejections(events, catalogue)
+    assert not cells.isEmpty() and not rejections.isEmpty()
+    assert_same_rows(cells, matrix.interaction_matrix(events, catalogue))
+    assert_same_rows(rejections, rejected_purchases(events))
+
+
 def test_outfits_merge_and_refunded_cells_vanish(spark):
     catalogue = catalogue_with(spark, ("购买服装_a", "hats"), ("购买服装_b", "hats"), ("shop_A", "x"), ("shop_A", "y"))
     events = events_of(
