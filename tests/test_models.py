@@ -308,6 +308,14 @@ def test_a_restarted_search_keeps_its_split_and_its_finished_trials(cells, folde
     assert folder.spark.read.parquet((folder / "trials").path).count() == 4
 
 
+def test_a_costly_fit_is_spread_over_more_tasks_than_a_cheap_one(spark):
+    task_no, parts = broadcast_training._even_tasks([Settings(10), Settings(450)], block_count=100, tasks=6)
+    blocks = spark.range(200).selectExpr("int(id div 100) AS fit_no", "id % 100 AS block_no")
+    placed = blocks.groupBy("fit_no", task_no).count()
+    assert rows_of(placed) == [(0, 0, 100), *[(1, task, 20) for task in range(1, 6)]]
+    assert parts >= 5
+
+
 def test_the_default_grid_and_its_winner():
     assert math.prod(map(len, tuning.FULL_GRID)) == 432
     precisions = {3: 0.2, 1: 0.1, 2: 0.2}
