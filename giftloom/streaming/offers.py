@@ -22,6 +22,14 @@ from giftloom.streaming.job import StreamJob, each_update
 
 MICROS_PER_DAY = 86_400 * 10**6
 
+# A prime, so that ids in any regular steps spread evenly.
+STATE_BUCKETS = 4093
+
+TIMES = ["account_id", "is_login", "micros"]
+
+# A bucket's state, in 64-bit numbers: the account, kind and length of each run of times, and then all the times.
+PACKED_TIMES = "runs binary, micros binary"
+
 # An account's logins and, in a list of one at most, its first payment; both in microseconds since 1970.
 DECISIVE_TIMES = "logins array<bigint>, payments array<bigint>"
 ACCOUNT_CYCLES = "account_id bigint, offers array<struct<offer_time: timestamp_ntz, claim_time: timestamp_ntz>>"
@@ -37,20 +45,24 @@ class OfferTriggers(StreamJob):
     Tenure and cool-down change only at midnight, so an offer falls on the first login of a day. Its claim is the
     second of that day or the first of a later one. A day's other logins change nothing. They are weeded out before
     the shuffle too, so that a very active account does not pile up in one task.
+
+    Spark calls Python once per key of the state, which costs far more than an account's own work. Accounts therefore
+    share ``buckets`` keys, a number that must not change later. Choose it for a few thousand accounts in each.
     """
 
-    def __init__(self, folder: Folder, players: DataFrame):
+    def __init__(self, folder: Folder, players: DataFrame, buckets: int = STATE_BUCKETS):
         super().__init__(folder)
-        self.players = players
+        self.players, self.buckets = players, buckets
         self.table = UpsertTable(folder / "offers", ACCOUNT_CYCLES, ["account_id"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         times = events.where(is_login() | makes_payer()).select(
             "account_id", is_login().alias("is_login"), epoch_micros("event_time").alias("micros")
         )
-        accounts = times.mapInPandas(_first_two_a_day, times.schema).groupBy("account_id")
+        weeded = times.mapInPandas(_weed_out, times.schema)
+        buckets = weeded.withColumn("bucket", F.pmod("account_id", F.lit(self.buckets))).groupBy("bucket")
         changed = f"account_id bigint, {DECISIVE_TIMES}"
-        updates = accounts.applyInPandasWithState(_remember, changed, DECISIVE_TIMES, "update", "NoTimeout")
+        updates = buckets.applyInPandasWithState(_remember, changed, PACKED_TIMES, "update", "NoTimeout")
         return each_update(updates, self._commit)
 
     def _commit(self, changed: DataFrame, tag: str) -> None:
@@ -62,24 +74,52 @@ class OfferTriggers(StreamJob):
         return list_offers(self.table.read())
 
 
-def _first_two_a_day(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        distinct = frame.drop_duplicates().sort_values("micros")
-        yield distinct.groupby(["account_id", "is_login", distinct["micros"] // MICROS_PER_DAY], sort=False).head(2)
+def _times_in(frame: pd.DataFrame) -> np.ndarray:
+    return np.array([frame[name].to_numpy() for name in TIMES], np.int64)
+
+
+def _starts_run(keys: np.ndarray) -> np.ndarray:
+    """Whether each column differs from the one before it."""
+    starts = np.ones(keys.shape[1], bool)
+    starts[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    return starts
+
+
+def _decisive(times: np.ndarray) -> np.ndarray:
+    """The places of each account's first payment and first two logins a day, in order. Of copies, the first counts."""
+    places = np.lexsort(times[::-1])
+    places = places[_starts_run(times.take(places, axis=1))]
+    accounts, are_logins, micros = times.take(places, axis=1)
+    first = _starts_run(np.array([accounts, are_logins, are_logins * (micros // MICROS_PER_DAY)]))
+    return places[first | (np.roll(first, 1) & (are_logins == 1))]
+
+
+def _weed_out(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (frame.take(_decisive(_times_in(frame))) for frame in frames)
 
 
 def _remember(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take an account's new times into its state, and return that if it has changed."""
-    logins, payments = known = tuple(map(list, state.get)) if state.exists else ([], [])
+    """Take a bucket's new times into its state, and return the times of those accounts that they change."""
+    times, changed = _unpack(*(state.get if state.exists else (b"", b""))), set()
     for frame in frames:
-        micros, are_logins = frame["micros"].to_numpy(), frame["is_login"].to_numpy()
-        times = np.union1d(np.array(logins, np.int64), micros[are_logins])
-        days = times // MICROS_PER_DAY
-        logins = times[np.arange(len(days)) - np.searchsorted(days, days) < 2].tolist()
-        payments = sorted([*payments, *micros[~are_logins].tolist()])[:1]
-    if (logins, payments) != known:
-        state.update((logins, payments))
-        yield pd.DataFrame({"account_id": key, "logins": [logins], "payments": [payments]})
+        both = np.hstack([times, _times_in(frame)])
+        places = _decisive(both)
+        changed.update(both[0, places[places >= times.shape[1]]].tolist())
+        times = both.take(places, axis=1)
+    if changed:
+        starts = np.flatnonzero(_starts_run(times[:2]))
+        runs = np.vstack([times[:2, starts], np.diff(starts, append=times.shape[1])])
+        state.update((runs.tobytes(), times[2].tobytes()))
+        rows = {account: [account, [], []] for account in changed}
+        for start, account, are_logins, length in zip(starts.tolist(), *runs.tolist(), strict=True):
+            if account in rows:
+                rows[account][1 if are_logins else 2] = times[2, start : start + length].tolist()
+        yield pd.DataFrame(dict(zip(("account_id", "logins", "payments"), zip(*rows.values()))))
+
+
+def _unpack(packed_runs: bytes, micros: bytes) -> np.ndarray:
+    runs = np.frombuffer(packed_runs, np.int64).reshape(3, -1)
+    return np.vstack([np.repeat(runs[:2], runs[2], axis=1), np.frombuffer(micros, np.int64)])
 
 
 class OfferPayments(StreamJob):

@@ -188,6 +188,23 @@ def test_a_batch_touches_only_the_state_and_the_offers_that_it_changes(folder, f
     assert [claim for *_, claim in rows_of(job.read())] == [at("09-01 09:00:00.000001"), at("09-01 08:30")]
 
 
+def test_accounts_that_share_their_state_are_corrected_one_by_one(spark, folder, feed):
+    accounts = [-2, 0, 1, 2, 2**62]
+    job = OfferTriggers(folder, local_frame(spark, [(a, at("01-01")) for a in accounts], schemas.PLAYERS), buckets=2)
+    job.catch_up(feed.after(*[login(a, f"09-02 {hour}:00") for a in accounts for hour in (12, 10, 10, 11)]))
+    late = [login(-2, "09-01"), payment(0, "09-03"), payment(0, "09-01"), login(2, "09-02 10:00")]
+    query = job.start(feed.after(*late, login(2, "09-02 13:00"), login(2**62, "09-20")))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (2, 1)
+    assert rows_of(spark.read.parquet(job.table.latest().path).select("account_id")) == [(-2,), (0,), (2**62,)]
+    assert rows_of(job.read()) == [
+        (-2, 1, at("09-01"), at("09-02 10:00")),
+        *[(account, 1, at("09-02 10:00"), at("09-02 11:00")) for account in (1, 2, 2**62)],
+        (2**62, 2, at("09-20"), None),
+    ]
+
+
 def test_offers_and_payments_match_once_in_either_order(spark, folder, feed, tmp_path):
     def offer(account):
         return account, at("09-01 10:00"), [], None, "low", None
