@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import date
@@ -14,6 +15,7 @@ from giftloom.sources.folders import Folder
 STATE_PARTITIONS = "spark.giftloom.statePartitions"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 LOCAL_STATE_PARTITIONS = 8
+DISTINCT_ROWS_PER_TASK = 400_000
 
 Commit = Callable[[DataFrame, str], object]
 
@@ -94,6 +96,11 @@ def days_in(batch: DataFrame, column: str) -> list[date]:
 
 
 def mark_new(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of both inputs, with ``is_new`` true for those that are not stored yet."""
+    """The distinct rows of both inputs, with ``is_new`` true for those that are not stored yet.
+
+    Nearly all rows are distinct, so a task holds all that it gets. Their count therefore sets the number of tasks,
+    and they are grouped only after the shuffle.
+    """
     both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-    return both.groupBy(stored.columns).agg(F.bool_and("is_new").alias("is_new"))
+    tasks = max(both.sparkSession.sparkContext.defaultParallelism, math.ceil(both.count() / DISTINCT_ROWS_PER_TASK))
+    return both.repartition(tasks, *stored.columns).groupBy(stored.columns).agg(F.bool_and("is_new").alias("is_new"))
