@@ -19,11 +19,14 @@ EXPORT_HEADER = (
     "diamond_consume_amount",
 )
 
+# Values may hold line breaks, so a file cannot be split and is read whole by one task.
+ROWS_PER_EXPORT_FILE = 250_000
 
-def write_exports(events: DataFrame, path: str) -> None:
-    """Export ``events`` as CSV files, keeping fractions of seconds."""
+
+def write_exports(events: DataFrame, path: str, rows_per_file: int = ROWS_PER_EXPORT_FILE) -> None:
+    """Export all ``events`` as CSV files of at most ``rows_per_file`` each, keeping fractions of seconds."""
     lines = events.withColumn("event_time", F.col("event_time").cast("string")).toDF(*EXPORT_HEADER)
-    lines.write.options(header=True, comment="!", **CSV_OPTIONS).csv(path)
+    lines.write.options(header=True, comment="!", maxRecordsPerFile=rows_per_file, **CSV_OPTIONS).csv(path)
 
 
 def stream_exports(spark: SparkSession, path: str) -> DataFrame:

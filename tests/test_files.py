@@ -43,6 +43,13 @@ def test_exported_events_survive_unchanged_and_load_once(spark, folder, tmp_path
     assert rows_of(as_input) == rows_of(loader.read())
 
 
+def test_a_large_partition_is_exported_as_small_files_that_load_whole(spark, folder, tmp_path):
+    events, inbox = events_of(spark, *[purchase(account, "A\nB") for account in range(10)]), tmp_path / "inbox"
+    write_exports(events.coalesce(1), str(inbox), rows_per_file=4)
+    assert sorted(file.read_text().count('"A\nB"') for file in inbox.glob("*.csv")) == [2, 4, 4]
+    assert rows_of(ExportLoader(folder).catch_up(stream_exports(spark, str(inbox)))) == rows_of(events)
+
+
 def test_an_old_export_is_loaded_and_adds_nothing_when_delivered_again(spark, folder, tmp_path):
     def deliver(name, days_old):
         (inbox / name).write_text(",".join(EXPORT_HEADER) + "\n1,2020-09-01 10:00:00,2020-09-01,login,,,\n")
